@@ -1,0 +1,123 @@
+"""Testing one block of baskets against a list of patterns."""
+
+from collections.abc import Iterable, Iterator
+from itertools import pairwise
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
+from cartlode.kernels import bitmaps
+
+_MATRIX_BITS = 1 << 29
+
+
+class _Patterns:
+    """The `items` of a pattern table as rows of a bit matrix."""
+
+    def __init__(self, table: pa.Table, other_items: str | None = None) -> None:
+        items, owners = bitmaps.flatten(table["items"])
+        others = table[other_items].chunks if other_items else []
+        self.vocabulary = pc.unique(pa.chunked_array([items, *others]))
+        # An extra last row holds every basket and stands in for the empty pattern.
+        self.n_rows = len(self.vocabulary) + 1
+        sizes = np.bincount(owners, minlength=table.num_rows)
+        empty = bitmaps.offsets_of(sizes)[:-1][sizes == 0]
+        self.members = np.insert(self.rows_of(items), empty, self.n_rows - 1)
+        self.offsets = bitmaps.offsets_of(np.maximum(sizes, 1))
+
+    def rows_of(self, items: pa.Array) -> np.ndarray:
+        """Each item's matrix row, or -1 where no pattern names it."""
+        return pc.index_in(items, self.vocabulary).fill_null(-1).to_numpy().astype(np.int64)
+
+    def blocks(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
+        return bitmaps.blocks(batches, max(bitmaps.WORD_BITS, _MATRIX_BITS // self.n_rows))
+
+    def matrix(self, rows: np.ndarray, baskets: np.ndarray, columns: np.ndarray) -> np.ndarray:
+        """The bit matrix of a block, from its items' rows and baskets and its baskets' columns."""
+        named = rows >= 0
+        rows = np.concatenate([rows[named], np.full(len(columns), self.n_rows - 1)])
+        cells = np.concatenate([columns[baskets[named]], columns])
+        return bitmaps.pack(rows, cells, self.n_rows, columns.max() + 1)
+
+    def matrix_of(self, block: pa.Table) -> np.ndarray:
+        items, baskets = bitmaps.flatten(block["items"])
+        return self.matrix(self.rows_of(items), baskets, np.arange(block.num_rows))
+
+
+def count(
+    table: pa.Table, batches: Iterable[pa.RecordBatch], per: str | None
+) -> Iterator[pa.Table]:
+    """Each block's non-zero basket counts by `_pattern` and by value of the column `per`."""
+    patterns = _Patterns(table)
+    ids, is_wildcard = table["_pattern"].to_numpy(), table["items"].is_null().to_numpy()
+    for block in patterns.blocks(batches):
+        values, slots = bitmaps.encode(block[per] if per else pa.repeat(0, block.num_rows))
+        # The baskets of each value start on a word of their own, so whole words can be summed.
+        first_words = bitmaps.offsets_of(-(-np.bincount(slots) // bitmaps.WORD_BITS))[:-1]
+        columns = first_words[slots] * bitmaps.WORD_BITS + bitmaps.positions_within(slots)
+        items, baskets = bitmaps.flatten(block["items"])
+        rows = patterns.rows_of(items)
+        bits = patterns.matrix(rows, baskets, columns)
+        unnamed = (rows < 0) & is_wildcard.any()
+        wildcard = _commonest(items.filter(unnamed), slots[baskets[unnamed]], len(values))
+
+        found = []
+        for start, hits in bitmaps.intersections(bits, patterns.members, patterns.offsets):
+            counts = np.add.reduceat(np.bitwise_count(hits), first_words, axis=1, dtype=np.uint32)
+            counts[is_wildcard[start : start + len(hits)]] = wildcard
+            pattern, slot = np.nonzero(counts)
+            found.append((ids[start + pattern], slot, counts[pattern, slot]))
+        if found:
+            pattern, slot, freq = map(np.concatenate, zip(*found))
+            yield pa.table({"_pattern": pattern, per or "_all": values.take(slot), "freq": freq})
+
+
+def _commonest(items: pa.Array, slots: np.ndarray, n_slots: int) -> np.ndarray:
+    """How often the commonest item of each slot occurs there."""
+    cells, counts = np.unique(bitmaps.encode(items)[1] * n_slots + slots, return_counts=True)
+    highest = np.zeros(n_slots, np.int64)
+    np.maximum.at(highest, cells % n_slots, counts)
+    return highest
+
+
+def first_match(
+    table: pa.Table,
+    batches: Iterable[pa.RecordBatch],
+    priority: list[str],
+    payload: list[str],
+    per: str | None,
+    unless_owned: str | None,
+    with_count: bool,
+) -> Iterator[pa.Table]:
+    """Each basket with the `payload` of its first matching pattern, by value of `per` if given."""
+    table = table.sort_by([(name, "ascending") for name in ([per] if per else []) + priority])
+    patterns = _Patterns(table, unless_owned)
+    banned = patterns.rows_of(table[unless_owned]) if unless_owned else None
+    sections = np.bincount(bitmaps.encode(table[per])[1]) if per else [table.num_rows]
+    answers = table.select(payload)
+    for block in patterns.blocks(batches):
+        bits, carried = patterns.matrix_of(block), block.drop_columns("items").combine_chunks()
+        for low, high in pairwise(bitmaps.offsets_of(sections)):
+            winners = np.full(block.num_rows, -1)
+            n_matched = np.zeros(block.num_rows, np.int64)
+            unmatched = bits[-1].copy()
+            offsets = patterns.offsets[low : high + 1]
+            for start, hits in bitmaps.intersections(bits, patterns.members, offsets):
+                if banned is not None:
+                    hits &= ~bits[banned[low + start : low + start + len(hits)]]
+                if with_count:
+                    np.add.at(n_matched, bitmaps.unpack(hits)[1], 1)
+                hits &= unmatched
+                so_far = np.bitwise_or.accumulate(hits)
+                hits[1:] &= ~so_far[:-1]
+                unmatched &= ~so_far[-1]
+                pattern, basket = bitmaps.unpack(hits)
+                winners[basket] = low + start + pattern
+
+            kept = np.flatnonzero(winners >= 0) if per else np.arange(block.num_rows)
+            won = answers.take(pa.array(winners[kept], mask=winners[kept] < 0))
+            yield pa.table(
+                [*carried.take(kept).columns, *won.columns, n_matched[kept]],
+                [*carried.column_names, *payload, "n_matched"],
+            )
