@@ -121,3 +121,31 @@ def first_match(
                 [*carried.take(kept).columns, *won.columns, n_matched[kept]],
                 [*carried.column_names, *payload, "n_matched"],
             )
+
+
+def apply_rules(
+    table: pa.Table, batches: Iterable[pa.RecordBatch], n_rules: int
+) -> Iterator[pa.Table]:
+    """Each `basket_id` with the consequents `gained`, and the `n_steps` that gained something.
+
+    A task that holds all `n_rules` rules goes on until nothing more follows. A task with only a
+    shard of them takes one step, since the next one depends on the other shards.
+    """
+    patterns = _Patterns(table, "consequent")
+    consequents = patterns.rows_of(table["consequent"])
+    for block in patterns.blocks(batches):
+        original = patterns.matrix_of(block)
+        bits, n_steps = original.copy(), np.zeros(block.num_rows, np.int32)
+        while True:
+            suggested = np.zeros_like(bits)
+            for start, hits in bitmaps.intersections(bits, patterns.members, patterns.offsets):
+                np.bitwise_or.at(suggested, consequents[start : start + len(hits)], hits)
+            grown = bitmaps.unpack(np.bitwise_or.reduce(suggested & ~bits, keepdims=True))[1]
+            n_steps[grown] += 1
+            bits |= suggested
+            if not len(grown) or table.num_rows < n_rules:
+                break
+        rows, baskets = bitmaps.unpack(bits & ~original)
+        items = patterns.vocabulary.take(rows[np.argsort(baskets)])
+        gained = bitmaps.nest(items, np.bincount(baskets, minlength=block.num_rows))
+        yield pa.table({"basket_id": block["basket_id"], "gained": gained, "n_steps": n_steps})

@@ -1,0 +1,22 @@
+"""Bounded summaries of the baskets that one task reads."""
+
+from collections.abc import Iterable, Iterator
+
+import numpy as np
+import pyarrow as pa
+
+from cartlode.kernels import bitmaps
+
+
+def common_items(batches: Iterable[pa.RecordBatch], max_error: float) -> Iterator[pa.RecordBatch]:
+    """Each block's items in over `max_error` of its baskets, and its size under the null item."""
+    for block in bitmaps.blocks(batches):
+        items, codes = bitmaps.encode(bitmaps.flatten(block["items"])[0])
+        freq = np.bincount(codes)
+        kept = np.flatnonzero(freq > max_error * block.num_rows)
+        yield pa.record_batch(
+            {
+                "item": pa.concat_arrays([items.take(kept), pa.nulls(1, items.type)]),
+                "freq": np.append(freq[kept], block.num_rows),
+            }
+        )

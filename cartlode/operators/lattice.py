@@ -32,7 +32,7 @@ class Collection:
     def count(self, candidates: DataFrame) -> DataFrame:
         return self._labelled(count_containing(self.baskets, candidates))
 
-    def count_items(self) -> DataFrame:
+    def count_items(self, wildcards: DataFrame) -> DataFrame:
         return self._labelled(item_counts(self.baskets))
 
     def _labelled(self, counts: DataFrame) -> DataFrame:
@@ -50,16 +50,17 @@ class Groups:
     identity = ("_group", "items")
 
     def count(self, candidates: DataFrame) -> DataFrame:
-        wanted = stage(candidates.select("_group").distinct())
-        baskets = join_lookup(self.baskets, wanted, ["_group"], self.basket_counts)
-        return count_containing(baskets, candidates, within="_group")
+        return count_containing(self._baskets_for(candidates), candidates, within="_group")
 
-    def count_items(self) -> DataFrame:
-        return join_lookup(item_counts(self.baskets, ["_group"]), self.sizes, ["_group"])
+    def count_items(self, wildcards: DataFrame) -> DataFrame:
+        return item_counts(self._baskets_for(wildcards), self.labels)
 
-    @property
-    def basket_counts(self) -> DataFrame:
-        return self.sizes.withColumnRenamed("n_baskets", "freq")
+    def joined_to(self, groups: DataFrame) -> DataFrame:
+        counts = self.sizes.withColumnRenamed("n_baskets", "freq")
+        return join_lookup(self.baskets, groups, ["_group"], key_counts=counts)
+
+    def _baskets_for(self, itemsets: DataFrame) -> DataFrame:
+        return self.joined_to(stage(itemsets.select(*self.labels).distinct()))
 
 
 @dataclass(frozen=True)
@@ -82,7 +83,7 @@ class Periods:
         counts = self._per_period(shared, "items").join(inner, ["_group", "items"], "left")
         return counts.fillna(True, ["is_edge"])
 
-    def count_items(self) -> DataFrame:
+    def count_items(self, wildcards: DataFrame) -> DataFrame:
         return self._per_period(item_counts(self.baskets, ["_slice"]), "item")
 
     def _per_period(self, counts: DataFrame, key: str) -> DataFrame:
@@ -109,17 +110,22 @@ def settle(
     can_grow = F.lit(True) if max_size is None else is_wildcard | (F.size("items") < max_size)
     while True:
         accepted = accept(counted).where(can_grow)
-        if accepted.where("is_edge").isEmpty():
+        edges = accepted.where("is_edge")
+        if edges.isEmpty():
             return counted.where(~is_wildcard)
 
-        identity = list(source.identity)
-        if accepted.where(is_wildcard).isEmpty():
+        identity, wildcards = list(source.identity), edges.where(is_wildcard)
+        if wildcards.isEmpty():
+            unsettled = edges.select(*source.labels).distinct()
+            accepted = accepted.join(unsettled, list(source.labels), "semi")
             candidates = _extensions(source, accepted).join(counted, identity, "anti")
             added = source.count(stage(candidates.withColumn("is_edge", F.lit(True))))
             counted = counted.withColumn("is_edge", F.lit(False))
         else:
-            singles = source.count_items().withColumn("items", F.array("item")).drop("item")
-            added = singles.join(counted, identity, "anti").withColumn("is_edge", F.lit(True))
+            singles = source.count_items(wildcards).withColumns(
+                {"items": F.array("item"), "is_edge": F.lit(True)}
+            )
+            added = singles.drop("item").join(counted, identity, "anti")
         counted = counted.where(~is_wildcard).unionByName(stage(added))
 
 

@@ -85,8 +85,7 @@ def frequent_itemsets_by(
 
     if n_large:
         stated = source.sizes.withColumn("n_baskets", F.when(is_large, F.col("n_baskets")))
-        rows = join_lookup(baskets, stated, ["_group"], source.basket_counts)
-        rows = rows.where(F.col("n_baskets").isNull() | _is_drawn(pilot_size))
+        rows = source.joined_to(stated).where(F.col("n_baskets").isNull() | _is_drawn(pilot_size))
     else:
         rows = baskets.withColumn("n_baskets", F.lit(None).cast("long"))
     counted = stage(_explore(rows, n_rows or 0, _search(support, max_size, limits)))
@@ -122,11 +121,12 @@ def itemsets_by_period(
         .agg(F.sum("count").alias("n_baskets"), F.collect_list(slice_column).alias("_slice"))
         .withColumn("_slice", F.explode("_slice"))
     )
-    source = Periods(baskets.select("basket_id", "items", F.col(slice_column).alias("_slice")), spans)
+    baskets = baskets.select("basket_id", "items", F.col(slice_column).alias("_slice"))
+    source = Periods(baskets, spans)
     pilot_size = _pilot_size(support.share, limits)
     periods = spans.drop("_slice").distinct()
 
-    pilots = join_lookup(source.baskets, spans, ["_slice"]).where(_is_drawn(pilot_size))
+    pilots = join_lookup(baskets, spans, ["_slice"]).where(_is_drawn(pilot_size))
     guesses = _explore(pilots, periods.count() * pilot_size, _search(support, None, limits))
     counted = stage(source.count(stage(_with_wildcards(guesses, periods))))
     return settle(source, counted, partial(_reaching, support)).select(

@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartlode.kernels.pairs import count_partners
-from cartlode.operators.items import item_counts, number_items, occurrences
+from cartlode.operators.items import item_counts, number_items
+from cartlode.operators.pruning import encode_baskets
 from cartlode.plans.limits import Limits
 from cartlode.plans.lookup import join_lookup
 from cartlode.plans.staging import stage
@@ -69,15 +70,9 @@ def _deal_to_tiles(
     baskets: DataFrame, vocabulary: DataFrame, n_tiles: int, n_common: int
 ) -> DataFrame:
     """Each basket as sorted item `ranks`, once for every `_tile` that needs it."""
-    ranked = join_lookup(
-        occurrences(baskets, "basket_id"), vocabulary.select("item", "rank"), ["item"], vocabulary
-    )
-    coded = (
-        ranked.groupBy("basket_id")
-        .agg(F.sort_array(F.collect_list("rank")).alias("ranks"))
-        .where(F.size("ranks") > 1)
-        .select("ranks", F.pmod(F.xxhash64("basket_id"), n_tiles).alias("_home"))
-    )
+    home = F.pmod(F.xxhash64("basket_id"), n_tiles).alias("_home")
+    coded = encode_baskets(baskets, vocabulary.withColumnRenamed("rank", "code"))
+    coded = coded.where(F.size("codes") > 1).select(F.col("codes").alias("ranks"), home)
     tiles = F.transform(
         "ranks", lambda rank: F.when(rank <= n_common, F.col("_home")).otherwise(rank % n_tiles)
     )
@@ -99,16 +94,11 @@ def both_ways(pairs: DataFrame) -> DataFrame:
 
 
 def top_partners(baskets: DataFrame, k: int, min_count: int) -> DataFrame:
-    """Each item's `k` most frequent partners, with `partner_rank`, `freq` and `confidence`."""
+    """Each item's `k` most frequent partners, as in `both_ways` and with `partner_rank`."""
     # Spark trims each partition to k rows per item before the window's shuffle.
     by_freq = Window.partitionBy("item").orderBy(F.desc("freq"), "partner")
-    ranked = both_ways(frequent_pairs(baskets, min_count)).select(
-        "item",
-        F.row_number().over(by_freq).alias("partner_rank"),
-        "partner",
-        "freq",
-        (F.col("freq") / F.col("item_freq")).alias("confidence"),
-    )
+    partners = both_ways(frequent_pairs(baskets, min_count))
+    ranked = partners.withColumn("partner_rank", F.row_number().over(by_freq))
     return ranked.where(F.col("partner_rank") <= k)
 
 

@@ -37,9 +37,10 @@ def row_bytes(table: DataFrame) -> Column:
     return sum((_field_bytes(field) for field in table.schema), F.lit(8 * len(table.columns)))
 
 
-def table_bytes(table: DataFrame) -> int:
-    """The measured size of a table. This runs a job, so pass a staged table."""
-    return table.agg(F.sum(row_bytes(table))).first()[0] or 0
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether the table is measured to be small enough. This runs a job, so pass a staged one."""
+    size = table.agg(F.sum(row_bytes(table))).first()[0] or 0
+    return size <= Limits.of(table.sparkSession).broadcast_bytes
 
 
 def _field_bytes(field: StructField) -> Column:

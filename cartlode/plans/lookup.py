@@ -5,31 +5,39 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartlode.plans.limits import Limits, table_bytes
+from cartlode.plans.limits import Limits, fits_broadcast
 from cartlode.plans.staging import stage
 
 MAX_HOT_KEYS = 100_000
 
 
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """Mark a staged table for broadcast if its measured size allows that."""
+    return F.broadcast(table) if fits_broadcast(table) else table
+
+
 def join_lookup(
-    rows: DataFrame, lookup: DataFrame, on: Sequence[str], key_counts: DataFrame | None = None
+    rows: DataFrame,
+    lookup: DataFrame,
+    on: Sequence[str],
+    how: str = "inner",
+    key_counts: DataFrame | None = None,
 ) -> DataFrame:
-    """Inner-join `rows` to `lookup`, which has few rows per key and is cheap to read twice.
+    """Inner- or left-join `rows` to `lookup`, which has few rows per key and is cheap to re-read.
 
     A lookup measured to be small is broadcast. Otherwise both sides are shuffled, and each hot
     key is salted in proportion to its rows. `key_counts` (the key columns and `freq`) spares a
     pass over `rows` where the caller knows those counts already.
     """
     on = list(on)
-    limits = Limits.of(rows.sparkSession)
-    if table_bytes(lookup) <= limits.broadcast_bytes:
-        return rows.join(F.broadcast(lookup), on)
+    if fits_broadcast(lookup):
+        return rows.join(F.broadcast(lookup), on, how)
 
     if key_counts is None:
         key_counts = stage(rows.groupBy(on).agg(F.count("*").alias("freq")))
     n_rows = key_counts.agg(F.sum("freq")).first()[0] or 0
     # A hot key has over 1/MAX_HOT_KEYS of the rows, which bounds the two broadcasts below.
-    rows_per_salt = max(limits.task_baskets, n_rows / MAX_HOT_KEYS)
+    rows_per_salt = max(Limits.of(rows.sparkSession).task_baskets, n_rows / MAX_HOT_KEYS)
     hot = key_counts.where(F.col("freq") > rows_per_salt).select(
         *on, F.ceil(F.col("freq") / rows_per_salt).alias("_salts")
     )
@@ -40,4 +48,4 @@ def join_lookup(
     copies = lookup.join(F.broadcast(hot), on, "left").select(
         *lookup.columns, F.explode(F.sequence(F.lit(0), salts - 1)).alias("_salt")
     )
-    return salted.join(copies.hint("merge"), [*on, "_salt"]).drop("_salt")
+    return salted.join(copies.hint("merge"), [*on, "_salt"], how).drop("_salt")

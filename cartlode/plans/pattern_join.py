@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from cartlode.plans.limits import Limits, row_bytes, table_bytes
+from cartlode.plans.limits import Limits, fits_broadcast, row_bytes
+from cartlode.plans.lookup import broadcast_if_small
 from cartlode.plans.staging import stage
 
 Kernel = Callable[[pa.Table, Iterable[pa.RecordBatch]], Iterator[pa.Table]]
@@ -39,7 +40,6 @@ def join_patterns(
     `patterns` must be staged. With `within`, a column of both sides, a basket meets only the
     patterns of its own group.
     """
-    limits = Limits.of(baskets.sparkSession)
     arrow_schema = to_arrow_schema(schema)
 
     def run(pattern_table: pa.Table, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -49,26 +49,28 @@ def join_patterns(
     def run_tile(basket_table: pa.Table, pattern_table: pa.Table) -> pa.Table:
         return pa.Table.from_batches(run(pattern_table, basket_table.to_batches()), arrow_schema)
 
-    if within is None and table_bytes(patterns) <= limits.broadcast_bytes:
+    if within is None and fits_broadcast(patterns):
         shared = baskets.sparkSession.sparkContext.broadcast(patterns.toArrow())
         return Joined(baskets.mapInArrow(lambda batches: run(shared.value, batches), schema), False)
 
     # Inside a struct, a null group joins like any other.
     group = F.struct((F.col(within) if within else F.lit(0)).alias("key"))
     baskets, patterns = baskets.withColumn("_group", group), patterns.withColumn("_group", group)
-    splits = _split_groups(baskets, patterns, limits)
+    splits = _split_groups(baskets, patterns)
     most_shards = splits.agg(F.max("_shards")).first()[0]
     tile = ["_group"]
     if most_shards is not None:
-        tile += ["_block", "_shard"]
+        tile, splits = ["_group", "_block", "_shard"], broadcast_if_small(splits)
         baskets = _deal(baskets, splits, F.xxhash64("basket_id"), "_block", "_shard")
         patterns = _deal(patterns, splits, F.xxhash64(*patterns.columns), "_shard", "_block")
-    tiles = baskets.groupBy(tile).cogroup(patterns.groupBy(tile))
+    # Without fresh aliases, Spark prunes away columns that the two sides inherit from one table.
+    tiles = baskets.groupBy(tile).cogroup(patterns.toDF(*patterns.columns).groupBy(tile))
     return Joined(tiles.applyInArrow(run_tile, schema), (most_shards or 1) > 1)
 
 
-def _split_groups(baskets: DataFrame, patterns: DataFrame, limits: Limits) -> DataFrame:
+def _split_groups(baskets: DataFrame, patterns: DataFrame) -> DataFrame:
     """The groups that outgrow one task, with their numbers of basket blocks and pattern shards."""
+    limits = Limits.of(baskets.sparkSession)
     blocks = baskets.groupBy("_group").agg(
         F.ceil(F.count("*") / limits.task_baskets).alias("_blocks")
     )
@@ -83,9 +85,8 @@ def _deal(
     side: DataFrame, splits: DataFrame, row_hash: Column, one_of: str, each_of: str
 ) -> DataFrame:
     """Put each row in one piece of its own side and copy it to each piece of the other side."""
-    is_small = table_bytes(splits) <= Limits.of(side.sparkSession).broadcast_bytes
     own, other = (F.coalesce(f"{piece}s", F.lit(1)) for piece in (one_of, each_of))
-    return side.join(F.broadcast(splits) if is_small else splits, "_group", "left").select(
+    return side.join(splits, "_group", "left").select(
         *side.columns,
         F.pmod(row_hash, own).alias(one_of),
         F.explode(F.sequence(F.lit(0), other - 1)).alias(each_of),

@@ -14,16 +14,25 @@ from pyspark.sql import functions as F
 from cartlode.plans.lookup import join_lookup
 from cartlode.plans.staging import stage
 
+Order = Sequence[Column | str]
+
 # monotonically_increasing_id keeps a row's position within its partition in the low 33 bits.
 _POSITION_MASK = (1 << 33) - 1
 
 
-def with_row_number(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
+def with_row_number(rows: DataFrame, order: Order, name: str) -> DataFrame:
     """Number the rows 1, 2, ... in `order`, which must leave no ties."""
-    ranges = _with_offsets(_sorted_ranges(rows, order), F.lit(1))
+    ranges = _sorted_ranges(rows, order, F.lit(1))
     return ranges.select(*rows.columns, (F.col("_offset") + F.col("_position") + 1).alias(name))
 
 
+def with_total_before(rows: DataFrame, order: Order, weight: str, name: str) -> DataFrame:
+    """Add the sum of `weight` over the rows that come earlier in `order`, which leaves no ties."""
+    through = F.sum(weight).over(Window.partitionBy("_range").orderBy("_position"))
+    ranges = _sorted_ranges(rows, order, F.col(weight))
+    return ranges.select(*rows.columns, (F.col("_offset") + through - F.col(weight)).alias(name))
+
+
 def with_rank(rows: DataFrame, by: Sequence[str], name: str) -> DataFrame:
     """Rank the rows by falling `by`: 1 plus the number of rows ahead, so ties share a rank.
 
@@ -31,25 +40,33 @@ def with_rank(rows: DataFrame, by: Sequence[str], name: str) -> DataFrame:
     read twice and `by` must not be null.
     """
     ties = rows.groupBy(*by).agg(F.count("*").alias("_ties"))
-    ranges = _with_offsets(_sorted_ranges(ties, [F.desc(key) for key in by]), F.col("_ties"))
-    through = F.sum("_ties").over(Window.partitionBy("_range").orderBy("_position"))
-    ranks = ranges.select(*by, (F.col("_offset") + through - F.col("_ties") + 1).alias(name))
-    return join_lookup(rows, stage(ranks), by).select(*rows.columns, name)
+    ahead = with_total_before(ties, [F.desc(key) for key in by], "_ties", "_ahead")
+    ranks = stage(ahead.select(*by, (F.col("_ahead") + 1).alias(name)))
+    return join_lookup(rows, ranks, by).select(*rows.columns, name)
 
 
-def _sorted_ranges(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+def expand_grid(rows: DataFrame, axis: DataFrame) -> DataFrame:
+    """The cells of a report that must list zeros too: each row with each distinct `axis` row.
+
+    Only for results that are such a grid; the work is that of writing the result.
+    """
+    numbered = with_row_number(axis, axis.columns, "_cell")
+    cells = F.sequence(F.lit(1), F.lit(max(1, numbered.count())).cast("long"))
+    grid = join_lookup(rows.withColumn("_cell", F.explode(cells)), numbered, ["_cell"])
+    return grid.drop("_cell")
+
+
+def _sorted_ranges(rows: DataFrame, order: Order, weight: Column) -> DataFrame:
+    """The rows with their `_range`, `_position` in it, and the `_offset` weight of earlier ones."""
     position = F.monotonically_increasing_id().bitwiseAND(_POSITION_MASK)
-    return stage(
+    ranges = stage(
         rows.orderBy(*order).withColumns({"_range": F.spark_partition_id(), "_position": position})
     )
-
-
-def _with_offsets(ranges: DataFrame, weight: Column) -> DataFrame:
     totals = dict(sorted(ranges.groupBy("_range").agg(F.sum(weight)).collect()))
     offsets = pa.table(
         {
-            "_range": pa.array(totals, pa.int32()),
+            "_range": pa.array(list(totals), pa.int32()),
             "_offset": pa.array([*accumulate(totals.values(), initial=0)][:-1], pa.int64()),
         }
     )
-    return ranges.join(F.broadcast(ranges.sparkSession.createDataFrame(offsets)), "_range")
+    return ranges.join(F.broadcast(rows.sparkSession.createDataFrame(offsets)), "_range")

@@ -1,0 +1,33 @@
+"""Result columns and settings that many queries share."""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from cartlode.functions.formats import itemset_text
+from cartlode.functions.thresholds import DEFAULT_SUPPORT, MinSupport
+
+# For collections that may be tiny, such as one store or one week, where chance looks frequent.
+SMALL_GROUP_SUPPORT = MinSupport(DEFAULT_SUPPORT, at_least=20)
+
+# Earlier data is learned from; later data is held out.
+HOLDOUT_START = "2025-03-10"
+
+
+def line_id() -> Column:
+    return F.col("basket_id").alias("line_id")
+
+
+def itemset(separator: str = " ") -> Column:
+    return itemset_text("items", separator).alias("itemset")
+
+
+def antecedent(separator: str = " ") -> Column:
+    return itemset_text("antecedent", separator).alias("antecedent")
+
+
+def n_items() -> Column:
+    return F.size("items").alias("n_items")
+
+
+def support() -> Column:
+    return (F.col("freq") / F.col("n_baskets")).alias("support")
