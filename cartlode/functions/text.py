@@ -16,7 +16,8 @@ _BLANKS = r"\x00-\x20"
 
 def has_content(line: Column) -> Column:
     """Whether the line holds anything but blanks; null for a null line."""
-    return line.rlike(f"[^{_BLANKS}]")
+    # The comparison settles nearly every line by its first byte.
+    return (line >= "!") | line.rlike(f"[^{_BLANKS}]")
 
 
 def is_comment(line: Column) -> Column:
@@ -42,9 +43,8 @@ def split_tokens(line: Column, separator: Separator = " ") -> Column:
     if separator != " ":
         return tokens
     # Most space-separated lines have nothing to trim, and a plain split is cheaper.
-    return F.when(line.rlike(r"[\x00-\x1f]"), tokens).otherwise(
-        F.array_remove(F.split(line, " "), "")
-    )
+    is_plain = line.rlike(r"\A[\x20-\x{10ffff}]*\z")
+    return F.when(is_plain, F.array_remove(F.split(line, " "), "")).otherwise(tokens)
 
 
 def split_items(line: Column, separator: Separator = " ") -> Column:

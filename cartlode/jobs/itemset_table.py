@@ -14,7 +14,7 @@ from cartlode.functions.thresholds import MinSupport, Support
 from cartlode.operators.containment import count_containing
 from cartlode.operators.mining import counted_itemsets
 from cartlode.plans.limits import Limits
-from cartlode.plans.staging import stage
+from cartlode.plans.staging import one_row, stage
 from cartlode.sources.tables import AppendTable, KeyedTable
 
 _COLUMNS = "items array<string>, freq bigint, n_baskets bigint"
@@ -91,14 +91,14 @@ class ItemsetTable:
         floor = self._watch.count(n_baskets)
         is_single = F.size("items") == 1
         listed = (
-            counted_itemsets(baskets, self._watch)
+            counted_itemsets(baskets, self._watch, None, n_baskets)
             .where(~is_single | (F.col("freq") >= floor / 4))
             .withColumn("is_edge", F.col("freq") < floor)
         )
         # The wildcard bounds unlisted items. With many items, pairs go unlisted too; the empty
         # itemset, which every delivered basket adds to, bounds those.
         has_many = listed.where(is_single & ~F.col("is_edge")).count() > Limits.of(spark).few_items
-        bound = spark.range(1, numPartitions=1).select(
+        bound = one_row(spark).select(
             (F.array() if has_many else F.lit(None)).alias("items"),
             F.lit(floor - 1).alias("freq"),
             F.lit(n_baskets).alias("n_baskets"),

@@ -13,7 +13,7 @@ from cartlode.operators.items import item_counts
 from cartlode.operators.itemsets import size_report
 from cartlode.operators.lattice import next_candidates, pair_candidates
 from cartlode.operators.mining import frequent_itemsets
-from cartlode.plans.staging import stage
+from cartlode.plans.staging import one_row, stage
 from cartlode.sources.baskets import read_baskets
 from cartlode.sources.files import is_complete
 from cartlode.sources.lines import LineSource
@@ -104,6 +104,6 @@ def mine_size_by_size(
 def _claim(spark: SparkSession, folder: ResultFolder, threshold: str) -> None:
     """Record the threshold, or refuse to build on sizes that were mined with another one."""
     if not is_complete(spark, folder.path("threshold")):
-        folder.write_lines("threshold", spark.range(1, numPartitions=1), F.lit(threshold))
+        folder.write_lines("threshold", one_row(spark), F.lit(threshold))
     elif (saved := spark.read.text(folder.path("threshold")).first().value) != threshold:
         raise ValueError(f"{folder.root} was mined at {saved}, not at {threshold}")

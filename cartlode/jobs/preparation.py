@@ -8,7 +8,7 @@ from cartlode.functions.text import Separator, has_content
 from cartlode.operators.items import item_counts, number_items
 from cartlode.operators.pruning import encode_baskets
 from cartlode.plans.staging import stage
-from cartlode.sources.baskets import parse_baskets, read_baskets, scan_baskets
+from cartlode.sources.baskets import parse_baskets, read_baskets, scan_baskets, with_item_lists
 from cartlode.sources.lines import LINE_COLUMNS, LineSource, require_columns
 from cartlode.sources.results import ResultFolder
 
@@ -25,7 +25,7 @@ def ingest_lines(lines: DataFrame, output: str) -> DataFrame:
     skipped = lines.where(line.isNull() | ~has_content(line))
     folder.write_table("skipped_lines", skipped.select("line_id", "line_text", reason))
 
-    baskets = parse_baskets(lines).select(
+    baskets = with_item_lists(parse_baskets(lines)).select(
         "basket_id",
         "store_id",
         F.sort_array("items").alias("items"),

@@ -1,100 +1,100 @@
 """A block of baskets as a bit matrix: one row per item, one bit per basket.
 
 The baskets that contain an itemset are the AND of its items' rows, which tests 64 baskets in one
-machine instruction.
+machine instruction. Set `i` of a list of sets has the rows `members[offsets[i]:offsets[i + 1]]`.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-
-WORD_BITS = 64
-BLOCK_BYTES = 16 << 20
-# Intersections are formed about a megabyte at a time, so that they stay in the CPU cache.
-_CHUNK_WORDS = 1 << 17
-
-
-def blocks(batches: Iterable[pa.RecordBatch], max_rows: int | None = None) -> Iterator[pa.Table]:
-    """Regroup a task's batches into non-empty tables of about `BLOCK_BYTES`."""
-    batches = (batch for batch in batches if batch.num_rows)
-    for first in batches:
-        pending, size = [first], first.nbytes
-        while size < BLOCK_BYTES and (batch := next(batches, None)) is not None:
-            pending.append(batch)
-            size += batch.nbytes
-        table = pa.Table.from_batches(pending)
-        step = max_rows or table.num_rows
-        yield from (table.slice(start, step) for start in range(0, table.num_rows, step))
-
-
-def flatten(lists: pa.ChunkedArray) -> tuple[pa.Array, np.ndarray]:
-    """All elements of a list column, and for each the row it came from."""
-    lengths = pc.list_value_length(lists).fill_null(0).to_numpy()
-    return pc.list_flatten(lists).combine_chunks(), np.repeat(np.arange(len(lists)), lengths)
-
-
-def nest(values: pa.Array, lengths: np.ndarray) -> pa.ListArray:
-    """Cut `values` into lists of the given lengths."""
-    return pa.ListArray.from_arrays(pa.array(offsets_of(lengths), pa.int32()), values)
-
-
-def encode(values: pa.Array | pa.ChunkedArray) -> tuple[pa.Array, np.ndarray]:
-    """The distinct values (null among them), and each value's position in that list."""
-    if isinstance(values, pa.ChunkedArray):
-        values = values.combine_chunks()
-    encoded = values.dictionary_encode(null_encoding="encode")
-    return encoded.dictionary, encoded.indices.to_numpy().astype(np.int64)
-
-
-def offsets_of(lengths: np.ndarray) -> np.ndarray:
-    """Where each of a series of runs starts, followed by where the last one ends."""
-    return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
 
+from cartlode.kernels.blocks import members_by, offsets_of, positions_within, ranges
 
-def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """The integer ranges with the given starts and lengths, one after the other."""
-    return np.repeat(starts - offsets_of(lengths)[:-1], lengths) + np.arange(lengths.sum())
-
-
-def positions_within(groups: np.ndarray) -> np.ndarray:
-    """Number the members of each group 0, 1, ..."""
-    sizes = np.bincount(groups)
-    positions = np.empty_like(groups)
-    positions[np.argsort(groups, kind="stable")] = ranges(np.zeros_like(sizes), sizes)
-    return positions
+WORD_BITS = 64
+# Intersections are formed a quarter megabyte at a time, so that they stay in the CPU cache.
+_CHUNK_WORDS = 1 << 15
+# Setting up a narrower matrix takes about as long as this many ANDs.
+_NARROWING_COST = 100_000
 
 
 def pack(rows: np.ndarray, columns: np.ndarray, n_rows: int, n_columns: int) -> np.ndarray:
     """The bit matrix in which the given cells are set."""
     n_words = -(-n_columns // WORD_BITS)
+    if n_rows * n_words < len(rows) // 2:
+        cells = np.zeros(n_rows * n_words * WORD_BITS, bool)
+        cells[rows * (n_words * WORD_BITS) + columns] = True
+        return np.packbits(cells, bitorder="little").view(np.uint64).reshape(n_rows, n_words)
     words = np.zeros(n_rows * n_words, np.uint64)
-    masks = np.uint64(1) << (columns & 63).astype(np.uint64)
+    masks = np.uint64(1) << (columns & 63).view(np.uint64)
     np.bitwise_or.at(words, rows * n_words + (columns >> 6), masks)
     return words.reshape(n_rows, n_words)
 
 
 def unpack(bits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The rows and columns of the set cells; the inverse of `pack`."""
-    rows, words = np.nonzero(bits)
-    cells = np.unpackbits(bits[rows, words].view(np.uint8), bitorder="little").view(bool)
+    words = bits.ravel()
+    filled = np.flatnonzero(words != 0)
+    cells = np.unpackbits(words[filled].view(np.uint8), bitorder="little").view(bool)
     cells = np.flatnonzero(cells)
-    return rows[cells >> 6], words[cells >> 6] * WORD_BITS + (cells & 63)
+    rows, word_columns = np.divmod(filled, bits.shape[-1])
+    return rows[cells >> 6], word_columns[cells >> 6] * WORD_BITS + (cells & 63)
+
+
+def lay_out(slots: np.ndarray, n_slots: int) -> tuple[np.ndarray, np.ndarray]:
+    """A column for each basket such that no word mixes slots, and the slots' word offsets."""
+    n_words = np.maximum(1, -(-np.bincount(slots, minlength=n_slots) // WORD_BITS))
+    sections = offsets_of(n_words)
+    return sections[slots] * WORD_BITS + positions_within(slots), sections
 
 
 def intersections(
     bits: np.ndarray, members: np.ndarray, offsets: np.ndarray
-) -> Iterator[tuple[int, np.ndarray]]:
-    """AND the rows `members[offsets[i]:offsets[i + 1]]` for each non-empty set `i`.
-
-    Yields the number of a chunk's first set and the chunk's results.
-    """
-    step = max(1, _CHUNK_WORDS // bits.shape[1])
+) -> Iterator[tuple[slice, np.ndarray]]:
+    """The baskets that contain each non-empty set, for one slice of the sets at a time."""
+    step = max(4, _CHUNK_WORDS // bits.shape[1])
     for start in range(0, len(offsets) - 1, step):
         bounds = offsets[start : start + step + 1]
         first, last = bounds[:-1], bounds[1:] - 1
-        hits = bits[members[first]]
+        hits = bits.take(members[first], axis=0)
         for shift in range(1, (last - first).max() + 1):
-            hits &= bits[members[np.minimum(first + shift, last)]]
-        yield start, hits
+            hits &= bits.take(members[np.minimum(first + shift, last)], axis=0)
+        yield slice(start, start + len(hits)), hits
+
+
+def counts(
+    bits: np.ndarray, sections: np.ndarray, members: np.ndarray, offsets: np.ndarray
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Numbers of sets, with their basket counts in each of the `sections` of `lay_out`.
+
+    Where many sets share their rarest item, they are counted in that item's baskets only.
+    """
+    sizes, n_rows = np.diff(offsets), len(bits)
+    freq = np.bitwise_count(bits).sum(axis=1, dtype=np.int64)
+    by_freq = np.argsort(-freq)
+    rank = np.argsort(by_freq)
+    rarest = by_freq[np.maximum.reduceat(rank[members], offsets[:-1])]
+    n_ands = np.bincount(rarest, sizes, n_rows)
+    saved = n_ands * (bits.shape[1] - len(sections) - freq / WORD_BITS)
+    pays = saved > _NARROWING_COST + np.minimum(rank, n_ands) * freq
+
+    for row, sets in members_by(np.where(pays[rarest], rarest, n_rows)):
+        sets = sets[np.argsort(sizes[sets], kind="stable")]
+        matrix, parts, rows = bits, sections, members[ranges(offsets[sets], sizes[sets])]
+        if row < n_rows:
+            used, rows = np.unique(rows, return_inverse=True)
+            matrix, parts = _narrow(bits[used], sections, unpack(bits[row])[1])
+        for chunk, hits in intersections(matrix, rows, offsets_of(sizes[sets])):
+            yield sets[chunk], np.add.reduceat(np.bitwise_count(hits), parts[:-1], 1, np.int32)
+
+
+def _narrow(
+    bits: np.ndarray, sections: np.ndarray, kept: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The matrix of the `kept` columns only, and its sections."""
+    slots = np.searchsorted(sections, kept >> 6, side="right") - 1
+    columns, sections = lay_out(slots, len(sections) - 1)
+    source = np.zeros(sections[-1] * WORD_BITS, np.int64)
+    masks = np.zeros(len(source), np.uint8)
+    source[columns], masks[columns] = kept >> 3, 1 << (kept & 7)
+    cells = bits.view(np.uint8).take(source, axis=1) & masks
+    return np.packbits(cells, axis=1, bitorder="little").view(np.uint64), sections

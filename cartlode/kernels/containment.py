@@ -1,151 +1,222 @@
-"""Testing one block of baskets against a list of patterns."""
+"""Testing blocks of baskets against a table of patterns, each with the `items` it asks for."""
 
 from collections.abc import Iterable, Iterator
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from cartlode.kernels import bitmaps
+from cartlode.kernels.bitmaps import WORD_BITS, counts, intersections, lay_out, pack, unpack
+from cartlode.kernels.blocks import blocks, encode, flatten, nest, offsets_of, positions_in
+
+Batches = Iterable[pa.RecordBatch]
 
 _MATRIX_BITS = 1 << 29
 
 
-class _Patterns:
-    """The `items` of a pattern table as rows of a bit matrix."""
+class Search(NamedTuple):
+    """What `first_matches` looks for; see `operators.containment.best_matches`."""
+
+    priority: list[str]
+    payload: list[str]
+    within: str | None
+    per: str | None
+    top: int | None
+    unless_owned: str | None
+    with_count: bool
+
+
+class PatternIndex:
+    """Patterns as sets of rows of a bit matrix.
 
-    def __init__(self, table: pa.Table, other_items: str | None = None) -> None:
-        items, owners = bitmaps.flatten(table["items"])
+    The matrix has a row for each item that is named, one for each group of the column `within`,
+    and a last one that holds every basket and stands in for the empty pattern.
+    """
+
+    def __init__(
+        self, table: pa.Table, within: str | None = None, other_items: str | None = None
+    ) -> None:
+        items, owners = flatten(table["items"])
         others = table[other_items].chunks if other_items else []
-        self.vocabulary = pc.unique(pa.chunked_array([items, *others]))
-        # An extra last row holds every basket and stands in for the empty pattern.
-        self.n_rows = len(self.vocabulary) + 1
+        self.vocabulary, self._within = pc.unique(pa.chunked_array([items, *others])), within
+        self.groups = pc.unique(table[within]) if within else []
+        self.n_rows = len(self.vocabulary) + len(self.groups) + 1
+
         sizes = np.bincount(owners, minlength=table.num_rows)
-        empty = bitmaps.offsets_of(sizes)[:-1][sizes == 0]
-        self.members = np.insert(self.rows_of(items), empty, self.n_rows - 1)
-        self.offsets = bitmaps.offsets_of(np.maximum(sizes, 1))
+        has_extra = (sizes == 0) | bool(within)
+        extra = len(self.vocabulary) + self.groups_of(table)[has_extra]
+        self.members = np.insert(self.rows_of(items), offsets_of(sizes)[:-1][has_extra], extra)
+        self.offsets = offsets_of(sizes + has_extra)
 
     def rows_of(self, items: pa.Array) -> np.ndarray:
         """Each item's matrix row, or -1 where no pattern names it."""
-        return pc.index_in(items, self.vocabulary).fill_null(-1).to_numpy().astype(np.int64)
-
-    def blocks(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
-        return bitmaps.blocks(batches, max(bitmaps.WORD_BITS, _MATRIX_BITS // self.n_rows))
-
-    def matrix(self, rows: np.ndarray, baskets: np.ndarray, columns: np.ndarray) -> np.ndarray:
+        return positions_in(self.vocabulary, items)
+
+    def groups_of(self, table: pa.Table) -> np.ndarray:
+        """Each row's position in `groups`, or the one past their end."""
+        if not self._within:
+            return np.zeros(table.num_rows, np.int64)
+        return positions_in(self.groups, table[self._within]) % (len(self.groups) + 1)
+
+    def blocks(self, batches: Batches) -> Iterator[pa.Table]:
+        return blocks(batches, max(WORD_BITS, _MATRIX_BITS // self.n_rows))
+
+    def matrices(self, batches: Batches) -> Iterator[tuple[pa.Table, np.ndarray]]:
+        """Each block of baskets with its bit matrix."""
+        for block in self.blocks(batches):
+            items, baskets = flatten(block["items"])
+            yield block, self.matrix(block, self.rows_of(items), baskets, np.arange(len(block)))
+
+    def matrix(
+        self, block: pa.Table, rows: np.ndarray, baskets: np.ndarray, columns: np.ndarray
+    ) -> np.ndarray:
         """The bit matrix of a block, from its items' rows and baskets and its baskets' columns."""
-        named = rows >= 0
-        rows = np.concatenate([rows[named], np.full(len(columns), self.n_rows - 1)])
-        cells = np.concatenate([columns[baskets[named]], columns])
-        return bitmaps.pack(rows, cells, self.n_rows, columns.max() + 1)
-
-    def matrix_of(self, block: pa.Table) -> np.ndarray:
-        items, baskets = bitmaps.flatten(block["items"])
-        return self.matrix(self.rows_of(items), baskets, np.arange(block.num_rows))
+        shape = self.n_rows, columns.max() + 1
+        # Row -1, that of all unnamed items, is the last one.
+        bits = pack(rows, columns[baskets], *shape)
+        by_group = pack(self.groups_of(block), columns, len(self.groups) + 1, shape[1])
+        bits[len(self.vocabulary) :] = by_group
+        bits[-1] = np.bitwise_or.reduce(by_group)
+        return bits
+
+    def matches(
+        self, bits: np.ndarray, low: int, high: int
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The patterns from `low` to before `high`, a few at a time, with their baskets."""
+        for chunk, hits in intersections(bits, self.members, self.offsets[low : high + 1]):
+            yield np.arange(low + chunk.start, low + chunk.stop), hits
 
 
 def count(
-    table: pa.Table, batches: Iterable[pa.RecordBatch], per: str | None
+    table: pa.Table, batches: Batches, within: str | None, per: str | None
 ) -> Iterator[pa.Table]:
-    """Each block's non-zero basket counts by `_pattern` and by value of the column `per`."""
-    patterns = _Patterns(table)
+    """The non-zero basket counts by `_pattern`, and by value of the column `per` if given."""
+    keys, total = ["_pattern", per or "_all"], None
+    for columns in _count_blocks(table, batches, within, per):
+        found = pa.table(columns, [*keys, "freq"])
+        if total is not None and total.num_rows > 4 * found.num_rows:
+            # The blocks have few keys in common, so merging more of them would only fill memory.
+            yield total
+        elif total is not None:
+            both = pa.concat_tables([total, found]).group_by(keys, use_threads=False)
+            found = both.aggregate([("freq", "sum")]).rename_columns({"freq_sum": "freq"})
+        total = found
+    if total is not None:
+        yield total
+
+
+def _count_blocks(
+    table: pa.Table, batches: Batches, within: str | None, per: str | None
+) -> Iterator[list]:
+    patterns = PatternIndex(table, within)
     ids, is_wildcard = table["_pattern"].to_numpy(), table["items"].is_null().to_numpy()
+    group_of, n_groups = patterns.groups_of(table), len(patterns.groups) + 1
+    named = patterns.members * n_groups + np.repeat(group_of, np.diff(patterns.offsets))
     for block in patterns.blocks(batches):
-        values, slots = bitmaps.encode(block[per] if per else pa.repeat(0, block.num_rows))
-        # The baskets of each value start on a word of their own, so whole words can be summed.
-        first_words = bitmaps.offsets_of(-(-np.bincount(slots) // bitmaps.WORD_BITS))[:-1]
-        columns = first_words[slots] * bitmaps.WORD_BITS + bitmaps.positions_within(slots)
-        items, baskets = bitmaps.flatten(block["items"])
+        values, slots = encode(block[per] if per else pa.repeat(0, block.num_rows))
+        columns, sections = lay_out(slots, len(values))
+        items, baskets = flatten(block["items"])
         rows = patterns.rows_of(items)
-        bits = patterns.matrix(rows, baskets, columns)
-        unnamed = (rows < 0) & is_wildcard.any()
-        wildcard = _commonest(items.filter(unnamed), slots[baskets[unnamed]], len(values))
+        bounds = np.zeros((n_groups, len(values)), np.int64)
+        if is_wildcard.any():
+            groups = patterns.groups_of(block)
+            unnamed = ~np.isin(rows * n_groups + groups[baskets], named) if within else rows < 0
+            cells = (groups * len(values) + slots)[baskets[unnamed]]
+            bounds.flat = _commonest(items.filter(unnamed), cells, bounds.size)
 
         found = []
-        for start, hits in bitmaps.intersections(bits, patterns.members, patterns.offsets):
-            counts = np.add.reduceat(np.bitwise_count(hits), first_words, axis=1, dtype=np.uint32)
-            counts[is_wildcard[start : start + len(hits)]] = wildcard
-            pattern, slot = np.nonzero(counts)
-            found.append((ids[start + pattern], slot, counts[pattern, slot]))
+        bits = patterns.matrix(block, rows, baskets, columns)
+        for sets, freq in counts(bits, sections, patterns.members, patterns.offsets):
+            freq[is_wildcard[sets]] = bounds[group_of[sets[is_wildcard[sets]]]]
+            pattern, slot = np.nonzero(freq)
+            found.append((ids[sets[pattern]], slot, freq[pattern, slot]))
         if found:
             pattern, slot, freq = map(np.concatenate, zip(*found))
-            yield pa.table({"_pattern": pattern, per or "_all": values.take(slot), "freq": freq})
+            yield [pattern, values.take(slot), freq.astype(np.int64)]
 
 
-def _commonest(items: pa.Array, slots: np.ndarray, n_slots: int) -> np.ndarray:
-    """How often the commonest item of each slot occurs there."""
-    cells, counts = np.unique(bitmaps.encode(items)[1] * n_slots + slots, return_counts=True)
-    highest = np.zeros(n_slots, np.int64)
-    np.maximum.at(highest, cells % n_slots, counts)
+def _commonest(items: pa.Array, cells: np.ndarray, n_cells: int) -> np.ndarray:
+    """How often the commonest item of each cell occurs there."""
+    placed, freq = np.unique(encode(items)[1] * n_cells + cells, return_counts=True)
+    highest = np.zeros(n_cells, np.int64)
+    np.maximum.at(highest, placed % n_cells, freq)
     return highest
 
 
-def first_match(
-    table: pa.Table,
-    batches: Iterable[pa.RecordBatch],
-    priority: list[str],
-    payload: list[str],
-    per: str | None,
-    unless_owned: str | None,
-    with_count: bool,
-) -> Iterator[pa.Table]:
-    """Each basket with the `payload` of its first matching pattern, by value of `per` if given."""
-    table = table.sort_by([(name, "ascending") for name in ([per] if per else []) + priority])
-    patterns = _Patterns(table, unless_owned)
-    banned = patterns.rows_of(table[unless_owned]) if unless_owned else None
-    sections = np.bincount(bitmaps.encode(table[per])[1]) if per else [table.num_rows]
-    answers = table.select(payload)
-    for block in patterns.blocks(batches):
-        bits, carried = patterns.matrix_of(block), block.drop_columns("items").combine_chunks()
-        for low, high in pairwise(bitmaps.offsets_of(sections)):
-            winners = np.full(block.num_rows, -1)
-            n_matched = np.zeros(block.num_rows, np.int64)
+def count_any(table: pa.Table, batches: Batches, by: str) -> Iterator[pa.Table]:
+    """One pattern per value of `by`, with the `freq` of baskets that hold any of that value."""
+    table = table.sort_by(by)
+    patterns, sections = PatternIndex(table), offsets_of(np.bincount(encode(table[by])[1]))
+    freq = np.zeros(len(sections) - 1, np.int64)
+    for _, bits in patterns.matrices(batches):
+        for slot, section in enumerate(pairwise(sections)):
+            matched = np.zeros_like(bits[0])
+            for _, hits in patterns.matches(bits, *section):
+                matched |= np.bitwise_or.reduce(hits)
+            freq[slot] += np.bitwise_count(matched).sum(dtype=np.int64)
+    yield table.take(sections[:-1]).append_column("freq", pa.array(freq))
+
+
+def first_matches(table: pa.Table, batches: Batches, search: Search) -> Iterator[pa.Table]:
+    """Each basket with the payload of its first matching pattern, or of one per value."""
+    ranked = table.sort_by([(name, "ascending") for name in search.priority])
+    slots = encode(ranked[search.per])[1] if search.per else np.zeros(len(ranked), np.int64)
+    sections = offsets_of(np.bincount(slots, minlength=1))
+    by_slot = np.argsort(slots, kind="stable")
+    table, none = ranked.take(by_slot), len(ranked)
+    patterns = PatternIndex(table, search.within, search.unless_owned)
+    banned = patterns.rows_of(table[search.unless_owned]) if search.unless_owned else None
+
+    def answer(block: pa.Table, winners: np.ndarray, n_matched: np.ndarray, rank: int) -> pa.Table:
+        kept = np.flatnonzero((winners < none) | (search.per is None))
+        carried = block.drop_columns("items").take(kept)
+        won = ranked.select(search.payload).take(pa.array(winners, mask=winners == none).take(kept))
+        return pa.table(
+            [*carried.columns, *won.columns, n_matched[kept], np.full(len(kept), rank)],
+            [*carried.column_names, *search.payload, "n_matched", "match_rank"],
+        )
+
+    for block, bits in patterns.matrices(batches):
+        leaders = np.full((min(search.top or 0, len(sections)), len(block)), none)
+        for section in pairwise(sections):
+            winners, n_matched = np.full(len(block), none), np.zeros(len(block), np.int64)
             unmatched = bits[-1].copy()
-            offsets = patterns.offsets[low : high + 1]
-            for start, hits in bitmaps.intersections(bits, patterns.members, offsets):
+            for sets, hits in patterns.matches(bits, *section):
                 if banned is not None:
-                    hits &= ~bits[banned[low + start : low + start + len(hits)]]
-                if with_count:
-                    np.add.at(n_matched, bitmaps.unpack(hits)[1], 1)
-                hits &= unmatched
-                so_far = np.bitwise_or.accumulate(hits)
-                hits[1:] &= ~so_far[:-1]
-                unmatched &= ~so_far[-1]
-                pattern, basket = bitmaps.unpack(hits)
-                winners[basket] = low + start + pattern
-
-            kept = np.flatnonzero(winners >= 0) if per else np.arange(block.num_rows)
-            won = answers.take(pa.array(winners[kept], mask=winners[kept] < 0))
-            yield pa.table(
-                [*carried.take(kept).columns, *won.columns, n_matched[kept]],
-                [*carried.column_names, *payload, "n_matched"],
-            )
-
-
-def apply_rules(
-    table: pa.Table, batches: Iterable[pa.RecordBatch], n_rules: int
-) -> Iterator[pa.Table]:
-    """Each `basket_id` with the consequents `gained`, and the `n_steps` that gained something.
-
-    A task that holds all `n_rules` rules goes on until nothing more follows. A task with only a
-    shard of them takes one step, since the next one depends on the other shards.
-    """
-    patterns = _Patterns(table, "consequent")
+                    hits &= ~bits[banned[sets]]
+                if search.with_count:
+                    np.add.at(n_matched, unpack(hits)[1], 1)
+                settled = np.bitwise_or.reduce(hits) & unmatched
+                if settled.any():
+                    pattern, basket = unpack(hits & settled)
+                    np.minimum.at(winners, basket, by_slot[sets][pattern])
+                    unmatched ^= settled
+            if not search.top:
+                yield answer(block, winners, n_matched, 1)
+            for held in leaders:
+                held[:], winners = np.minimum(held, winners), np.maximum(held, winners)
+        yield from (answer(block, held, n_matched, rank) for rank, held in enumerate(leaders, 1))
+
+
+def apply_rules(table: pa.Table, batches: Batches, single_step: bool) -> Iterator[pa.Table]:
+    """Each `basket_id` with the consequents `gained`, and the `n_steps` that gained something."""
+    patterns = PatternIndex(table, other_items="consequent")
     consequents = patterns.rows_of(table["consequent"])
-    for block in patterns.blocks(batches):
-        original = patterns.matrix_of(block)
+    for block, original in patterns.matrices(batches):
         bits, n_steps = original.copy(), np.zeros(block.num_rows, np.int32)
         while True:
             suggested = np.zeros_like(bits)
-            for start, hits in bitmaps.intersections(bits, patterns.members, patterns.offsets):
-                np.bitwise_or.at(suggested, consequents[start : start + len(hits)], hits)
-            grown = bitmaps.unpack(np.bitwise_or.reduce(suggested & ~bits, keepdims=True))[1]
+            for sets, hits in patterns.matches(bits, 0, table.num_rows):
+                for consequent, baskets in zip(consequents[sets], hits):
+                    suggested[consequent] |= baskets
+            grown = unpack(np.bitwise_or.reduce(suggested & ~bits))[1]
             n_steps[grown] += 1
             bits |= suggested
-            if not len(grown) or table.num_rows < n_rules:
+            if single_step or not len(grown):
                 break
-        rows, baskets = bitmaps.unpack(bits & ~original)
+        rows, baskets = unpack(bits & ~original)
         items = patterns.vocabulary.take(rows[np.argsort(baskets)])
-        gained = bitmaps.nest(items, np.bincount(baskets, minlength=block.num_rows))
+        gained = nest(items, np.bincount(baskets, minlength=block.num_rows))
         yield pa.table({"basket_id": block["basket_id"], "gained": gained, "n_steps": n_steps})

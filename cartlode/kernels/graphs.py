@@ -6,12 +6,12 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from cartlode.kernels import bitmaps
+from cartlode.kernels.blocks import blocks
 
 
 def contract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Replace each block's links by one from every `node` to the least `parent` it can reach."""
-    for block in bitmaps.blocks(batches):
+    for block in blocks(batches):
         names = pc.unique(pa.chunked_array(block["node"].chunks + block["parent"].chunks)).sort()
         ends = np.stack([pc.index_in(column, names).to_numpy() for column in block.columns])
         root = np.arange(len(names))

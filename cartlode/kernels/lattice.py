@@ -10,7 +10,8 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-from cartlode.kernels import bitmaps
+from cartlode.kernels.bitmaps import WORD_BITS, counts, pack
+from cartlode.kernels.blocks import encode, nest, occurrences, positions_within, ranges
 
 # A sample's threshold lies this many standard deviations below the expected count.
 _MARGIN_SIGMAS = 4
@@ -29,7 +30,7 @@ class _Block:
     """Baskets of one or more groups (`_group`), with one matrix row per group and item."""
 
     def __init__(self, table: pa.Table) -> None:
-        self.keys, group = bitmaps.encode(table["_group"])
+        self.keys, group = encode(table["_group"])
         self.sizes = np.bincount(group)
         # `n_baskets` is the size of the collection a pilot was drawn from; null for whole groups.
         stated = np.zeros_like(self.sizes)
@@ -37,12 +38,11 @@ class _Block:
         self.is_pilot = stated > 0
         self.n_baskets = np.maximum(stated, self.sizes)
 
-        items, baskets = bitmaps.flatten(table["items"])
-        self.names, codes = bitmaps.encode(items)
-        cells, self._rows = bitmaps.encode(pa.array(codes * len(self.keys) + group[baskets]))
+        self.names, codes, baskets = occurrences(table["items"])
+        cells, self._rows = encode(pa.array(codes * len(self.keys) + group[baskets]))
         self.item, self.group = np.divmod(cells.to_numpy(), len(self.keys))
         self.freq = np.bincount(self._rows)
-        self._columns = bitmaps.positions_within(group)[baskets]
+        self._columns = positions_within(group)[baskets]
 
     def with_margin(self, expected: np.ndarray) -> np.ndarray:
         """The count that an itemset expected `expected` times will almost surely reach."""
@@ -77,13 +77,14 @@ class _Block:
 
             if bits is None:
                 shape = len(listed) + 1, self.sizes.max()
-                bits = bitmaps.pack(row_of[self._rows], self._columns, *shape)
+                bits = pack(row_of[self._rows], self._columns, *shape)
             family = np.repeat(following - 1, n_siblings)
-            added = parents[bitmaps.ranges(following, n_siblings), -1]
+            added = parents[ranges(following, n_siblings), -1]
             members = np.column_stack([parents[family], added])
             offsets = np.arange(0, members.size + 1, members.shape[1])
-            chunks = bitmaps.intersections(bits, row_of[members.ravel()], offsets)
-            freq = np.concatenate([np.bitwise_count(h).sum(1, np.int32) for _, h in chunks])
+            freq, whole = np.zeros(len(members), np.int64), np.array([0, bits.shape[1]])
+            for sets, found in counts(bits, whole, row_of[members.ravel()], offsets):
+                freq[sets] = found[:, 0]
 
     def table(self, level: _Level) -> pa.Table:
         """The level's itemsets. Whole groups are counted exactly and need no infrequent ones."""
@@ -95,8 +96,8 @@ class _Block:
             {
                 "_group": self.keys.take(group),
                 "n_baskets": self.n_baskets[group],
-                "items": bitmaps.nest(names, np.full(*members.shape)),
-                "freq": level.freq[kept].astype(np.int64),
+                "items": nest(names, np.full(*members.shape)),
+                "freq": level.freq[kept],
                 "is_edge": ~level.is_frequent[kept] | level.is_cut_off,
             }
         )
@@ -106,9 +107,9 @@ def explore(
     table: pa.Table, min_count: Callable[[int], int], max_size: int | None, max_candidates: int
 ) -> Iterator[pa.Table]:
     """The itemsets of each group that reach, or in a pilot might reach, `min_count(n_baskets)`."""
-    group = bitmaps.encode(table["_group"])[1]
+    group = encode(table["_group"])[1]
     # Groups of similar size share a matrix, so that small ones are not padded to large ones.
-    size_class = np.ceil(np.log2(-(-np.bincount(group) // bitmaps.WORD_BITS)))[group]
+    size_class = np.ceil(np.log2(-(-np.bincount(group) // WORD_BITS)))[group]
     for value in np.unique(size_class):
         block = _Block(table.filter(size_class == value))
         sizes, size_of = np.unique(block.n_baskets, return_inverse=True)

@@ -5,36 +5,35 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-from cartlode.kernels import bitmaps
+from cartlode.kernels.blocks import encode, flatten, members_by, offsets_of, ranges, run_starts
 
-_CHUNK_PARTNERS = 1 << 21
+_CHUNK_PARTNERS = 1 << 19
 
 
 def count_partners(
-    tile: pa.Table, n_tiles: int, n_common: int, min_count: int
+    tile: pa.Table, n_tiles: int, min_count: int
 ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """For each item of the tile, how often each commoner item shares a basket with it.
+    """For each item of the tile, how often each item with a lower code shares a basket with it.
 
-    Baskets are sorted lists of item ranks. The tile has all baskets of its rare items, so their
-    counts are final and those below `min_count` never leave the task. Of the `n_common` first
-    ranks it has only the baskets whose `_home` it is, and returns partial counts.
+    Baskets are sorted lists of `codes`, in which common items are negative. The tile has all
+    baskets of its rare items, so their counts are final and those below `min_count` never leave
+    the task. For common items it looks at the baskets whose `_home` it is, a partial count.
     """
     number = tile["_tile"][0].as_py()
-    ranks, baskets = bitmaps.flatten(tile["ranks"])
-    ranks = ranks.to_numpy()
+    codes, baskets = flatten(tile["codes"])
+    distinct, local = encode(codes)
+    codes, distinct = codes.to_numpy(), distinct.to_numpy()
     is_home = (tile["_home"].to_numpy() == number)[baskets]
-    owned = np.flatnonzero(np.where(ranks <= n_common, is_home, ranks % n_tiles == number))
-    owned = owned[np.argsort(ranks[owned], kind="stable")]
-    starts = bitmaps.offsets_of(np.bincount(baskets))[baskets[owned]]
-    lengths = owned - starts
-
-    items, first, item_of = np.unique(ranks[owned], return_index=True, return_inverse=True)
-    chunk_of = bitmaps.offsets_of(lengths)[first][item_of] // _CHUNK_PARTNERS
-    span = ranks.max() + 1
-    for chunk in np.split(np.arange(len(owned)), np.flatnonzero(np.diff(chunk_of)) + 1):
-        partners = ranks[bitmaps.ranges(starts[chunk], lengths[chunk])]
-        cells = np.repeat(item_of[chunk] * span, lengths[chunk]) + partners
-        cells, freq = np.unique(cells, return_counts=True)
-        item, partner = items[cells // span], cells % span
-        kept = (freq >= min_count) | (item <= n_common)
+    owned = np.flatnonzero(np.where(codes < 0, is_home, (distinct % n_tiles == number)[local]))
+    starts = offsets_of(np.bincount(baskets))[baskets[owned]]
+    items, lengths = local[owned], owned - starts
+
+    chunk_of = offsets_of(np.bincount(items, lengths)) // _CHUNK_PARTNERS
+    for _, chunk in members_by(chunk_of[items]):
+        partners = local[ranges(starts[chunk], lengths[chunk])]
+        cells = np.sort(np.repeat(items[chunk] << 32, lengths[chunk]) | partners)
+        first = run_starts(cells)
+        freq = np.diff(first, append=len(cells))
+        item, partner = distinct[cells[first] >> 32], distinct[cells[first] & 0xFFFFFFFF]
+        kept = (freq >= min_count) | (item < 0)
         yield item[kept], partner[kept], freq[kept]

@@ -7,7 +7,7 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from cartlode.kernels import bitmaps
+from cartlode.kernels.blocks import blocks, nest, occurrences
 
 DIMENSIONS = 128
 
@@ -18,15 +18,14 @@ def context_sums(batches: Iterable[pa.RecordBatch], weights: pa.Table) -> Iterat
     A basket's vector adds up one fixed pseudo-random direction per item, scaled by the item's
     entry in `weights` if it has one.
     """
-    for block in bitmaps.blocks(batches):
-        values, baskets = bitmaps.flatten(block["items"])
-        items, codes = bitmaps.encode(values)
+    for block in blocks(batches):
+        items, codes, baskets = occurrences(block["items"])
         weight = weights["weight"].take(pc.index_in(items, weights["item"])).fill_null(1.0)
         directions = _signs(items) * weight.to_numpy()
         contexts = np.stack([np.bincount(baskets, row[codes]) for row in directions])
         contexts = contexts / np.maximum(np.linalg.norm(contexts, axis=0), 1e-12)
         sums = np.stack([np.bincount(codes, row[baskets]) for row in contexts], axis=1)
-        vectors = bitmaps.nest(pa.array(sums.ravel()), np.full(len(items), DIMENSIONS))
+        vectors = nest(pa.array(sums.ravel()), np.full(len(items), DIMENSIONS))
         yield pa.record_batch({"item": items, "vector": vectors})
 
 
@@ -44,7 +43,7 @@ def signatures(batches: Iterable[pa.RecordBatch], planes: np.ndarray) -> Iterato
         sides = np.einsum("nd,tbd->ntb", _matrix(batch["vector"]), planes) > 0
         cells = (sides << np.arange(planes.shape[1])).sum(axis=2)
         lengths = np.full(batch.num_rows, len(planes))
-        yield batch.append_column("cells", bitmaps.nest(pa.array(cells.ravel()), lengths))
+        yield batch.append_column("cells", nest(pa.array(cells.ravel()), lengths))
 
 
 def nearest(cell: pa.Table, k: int) -> pa.Table:

@@ -1,6 +1,7 @@
 """DataFrame in, DataFrame out. The operators share three table shapes.
 
 baskets: `basket_id` (unique), `items` (distinct non-null strings in any order), further columns.
+    `items` may also be a space-separated text that is yet to be split (see `parse_baskets`).
 itemsets: `items` (distinct strings in code-point order); once counted, `freq` and `n_baskets`.
 rules: `antecedent` (like `items`), `consequent`, and measures such as `score` or `confidence`.
 """

@@ -8,8 +8,9 @@ from pyspark.sql.types import StructType
 
 from cartlode.kernels.containment import apply_rules
 from cartlode.operators.recommend import as_patterns
-from cartlode.plans.pattern_join import Joined, join_patterns
+from cartlode.plans.pattern_join import SharedPatterns, distribute
 from cartlode.plans.staging import stage
+from cartlode.sources.baskets import with_item_lists
 
 
 def close_baskets(baskets: DataFrame, rules: DataFrame) -> DataFrame:
@@ -18,20 +19,21 @@ def close_baskets(baskets: DataFrame, rules: DataFrame) -> DataFrame:
     A step adds the consequents of all matching rules at once. If one task can hold all rules,
     this is a single pass. Otherwise each step is a pass over the baskets that are still growing.
     """
-    patterns = stage(as_patterns(rules).distinct())
+    patterns = distribute(as_patterns(rules))
+    is_shared = isinstance(patterns, SharedPatterns)
     outcome = StructType.fromDDL("gained array<string>, n_steps int")
     schema = StructType([baskets.schema["basket_id"], *outcome]).toNullable()
-    kernel = partial(apply_rules, n_rules=patterns.count())
+    kernel = partial(apply_rules, single_step=not is_shared)
 
-    def advance(growing: DataFrame) -> Joined:
-        return join_patterns(growing.select("basket_id", "items"), patterns, kernel, schema)
+    def advance(growing: DataFrame) -> DataFrame:
+        return patterns.meet(growing.select("basket_id", "items"), kernel, schema).rows
 
-    gains, is_sharded = advance(baskets)
-    if not is_sharded:
+    gains = advance(baskets)
+    if is_shared:
         return gains.withColumn("gained", F.sort_array("gained"))
 
     gathered = F.sort_array(F.array_distinct(F.flatten(F.collect_list("gained")))).alias("gained")
-    history, growing = gains.limit(0), baskets
+    history, growing = gains.limit(0), with_item_lists(baskets)
     while True:
         step = stage(gains.groupBy("basket_id").agg(gathered, F.max("n_steps").alias("n_steps")))
         history, grown = history.union(step), step.where(F.col("n_steps") > 0)
@@ -40,4 +42,4 @@ def close_baskets(baskets: DataFrame, rules: DataFrame) -> DataFrame:
             return history.groupBy("basket_id").agg(gathered, n_steps)
         enlarged = F.concat("items", "gained").alias("items")
         growing = stage(growing.join(grown, "basket_id").select("basket_id", enlarged))
-        gains = advance(growing).rows
+        gains = advance(growing)

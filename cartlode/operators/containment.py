@@ -1,15 +1,15 @@
-"""The two containment joins: how many baskets hold an itemset, and a basket's best pattern."""
+"""The containment joins: how many baskets hold a pattern, and which pattern suits a basket best."""
 
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from cartlode.kernels import containment as kernels
-from cartlode.plans.pattern_join import join_patterns
-from cartlode.plans.staging import stage
+from cartlode.plans.limits import collect_if_small
+from cartlode.plans.pattern_join import SharedPatterns, distribute
 
 
 def count_containing(
@@ -20,7 +20,7 @@ def count_containing(
     Tasks count their own baskets and only those partial counts are shuffled.
 
     A row with null `items` is a wildcard. Its `freq` is an upper bound on the count of any single
-    item that none of the itemsets names, which costs far less than counting every such item.
+    item that no itemset of its group names, which costs far less than counting every such item.
 
     Args:
         within: a column of both tables; an itemset is counted in its own group only.
@@ -28,21 +28,30 @@ def count_containing(
             itemset and value that occur together. Without it, rows with `freq` 0 stay.
     """
     groups, slices = [within] if within else [], [per] if per else []
-    patterns = stage(itemsets.drop("freq").withColumn("_pattern", F.monotonically_increasing_id()))
-    schema = StructType(
-        [StructField("_pattern", LongType()), StructField("freq", LongType())]
-        + [baskets.schema[name] for name in slices]
-    ).toNullable()
-    partial_counts = join_patterns(
-        baskets.select("basket_id", "items", *groups, *slices),
-        patterns.select("_pattern", "items", *groups),
-        partial(kernels.count, per=per),
-        schema,
-        within,
-    ).rows
-    counts = partial_counts.groupBy("_pattern", *slices).agg(F.sum("freq").alias("freq"))
-    counted = patterns.join(counts.hint("merge"), "_pattern", "inner" if per else "left")
-    return counted.fillna(0, ["freq"]).drop("_pattern")
+    patterns = distribute(itemsets.drop("freq"), within)
+    schema = _fields(baskets, slices).add("_pattern", "long").add("freq", "long")
+    kernel = partial(kernels.count, within=within, per=per)
+    found = patterns.meet(baskets.select("basket_id", "items", *groups, *slices), kernel, schema).rows
+    if not per:
+        found = found.union(patterns.numbers().withColumn("freq", F.lit(0)))
+    return patterns.describe(found.groupBy("_pattern", *slices).agg(F.sum("freq").alias("freq")))
+
+
+def count_containing_any(baskets: DataFrame, itemsets: DataFrame, by: Sequence[str]) -> DataFrame:
+    """For each group `by` of the itemsets, the number of baskets that contain any one of them.
+
+    Returns the non-null columns `by` and `freq`, without the rows where that would be 0.
+    """
+    baskets = baskets.select("basket_id", "items")
+    itemsets = itemsets.select("items", *by, F.to_json(F.struct(*by)).alias("_set"))
+    collected = collect_if_small(itemsets)
+    if collected is None:
+        found = best_matches(baskets, itemsets, [F.lit(0)], per="_set").withColumn("freq", F.lit(1))
+    else:
+        kernel, schema = partial(kernels.count_any, by="_set"), _fields(itemsets, by)
+        shared = SharedPatterns(itemsets, collected)
+        found = shared.meet(baskets, kernel, schema.add("freq", "long")).rows
+    return found.where(F.col("freq") > 0).groupBy(*by).agg(F.sum("freq").alias("freq"))
 
 
 def best_matches(
@@ -52,6 +61,7 @@ def best_matches(
     *,
     within: str | None = None,
     per: str | None = None,
+    top: int | None = None,
     unless_owned: str | None = None,
     with_count: bool = False,
 ) -> DataFrame:
@@ -61,36 +71,38 @@ def best_matches(
     row, with nulls. Matches are reduced inside the tasks and never listed.
 
     Args:
-        priority: non-null expressions over `patterns`.
+        priority: non-null numbers or texts, as expressions over `patterns`.
         within: a column of both tables; a basket meets the patterns of its own group only.
         per: a pattern column. The result then has the best match for each of its values, and no
             row where there is none.
+        top: with `per`, keep each basket's first so many rows and number them as `match_rank`.
         unless_owned: a pattern column naming an item that the basket must not hold.
         with_count: add `n_matched`, the number of matching patterns the best was chosen from.
     """
+    if top is not None and (top < 1 or with_count or not per):
+        raise ValueError("top must be at least 1, needs per, and excludes with_count")
     carried = [name for name in baskets.columns if name != "items"]
     payload = [name for name in patterns.columns if name not in ("items", within)]
     order = {f"_priority{position}": key for position, key in enumerate(priority)}
-    patterns = stage(patterns.withColumns(order))
-    answer = [*order, *payload]
-    schema = StructType(
-        [baskets.schema[name] for name in carried]
-        + [patterns.schema[name] for name in answer]
-        + [StructField("n_matched", LongType())]
-    ).toNullable()
-    kernel = partial(
-        kernels.first_match,
-        priority=list(order),
-        payload=answer,
-        per=per,
-        unless_owned=unless_owned,
-        with_count=with_count,
+    patterns, answer = patterns.withColumns(order), [*order, *payload]
+    schema = StructType([*_fields(baskets, carried), *_fields(patterns, answer)])
+    search = kernels.Search(list(order), answer, within, per, top, unless_owned, with_count)
+    matches, is_sharded = distribute(patterns, within).meet(
+        baskets,
+        partial(kernels.first_matches, search=search),
+        schema.add("n_matched", "long").add("match_rank", "integer"),
     )
-    matches, is_sharded = join_patterns(baskets, patterns, kernel, schema, within)
     if is_sharded:
         best = F.min(F.when(F.col("_priority0").isNotNull(), F.struct(*answer)))
         merged = matches.groupBy(*carried, *([per] if per else [])).agg(
             best.alias("_best"), F.sum("n_matched").alias("n_matched")
         )
-        matches = merged.select(*carried, "_best.*", "n_matched")
+        rank = F.row_number().over(Window.partitionBy("basket_id").orderBy("_best"))
+        matches = merged.select(*carried, "_best.*", "n_matched", rank.alias("match_rank"))
+    if top:
+        return matches.where(F.col("match_rank") <= top).select(*carried, *payload, "match_rank")
     return matches.select(*carried, *payload, *(["n_matched"] if with_count else []))
+
+
+def _fields(table: DataFrame, names: Sequence[str]) -> StructType:
+    return StructType([table.schema[name] for name in names]).toNullable()

@@ -1,77 +1,69 @@
 """Choosing a few itemsets that together reach many baskets."""
 
-from pyspark.sql import DataFrame, Row, Window
+from collections.abc import Iterator
+from functools import partial
+from itertools import accumulate, islice
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from cartlode.functions.formats import itemset_text
+from cartlode.kernels.cover import count_uncovered, pack_blocks
 from cartlode.operators.containment import count_containing
+from cartlode.plans.limits import collect_if_small
+from cartlode.plans.pattern_join import SharedPatterns
+from cartlode.plans.staging import stage
+from cartlode.sources.baskets import with_item_lists
+
+_Pick = tuple[list[str], int]
 
-_PICK_COLUMNS = "pick_number int, items array<string>, newly_covered long, total_covered long"
+_COLUMNS = "pick_number int, items array<string>, newly_covered long, total_covered long"
 
 
 def greedy_cover(baskets: DataFrame, candidates: DataFrame, n_picks: int) -> DataFrame:
     """Pick, up to `n_picks` times, the candidate contained in the most baskets not yet covered.
 
     Ties go to the smaller text. Returns `pick_number`, `items`, `newly_covered`, `total_covered`.
-
-    One pass over the baskets checks a whole guessed sequence of picks: it finds the best
-    candidate after each prefix of the guess. Those answers are the true picks up to and including
-    the first that differs from the guess, and the later ones improve the next guess.
+    Each pick is one distributed count, of which only the winning row is collected.
     """
-    guess: list[list[str]] = []
-    while True:
-        picks: list[Row] = []
-        leaders = _leaders_after_each_prefix(baskets, candidates, guess, n_picks)
-        for step, (best, *_) in enumerate(leaders):
-            picks.append(best)
-            if guess[step : step + 1] != [best["items"]]:
-                is_final = len(picks) == n_picks
-                break
-        else:
-            is_final = True
-        if is_final:
-            break
-        guess = _next_guess([pick["items"] for pick in picks], guess, leaders)[: n_picks - 1]
+    candidates = candidates.select("items", itemset_text().alias("text"))
+    picks = list(islice(_picks(baskets, candidates), n_picks))
+    items, gains = [pick[0] for pick in picks], [pick[1] for pick in picks]
+    columns = [range(1, len(picks) + 1), items, gains, list(accumulate(gains))]
+    schema = StructType.fromDDL(_COLUMNS)
+    return baskets.sparkSession.createDataFrame(pa.table(columns, schema.names), schema)
 
-    rows, total = [], 0
-    for number, pick in enumerate(picks, 1):
-        total += pick.gain
-        rows.append((number, pick["items"], pick.gain, total))
-    return baskets.sparkSession.createDataFrame(rows, _PICK_COLUMNS)
 
+def _picks(baskets: DataFrame, candidates: DataFrame) -> Iterator[_Pick]:
+    """Read the baskets once and keep one bit per basket and candidate item for all picks."""
+    collected = collect_if_small(candidates)
+    if collected is None:
+        yield from _picks_among_many(baskets, candidates)
+        return
 
-def _leaders_after_each_prefix(
-    baskets: DataFrame, candidates: DataFrame, guess: list[list[str]], n_leaders: int
-) -> list[list[Row]]:
-    """For 0, 1, ... guessed picks taken, the best candidates, until none covers anything new."""
-    covered_at = F.lit(len(guess))
-    for step, items in reversed(list(enumerate(guess))):
-        holds_all = F.least(F.lit(True), *(F.array_contains("items", item) for item in items))
-        covered_at = F.when(holds_all, step).otherwise(covered_at)
-    counts = count_containing(
-        baskets.withColumn("covered_at", covered_at), candidates.select("items"), per="covered_at"
-    )
-    gains = (
-        counts.withColumn("step", F.explode(F.sequence(F.lit(0), "covered_at")))
-        .groupBy("step", "items")
-        .agg(F.sum("freq").alias("gain"))
-    )
-    place = F.row_number().over(Window.partitionBy("step").orderBy(F.desc("gain"), itemset_text()))
-    rows = gains.withColumn("place", place).where(F.col("place") <= 20 * n_leaders).collect()
-    rows.sort(key=lambda row: row.place)
-    return [[row for row in rows if row.step == step] for step in sorted({r.step for r in rows})]
+    collected = collected.sort_by("text")
+    shared, picked = SharedPatterns(candidates, collected), []
+    packed = shared.meet(baskets.select("items"), pack_blocks, StructType().add("bits", "binary"))
+    packed = stage(packed.rows)
+    schema = StructType().add("_pattern", "long").add("freq", "long")
+    while True:
+        found = shared.meet(packed, partial(count_uncovered, picked=picked), schema).rows
+        gains = found.groupBy("_pattern").agg(F.sum("freq").alias("freq")).where("freq > 0")
+        best = gains.orderBy(F.desc("freq"), "_pattern").first()
+        if best is None:
+            return
+        picked.append(best["_pattern"])
+        yield collected["items"][picked[-1]].as_py(), best["freq"]
 
 
-def _next_guess(
-    certain: list[list[str]], guess: list[list[str]], leaders: list[list[Row]]
-) -> list[list[str]]:
-    """Continue the certain picks with strong candidates that share no item with earlier ones."""
-    sequence = list(certain)
-    for step in range(len(certain), len(certain) + len(leaders[-1])):
-        used = {item for items in sequence for item in items}
-        ranked = leaders[min(step, len(leaders) - 1)]
-        fresh = [row["items"] for row in ranked if row["items"] not in sequence]
-        if step >= len(leaders):
-            fresh = [items for items in fresh if used.isdisjoint(items)]
-        sequence += fresh[:1]
-    return sequence
+def _picks_among_many(baskets: DataFrame, candidates: DataFrame) -> Iterator[_Pick]:
+    uncovered = with_item_lists(baskets)
+    while True:
+        gains = count_containing(uncovered, candidates).where("freq > 0")
+        best = gains.orderBy(F.desc("freq"), "text").first()
+        if best is None:
+            return
+        uncovered = uncovered.where(F.size(F.array_except(F.lit(best["items"]), "items")) > 0)
+        yield best["items"], best["freq"]

@@ -7,10 +7,11 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartlode.kernels.summaries import common_items
+from cartlode.kernels.items import common_items
 from cartlode.operators.containment import count_containing
 from cartlode.operators.mining import frequent_itemsets
 from cartlode.plans.staging import stage
+from cartlode.sources.baskets import with_item_lists
 
 
 def sampled_itemsets(
@@ -86,6 +87,7 @@ def size_percentiles(
 ) -> DataFrame:
     """Per group, `n_baskets` and basket sizes `p50` and so on, within 1/`accuracy` in rank."""
     sizes = F.percentile_approx(F.size("items"), [percent / 100 for percent in percents], accuracy)
-    groups = baskets.groupBy(by).agg(F.count("*").alias("n_baskets"), sizes.alias("sizes"))
+    n_baskets = F.count("*").alias("n_baskets")
+    groups = with_item_lists(baskets).groupBy(by).agg(n_baskets, sizes.alias("sizes"))
     columns = [F.col("sizes")[at].alias(f"p{percent}") for at, percent in enumerate(percents)]
     return groups.select(by, "n_baskets", *columns)

@@ -8,11 +8,14 @@ from pyspark.sql import functions as F
 
 from cartlode.functions.text import has_content, split_tokens
 from cartlode.functions.thresholds import MinSupport
-from cartlode.operators.containment import best_matches, count_containing
+from cartlode.operators.containment import best_matches, count_containing, count_containing_any
 from cartlode.operators.mining import frequent_itemsets
 from cartlode.operators.recommend import as_patterns, recommend_in_file_order
 from cartlode.operators.rules import confidence_rules, split_rules
-from cartlode.plans.staging import stage
+from cartlode.plans.staging import one_row, stage
+from cartlode.sources.baskets import holds
+
+_SETTING = ["support_permille", "confidence_percent"]
 
 
 def holdout_check(itemsets: DataFrame, test_baskets: DataFrame) -> DataFrame:
@@ -40,9 +43,10 @@ def rule_usage(baskets: DataFrame, rules: DataFrame) -> DataFrame:
     rules = stage(rules)
     matched = count_containing(baskets, as_patterns(rules, "rule_line_id"))
     answers = recommend_in_file_order(baskets.withColumn("held", F.col("items")), rules)
+    answers = answers.withColumnRenamed("held", "items")
     won = answers.groupBy("rule_line_id").agg(
         F.count("*").alias("n_won"),
-        F.count_if(F.array_contains("held", F.col("item"))).alias("n_won_owned"),
+        F.count_if(holds(answers, F.col("item"))).alias("n_won_owned"),
     )
     usage = matched.select("rule_line_id", F.col("freq").alias("n_matched"))
     return usage.join(won, "rule_line_id", "left").fillna(0, ["n_won", "n_won_owned"])
@@ -88,48 +92,37 @@ def threshold_grid(
     """For each minimum support and confidence: `n_rules`, `n_predicted` and `n_correct`.
 
     A prediction is a test basket and an item that some matching rule suggests for it. The whole
-    grid costs one mining run and one pass over the test baskets, because a prediction's best
-    confidence at a support tells at which minimum confidences it is made.
+    grid costs one mining run and one pass over the test baskets.
     """
-    itemsets = frequent_itemsets(train, min(permilles) / 1000)
-    reached = [
-        F.when(F.col("freq") >= MinSupport(permille / 1000).count_column(F.col("n_baskets")), permille)
-        for permille in permilles
-    ]
-    rules = stage(
-        confidence_rules(itemsets, min(percents) / 100).withColumn(
-            "permille", F.explode(F.array_compact(F.array(*reached)))
+    rules = confidence_rules(frequent_itemsets(train, min(permilles) / 1000), min(percents) / 100)
+    settings = F.array(
+        *(
+            F.struct(F.lit(permille).alias(_SETTING[0]), F.lit(percent).alias(_SETTING[1]))
+            for permille, percent in product(permilles, percents)
         )
     )
+    min_count = F.lit(None)
+    for permille in permilles:
+        own = MinSupport(permille / 1000).count_column(F.col("n_baskets"))
+        min_count = F.when(F.col("support_permille") == permille, own).otherwise(min_count)
+    is_confident = F.col("freq") * 100 >= F.col("confidence_percent") * F.col("antecedent_freq")
+    chosen = stage(
+        rules.select("*", F.inline(settings)).where((F.col("freq") >= min_count) & is_confident)
+    )
+
     whole = F.array_append("antecedent", F.col("consequent"))
     tests = F.create_map(F.lit("n_predicted"), "antecedent", F.lit("n_correct"), whole)
-    patterns = rules.select("*", F.explode(tests).alias("counter", "items")).select(
-        "items",
-        "permille",
-        "confidence",
-        "counter",
-        F.concat_ws(" ", "permille", "counter", "consequent").alias("prediction"),
+    patterns = chosen.select("*", F.explode(tests).alias("counter", "items"))
+    outcomes = count_containing_any(test, patterns, [*_SETTING, "counter", "consequent"])
+    zeros = one_row(train.sparkSession).select(F.inline(settings), F.lit("n_rules"), F.lit(0))
+    tallies = (
+        outcomes.drop("consequent")
+        .union(chosen.select(*_SETTING, F.lit("n_rules"), F.lit(1)))
+        .union(zeros)
     )
-    outcomes = best_matches(
-        test.select("basket_id", "items"), patterns, [-F.col("confidence")], per="prediction"
-    )
-    events = rules.select("permille", "confidence", F.lit("n_rules").alias("counter")).union(
-        outcomes.select("permille", "confidence", "counter")
-    )
-    tallies = events.groupBy(events.columns).count()
-
-    def cell(permille: int, percent: int):
-        in_cell = (F.col("permille") == permille) & (F.col("confidence") >= percent / 100)
-        return F.struct(
-            F.lit(permille).alias("support_permille"),
-            F.lit(percent).alias("confidence_percent"),
-            *(
-                F.zeroifnull(
-                    F.sum(F.when(in_cell & (F.col("counter") == counter), F.col("count")))
-                ).alias(counter)
-                for counter in ("n_rules", "n_predicted", "n_correct")
-            ),
+    return tallies.groupBy(_SETTING).agg(
+        *(
+            F.sum(F.when(F.col("counter") == counter, F.col("freq")).otherwise(0)).alias(counter)
+            for counter in ("n_rules", "n_predicted", "n_correct")
         )
-
-    cells = [cell(*setting) for setting in product(permilles, percents)]
-    return tallies.agg(F.array(*cells).alias("rows")).select(F.inline("rows"))
+    )

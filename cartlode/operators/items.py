@@ -1,6 +1,7 @@
 """Counting and ranking single items."""
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,12 +9,20 @@ from pyspark.sql import functions as F
 from cartlode.functions.thresholds import MinSupport, Support
 from cartlode.plans.ranking import with_rank, with_row_number
 from cartlode.plans.staging import stage
+from cartlode.sources.baskets import with_item_lists
+
+
+class Census(NamedTuple):
+    """A collection's size, and a staged table of each `item`, its `freq` and a unique `code`."""
+
+    items: DataFrame
+    n_baskets: int
 
 
 def occurrences(baskets: DataFrame, *columns: str) -> DataFrame:
     """One row per basket and `item`, with the named basket columns."""
     # A plain explode makes Spark add a filter on the array, which parses each line twice more.
-    exploded = baskets.select(*columns, F.explode_outer("items").alias("item"))
+    exploded = with_item_lists(baskets).select(*columns, F.explode_outer("items").alias("item"))
     return exploded.where(F.col("item").isNotNull())
 
 
@@ -22,12 +31,20 @@ def item_counts(baskets: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return occurrences(baskets, *by).groupBy(*by, "item").agg(F.count("*").alias("freq"))
 
 
+def take_census(baskets: DataFrame) -> Census:
+    """Count items and baskets in one reading: a null item in every basket counts the baskets."""
+    item = F.explode(F.concat("items", F.array(F.lit(None)))).alias("item")
+    counts = with_item_lists(baskets).select(item).groupBy("item").agg(F.count("*").alias("freq"))
+    counts = stage(counts.withColumn("code", F.monotonically_increasing_id()))
+    totals = counts.where(F.col("item").isNull()).collect()
+    return Census(counts.dropna(), totals[0]["freq"] if totals else 0)
+
+
 def frequent_items(baskets: DataFrame, min_support: Support) -> DataFrame:
     """The items that reach the threshold: `item`, `freq`, `n_baskets`."""
-    n_baskets = baskets.count()
-    min_count = MinSupport.of(min_support).count(n_baskets)
-    frequent = item_counts(baskets).where(F.col("freq") >= min_count)
-    return stage(frequent.withColumn("n_baskets", F.lit(n_baskets).cast("long")))
+    counts, n_baskets = take_census(baskets)
+    frequent = counts.where(F.col("freq") >= MinSupport.of(min_support).count(n_baskets))
+    return frequent.select("item", "freq", F.lit(n_baskets).cast("long").alias("n_baskets"))
 
 
 def number_items(counts: DataFrame, name: str) -> DataFrame:
@@ -37,8 +54,8 @@ def number_items(counts: DataFrame, name: str) -> DataFrame:
 
 def rank_items(baskets: DataFrame, min_support: Support) -> DataFrame:
     """Every item with `freq`, `support`, `is_frequent` and `item_rank`, which ties share."""
-    n_baskets = baskets.count()
-    return with_rank(stage(item_counts(baskets)), ["freq"], "item_rank").select(
+    counts, n_baskets = take_census(baskets)
+    return with_rank(counts, ["freq"], "item_rank").select(
         "item",
         "freq",
         F.try_divide("freq", F.lit(n_baskets)).alias("support"),

@@ -90,7 +90,8 @@ def threshold_sweep(baskets: DataFrame, permilles: Sequence[int]) -> DataFrame:
         for permille in permilles
         for rounding in ROUNDINGS
     }
-    itemsets = frequent_itemsets(baskets, MinSupport.baskets(min(min_counts.values())))
+    lowest = MinSupport.baskets(min(min_counts.values()))
+    itemsets = frequent_itemsets(baskets, lowest, n_baskets=n_baskets)
     rows = [
         F.struct(
             F.lit(permille).alias("support_permille"),

@@ -25,7 +25,8 @@ from cartlode.kernels import lattice as kernels
 from cartlode.operators.lattice import Collection, Groups, Periods, settle
 from cartlode.plans.limits import Limits
 from cartlode.plans.lookup import join_lookup
-from cartlode.plans.staging import stage
+from cartlode.plans.staging import one_row, stage
+from cartlode.sources.baskets import holds, with_item_lists
 
 # A pilot is sized so that an itemset right at the threshold shows up about this often in it.
 _PILOT_HITS = 500
@@ -33,19 +34,28 @@ _PILOT_SEED = 1
 
 
 def frequent_itemsets(
-    baskets: DataFrame, min_support: Support, max_size: int | None = None, cache: bool = False
+    baskets: DataFrame,
+    min_support: Support,
+    max_size: int | None = None,
+    *,
+    n_baskets: int | None = None,
+    cache: bool = False,
 ) -> DataFrame:
     """Every non-empty itemset that reaches `min_support`: `items`, `freq`, `n_baskets`.
 
-    The baskets are scanned three times, and only one scan looks at all their items. With `cache`
-    they are kept in memory for the length of the call, which pays if they are costly to derive.
+    The baskets are scanned three times, and only one scan looks at all their items.
+
+    Args:
+        max_size: leave out larger itemsets.
+        n_baskets: the exact number of baskets, if known; this saves a scan.
+        cache: keep the baskets in memory during the call, which pays if they are costly to derive.
     """
     support = MinSupport.of(min_support)
     owns_cache = cache and not baskets.is_cached
     if owns_cache:
         baskets.persist()
     try:
-        counted = counted_itemsets(baskets, support, max_size)
+        counted = counted_itemsets(baskets, support, max_size, n_baskets)
     finally:
         if owns_cache:
             baskets.unpersist()
@@ -53,11 +63,11 @@ def frequent_itemsets(
 
 
 def counted_itemsets(
-    baskets: DataFrame, support: MinSupport, max_size: int | None = None
+    baskets: DataFrame, support: MinSupport, max_size: int | None, n_baskets: int | None
 ) -> DataFrame:
     """The frequent itemsets together with the infrequent ones that were counted on the way."""
     limits = Limits.of(baskets.sparkSession)
-    source = Collection(baskets, baskets.count())
+    source = Collection(baskets, baskets.count() if n_baskets is None else n_baskets)
     share = support.count(source.n_baskets) / max(source.n_baskets, 1)
     counted = _first_count(source, _pilot_size(share, limits), _search(support, max_size, limits))
     return settle(source, counted, partial(_reaching, support), max_size)
@@ -177,15 +187,17 @@ def itemsets_containing(baskets: DataFrame, item: str, min_support: Support) ->
 
     Only the item's baskets are mined, at the threshold that follows from all baskets.
     """
-    holds_item = F.array_contains("items", item)
+    holds_item = holds(baskets, F.lit(item))
     n_baskets, item_freq = baskets.agg(F.count("*"), F.count_if(holds_item)).first()
     min_count = MinSupport.of(min_support).count(n_baskets)
-    rest = baskets.where(holds_item).withColumn("items", F.array_remove("items", item))
-    companions = frequent_itemsets(rest, MinSupport.baskets(min_count)).drop("n_baskets")
+    holders = with_item_lists(baskets.where(holds_item))
+    rest = holders.withColumn("items", F.array_remove("items", item))
+    companions = frequent_itemsets(rest, MinSupport.baskets(min_count), n_baskets=item_freq)
     alone = baskets.sparkSession.range(int(item_freq >= min_count), numPartitions=1).select(
         F.array().alias("items"), F.lit(item_freq).alias("freq")
     )
-    return companions.unionByName(alone).select(
+    found = companions.drop("n_baskets").unionByName(alone)
+    return found.select(
         F.sort_array(F.array_append("items", item)).alias("items"),
         "freq",
         F.lit(item_freq).cast("long").alias("item_freq"),
@@ -211,8 +223,7 @@ def _first_count(source: Collection, pilot_size: int, search: _Search) -> DataFr
     pilot = source.baskets.sample(min(1.0, pilot_size / max(source.n_baskets, 1)), _PILOT_SEED)
     labels = {"_group": F.lit(""), "n_baskets": F.lit(source.n_baskets).cast("long")}
     guesses = _explore(pilot.withColumns(labels), pilot_size, search).drop(*labels)
-    one_row = source.baskets.sparkSession.range(1, numPartitions=1).select()
-    return stage(source.count(_with_wildcards(guesses, one_row)))
+    return stage(source.count(_with_wildcards(guesses, one_row(pilot.sparkSession))))
 
 
 def _explore(rows: DataFrame, n_rows: int, search: _Search) -> DataFrame:

@@ -14,13 +14,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartlode.kernels.pairs import count_partners
-from cartlode.operators.items import item_counts, number_items
+from cartlode.operators.items import take_census
 from cartlode.operators.pruning import encode_baskets
 from cartlode.plans.limits import Limits
 from cartlode.plans.lookup import join_lookup
-from cartlode.plans.staging import stage
 
-# An item is common if it alone would fill more than this share of a tile.
+# An item is common if it lies in over this share of all baskets, or would fill a tenth of a tile.
 _COMMON_SHARE = 1 / 200
 
 
@@ -29,54 +28,49 @@ def frequent_pairs(baskets: DataFrame, min_count: int) -> DataFrame:
 
     `freq` counts the baskets with both items; `freq_a` and `freq_b` count those with each.
     """
-    spark = baskets.sparkSession
-    vocabulary = number_items(item_counts(baskets).where(F.col("freq") >= min_count), "rank")
-    n_occurrences = vocabulary.agg(F.sum("freq")).first()[0] or 0
-    n_tiles = max(
-        spark.sparkContext.defaultParallelism,
-        math.ceil(n_occurrences / Limits.of(spark).task_baskets),
+    spark, freq = baskets.sparkSession, F.col("freq")
+    counts, n_baskets = take_census(baskets)
+    tile_size = Limits.of(spark).task_baskets
+    is_common = freq > min(n_baskets * _COMMON_SHARE, tile_size / 10)
+    vocabulary = counts.where(freq >= min_count).withColumn(
+        "code", F.when(is_common, -1 - F.col("code")).otherwise(F.col("code"))
     )
-    n_common = vocabulary.where(F.col("freq") > n_occurrences / n_tiles * _COMMON_SHARE).count()
+    n_copies = n_baskets + (vocabulary.where(~is_common).agg(F.sum(freq)).first()[0] or 0)
+    n_tiles = max(spark.sparkContext.defaultParallelism, math.ceil(n_copies / tile_size))
 
     def count_tile(tile: pa.Table) -> pa.Table:
-        chunks = count_partners(tile, n_tiles, n_common, min_count)
-        return pa.table(list(map(np.concatenate, zip(*chunks))), ["rank_a", "rank_b", "freq"])
+        chunks = count_partners(tile, n_tiles, min_count)
+        return pa.table(list(map(np.concatenate, zip(*chunks))), ["code_a", "code_b", "freq"])
 
-    pairs = stage(
-        _deal_to_tiles(baskets, vocabulary, n_tiles, n_common)
+    pairs = (
+        _deal_to_tiles(encode_baskets(baskets, vocabulary), n_tiles)
         .groupBy("_tile")
-        .applyInArrow(count_tile, "rank_a long, rank_b long, freq long")
-        .groupBy("rank_a", "rank_b")
-        .agg(F.sum("freq").alias("freq"))
-        .where(F.col("freq") >= min_count)
+        .applyInArrow(count_tile, "code_a long, code_b long, freq long")
+        .groupBy("code_a", "code_b")
+        .agg(F.sum(freq).alias("freq"))
+        .where(freq >= min_count)
     )
     for end in "ab":
-        names = vocabulary.select(
-            F.col("rank").alias(f"rank_{end}"), "item", F.col("freq").alias("item_freq")
-        )
-        pairs = join_lookup(pairs, names, [f"rank_{end}"])
-        pairs = pairs.withColumn(end, F.struct("item", "item_freq")).drop("item", "item_freq")
-    first, second = F.least("a", "b"), F.greatest("a", "b")
+        names = vocabulary.withColumnRenamed("code", f"code_{end}")
+        details = names.withColumnsRenamed({"item": f"item_{end}", "freq": f"freq_{end}"})
+        pairs = join_lookup(pairs, details, [f"code_{end}"], key_counts=names)
+    ends = [F.expr(f"struct(item_{end} AS item, freq_{end} AS freq)") for end in "ab"]
+    first, second = F.least(*ends), F.greatest(*ends)
     return pairs.select(
         first["item"].alias("item_a"),
         second["item"].alias("item_b"),
-        first["item_freq"].alias("freq_a"),
-        second["item_freq"].alias("freq_b"),
+        first["freq"].alias("freq_a"),
+        second["freq"].alias("freq_b"),
         "freq",
     )
 
 
-def _deal_to_tiles(
-    baskets: DataFrame, vocabulary: DataFrame, n_tiles: int, n_common: int
-) -> DataFrame:
-    """Each basket as sorted item `ranks`, once for every `_tile` that needs it."""
+def _deal_to_tiles(coded: DataFrame, n_tiles: int) -> DataFrame:
+    """Each basket's `codes`, once for every `_tile` that needs them."""
     home = F.pmod(F.xxhash64("basket_id"), n_tiles).alias("_home")
-    coded = encode_baskets(baskets, vocabulary.withColumnRenamed("rank", "code"))
-    coded = coded.where(F.size("codes") > 1).select(F.col("codes").alias("ranks"), home)
-    tiles = F.transform(
-        "ranks", lambda rank: F.when(rank <= n_common, F.col("_home")).otherwise(rank % n_tiles)
-    )
-    return coded.withColumn("_tile", F.explode(F.array_distinct(tiles)))
+    tiles = F.transform("codes", lambda code: F.when(code < 0, home).otherwise(code % n_tiles))
+    tile = F.explode_outer(F.array_distinct(tiles)).alias("_tile")
+    return coded.where(F.size("codes") > 1).select("codes", home, tile)
 
 
 def both_ways(pairs: DataFrame) -> DataFrame:

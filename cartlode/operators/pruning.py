@@ -2,11 +2,15 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, LongType, StructType
 
 from cartlode.functions.thresholds import Support
+from cartlode.kernels.items import look_up_codes
 from cartlode.operators.items import frequent_items, occurrences
-from cartlode.plans.limits import Limits
+from cartlode.plans.limits import Limits, collect_if_small
 from cartlode.plans.lookup import join_lookup
+from cartlode.plans.pattern_join import SharedPatterns
+from cartlode.sources.baskets import with_item_lists
 
 
 def prune_baskets(baskets: DataFrame, min_support: Support) -> DataFrame:
@@ -15,17 +19,15 @@ def prune_baskets(baskets: DataFrame, min_support: Support) -> DataFrame:
     With few frequent items, as is usual, this is done in place and shuffles no basket.
     """
     frequent = frequent_items(baskets, min_support).select("item", "freq")
-    if frequent.count() <= Limits.of(baskets.sparkSession).few_items:
-        ordered = sorted(frequent.collect(), key=lambda row: (-row.freq, row.item))
+    few = Limits.of(baskets.sparkSession).few_items
+    ordered = frequent.orderBy(F.desc("freq"), "item").take(few + 1)
+    sized = with_item_lists(baskets).withColumn("n", F.size("items"))
+    if len(ordered) <= few:
         # array_intersect keeps the order of its first argument.
         wanted = F.lit([row.item for row in ordered]).cast("array<string>")
-        pruned = baskets.select(
-            "basket_id", F.size("items").alias("n"), F.array_intersect(wanted, "items").alias("kept")
-        )
+        pruned = sized.withColumn("kept", F.array_intersect(wanted, "items"))
     else:
-        items = baskets.select(
-            "basket_id", F.size("items").alias("n"), F.explode_outer("items").alias("item")
-        )
+        items = sized.select("basket_id", "n", F.explode_outer("items").alias("item"))
         entry = F.when(F.col("freq").isNotNull(), F.struct(-F.col("freq"), "item"))
         pruned = (
             join_lookup(items, frequent, ["item"], "left")
@@ -55,7 +57,16 @@ def conditional_patterns(ordered_baskets: DataFrame) -> DataFrame:
 
 
 def encode_baskets(baskets: DataFrame, dictionary: DataFrame) -> DataFrame:
-    """Each non-empty basket as rising `codes`, from a dictionary of `item`, `freq` and `code`."""
-    codes = dictionary.select("item", "code")
+    """Each `basket_id` with its rising `codes`, from a dictionary of `item`, `freq` and `code`.
+
+    Items without a code are left out, and so are baskets without any. A small dictionary is
+    broadcast and no basket is shuffled.
+    """
+    codes, baskets = dictionary.select("item", "code"), baskets.select("basket_id", "items")
+    collected = collect_if_small(codes)
+    if collected is not None:
+        schema = StructType([baskets.schema["basket_id"]]).add("codes", ArrayType(LongType()))
+        shared = SharedPatterns(codes, collected)
+        return shared.meet(baskets, look_up_codes, schema.toNullable()).rows
     coded = join_lookup(occurrences(baskets, "basket_id"), codes, ["item"], key_counts=dictionary)
     return coded.groupBy("basket_id").agg(F.sort_array(F.collect_list("code")).alias("codes"))

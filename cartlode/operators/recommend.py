@@ -2,7 +2,7 @@
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartlode.operators.containment import best_matches
@@ -62,53 +62,51 @@ def recommend_with_fallback(
     answer = F.struct("item", "score", (F.col("antecedent_size") > 0).alias("is_matched"))
     # Both lookups ride on one scan of the baskets: the first carries the items to the second.
     carrying = baskets.select("basket_id", within, "items", F.col("items").alias("carried"))
-    overall = recommend(carrying, overall_rules).select(
-        "basket_id", within, F.col("carried").alias("items"), answer.alias("overall")
-    )
-    both = recommend(stage(overall), group_rules, within=within)
-    from_group = answer["is_matched"]
-    chosen = F.when(from_group, answer).otherwise(F.col("overall")).alias("chosen")
-    return both.select("basket_id", from_group.alias("from_group"), chosen).select(
-        "basket_id", "from_group", "chosen.*"
+    own = recommend(carrying, group_rules, within=within).select(
+        "basket_id", F.col("carried").alias("items"), answer.alias("own")
     )
+    from_group = F.col("own.is_matched")
+    chosen = F.when(from_group, F.col("own")).otherwise(answer).alias("chosen")
+    both = recommend(own, overall_rules).select("basket_id", from_group.alias("from_group"), chosen)
+    return both.select("basket_id", "from_group", "chosen.*")
 
 
-def new_item_candidates(baskets: DataFrame, rules: DataFrame, measure: str) -> DataFrame:
-    """Each `item` that a basket lacks and some rule suggests, with its best measure and `n_rules`."""
+def recommend_new_items(
+    baskets: DataFrame, rules: DataFrame, k: int, measure: str = "confidence"
+) -> DataFrame:
+    """The `k` best items that each basket lacks: `item`, its highest measure and `item_rank`."""
     matches = best_matches(
         baskets,
         as_patterns(rules, measure),
-        [-F.col(measure)],
+        [-F.col(measure), F.col("consequent")],
         per="consequent",
+        top=k,
         unless_owned="consequent",
-        with_count=True,
     )
-    return matches.withColumnsRenamed({"consequent": "item", "n_matched": "n_rules"})
-
-
-def recommend_new_items(
-    baskets: DataFrame, rules: DataFrame, k: int, measure: str = "confidence"
-) -> DataFrame:
-    """Each basket's `k` best `new_item_candidates`, with `item_rank`."""
-    best_first = Window.partitionBy("basket_id").orderBy(F.desc(measure), "item")
-    candidates = new_item_candidates(baskets, rules, measure).drop("n_rules")
-    ranked = candidates.withColumn("item_rank", F.row_number().over(best_first))
-    return ranked.where(F.col("item_rank") <= k)
+    return matches.withColumnsRenamed({"consequent": "item", "match_rank": "item_rank"})
 
 
 def target_shoppers(purchases: DataFrame, rules: DataFrame) -> DataFrame:
-    """`new_item_candidates` for whole purchase histories, given as rows of `shopper_id`, `item`.
+    """Each `item` that rules suggest for a `shopper_id` who never bought it.
 
-    A history keeps only the items that some rule names, so it stays small even for a loyalty
-    card that a whole store shares.
+    `purchases` has rows of those two columns. Returns them with `n_rules` and their highest
+    `confidence`. A history keeps only the items that some rule names, so it stays small even for
+    a loyalty card that a whole store shares.
     """
     rules = stage(rules)
     named = F.explode(F.array_append("antecedent", F.col("consequent"))).alias("item")
-    bought = purchases.select("shopper_id", "item").dropna().distinct()
+    bought = purchases.select("shopper_id", "item").dropna()
     relevant = join_lookup(bought, stage(rules.select(named).distinct()), ["item"])
-    histories = baskets_from_rows(relevant, "shopper_id", "item")
-    candidates = new_item_candidates(histories, rules, "confidence")
-    return candidates.withColumnRenamed("basket_id", "shopper_id")
+    matches = best_matches(
+        baskets_from_rows(relevant, "shopper_id", "item"),
+        as_patterns(rules, "confidence"),
+        [-F.col("confidence")],
+        per="consequent",
+        unless_owned="consequent",
+        with_count=True,
+    )
+    names = {"basket_id": "shopper_id", "consequent": "item", "n_matched": "n_rules"}
+    return matches.withColumnsRenamed(names)
 
 
 def explain_basket(rules: DataFrame, basket: Iterable[str], measure: str = "score") -> DataFrame:

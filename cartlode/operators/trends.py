@@ -7,12 +7,12 @@ from cartlode.functions.thresholds import Support
 from cartlode.operators.containment import count_containing
 from cartlode.operators.mining import itemsets_by_period
 from cartlode.plans.ranking import expand_grid
-from cartlode.plans.staging import stage
+from cartlode.plans.staging import one_row, stage
 
 
 def count_with_totals(baskets: DataFrame, itemsets: DataFrame, per: str) -> DataFrame:
     """Non-zero counts by `per`, with the empty itemset added to count all baskets in that pass."""
-    everything = baskets.sparkSession.range(1, numPartitions=1).select(F.array().alias("items"))
+    everything = one_row(baskets.sparkSession).select(F.array().alias("items"))
     dated = baskets.dropna(subset=[per])
     return count_containing(dated, itemsets.select("items").union(everything), per=per)
 

@@ -2,12 +2,16 @@
 
 from dataclasses import dataclass, fields
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField
 
 SETTING_PREFIX = "spark.cartlode."
 
+# What even the narrowest row takes up once it is indexed in a hash table.
+_LEAST_ROW_BYTES = 64
+
 
 @dataclass(frozen=True)
 class Limits:
@@ -39,8 +43,20 @@ def row_bytes(table: DataFrame) -> Column:
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether the table is measured to be small enough. This runs a job, so pass a staged one."""
-    size = table.agg(F.sum(row_bytes(table))).first()[0] or 0
-    return size <= Limits.of(table.sparkSession).broadcast_bytes
+    sizes = collect_if_small(table.select(row_bytes(table)))
+    limit = Limits.of(table.sparkSession).broadcast_bytes
+    return sizes is not None and sizes[0].to_numpy().sum() <= limit
+
+
+def collect_if_small(table: DataFrame, share: float = 1) -> pa.Table | None:
+    """The whole table if it fits in `share` of a broadcast, else None.
+
+    The number of rows fetched is bounded either way.
+    """
+    max_bytes = Limits.of(table.sparkSession).broadcast_bytes * share
+    max_rows = int(max_bytes // _LEAST_ROW_BYTES)
+    head = table.limit(max_rows + 1).toArrow()
+    return head if head.num_rows <= max_rows and head.nbytes <= max_bytes else None
 
 
 def _field_bytes(field: StructField) -> Column:

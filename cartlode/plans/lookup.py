@@ -42,8 +42,10 @@ def join_lookup(
         *on, F.ceil(F.col("freq") / rows_per_salt).alias("_salts")
     )
     salts = F.coalesce("_salts", F.lit(1))
+    # The partition number spreads even exact copies, and is the same when a task is retried.
+    row_hash = F.xxhash64(F.spark_partition_id(), *rows.columns)
     salted = rows.join(F.broadcast(hot), on, "left").select(
-        *rows.columns, F.pmod(F.xxhash64(*rows.columns), salts).alias("_salt")
+        *rows.columns, F.pmod(row_hash, salts).alias("_salt")
     )
     copies = lookup.join(F.broadcast(hot), on, "left").select(
         *lookup.columns, F.explode(F.sequence(F.lit(0), salts - 1)).alias("_salt")

@@ -8,18 +8,22 @@ of bounded size and cogrouped into tiles, however large a single group is.
 from collections.abc import Callable, Iterable, Iterator
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from cartlode.plans.limits import Limits, fits_broadcast, row_bytes
+from cartlode.plans.limits import Limits, collect_if_small, row_bytes
 from cartlode.plans.lookup import broadcast_if_small
 from cartlode.plans.staging import stage
 
 Kernel = Callable[[pa.Table, Iterable[pa.RecordBatch]], Iterator[pa.Table]]
 
+# Most grouped patterns are of no concern to a given basket, so shuffling pays sooner for them.
+_GROUPED_SHARE = 1 / 10
+
 
 class Joined(NamedTuple):
     """What the kernel returned, and whether a basket met its patterns in several shards."""
@@ -28,56 +32,102 @@ class Joined(NamedTuple):
     is_sharded: bool
 
 
-def join_patterns(
-    baskets: DataFrame,
-    patterns: DataFrame,
-    kernel: Kernel,
-    schema: StructType,
-    within: str | None = None,
-) -> Joined:
-    """Run `kernel(patterns, basket batches)` so that each basket meets each pattern exactly once.
+class SharedPatterns:
+    """Patterns that every task gets whole."""
+
+    def __init__(self, patterns: DataFrame, collected: pa.Table) -> None:
+        self._spark, self._schema = patterns.sparkSession, patterns.schema
+        self._n_patterns = collected.num_rows
+        numbered = collected.append_column("_pattern", pa.array(np.arange(self._n_patterns)))
+        self._shared = self._spark.sparkContext.broadcast(numbered.combine_chunks())
+
+    def meet(self, baskets: DataFrame, kernel: Kernel, schema: StructType) -> Joined:
+        """Run `kernel(patterns, basket batches)` where the baskets lie."""
+        shared, run = self._shared, _typed(kernel, schema)
+        return Joined(baskets.mapInArrow(lambda batches: run(shared.value, batches), schema), False)
+
+    def numbers(self) -> DataFrame:
+        """Every `_pattern` number."""
+        return self._spark.range(self._n_patterns, numPartitions=1).toDF("_pattern")
+
+    def describe(self, rows: DataFrame) -> DataFrame:
+        """Replace each row's `_pattern` number by that pattern's columns."""
+        others = [field for field in rows.schema if field.name != "_pattern"]
+        return self.meet(rows, _look_up, StructType([*self._schema, *others]).toNullable()).rows
+
+
+class TiledPatterns:
+    """Patterns of any number, which meet the baskets in a shuffle. Used like `SharedPatterns`."""
+
+    def __init__(self, patterns: DataFrame, within: str | None) -> None:
+        self._patterns = stage(patterns.withColumn("_pattern", F.monotonically_increasing_id()))
+        # Inside a struct, a null group joins like any other.
+        self._group = F.struct((F.col(within) if within else F.lit(0)).alias("key"))
+
+    def meet(self, baskets: DataFrame, kernel: Kernel, schema: StructType) -> Joined:
+        run, arrow_schema = _typed(kernel, schema), to_arrow_schema(schema)
 
-    `patterns` must be staged. With `within`, a column of both sides, a basket meets only the
-    patterns of its own group.
+        def run_tile(basket_table: pa.Table, pattern_table: pa.Table) -> pa.Table:
+            batches = run(pattern_table, basket_table.to_batches())
+            return pa.Table.from_batches(batches, arrow_schema)
+
+        baskets = baskets.withColumn("_key", self._group)
+        patterns = self._patterns.withColumn("_key", self._group)
+        splits = _split_groups(baskets, patterns)
+        most_shards = splits.agg(F.max("_shards")).first()[0]
+        tile = ["_key"]
+        if most_shards is not None:
+            tile, splits = ["_key", "_block", "_shard"], broadcast_if_small(splits)
+            baskets = _deal(baskets, splits, F.xxhash64("basket_id"), "_block", "_shard")
+            patterns = _deal(patterns, splits, F.xxhash64("_pattern"), "_shard", "_block")
+        # Without fresh aliases, Spark prunes away columns that both sides inherit from one table.
+        tiles = baskets.groupBy(tile).cogroup(patterns.toDF(*patterns.columns).groupBy(tile))
+        return Joined(tiles.applyInArrow(run_tile, schema), (most_shards or 1) > 1)
+
+    def numbers(self) -> DataFrame:
+        return self._patterns.select("_pattern")
+
+    def describe(self, rows: DataFrame) -> DataFrame:
+        return self._patterns.join(rows.hint("merge"), "_pattern").drop("_pattern")
+
+
+def distribute(patterns: DataFrame, within: str | None = None) -> SharedPatterns | TiledPatterns:
+    """Number the patterns as `_pattern` and make them ready to meet each basket exactly once.
+
+    With `within`, a column of both sides, a basket need only meet the patterns of its own group.
     """
+    collected = collect_if_small(patterns, _GROUPED_SHARE if within else 1)
+    if collected is None:
+        return TiledPatterns(patterns, within)
+    return SharedPatterns(patterns, collected)
+
+
+def _typed(kernel: Kernel, schema: StructType) -> Callable[..., Iterator[pa.RecordBatch]]:
     arrow_schema = to_arrow_schema(schema)
 
-    def run(pattern_table: pa.Table, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in kernel(pattern_table, batches):
+    def run(patterns: pa.Table, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in kernel(patterns, batches):
             yield from table.select(arrow_schema.names).cast(arrow_schema).to_batches()
 
-    def run_tile(basket_table: pa.Table, pattern_table: pa.Table) -> pa.Table:
-        return pa.Table.from_batches(run(pattern_table, basket_table.to_batches()), arrow_schema)
+    return run
 
-    if within is None and fits_broadcast(patterns):
-        shared = baskets.sparkSession.sparkContext.broadcast(patterns.toArrow())
-        return Joined(baskets.mapInArrow(lambda batches: run(shared.value, batches), schema), False)
 
-    # Inside a struct, a null group joins like any other.
-    group = F.struct((F.col(within) if within else F.lit(0)).alias("key"))
-    baskets, patterns = baskets.withColumn("_group", group), patterns.withColumn("_group", group)
-    splits = _split_groups(baskets, patterns)
-    most_shards = splits.agg(F.max("_shards")).first()[0]
-    tile = ["_group"]
-    if most_shards is not None:
-        tile, splits = ["_group", "_block", "_shard"], broadcast_if_small(splits)
-        baskets = _deal(baskets, splits, F.xxhash64("basket_id"), "_block", "_shard")
-        patterns = _deal(patterns, splits, F.xxhash64(*patterns.columns), "_shard", "_block")
-    # Without fresh aliases, Spark prunes away columns that the two sides inherit from one table.
-    tiles = baskets.groupBy(tile).cogroup(patterns.toDF(*patterns.columns).groupBy(tile))
-    return Joined(tiles.applyInArrow(run_tile, schema), (most_shards or 1) > 1)
+def _look_up(patterns: pa.Table, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
+    for batch in batches:
+        found = patterns.drop_columns("_pattern").take(batch["_pattern"])
+        yield pa.table([*found.columns, *batch.columns], found.column_names + batch.column_names)
 
 
 def _split_groups(baskets: DataFrame, patterns: DataFrame) -> DataFrame:
     """The groups that outgrow one task, with their numbers of basket blocks and pattern shards."""
     limits = Limits.of(baskets.sparkSession)
-    blocks = baskets.groupBy("_group").agg(
-        F.ceil(F.count("*") / limits.task_baskets).alias("_blocks")
+    loads = baskets.select("_key", F.lit(1).alias("baskets"), F.lit(0).alias("bytes")).union(
+        patterns.select("_key", F.lit(0), row_bytes(patterns))
     )
-    shards = patterns.groupBy("_group").agg(
-        F.ceil(F.sum(row_bytes(patterns)) / limits.broadcast_bytes).alias("_shards")
+    splits = loads.groupBy("_key").agg(
+        F.greatest(F.ceil(F.sum("baskets") / limits.task_baskets), F.lit(1)).alias("_blocks"),
+        F.greatest(F.ceil(F.sum("bytes") / limits.broadcast_bytes), F.lit(1)).alias("_shards"),
     )
-    splits = blocks.join(shards, "_group", "full").fillna(1, ["_blocks", "_shards"])
     return stage(splits.where((F.col("_blocks") > 1) | (F.col("_shards") > 1)))
 
 
@@ -86,7 +136,7 @@ def _deal(
 ) -> DataFrame:
     """Put each row in one piece of its own side and copy it to each piece of the other side."""
     own, other = (F.coalesce(f"{piece}s", F.lit(1)) for piece in (one_of, each_of))
-    return side.join(splits, "_group", "left").select(
+    return side.join(splits, "_key", "left").select(
         *side.columns,
         F.pmod(row_hash, own).alias(one_of),
         F.explode(F.sequence(F.lit(0), other - 1)).alias(each_of),

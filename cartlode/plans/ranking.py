@@ -7,10 +7,10 @@ ranges are added. Only one total per partition is ever collected.
 from collections.abc import Sequence
 from itertools import accumulate
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cartlode.plans.limits import fits_broadcast
 from cartlode.plans.lookup import join_lookup
 from cartlode.plans.staging import stage
 
@@ -41,7 +41,7 @@ def with_rank(rows: DataFrame, by: Sequence[str], name: str) -> DataFrame:
     """
     ties = rows.groupBy(*by).agg(F.count("*").alias("_ties"))
     ahead = with_total_before(ties, [F.desc(key) for key in by], "_ties", "_ahead")
-    ranks = stage(ahead.select(*by, (F.col("_ahead") + 1).alias(name)))
+    ranks = ahead.select(*by, (F.col("_ahead") + 1).alias(name))
     return join_lookup(rows, ranks, by).select(*rows.columns, name)
 
 
@@ -50,6 +50,9 @@ def expand_grid(rows: DataFrame, axis: DataFrame) -> DataFrame:
 
     Only for results that are such a grid; the work is that of writing the result.
     """
+    if fits_broadcast(axis):
+        cells = axis.agg(F.collect_list(F.struct(*axis.columns))).scalar()
+        return rows.withColumn("_cells", cells).select(*rows.columns, F.inline("_cells"))
     numbered = with_row_number(axis, axis.columns, "_cell")
     cells = F.sequence(F.lit(1), F.lit(max(1, numbered.count())).cast("long"))
     grid = join_lookup(rows.withColumn("_cell", F.explode(cells)), numbered, ["_cell"])
@@ -62,11 +65,7 @@ def _sorted_ranges(rows: DataFrame, order: Order, weight: Column) -> DataFrame:
     ranges = stage(
         rows.orderBy(*order).withColumns({"_range": F.spark_partition_id(), "_position": position})
     )
-    totals = dict(sorted(ranges.groupBy("_range").agg(F.sum(weight)).collect()))
-    offsets = pa.table(
-        {
-            "_range": pa.array(list(totals), pa.int32()),
-            "_offset": pa.array([*accumulate(totals.values(), initial=0)][:-1], pa.int64()),
-        }
-    )
-    return ranges.join(F.broadcast(rows.sparkSession.createDataFrame(offsets)), "_range")
+    totals = dict(ranges.groupBy("_range").agg(F.sum(weight)).collect())
+    offsets = accumulate((totals.get(n, 0) for n in range(max(totals, default=0))), initial=0)
+    by_range = F.expr(f"array({', '.join(f'{offset}L' for offset in offsets)})")
+    return ranges.withColumn("_offset", F.get(by_range, "_range"))

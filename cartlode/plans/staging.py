@@ -32,3 +32,8 @@ def stage(table: DataFrame) -> DataFrame:
     """Compute a table once, into the shared folder, and cut its lineage."""
     shared_folder(table.sparkSession)
     return table.checkpoint()
+
+
+def one_row(spark: SparkSession) -> DataFrame:
+    """A table of one row and no columns, to select constants from."""
+    return spark.range(1, numPartitions=1).select()

@@ -6,8 +6,16 @@ from functools import reduce
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-
-from cartlode.functions.text import Separator, clean_items, has_content, is_comment, split_items
+from pyspark.sql.types import StringType
+
+from cartlode.functions.text import (
+    Separator,
+    clean_items,
+    has_content,
+    is_comment,
+    split_items,
+    split_tokens,
+)
 from cartlode.sources.lines import LineSource, read_lines
 
 
@@ -21,15 +29,33 @@ def parse_baskets(
 
     Null lines are skipped, and so are blank ones unless `keep_blank` makes them empty baskets.
     A line of visible separators only, like `,,,`, is always an empty basket. Works on streams.
+
+    The `items` of a space-separated line stay one text, because the counting tasks split it
+    several times faster than they could be handed a list. `with_item_lists` gives the lists.
     """
     line = F.col("line_text")
     is_basket = line.isNotNull() if keep_blank else has_content(line)
     if skip_comments:
         is_basket &= ~is_comment(line)
     others = [name for name in lines.columns if name not in ("line_id", "line_text")]
-    return lines.where(is_basket).select(
-        F.col("line_id").alias("basket_id"), split_items(line, separator).alias("items"), *others
-    )
+    items = line if separator == " " else split_items(line, separator)
+    basket_id = F.col("line_id").alias("basket_id")
+    return lines.where(is_basket).select(basket_id, items.alias("items"), *others)
+
+
+def with_item_lists(baskets: DataFrame) -> DataFrame:
+    """The baskets with `items` as a list, whether or not they were still a text."""
+    if _is_text(baskets):
+        return baskets.withColumn("items", split_items(F.col("items")))
+    return baskets
+
+
+def holds(baskets: DataFrame, item: Column) -> Column:
+    """Whether a basket holds the item. A text is split only if the item occurs in it at all."""
+    items = F.col("items")
+    if _is_text(baskets):
+        return items.contains(item) & F.array_contains(split_tokens(items), item)
+    return F.array_contains(items, item)
 
 
 def read_baskets(
@@ -121,3 +147,7 @@ def latest_revisions(cart_versions: DataFrame) -> DataFrame:
 def live_carts(states: DataFrame) -> DataFrame:
     """The cart states that are not deleted, as baskets. Empty carts are baskets too."""
     return states.where(~F.col("is_deleted")).withColumnRenamed("cart_id", "basket_id")
+
+
+def _is_text(baskets: DataFrame) -> bool:
+    return isinstance(baskets.schema["items"].dataType, StringType)

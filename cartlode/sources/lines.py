@@ -26,7 +26,7 @@ def read_lines(spark: SparkSession, source: LineSource, numbered: bool = True) -
 
     lines = spark.read.text(source).select(
         F.monotonically_increasing_id().alias("line_id"),
-        F.col("value").alias("line_text"),
+        F.make_valid_utf8("value").alias("line_text"),
         "_metadata.file_path",
         "_metadata.file_block_start",
     )

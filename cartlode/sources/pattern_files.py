@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cartlode.functions.formats import RULE_ARROW, RULE_SCORE_LABEL
 from cartlode.functions.text import Separator, has_content, split_tokens
-from cartlode.sources.baskets import read_baskets
+from cartlode.sources.baskets import read_baskets, with_item_lists
 from cartlode.sources.lines import LineSource, read_lines
 
 _DECIMAL_NUMBER = r"\A[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
@@ -27,7 +27,7 @@ class RuleFile(NamedTuple):
 
 def read_itemsets(spark: SparkSession, source: LineSource, separator: Separator = " ") -> DataFrame:
     """Each non-empty line of an itemset file: `line_id`, `items`."""
-    lines = read_baskets(spark, source, separator, numbered=True)
+    lines = with_item_lists(read_baskets(spark, source, separator, numbered=True))
     listed = lines.select(F.col("basket_id").alias("line_id"), F.sort_array("items").alias("items"))
     return listed.where(F.size("items") > 0)
 

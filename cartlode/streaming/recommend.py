@@ -11,7 +11,7 @@ from cartlode.functions.thresholds import Support
 from cartlode.operators.mining import itemsets_by_period
 from cartlode.operators.recommend import recommend, recommend_in_file_order
 from cartlode.operators.rules import scored_rules
-from cartlode.plans.staging import stage
+from cartlode.plans.staging import one_row, stage
 from cartlode.sources.baskets import parse_baskets, scan_baskets
 from cartlode.sources.tables import AppendTable, KeyedTable
 from cartlode.streaming.job import StreamJob
@@ -72,7 +72,7 @@ class WeeklyRuleRecommender(StreamJob):
         if due:
             self.rules.append(number, self._mine(sorted(due)))
             listed = F.explode(F.lit(sorted(due))).alias("rules_as_of")
-            self._versions.append(number, self.spark.range(1, numPartitions=1).select(listed))
+            self._versions.append(number, one_row(self.spark).select(listed))
         rules = self.rules.read().where(F.col("rules_as_of").isin(weeks))
         self._answers.append(number, recommend(batch, rules, within="rules_as_of"))
 

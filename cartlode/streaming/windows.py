@@ -26,7 +26,7 @@ class SlidingItemsets(StreamJob):
         super().__init__(spark, folder)
         self._min_support, self._n_weeks = min_support, n_weeks
         self._baskets = AppendTable(
-            spark, f"{folder}/baskets", "basket_id bigint, items array<string>, week date", "week"
+            spark, f"{folder}/baskets", "basket_id bigint, items string, week date", "week"
         )
         columns = "window_start date, items array<string>, freq bigint, n_baskets bigint"
         self._itemsets = KeyedTable(spark, f"{folder}/itemsets", columns, ["window_start", "items"])
