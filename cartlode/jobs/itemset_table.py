@@ -1,38 +1,26 @@
-"""A stored table of frequent itemsets that follows deliveries of new baskets.
-
-Besides the frequent itemsets the table watches the nearly frequent ones and the edges just beyond
-them. A delivery adds its own counts to those. As long as no edge has become frequent, the result
-is provably that of mining everything afresh, and the earlier baskets are not read at all.
-"""
-
-from dataclasses import replace
+"""A stored table of frequent itemsets that follows deliveries of new baskets."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartlode.functions.thresholds import MinSupport, Support
 from cartlode.operators.containment import count_containing
-from cartlode.operators.mining import counted_itemsets
-from cartlode.plans.limits import Limits
-from cartlode.plans.staging import one_row, stage
+from cartlode.operators.mining import frequent_itemsets
+from cartlode.operators.watching import Watch
 from cartlode.sources.tables import AppendTable, KeyedTable
 
 _COLUMNS = "items array<string>, freq bigint, n_baskets bigint"
 
 
 class ItemsetTable:
-    """The frequent itemsets of all baskets delivered so far.
+    """The frequent itemsets of all baskets delivered so far, as if they were mined afresh.
 
-    Args:
-        slack: how far below `min_support` itemsets are watched, as a share of it. More slack
-            means more counts to keep and fewer returns to the earlier baskets.
+    A watch list (see `operators.watching`) is stored with them. While it holds, a delivery adds
+    its own counts and the earlier baskets are not read at all.
     """
 
-    def __init__(
-        self, spark: SparkSession, path: str, min_support: Support, slack: float = 0.2
-    ) -> None:
-        self._support = MinSupport.of(min_support)
-        self._watch = replace(self._support, share=self._support.share * (1 - slack))
+    def __init__(self, spark: SparkSession, path: str, min_support: Support) -> None:
+        self._watch = Watch(MinSupport.of(min_support))
         self._frequent = KeyedTable(spark, f"{path}/frequent", _COLUMNS, ["items"])
         self._watched = AppendTable(spark, f"{path}/watched", f"{_COLUMNS}, is_edge boolean")
 
@@ -43,18 +31,18 @@ class ItemsetTable:
         """
         if self._frequent.has(number):
             return
-        is_frequent = F.col("freq") >= self._support.count_column(F.col("n_baskets"))
         previous = self._frequent.batches()[-1:]
         if not previous:
             watched = self._mine(delivery)
         elif earlier is None:
             raise ValueError("a table with earlier deliveries needs their baskets")
         else:
-            watched = self._add_counts(self._watched.read_batches(previous), delivery)
-            if not watched.where(F.col("is_edge") & is_frequent).isEmpty():
+            stored = self._watched.read_batches(previous).drop("batch")
+            watched = self._watch.advance(stored, delivery)
+            if watched.isEmpty():
                 watched = self._mine(earlier.unionByName(delivery))
         self._watched.append(number, watched)
-        frequent = watched.where(is_frequent).select("items", "freq", "n_baskets")
+        frequent = watched.where(self._watch.is_frequent).drop("is_edge")
         self._frequent.merge(number, frequent, replacing=self.itemsets())
 
     def itemsets(self) -> DataFrame:
@@ -76,32 +64,5 @@ class ItemsetTable:
             status.otherwise("kept").alias("status"),
         )
 
-    @staticmethod
-    def _add_counts(watched: DataFrame, delivery: DataFrame) -> DataFrame:
-        counted = count_containing(delivery, watched.withColumnRenamed("freq", "so_far"))
-        totals = {
-            "freq": F.col("so_far") + F.col("freq"),
-            "n_baskets": F.col("n_baskets") + delivery.count(),
-        }
-        return stage(counted.withColumns(totals))
-
     def _mine(self, baskets: DataFrame) -> DataFrame:
-        """The itemsets to watch, with edge rows that bound the counts of all unlisted ones."""
-        spark, n_baskets = baskets.sparkSession, baskets.count()
-        floor = self._watch.count(n_baskets)
-        is_single = F.size("items") == 1
-        listed = (
-            counted_itemsets(baskets, self._watch, None, n_baskets)
-            .where(~is_single | (F.col("freq") >= floor / 4))
-            .withColumn("is_edge", F.col("freq") < floor)
-        )
-        # The wildcard bounds unlisted items. With many items, pairs go unlisted too; the empty
-        # itemset, which every delivered basket adds to, bounds those.
-        has_many = listed.where(is_single & ~F.col("is_edge")).count() > Limits.of(spark).few_items
-        bound = one_row(spark).select(
-            (F.array() if has_many else F.lit(None)).alias("items"),
-            F.lit(floor - 1).alias("freq"),
-            F.lit(n_baskets).alias("n_baskets"),
-            F.lit(True).alias("is_edge"),
-        )
-        return listed.unionByName(bound)
+        return self._watch.start(frequent_itemsets(baskets, self._watch.mining_support))

@@ -57,13 +57,7 @@ def recommend_long_tail(
     model = folder.write_table("model", tastes.learn_tastes(tail))
     recommended = stage(tastes.recommend_by_taste(tail, model, k))
 
+    rivals = {"model": recommended, "popularity": tastes.recommend_by_popularity(tail, k)}
     later = scans.where(F.col("scanned_at") >= cutoff)
-    of_model, of_baseline = (
-        tastes.count_hits(rows, later).select(F.lit(name).alias("recommender"), "n_hits")
-        for name, rows in (
-            ("model", recommended),
-            ("popularity", tastes.recommend_by_popularity(tail, k)),
-        )
-    )
-    folder.write_table("hits", of_model.union(of_baseline))
+    folder.write_table("hits", tastes.count_hits(rivals, later))
     return recommended

@@ -34,7 +34,9 @@ def mine_itemsets(
     cache: bool = False,
 ) -> DataFrame:
     """Mine all frequent itemsets and write them to `itemsets`, one a line, like `a b`."""
-    parsed = read_baskets(spark, baskets, separator, readings=readings, min_partitions=min_partitions)
+    parsed = read_baskets(
+        spark, baskets, separator, readings=readings, min_partitions=min_partitions
+    )
     itemsets = frequent_itemsets(parsed, min_support, cache=cache)
     line = itemset_text(separator=itemset_file_separator(separator))
     ResultFolder(output).write_lines(ITEMSET_FILE, itemsets, line)

@@ -12,6 +12,9 @@ from cartlode.sources.baskets import parse_baskets, read_baskets, scan_baskets,
 from cartlode.sources.lines import LINE_COLUMNS, LineSource, require_columns
 from cartlode.sources.results import ResultFolder
 
+BASKET_FILE = "baskets"
+SCAN_COLUMNS = "scan_id bigint, basket_id bigint, item string, scanned_at timestamp_ntz"
+
 
 def ingest_lines(lines: DataFrame, output: str) -> DataFrame:
     """Parse a raw line table once, into the table `baskets`, partitioned by `sale_date`.
@@ -36,10 +39,14 @@ def ingest_lines(lines: DataFrame, output: str) -> DataFrame:
 
 def export_scan_baskets(scans: DataFrame, output: str) -> DataFrame:
     """Gather scans into baskets, with `n_scans` and `started_at`; write the text file `baskets`."""
-    require_columns(scans, "scan_id bigint, basket_id bigint, item string, scanned_at timestamp_ntz")
-    extras = [F.count_distinct("scan_id").alias("n_scans"), F.min("scanned_at").alias("started_at")]
-    baskets = stage(scan_baskets(scans, extras).withColumn("items", F.sort_array("items")))
-    ResultFolder(output).write_lines("baskets", baskets, itemset_text())
+    require_columns(scans, SCAN_COLUMNS)
+    figures = scans.groupBy("basket_id").agg(
+        F.count_distinct("scan_id").alias("n_scans"), F.min("scanned_at").alias("started_at")
+    )
+    # Apart from the gathering of items, the distinct count is a much cheaper aggregation.
+    baskets = scan_baskets(scans).join(figures.hint("merge"), "basket_id")
+    baskets = stage(baskets.withColumn("items", F.sort_array("items")))
+    ResultFolder(output).write_lines(BASKET_FILE, baskets, itemset_text())
     return baskets
 
 
@@ -60,5 +67,5 @@ def encode_names(
     )
     folder = ResultFolder(output)
     folder.write_table("dictionary", dictionary.select("code", "item", "freq"))
-    folder.write_lines("baskets", coded, itemset_text(), order=["basket_id"])
+    folder.write_lines(BASKET_FILE, coded, itemset_text(), order=["basket_id"])
     return coded

@@ -56,5 +56,5 @@ def recommend_from_rule_file(
     folder.write_table("malformed_rules", rule_file.malformed)
     matched = recommend_in_file_order(read_baskets(spark, users, numbered=True), rule_file.rules)
     recommended = with_row_number(stage(matched), ["basket_id"], "output_line")
-    folder.write_lines(RESULT_FILE, recommended, "item", order=["basket_id"])
+    folder.write_lines(RESULT_FILE, recommended, "item")
     return recommended

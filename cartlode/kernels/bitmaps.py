@@ -40,6 +40,11 @@ def unpack(bits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return rows[cells >> 6], word_columns[cells >> 6] * WORD_BITS + (cells & 63)
 
 
+def n_set(bits: np.ndarray) -> np.ndarray:
+    """The number of set cells in each row."""
+    return np.bitwise_count(bits).sum(axis=-1, dtype=np.int64)
+
+
 def lay_out(slots: np.ndarray, n_slots: int) -> tuple[np.ndarray, np.ndarray]:
     """A column for each basket such that no word mixes slots, and the slots' word offsets."""
     n_words = np.maximum(1, -(-np.bincount(slots, minlength=n_slots) // WORD_BITS))
@@ -68,25 +73,31 @@ def counts(
 
     Where many sets share their rarest item, they are counted in that item's baskets only.
     """
-    sizes, n_rows = np.diff(offsets), len(bits)
-    freq = np.bitwise_count(bits).sum(axis=1, dtype=np.int64)
-    by_freq = np.argsort(-freq)
-    rank = np.argsort(by_freq)
-    rarest = by_freq[np.maximum.reduceat(rank[members], offsets[:-1])]
-    n_ands = np.bincount(rarest, sizes, n_rows)
-    saved = n_ands * (bits.shape[1] - len(sections) - freq / WORD_BITS)
-    pays = saved > _NARROWING_COST + np.minimum(rank, n_ands) * freq
-
-    for row, sets in members_by(np.where(pays[rarest], rarest, n_rows)):
+    sizes = np.diff(offsets)
+    for anchor, sets in members_by(_anchors(bits, len(sections), members, offsets)):
         sets = sets[np.argsort(sizes[sets], kind="stable")]
         matrix, parts, rows = bits, sections, members[ranges(offsets[sets], sizes[sets])]
-        if row < n_rows:
+        if anchor < len(bits):
             used, rows = np.unique(rows, return_inverse=True)
-            matrix, parts = _narrow(bits[used], sections, unpack(bits[row])[1])
+            matrix, parts = _narrow(bits[used], sections, unpack(bits[anchor])[1])
         for chunk, hits in intersections(matrix, rows, offsets_of(sizes[sets])):
             yield sets[chunk], np.add.reduceat(np.bitwise_count(hits), parts[:-1], 1, np.int32)
 
 
+def _anchors(
+    bits: np.ndarray, n_sections: int, members: np.ndarray, offsets: np.ndarray
+) -> np.ndarray:
+    """Each set's rarest row if narrowing the matrix to it pays, else the one past the last row."""
+    freq = n_set(bits)
+    by_freq = np.argsort(-freq)
+    rank = np.argsort(by_freq)
+    rarest = by_freq[np.maximum.reduceat(rank[members], offsets[:-1])]
+    n_ands = np.bincount(rarest, np.diff(offsets), len(bits))
+    saving = n_ands * (bits.shape[1] - n_sections - freq / WORD_BITS)
+    cost = _NARROWING_COST + np.minimum(rank, n_ands) * freq
+    return np.where((saving > cost)[rarest], rarest, len(bits))
+
+
 def _narrow(
     bits: np.ndarray, sections: np.ndarray, kept: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:

@@ -7,6 +7,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+Batches = Iterable[pa.RecordBatch]
+
 BLOCK_BYTES = 8 << 20
 
 _BLANKS = "".join(map(chr, range(0x21)))
@@ -20,7 +22,7 @@ class Occurrences(NamedTuple):
     baskets: np.ndarray
 
 
-def blocks(batches: Iterable[pa.RecordBatch], max_rows: int | None = None) -> Iterator[pa.Table]:
+def blocks(batches: Batches, max_rows: int | None = None) -> Iterator[pa.Table]:
     """Regroup a task's batches into non-empty tables of about `BLOCK_BYTES`."""
     batches = (batch for batch in batches if batch.num_rows)
     for first in batches:

@@ -5,7 +5,9 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-from cartlode.kernels.containment import Batches, PatternIndex
+from cartlode.kernels.bitmaps import n_set
+from cartlode.kernels.blocks import Batches
+from cartlode.kernels.patterns import PatternIndex
 
 
 def pack_blocks(table: pa.Table, batches: Batches) -> Iterator[pa.Table]:
@@ -21,7 +23,7 @@ def count_uncovered(table: pa.Table, packed: Batches, picked: list[int]) -> Iter
         bits = np.frombuffer(block.as_buffer(), np.uint64).reshape(patterns.n_rows, -1)
         uncovered = bits[-1].copy()
         for pick in picked:
-            uncovered &= ~next(patterns.matches(bits, pick, pick + 1))[1][0]
+            uncovered &= ~patterns.matches_any(bits, pick, pick + 1)
         for sets, hits in patterns.matches(bits & uncovered, 0, table.num_rows):
-            gain[sets] += np.bitwise_count(hits).sum(axis=1, dtype=np.int64)
+            gain[sets] += n_set(hits)
     yield pa.table({"_pattern": table["_pattern"], "freq": gain})

@@ -1,15 +1,15 @@
 """Shrinking the links that one task holds."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from cartlode.kernels.blocks import blocks
+from cartlode.kernels.blocks import Batches, blocks
 
 
-def contract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def contract(batches: Batches) -> Iterator[pa.RecordBatch]:
     """Replace each block's links by one from every `node` to the least `parent` it can reach."""
     for block in blocks(batches):
         names = pc.unique(pa.chunked_array(block["node"].chunks + block["parent"].chunks)).sort()

@@ -1,14 +1,14 @@
 """Counting and encoding the single items of the baskets that one task reads."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 
-from cartlode.kernels.blocks import blocks, nest, occurrences, positions_in
+from cartlode.kernels.blocks import Batches, blocks, nest, occurrences, positions_in
 
 
-def common_items(batches: Iterable[pa.RecordBatch], max_error: float) -> Iterator[pa.RecordBatch]:
+def common_items(batches: Batches, max_error: float) -> Iterator[pa.RecordBatch]:
     """Each block's items in over `max_error` of its baskets, and its size under the null item."""
     for block in blocks(batches):
         items, codes, _ = occurrences(block["items"])
@@ -22,7 +22,7 @@ def common_items(batches: Iterable[pa.RecordBatch], max_error: float) -> Iterato
         )
 
 
-def look_up_codes(dictionary: pa.Table, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
+def look_up_codes(dictionary: pa.Table, batches: Batches) -> Iterator[pa.Table]:
     """Each `basket_id` that holds an `item` of the dictionary, with those items' rising `codes`."""
     dictionary = dictionary.sort_by("code")
     known, codes = dictionary["item"].combine_chunks(), dictionary["code"].combine_chunks()

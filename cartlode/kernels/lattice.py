@@ -130,9 +130,12 @@ def explore_top(table: pa.Table, k: int, min_size: int, max_candidates: int) ->
                 return True
         return False
 
+    # Far too low a threshold would be costly to try, so it is approached from above.
     threshold = np.array([block.freq.max(initial=1)])
     while threshold > 1 and not finds_enough(threshold):
-        threshold = np.floor(threshold * 0.9)
+        threshold = np.floor(threshold * 0.75)
+    while finds_enough(higher := np.ceil(threshold * 1.1)):
+        threshold = higher
     threshold = block.with_margin(threshold)
     allowance = 4 * k + np.count_nonzero(block.freq >= threshold)
     yield from map(block.table, block.levels(threshold, None, max_candidates, allowance))

@@ -1,39 +1,97 @@
-"""Counting the partners of the items that one task is responsible for."""
+"""Dealing baskets to tiles, and counting the partners of the items that one tile owns.
+
+A basket is a rising list of `codes`. A code's top bits hold the item's band, the binary logarithm
+of its count, so a basket lists its rarest items first. An item's partners are the items after it.
+"""
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
-from cartlode.kernels.blocks import encode, flatten, members_by, offsets_of, ranges, run_starts
+from cartlode.kernels.blocks import (
+    Batches,
+    blocks,
+    encode,
+    flatten,
+    members_by,
+    nest,
+    offsets_of,
+    ranges,
+    run_starts,
+)
+
+BAND_SHIFT = 56
+N_BANDS = 64
 
 _CHUNK_PARTNERS = 1 << 19
 
 
-def count_partners(
-    tile: pa.Table, n_tiles: int, min_count: int
-) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """For each item of the tile, how often each item with a lower code shares a basket with it.
+class Tiling(NamedTuple):
+    """How the work is divided. A negative tile owns the common items of some of the baskets.
+
+    Attributes:
+        n_tiles: the number of tiles that share out the rare items.
+        common_band: items of this band and above are common.
+        reach: by how many bands a partner may be commoner than the item.
+    """
+
+    n_tiles: int
+    common_band: int
+    reach: int
+
+    def tiles_of(self, codes: np.ndarray, common_tile: np.ndarray | int) -> np.ndarray:
+        return np.where(codes >> BAND_SHIFT < self.common_band, codes % self.n_tiles, common_tile)
+
+    def n_partners(self, codes: np.ndarray, baskets: np.ndarray) -> np.ndarray:
+        """How many of the items that follow each item in its basket are within reach."""
+        bands = baskets * (2 * N_BANDS) + (codes >> BAND_SHIFT)
+        return np.searchsorted(bands, bands + self.reach, "right") - np.arange(1, len(codes) + 1)
+
+
+def deal(batches: Batches, tiling: Tiling) -> Iterator[pa.RecordBatch]:
+    """For each `_tile` that owns items of a basket, the stretch with them and their partners."""
+    for block in blocks(batches):
+        codes, baskets = flatten(block["codes"])
+        n_partners = tiling.n_partners(codes.to_numpy(), baskets)
+        tiles = tiling.tiles_of(codes.to_numpy(), block["_common_tile"].to_numpy()[baskets])
+        places = np.arange(len(codes))
+        owners = {"basket": baskets, "tile": tiles, "first": places, "last": places + n_partners}
+        stretches = (
+            pa.table(owners)
+            .filter(n_partners > 0)
+            .group_by(["basket", "tile"], use_threads=False)
+            .aggregate([("first", "min"), ("last", "max")])
+        )
+        starts = stretches["first_min"].to_numpy()
+        lengths = stretches["last_max"].to_numpy() + 1 - starts
+        dealt = nest(codes.take(ranges(starts, lengths)), lengths)
+        yield pa.record_batch({"_tile": stretches["tile"].to_numpy(), "codes": dealt})
+
+
+def count_partners(tile: pa.Table, tiling: Tiling, min_count: int) -> pa.Table:
+    """How often each item that the tile owns, `code_a`, shares a basket with a partner, `code_b`.
 
-    Baskets are sorted lists of `codes`, in which common items are negative. The tile has all
-    baskets of its rare items, so their counts are final and those below `min_count` never leave
-    the task. For common items it looks at the baskets whose `_home` it is, a partial count.
+    A tile has all baskets of its rare items, so their counts are final and those below
+    `min_count` never leave the task. The counts of common items are partial.
     """
-    number = tile["_tile"][0].as_py()
+    number = max(tile["_tile"][0].as_py(), -1)
     codes, baskets = flatten(tile["codes"])
     distinct, local = encode(codes)
-    codes, distinct = codes.to_numpy(), distinct.to_numpy()
-    is_home = (tile["_home"].to_numpy() == number)[baskets]
-    owned = np.flatnonzero(np.where(codes < 0, is_home, (distinct % n_tiles == number)[local]))
-    starts = offsets_of(np.bincount(baskets))[baskets[owned]]
-    items, lengths = local[owned], owned - starts
+    owned = np.flatnonzero((tiling.tiles_of(distinct.to_numpy(), -1) == number)[local])
+    items, n_partners = local[owned], tiling.n_partners(codes.to_numpy(), baskets)[owned]
 
-    chunk_of = offsets_of(np.bincount(items, lengths)) // _CHUNK_PARTNERS
+    # A few items at a time, so that even a very long basket never has all its pairs in memory.
+    chunk_of = offsets_of(np.bincount(items, n_partners)) // _CHUNK_PARTNERS
+    counted = []
     for _, chunk in members_by(chunk_of[items]):
-        partners = local[ranges(starts[chunk], lengths[chunk])]
-        cells = np.sort(np.repeat(items[chunk] << 32, lengths[chunk]) | partners)
+        partners = local[ranges(owned[chunk] + 1, n_partners[chunk])]
+        cells = np.sort(np.repeat(items[chunk] << 32, n_partners[chunk]) | partners)
         first = run_starts(cells)
         freq = np.diff(first, append=len(cells))
-        item, partner = distinct[cells[first] >> 32], distinct[cells[first] & 0xFFFFFFFF]
-        kept = (freq >= min_count) | (item < 0)
-        yield item[kept], partner[kept], freq[kept]
+        is_kept = freq >= (1 if number < 0 else min_count)
+        counted.append((cells[first[is_kept]], freq[is_kept]))
+    cells, freq = map(np.concatenate, zip(*counted))
+    code_a, code_b = distinct.take(cells >> 32), distinct.take(cells & 0xFFFFFFFF)
+    return pa.table({"code_a": code_a, "code_b": code_b, "freq": freq})

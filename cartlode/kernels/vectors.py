@@ -1,18 +1,20 @@
 """Vector arithmetic on the baskets or items that one task holds."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from cartlode.kernels.blocks import blocks, nest, occurrences
+from cartlode.kernels.blocks import Batches, blocks, members_by, nest, occurrences, offsets_of
 
 DIMENSIONS = 128
 
+_CHUNK_VECTORS = 1024
 
-def context_sums(batches: Iterable[pa.RecordBatch], weights: pa.Table) -> Iterator[pa.RecordBatch]:
+
+def context_sums(batches: Batches, weights: pa.Table) -> Iterator[pa.RecordBatch]:
     """For each block and `item`, the sum of the unit vectors of the baskets that hold it.
 
     A basket's vector adds up one fixed pseudo-random direction per item, scaled by the item's
@@ -21,23 +23,34 @@ def context_sums(batches: Iterable[pa.RecordBatch], weights: pa.Table) -> Iterat
     for block in blocks(batches):
         items, codes, baskets = occurrences(block["items"])
         weight = weights["weight"].take(pc.index_in(items, weights["item"])).fill_null(1.0)
-        directions = _signs(items) * weight.to_numpy()
-        contexts = np.stack([np.bincount(baskets, row[codes]) for row in directions])
-        contexts = contexts / np.maximum(np.linalg.norm(contexts, axis=0), 1e-12)
-        sums = np.stack([np.bincount(codes, row[baskets]) for row in contexts], axis=1)
+        directions = _signs(items) * weight.to_numpy().astype(np.float32)[:, None]
+        contexts = _sums(directions, codes, baskets)
+        contexts /= np.maximum(np.linalg.norm(contexts, axis=1, keepdims=True), 1e-12)
+        sums = _sums(contexts, baskets, codes)
         vectors = nest(pa.array(sums.ravel()), np.full(len(items), DIMENSIONS))
         yield pa.record_batch({"item": items, "vector": vectors})
 
 
+def _sums(vectors: np.ndarray, picks: np.ndarray, groups: np.ndarray) -> np.ndarray:
+    """The sum of the picked vectors of each group. Groups of one size are summed together."""
+    sizes = np.bincount(groups)
+    picks, starts = np.sort(groups << 32 | picks) & 0xFFFFFFFF, offsets_of(sizes)
+    sums = np.zeros((len(sizes), DIMENSIONS), np.float32)
+    for size, alike in members_by(sizes):
+        for chunk in np.array_split(alike, 1 + len(alike) * size // _CHUNK_VECTORS):
+            sums[chunk] = vectors[picks[starts[chunk] + np.arange(size)[:, None]]].sum(axis=0)
+    return sums
+
+
 def _signs(items: pa.Array) -> np.ndarray:
-    """A column of +1 and -1 per item that is the same in every task."""
+    """A row of +1 and -1 per item that is the same in every task."""
     names = items.to_numpy(zero_copy_only=False)
     words = [pd.util.hash_array(names, hash_key=f"{n:016}") for n in range(DIMENSIONS // 64)]
     bits = np.unpackbits(np.stack(words, axis=1).view(np.uint8), axis=1)
-    return np.ascontiguousarray(bits.T) * 2.0 - 1.0
+    return bits.astype(np.float32) * 2 - 1
 
 
-def signatures(batches: Iterable[pa.RecordBatch], planes: np.ndarray) -> Iterator[pa.RecordBatch]:
+def signatures(batches: Batches, planes: np.ndarray) -> Iterator[pa.RecordBatch]:
     """Add `cells`: for each set of `planes`, the sides of them that a vector lies on, as bits."""
     for batch in batches:
         sides = np.einsum("nd,tbd->ntb", _matrix(batch["vector"]), planes) > 0

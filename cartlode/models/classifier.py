@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartlode.functions.thresholds import MinSupport, Support
-from cartlode.operators.containment import best_matches, count_containing
+from cartlode.operators.containment import best_matches, count_containing_per
 from cartlode.operators.mining import frequent_itemsets
 
 
@@ -20,7 +20,7 @@ def learn_class_rules(
     itemsets = frequent_itemsets(training, min_support, max_size).withColumnRenamed("freq", "total")
     confidence = (F.col("freq") / F.col("total")).alias("confidence")
     rules = (
-        count_containing(training, itemsets, per="predicted_label")
+        count_containing_per(training, itemsets, "predicted_label")
         .where(F.col("freq") >= MinSupport.of(min_support).count_column(F.col("n_baskets")))
         .select("items", "predicted_label", confidence)
     )

@@ -10,9 +10,6 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.feature import Normalizer
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -31,13 +28,13 @@ def learn_item_vectors(baskets: DataFrame, n_damped: int = 1000) -> DataFrame:
     freq = common["freq"].to_numpy()
     weights = pa.table({"item": common["item"], "weight": np.sqrt(freq[-1:] / freq)})
     partial_sums = baskets.select("items").mapInArrow(
-        partial(kernels.context_sums, weights=weights), "item string, vector array<double>"
+        partial(kernels.context_sums, weights=weights), "item string, vector array<float>"
     )
-    total = Summarizer.sum(array_to_vector(F.col("vector"))).alias("total")
-    unit = Normalizer(inputCol="total", outputCol="unit").transform(
-        partial_sums.groupBy("item").agg(total)
-    )
-    return unit.select("item", vector_to_array(F.col("unit"), "float32").alias("vector"))
+    total = F.expr(f"array({', '.join(f'sum(vector[{at}])' for at in range(kernels.DIMENSIONS))})")
+    length = F.sqrt(F.aggregate("total", F.lit(0.0), lambda squares, x: squares + x * x))
+    unit = F.zip_with("total", F.array_repeat(length, kernels.DIMENSIONS), F.try_divide)
+    totals = partial_sums.groupBy("item").agg(total.alias("total"))
+    return totals.select("item", unit.cast("array<float>").alias("vector"))
 
 
 def nearest_items(

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartlode.functions.thresholds import Support
-from cartlode.operators.items import item_counts
+from cartlode.operators.items import occurrences
 from cartlode.operators.pruning import prune_baskets
 from cartlode.plans.staging import stage
 
@@ -30,23 +30,36 @@ def segment_baskets(
 ) -> Segmentation:
     """Put each basket in one of `n_segments`. Equal baskets are trained on once, with a weight."""
     pruned = stage(prune_baskets(baskets, min_support).drop("n_dropped"))
+    distinct = stage(pruned.groupBy("items").agg(F.count("*").alias("weight")))
     # There are at most (mean basket size / support) frequent items, however many baskets there are.
-    vocabulary = sorted(row.item for row in item_counts(pruned).collect())
-    if vocabulary:
-        vectors = CountVectorizerModel.from_vocabulary(vocabulary, "items", "features")
-        kmeans = KMeans(
-            k=n_segments, maxIter=iterations, seed=seed, weightCol="count", predictionCol="segment"
-        )
-        model = kmeans.fit(stage(vectors.transform(pruned.groupBy("items").count()).drop("items")))
-        assigned = stage(model.transform(vectors.transform(pruned)).drop("features"))
-    else:
-        assigned = pruned.withColumn("segment", F.lit(0))
-
-    sizes = assigned.groupBy("segment").agg(F.count("*").alias("n_baskets"))
-    entries = F.map_from_entries(F.sort_array(F.collect_list(F.struct("item", "freq"))))
-    counts = item_counts(assigned, ["segment"]).groupBy("segment").agg(entries.alias("counts"))
-    mean = F.transform_values("counts", lambda _, freq: freq / F.col("n_baskets"))
-    segments = sizes.join(counts, "segment", "left").select(
-        "segment", "n_baskets", F.coalesce(mean, F.create_map()).alias("mean_vector")
+    vocabulary = sorted(row.item for row in occurrences(distinct).distinct().collect())
+    if not vocabulary:
+        alike = {"segment": F.lit(0)}
+        return Segmentation(pruned.withColumns(alike), _describe(distinct.withColumns(alike)))
+
+    vectors = CountVectorizerModel.from_vocabulary(vocabulary, "items", "features")
+    kmeans = KMeans(
+        k=n_segments, maxIter=iterations, seed=seed, weightCol="weight", predictionCol="segment"
     )
-    return Segmentation(assigned, segments)
+    model = kmeans.fit(vectors.transform(distinct))
+
+    def assign(rows: DataFrame) -> DataFrame:
+        return model.transform(vectors.transform(rows)).drop("features")
+
+    return Segmentation(assign(pruned), _describe(assign(distinct)))
+
+
+def _describe(weighted: DataFrame) -> DataFrame:
+    """Each segment's size and mean vector. A null item in every basket counts the baskets."""
+    item = F.explode(F.concat("items", F.array(F.lit(None)))).alias("item")
+    counts = (
+        weighted.select("segment", "weight", item)
+        .groupBy("segment", "item")
+        .agg(F.sum("weight").alias("freq"))
+    )
+    entries = F.collect_list(F.when(F.col("item").isNotNull(), F.struct("item", "freq")))
+    segments = counts.groupBy("segment").agg(
+        F.max("freq").alias("n_baskets"), F.map_from_entries(F.sort_array(entries)).alias("counts")
+    )
+    mean = F.transform_values("counts", lambda _, freq: freq / F.col("n_baskets"))
+    return segments.select("segment", "n_baskets", mean.alias("mean_vector"))

@@ -4,6 +4,8 @@ The model is item-to-item: for each long-tail item, the items that its buyers al
 most popular items are left to the rules, and say little about anyone's taste.
 """
 
+from collections.abc import Mapping
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Window
@@ -71,11 +73,13 @@ def recommend_by_popularity(tail: LongTail, k: int) -> DataFrame:
     return _best_new(tail, _popular_candidates(tail, k), k)
 
 
-def count_hits(recommended: DataFrame, later_purchases: DataFrame) -> DataFrame:
-    """One row: `n_hits`, the recommendations that their shopper went on to buy."""
+def count_hits(recommended: Mapping[str, DataFrame], later_purchases: DataFrame) -> DataFrame:
+    """For each named `recommender`, `n_hits`: the items that their shopper went on to buy."""
     key = ["shopper_id", "item"]
-    came_true = recommended.join(later_purchases.select(key).distinct(), key, "semi")
-    return came_true.agg(F.count("*").alias("n_hits"))
+    named = (rows.withColumn("name", F.lit(name)) for name, rows in recommended.items())
+    came_true = reduce(DataFrame.union, named).join(later_purchases.select(key).distinct(), key)
+    hits = {name: F.count_if(F.col("name") == name).alias(name) for name in recommended}
+    return came_true.agg(*hits.values()).unpivot([], list(hits), "recommender", "n_hits")
 
 
 def _popular_candidates(tail: LongTail, k: int) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cartlode.kernels.containment import apply_rules
+from cartlode.kernels.matching import apply_rules
 from cartlode.operators.recommend import as_patterns
 from cartlode.plans.pattern_join import SharedPatterns, distribute
 from cartlode.plans.staging import stage

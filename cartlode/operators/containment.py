@@ -7,34 +7,47 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cartlode.kernels import containment as kernels
+from cartlode.kernels import counting, matching
 from cartlode.plans.limits import collect_if_small
 from cartlode.plans.pattern_join import SharedPatterns, distribute
 
 
 def count_containing(
-    baskets: DataFrame, itemsets: DataFrame, *, within: str | None = None, per: str | None = None
+    baskets: DataFrame, itemsets: DataFrame, *, within: str | None = None
 ) -> DataFrame:
     """The rows of `itemsets` with `freq`, the number of baskets that contain all their `items`.
 
-    Tasks count their own baskets and only those partial counts are shuffled.
+    Rows with 0 stay. Tasks count their own baskets and only those partial counts are shuffled.
 
     A row with null `items` is a wildcard. Its `freq` is an upper bound on the count of any single
     item that no itemset of its group names, which costs far less than counting every such item.
 
     Args:
         within: a column of both tables; an itemset is counted in its own group only.
-        per: a basket column with few values, such as a day. The result then has one row per
-            itemset and value that occur together. Without it, rows with `freq` 0 stay.
     """
-    groups, slices = [within] if within else [], [per] if per else []
     patterns = distribute(itemsets.drop("freq"), within)
-    schema = _fields(baskets, slices).add("_pattern", "long").add("freq", "long")
-    kernel = partial(kernels.count, within=within, per=per)
-    found = patterns.meet(baskets.select("basket_id", "items", *groups, *slices), kernel, schema).rows
-    if not per:
-        found = found.union(patterns.numbers().withColumn("freq", F.lit(0)))
-    return patterns.describe(found.groupBy("_pattern", *slices).agg(F.sum("freq").alias("freq")))
+    found, _ = patterns.meet(
+        baskets.select("basket_id", "items", *([within] if within else [])),
+        partial(counting.count, within=within),
+        StructType().add("_pattern", "long").add("freq", "long"),
+    )
+    zeros = patterns.numbers().withColumn("freq", F.lit(0))
+    totals = found.union(zeros).groupBy("_pattern").agg(F.sum("freq").alias("freq"))
+    return patterns.describe(totals)
+
+
+def count_containing_per(baskets: DataFrame, itemsets: DataFrame, per: str) -> DataFrame:
+    """Like `count_containing`, with one row per itemset and value of `per` that occur together.
+
+    `per` is a basket column of which a partition holds few values, such as the day.
+    """
+    patterns = distribute(itemsets.drop("freq"))
+    found, _ = patterns.meet(
+        baskets.select("basket_id", "items", per),
+        partial(counting.count_per, per=per),
+        _fields(baskets, [per]).add("_pattern", "long").add("freq", "long"),
+    )
+    return patterns.describe(found.groupBy("_pattern", per).agg(F.sum("freq").alias("freq")))
 
 
 def count_containing_any(baskets: DataFrame, itemsets: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -48,7 +61,7 @@ def count_containing_any(baskets: DataFrame, itemsets: DataFrame, by: Sequence[s
     if collected is None:
         found = best_matches(baskets, itemsets, [F.lit(0)], per="_set").withColumn("freq", F.lit(1))
     else:
-        kernel, schema = partial(kernels.count_any, by="_set"), _fields(itemsets, by)
+        kernel, schema = partial(counting.count_any, by="_set"), _fields(itemsets, by)
         shared = SharedPatterns(itemsets, collected)
         found = shared.meet(baskets, kernel, schema.add("freq", "long")).rows
     return found.where(F.col("freq") > 0).groupBy(*by).agg(F.sum("freq").alias("freq"))
@@ -86,22 +99,29 @@ def best_matches(
     order = {f"_priority{position}": key for position, key in enumerate(priority)}
     patterns, answer = patterns.withColumns(order), [*order, *payload]
     schema = StructType([*_fields(baskets, carried), *_fields(patterns, answer)])
-    search = kernels.Search(list(order), answer, within, per, top, unless_owned, with_count)
+    search = matching.Search(list(order), answer, within, per, top, unless_owned, with_count)
     matches, is_sharded = distribute(patterns, within).meet(
         baskets,
-        partial(kernels.first_matches, search=search),
-        schema.add("n_matched", "long").add("match_rank", "integer"),
+        partial(matching.first_matches, search=search),
+        schema.add("match_rank", "integer") if top else schema.add("n_matched", "long"),
     )
     if is_sharded:
-        best = F.min(F.when(F.col("_priority0").isNotNull(), F.struct(*answer)))
-        merged = matches.groupBy(*carried, *([per] if per else [])).agg(
-            best.alias("_best"), F.sum("n_matched").alias("n_matched")
-        )
-        rank = F.row_number().over(Window.partitionBy("basket_id").orderBy("_best"))
-        matches = merged.select(*carried, "_best.*", "n_matched", rank.alias("match_rank"))
-    if top:
-        return matches.where(F.col("match_rank") <= top).select(*carried, *payload, "match_rank")
-    return matches.select(*carried, *payload, *(["n_matched"] if with_count else []))
+        matches = _best_of_shards(matches, carried, search)
+    figures = ["match_rank"] if top else ["n_matched"] if with_count else []
+    return matches.select(*carried, *payload, *figures)
+
+
+def _best_of_shards(matches: DataFrame, carried: list[str], search: matching.Search) -> DataFrame:
+    """Merge the answers that a basket got from each shard of the patterns."""
+    # The payload starts with the priority, so the least payload is the best.
+    best = F.min(F.when(F.col(search.priority[0]).isNotNull(), F.struct(*search.payload)))
+    by_basket = matches.groupBy(*carried, *([search.per] if search.per else []))
+    if not search.top:
+        merged = by_basket.agg(best.alias("_best"), F.sum("n_matched").alias("n_matched"))
+        return merged.select(*carried, "_best.*", "n_matched")
+    rank = F.row_number().over(Window.partitionBy("basket_id").orderBy("_best")).alias("match_rank")
+    ranked = by_basket.agg(best.alias("_best")).select(*carried, "_best.*", rank)
+    return ranked.where(F.col("match_rank") <= search.top)
 
 
 def _fields(table: DataFrame, names: Sequence[str]) -> StructType:

@@ -4,7 +4,7 @@ import math
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartlode.kernels.items import common_items
@@ -82,12 +82,22 @@ def item_reach(purchases: DataFrame, precision: int = 14) -> DataFrame:
     return known.groupBy("item").agg(F.hll_sketch_estimate(sketch).alias("shoppers_estimate"))
 
 
-def size_percentiles(
-    baskets: DataFrame, by: str, percents: Sequence[int], accuracy: int = 2000
-) -> DataFrame:
-    """Per group, `n_baskets` and basket sizes `p50` and so on, within 1/`accuracy` in rank."""
-    sizes = F.percentile_approx(F.size("items"), [percent / 100 for percent in percents], accuracy)
-    n_baskets = F.count("*").alias("n_baskets")
-    groups = with_item_lists(baskets).groupBy(by).agg(n_baskets, sizes.alias("sizes"))
-    columns = [F.col("sizes")[at].alias(f"p{percent}") for at, percent in enumerate(percents)]
-    return groups.select(by, "n_baskets", *columns)
+def size_percentiles(baskets: DataFrame, by: str, percents: Sequence[int]) -> DataFrame:
+    """Per group, `n_baskets` and the basket sizes `p50` and so on.
+
+    Sizes take few values, so a histogram is smaller than a sketch would be, and exact.
+    """
+    histogram = with_item_lists(baskets).groupBy(by, F.size("items").alias("size")).count()
+    group = Window.partitionBy(by)
+    cumulated = histogram.select(
+        by,
+        "size",
+        F.sum("count").over(group.orderBy("size")).alias("n_up_to"),
+        F.sum("count").over(group).alias("n_baskets"),
+    )
+
+    def percentile(percent: int) -> Column:
+        is_reached = F.col("n_up_to") * 100 >= F.col("n_baskets") * percent
+        return F.min(F.when(is_reached, F.col("size"))).alias(f"p{percent}")
+
+    return cumulated.groupBy(by, "n_baskets").agg(*map(percentile, percents))

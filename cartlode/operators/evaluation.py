@@ -1,6 +1,6 @@
-"""Measuring rules against baskets they were not learned from."""
+"""Measuring how well rules hold in baskets, and how well they recommend."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from itertools import product
 
 from pyspark.sql import DataFrame
@@ -8,10 +8,16 @@ from pyspark.sql import functions as F
 
 from cartlode.functions.text import has_content, split_tokens
 from cartlode.functions.thresholds import MinSupport
-from cartlode.operators.containment import best_matches, count_containing, count_containing_any
+from cartlode.operators.containment import (
+    best_matches,
+    count_containing,
+    count_containing_any,
+    count_containing_per,
+)
 from cartlode.operators.mining import frequent_itemsets
-from cartlode.operators.recommend import as_patterns, recommend_in_file_order
-from cartlode.operators.rules import confidence_rules, split_rules
+from cartlode.operators.recommend import as_patterns, recommend, recommend_in_file_order
+from cartlode.operators.rules import all_items, confidence_rules, split_rules
+from cartlode.plans.lookup import join_lookup
 from cartlode.plans.staging import one_row, stage
 from cartlode.sources.baskets import holds
 
@@ -38,20 +44,71 @@ def holdout_check(itemsets: DataFrame, test_baskets: DataFrame) -> DataFrame:
     )
 
 
+def recount_rules(baskets: DataFrame, rules: DataFrame) -> DataFrame:
+    """Each rule line with the `freq`, `measured_score` and `confidence` that the baskets give it.
+
+    A measure is null where no basket holds the items that it is divided by.
+    """
+    parts = {"whole": all_items(), "given": F.col("antecedent"), "then": F.array("consequent")}
+    labelled = F.map_from_arrays(F.lit(list(parts)), F.array(*parts.values()))
+    patterns = rules.select("*", F.explode(labelled).alias("part", "items"))
+    counts = count_containing(baskets, patterns).groupBy(rules.columns).pivot("part", list(parts))
+    return counts.sum("freq").select(
+        *rules.columns,
+        F.col("whole").alias("freq"),
+        F.try_divide("whole", "then").alias("measured_score"),
+        F.try_divide("whole", "given").alias("confidence"),
+    )
+
+
+def rule_deviations(
+    baskets: DataFrame, itemsets: DataFrame, by: str, min_sigmas: float, min_matches: int
+) -> DataFrame:
+    """The groups `by` in which a rule of the mined itemsets holds much better or worse than usual.
+
+    Returns the rule with its overall `confidence`, the group's `n_matched` and `n_hits`, and
+    `z_score`: by how many standard deviations the hits differ from what that confidence predicts.
+    """
+    # This gives a task few groups at a time, and still splits a large one over many tasks.
+    clustered = baskets.dropna(subset=[by]).hint("rebalance", by).sortWithinPartitions(by)
+    counts = stage(count_containing_per(clustered, itemsets.select("items"), by))
+    rules = confidence_rules(itemsets).select(
+        "antecedent", "consequent", "confidence", F.sort_array(all_items()).alias("items")
+    )
+    matches = counts.withColumnsRenamed({"items": "antecedent", "freq": "n_matched"})
+    tried = join_lookup(matches, stage(rules), ["antecedent"])
+    tested = tried.join(counts.withColumnRenamed("freq", "n_hits"), [by, "items"], "left")
+
+    expected = F.col("n_matched") * F.col("confidence")
+    z_score = F.try_divide(F.col("n_hits") - expected, F.sqrt(expected * (1 - F.col("confidence"))))
+    scored = tested.fillna(0, ["n_hits"]).withColumn("z_score", z_score)
+    stands_out = (F.abs("z_score") >= min_sigmas) & (F.col("n_matched") >= min_matches)
+    return scored.where(stands_out).drop("items")
+
+
 def rule_usage(baskets: DataFrame, rules: DataFrame) -> DataFrame:
     """For each rule line: baskets it matches, wins, and wins with an item they already hold."""
     rules = stage(rules)
     matched = count_containing(baskets, as_patterns(rules, "rule_line_id"))
-    answers = recommend_in_file_order(baskets.withColumn("held", F.col("items")), rules)
-    answers = answers.withColumnRenamed("held", "items")
+    answers = _with_is_owned(recommend_in_file_order, baskets, rules)
     won = answers.groupBy("rule_line_id").agg(
-        F.count("*").alias("n_won"),
-        F.count_if(holds(answers, F.col("item"))).alias("n_won_owned"),
+        F.count("*").alias("n_won"), F.count_if("is_owned").alias("n_won_owned")
     )
     usage = matched.select("rule_line_id", F.col("freq").alias("n_matched"))
     return usage.join(won, "rule_line_id", "left").fillna(0, ["n_won", "n_won_owned"])
 
 
+def coverage(baskets: DataFrame, rules: DataFrame) -> DataFrame:
+    """For each `item` that is recommended: `n_baskets`, `n_owned` and the range of its scores."""
+    answers = _with_is_owned(recommend, baskets, rules).where(F.col("antecedent_size") > 0)
+    return answers.groupBy("item").agg(
+        F.count("*").alias("n_baskets"),
+        F.count_if("is_owned").alias("n_owned"),
+        F.min("score").alias("lowest_score"),
+        F.max("score").alias("highest_score"),
+    )
+
+
 def hide_last_item(lines: DataFrame) -> DataFrame:
     """Test cases from lines in picking order: the last item is `hidden`, the others are `items`."""
     tokens = F.explode(F.array(split_tokens(F.col("line_text")))).alias("tokens")
@@ -110,8 +167,7 @@ def threshold_grid(
         rules.select("*", F.inline(settings)).where((F.col("freq") >= min_count) & is_confident)
     )
 
-    whole = F.array_append("antecedent", F.col("consequent"))
-    tests = F.create_map(F.lit("n_predicted"), "antecedent", F.lit("n_correct"), whole)
+    tests = F.create_map(F.lit("n_predicted"), "antecedent", F.lit("n_correct"), all_items())
     patterns = chosen.select("*", F.explode(tests).alias("counter", "items"))
     outcomes = count_containing_any(test, patterns, [*_SETTING, "counter", "consequent"])
     zeros = one_row(train.sparkSession).select(F.inline(settings), F.lit("n_rules"), F.lit(0))
@@ -126,3 +182,12 @@ def threshold_grid(
             for counter in ("n_rules", "n_predicted", "n_correct")
         )
     )
+
+
+def _with_is_owned(
+    recommender: Callable[[DataFrame, DataFrame], DataFrame], baskets: DataFrame, rules: DataFrame
+) -> DataFrame:
+    """The recommender's answers, each with whether the basket holds that `item` already."""
+    answers = recommender(baskets.withColumn("held", F.col("items")), rules)
+    answers = answers.withColumnRenamed("held", "items")
+    return answers.withColumn("is_owned", holds(answers, F.col("item")))

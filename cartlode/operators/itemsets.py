@@ -25,6 +25,14 @@ def maximal_itemsets(itemsets: DataFrame) -> DataFrame:
     return itemsets.join(_subsets(itemsets), "items", "anti")
 
 
+def minimal_itemsets(itemsets: DataFrame) -> DataFrame:
+    """The frequent itemsets in which every item matters: no subset has the same count."""
+    shortened = split_rules(itemsets.withColumn("whole", F.col("items")))
+    equalled = shortened.withColumnRenamed("antecedent", "items").join(itemsets, ["items", "freq"])
+    telling = itemsets.where(F.col("freq") < F.col("n_baskets"))
+    return telling.join(equalled.select(F.col("whole").alias("items")), "items", "anti")
+
+
 def size_report(itemsets: DataFrame) -> DataFrame:
     """One row per size `n_items`, with `n_itemsets` and a `report_line` like `[2] {a, b}, {a, c}`.
 

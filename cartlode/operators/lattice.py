@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartlode.operators.containment import count_containing
+from cartlode.operators.containment import count_containing, count_containing_per
 from cartlode.operators.items import item_counts
 from cartlode.operators.pairs import frequent_pairs
 from cartlode.plans.limits import Limits
@@ -78,7 +78,7 @@ class Periods:
     identity = ("items",)
 
     def count(self, candidates: DataFrame) -> DataFrame:
-        shared = count_containing(self.baskets, candidates.select("items").distinct(), per="_slice")
+        shared = count_containing_per(self.baskets, candidates.select("items").distinct(), "_slice")
         inner = candidates.where(~F.col("is_edge")).select("_group", "items", "is_edge")
         counts = self._per_period(shared, "items").join(inner, ["_group", "items"], "left")
         return counts.fillna(True, ["is_edge"])

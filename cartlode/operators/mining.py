@@ -7,10 +7,13 @@
 Every reported count comes from all baskets, and an unlucky pilot costs time, never rows. Unlike
 in a prefix-tree miner, no task receives all baskets of an item, so an item that lies in most
 baskets causes no skew, and one collection is mined without shuffling its baskets at all.
+
+The method is that of Toivonen, "Sampling Large Databases for Association Rules" (1996).
 """
 
 import math
 from collections.abc import Callable, Iterator
+from contextlib import nullcontext
 from functools import partial
 
 import pyarrow as pa
@@ -25,11 +28,12 @@ from cartlode.kernels import lattice as kernels
 from cartlode.operators.lattice import Collection, Groups, Periods, settle
 from cartlode.plans.limits import Limits
 from cartlode.plans.lookup import join_lookup
-from cartlode.plans.staging import one_row, stage
+from cartlode.plans.staging import cached, one_row, stage
 from cartlode.sources.baskets import holds, with_item_lists
 
 # A pilot is sized so that an itemset right at the threshold shows up about this often in it.
 _PILOT_HITS = 500
+_PILOT_SHARE = 1 / 100
 _PILOT_SEED = 1
 
 
@@ -50,29 +54,18 @@ def frequent_itemsets(
         n_baskets: the exact number of baskets, if known; this saves a scan.
         cache: keep the baskets in memory during the call, which pays if they are costly to derive.
     """
-    support = MinSupport.of(min_support)
-    owns_cache = cache and not baskets.is_cached
-    if owns_cache:
-        baskets.persist()
-    try:
-        counted = counted_itemsets(baskets, support, max_size, n_baskets)
-    finally:
-        if owns_cache:
-            baskets.unpersist()
+    support, limits = MinSupport.of(min_support), Limits.of(baskets.sparkSession)
+    search = _search(support, max_size, limits)
+    with cached(baskets) if cache else nullcontext():
+        source = Collection(baskets, baskets.count() if n_baskets is None else n_baskets)
+        share = support.count(source.n_baskets) / max(source.n_baskets, 1)
+        # A larger pilot means fewer candidates to count, which pays in a large collection.
+        ample = min(int(source.n_baskets * _PILOT_SHARE), limits.task_baskets)
+        counted = _first_count(source, max(_pilot_size(share, limits), ample), search)
+        counted = settle(source, counted, partial(_reaching, support), max_size)
     return _reaching(support, counted).select("items", "freq", "n_baskets")
 
 
-def counted_itemsets(
-    baskets: DataFrame, support: MinSupport, max_size: int | None, n_baskets: int | None
-) -> DataFrame:
-    """The frequent itemsets together with the infrequent ones that were counted on the way."""
-    limits = Limits.of(baskets.sparkSession)
-    source = Collection(baskets, baskets.count() if n_baskets is None else n_baskets)
-    share = support.count(source.n_baskets) / max(source.n_baskets, 1)
-    counted = _first_count(source, _pilot_size(share, limits), _search(support, max_size, limits))
-    return settle(source, counted, partial(_reaching, support), max_size)
-
-
 def frequent_itemsets_by(
     baskets: DataFrame, by: str, min_support: Support, max_size: int | None = None
 ) -> DataFrame:

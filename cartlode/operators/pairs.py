@@ -1,55 +1,43 @@
 """Pairs of items that share baskets, over the whole vocabulary including its long tail.
 
 Listing each basket's pairs would shuffle a number of rows that grows with the square of its
-length. Instead every item belongs to a tile, each basket is sent once to the tiles of its items,
-and a tile adds up the partners of its own items in memory. A common item would overload its
-tile, so its baskets are spread over all tiles and its partial counts are summed.
+length. Instead every rare item belongs to a tile, a basket is sent once to the tiles of its
+items, and a tile adds up the partners of its own items. A common item would overload its tile,
+so the common parts of the baskets are spread evenly and their partial counts are summed.
 """
 
 import math
+from functools import partial
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cartlode.kernels.pairs import count_partners
+from cartlode.kernels.pairs import BAND_SHIFT, N_BANDS, Tiling, count_partners, deal
 from cartlode.operators.items import take_census
 from cartlode.operators.pruning import encode_baskets
 from cartlode.plans.limits import Limits
 from cartlode.plans.lookup import join_lookup
 
-# An item is common if it lies in over this share of all baskets, or would fill a tenth of a tile.
+# An item is common from about this share of all baskets on, or if it would fill a tenth of a tile.
 _COMMON_SHARE = 1 / 200
 
 
-def frequent_pairs(baskets: DataFrame, min_count: int) -> DataFrame:
+def frequent_pairs(baskets: DataFrame, min_count: int, min_balance: float = 0) -> DataFrame:
     """Every pair that shares at least `min_count` baskets, once, with `item_a` before `item_b`.
 
     `freq` counts the baskets with both items; `freq_a` and `freq_b` count those with each.
+
+    Args:
+        min_balance: leave out a pair if its rarer item's count is below this share of the other's.
+            Most such pairs are then never formed.
     """
-    spark, freq = baskets.sparkSession, F.col("freq")
     counts, n_baskets = take_census(baskets)
-    tile_size = Limits.of(spark).task_baskets
-    is_common = freq > min(n_baskets * _COMMON_SHARE, tile_size / 10)
-    vocabulary = counts.where(freq >= min_count).withColumn(
-        "code", F.when(is_common, -1 - F.col("code")).otherwise(F.col("code"))
-    )
-    n_copies = n_baskets + (vocabulary.where(~is_common).agg(F.sum(freq)).first()[0] or 0)
-    n_tiles = max(spark.sparkContext.defaultParallelism, math.ceil(n_copies / tile_size))
-
-    def count_tile(tile: pa.Table) -> pa.Table:
-        chunks = count_partners(tile, n_tiles, min_count)
-        return pa.table(list(map(np.concatenate, zip(*chunks))), ["code_a", "code_b", "freq"])
-
-    pairs = (
-        _deal_to_tiles(encode_baskets(baskets, vocabulary), n_tiles)
-        .groupBy("_tile")
-        .applyInArrow(count_tile, "code_a long, code_b long, freq long")
-        .groupBy("code_a", "code_b")
-        .agg(F.sum(freq).alias("freq"))
-        .where(freq >= min_count)
+    band = (F.length(F.bin("freq")) - 1).cast("long")
+    vocabulary = counts.where(F.col("freq") >= min_count).withColumn(
+        "code", F.shiftleft(band, BAND_SHIFT) + F.col("code")
     )
+    reach = math.ceil(-math.log2(max(min_balance, 2.0**-N_BANDS)))
+    pairs = _count_in_tiles(baskets, n_baskets, vocabulary, min_count, reach)
     for end in "ab":
         names = vocabulary.withColumnRenamed("code", f"code_{end}")
         details = names.withColumnsRenamed({"item": f"item_{end}", "freq": f"freq_{end}"})
@@ -62,15 +50,7 @@ def frequent_pairs(baskets: DataFrame, min_count: int) -> DataFrame:
         first["freq"].alias("freq_a"),
         second["freq"].alias("freq_b"),
         "freq",
-    )
-
-
-def _deal_to_tiles(coded: DataFrame, n_tiles: int) -> DataFrame:
-    """Each basket's `codes`, once for every `_tile` that needs them."""
-    home = F.pmod(F.xxhash64("basket_id"), n_tiles).alias("_home")
-    tiles = F.transform("codes", lambda code: F.when(code < 0, home).otherwise(code % n_tiles))
-    tile = F.explode_outer(F.array_distinct(tiles)).alias("_tile")
-    return coded.where(F.size("codes") > 1).select("codes", home, tile)
+    ).where(F.least("freq_a", "freq_b") / F.greatest("freq_a", "freq_b") >= min_balance)
 
 
 def both_ways(pairs: DataFrame) -> DataFrame:
@@ -99,5 +79,37 @@ def top_partners(baskets: DataFrame, k: int, min_count: int) -> DataFrame:
 def overlapping_pairs(baskets: DataFrame, min_count: int, min_overlap: float) -> DataFrame:
     """Pairs whose `overlap`, baskets with both over baskets with either, reaches `min_overlap`."""
     either = F.col("freq_a") + F.col("freq_b") - F.col("freq")
-    pairs = frequent_pairs(baskets, min_count).withColumn("overlap", F.col("freq") / either)
-    return pairs.where(F.col("overlap") >= min_overlap).drop("freq_a", "freq_b")
+    # The overlap is at most the rarer item's count over the other's.
+    pairs = frequent_pairs(baskets, min_count, min_balance=min_overlap)
+    measured = pairs.select("item_a", "item_b", "freq", (F.col("freq") / either).alias("overlap"))
+    return measured.where(F.col("overlap") >= min_overlap)
+
+
+def _count_in_tiles(
+    baskets: DataFrame, n_baskets: int, vocabulary: DataFrame, min_count: int, reach: int
+) -> DataFrame:
+    """The frequent pairs as `code_a`, `code_b` and `freq`."""
+    spark, freq = baskets.sparkSession, F.col("freq")
+    tile_size = Limits.of(spark).task_baskets
+
+    def n_tiles_for(n_rows: int) -> int:
+        return max(4 * spark.sparkContext.defaultParallelism, math.ceil(n_rows / tile_size))
+
+    common_band = int(min(n_baskets * _COMMON_SHARE, tile_size / 10)).bit_length()
+    rare = vocabulary.where(freq < 2**common_band)
+    n_rare = rare.agg(F.zeroifnull(F.sum(freq))).first()[0]
+    tiling = Tiling(n_tiles_for(n_rare), common_band, reach)
+    common_tile = -1 - F.pmod(F.xxhash64("basket_id"), n_tiles_for(n_baskets))
+    return (
+        encode_baskets(baskets, vocabulary)
+        .select("codes", common_tile.alias("_common_tile"))
+        .mapInArrow(partial(deal, tiling=tiling), "_tile long, codes array<long>")
+        .groupBy("_tile")
+        .applyInArrow(
+            lambda tile: count_partners(tile, tiling, min_count),
+            "code_a long, code_b long, freq long",
+        )
+        .groupBy("code_a", "code_b")
+        .agg(F.sum(freq).alias("freq"))
+        .where(freq >= min_count)
+    )

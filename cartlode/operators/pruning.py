@@ -39,7 +39,7 @@ def prune_baskets(baskets: DataFrame, min_support: Support) -> DataFrame:
 
 
 def merge_equal_baskets(baskets: DataFrame) -> DataFrame:
-    """The distinct non-empty baskets as sorted `items`, each with its number of copies, `weight`."""
+    """The distinct non-empty baskets as sorted `items`, with their number of copies, `weight`."""
     merged = baskets.groupBy(F.sort_array("items").alias("items")).agg(
         F.count_if(F.size("items") > 0).alias("weight")
     )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartlode.operators.containment import best_matches
-from cartlode.operators.rules import rank_rules, rule_order
+from cartlode.operators.rules import all_items, rank_rules, rule_order
 from cartlode.plans.lookup import join_lookup
 from cartlode.plans.staging import stage
 from cartlode.sources.baskets import baskets_from_rows
@@ -94,7 +94,7 @@ def target_shoppers(purchases: DataFrame, rules: DataFrame) -> DataFrame:
     a loyalty card that a whole store shares.
     """
     rules = stage(rules)
-    named = F.explode(F.array_append("antecedent", F.col("consequent"))).alias("item")
+    named = F.explode(all_items()).alias("item")
     bought = purchases.select("shopper_id", "item").dropna()
     relevant = join_lookup(bought, stage(rules.select(named).distinct()), ["item"])
     matches = best_matches(

@@ -27,6 +27,11 @@ def split_rules(itemsets: DataFrame) -> DataFrame:
     return members.withColumn("antecedent", antecedent).drop("items")
 
 
+def all_items() -> Column:
+    """A rule's antecedent followed by its consequent."""
+    return F.array_append("antecedent", F.col("consequent"))
+
+
 def scored_rules(itemsets: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The rules of counted itemsets, per group of `by`, with `consequent_freq` and `score`.
 

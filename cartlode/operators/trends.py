@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartlode.functions.thresholds import Support
-from cartlode.operators.containment import count_containing
+from cartlode.operators.containment import count_containing_per
 from cartlode.operators.mining import itemsets_by_period
 from cartlode.plans.ranking import expand_grid
 from cartlode.plans.staging import one_row, stage
@@ -14,7 +14,7 @@ def count_with_totals(baskets: DataFrame, itemsets: DataFrame, per: str) -> Data
     """Non-zero counts by `per`, with the empty itemset added to count all baskets in that pass."""
     everything = one_row(baskets.sparkSession).select(F.array().alias("items"))
     dated = baskets.dropna(subset=[per])
-    return count_containing(dated, itemsets.select("items").union(everything), per=per)
+    return count_containing_per(dated, itemsets.select("items").union(everything), per)
 
 
 def weekly_trend(baskets: DataFrame, itemsets: DataFrame) -> DataFrame:

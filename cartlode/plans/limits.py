@@ -3,14 +3,17 @@
 from dataclasses import dataclass, fields
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType, StructField
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 SETTING_PREFIX = "spark.cartlode."
 
 # What even the narrowest row takes up once it is indexed in a hash table.
-_LEAST_ROW_BYTES = 64
+_LEAST_ROW_BYTES = 128
+# What any value takes up apart from its text or elements.
+_SLOT_BYTES = 8
 
 
 @dataclass(frozen=True)
@@ -37,35 +40,52 @@ class Limits:
 
 
 def row_bytes(table: DataFrame) -> Column:
-    """The size of each row in memory, counting text and arrays at their true length."""
-    return sum((_field_bytes(field) for field in table.schema), F.lit(8 * len(table.columns)))
+    """The size of each row in memory, counting text and nested values at their true length."""
+    sizes = [_size_sql(_quoted(field.name), field.dataType) for field in table.schema]
+    return F.expr(f"greatest({_LEAST_ROW_BYTES}L, {' + '.join(sizes)})")
 
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether the table is measured to be small enough. This runs a job, so pass a staged one."""
-    sizes = collect_if_small(table.select(row_bytes(table)))
-    limit = Limits.of(table.sparkSession).broadcast_bytes
-    return sizes is not None and sizes[0].to_numpy().sum() <= limit
+    [(n_bytes,)] = table.agg(F.zeroifnull(F.sum(row_bytes(table)))).collect()
+    return n_bytes <= Limits.of(table.sparkSession).broadcast_bytes
 
 
 def collect_if_small(table: DataFrame, share: float = 1) -> pa.Table | None:
     """The whole table if it fits in `share` of a broadcast, else None.
 
-    The number of rows fetched is bounded either way.
+    One job both measures and fetches, and never fetches more than would fit. Since a limit
+    counts rows and not bytes, a wide row is preceded by empty ones in proportion to its size.
     """
-    max_bytes = Limits.of(table.sparkSession).broadcast_bytes * share
-    max_rows = int(max_bytes // _LEAST_ROW_BYTES)
-    head = table.limit(max_rows + 1).toArrow()
-    return head if head.num_rows <= max_rows and head.nbytes <= max_bytes else None
-
-
-def _field_bytes(field: StructField) -> Column:
-    value = F.col(field.name)
-    if isinstance(field.dataType, StringType):
-        return F.zeroifnull(F.octet_length(value)).cast("long")
-    if not isinstance(field.dataType, ArrayType):
-        return F.lit(0)
-    slots = F.zeroifnull(F.array_size(value)).cast("long") * 8
-    if isinstance(field.dataType.elementType, StringType):
-        return slots + F.octet_length(F.concat_ws("", value))
-    return slots
+    max_rows = int(Limits.of(table.sparkSession).broadcast_bytes * share // _LEAST_ROW_BYTES)
+    n_fillers = ((row_bytes(table) - 1) / _LEAST_ROW_BYTES).cast("int")
+    padded = table.withColumn("_countdown", F.explode(F.sequence(n_fillers, F.lit(0))))
+    values = {
+        field.name: F.when(F.col("_countdown") == 0, F.col(field.name).cast(field.dataType))
+        for field in table.schema.toNullable()
+    }
+    head = padded.withColumns(values).limit(max_rows + 1).toArrow()
+    if len(head) > max_rows:
+        return None
+    return head.drop_columns("_countdown").filter(pc.equal(head["_countdown"], 0))
+
+
+def _size_sql(value: str, data_type: DataType) -> str:
+    if isinstance(data_type, (StringType, BinaryType)):
+        return f"{_SLOT_BYTES}L + zeroifnull(octet_length({value}))"
+    if isinstance(data_type, StructType):
+        return " + ".join(_size_sql(f"{value}.{_quoted(f.name)}", f.dataType) for f in data_type)
+    if isinstance(data_type, MapType):
+        entry = StructType().add("key", data_type.keyType).add("value", data_type.valueType)
+        return _size_sql(f"map_entries({value})", ArrayType(entry))
+    if not isinstance(data_type, ArrayType):
+        return f"{_SLOT_BYTES}L"
+    if isinstance(data_type.elementType, StringType):
+        slots = f"{_SLOT_BYTES}L * (1 + zeroifnull(array_size({value})))"
+        return f"{slots} + octet_length(concat_ws('', {value}))"
+    add_element = f"(total, element) -> total + {_size_sql('element', data_type.elementType)}"
+    return f"{_SLOT_BYTES}L + zeroifnull(aggregate({value}, 0L, {add_element}))"
+
+
+def _quoted(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"

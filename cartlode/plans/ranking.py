@@ -21,7 +21,7 @@ _POSITION_MASK = (1 << 33) - 1
 
 
 def with_row_number(rows: DataFrame, order: Order, name: str) -> DataFrame:
-    """Number the rows 1, 2, ... in `order`, which must leave no ties."""
+    """Sort the rows by `order`, which must leave no ties, and number them 1, 2, ..."""
     ranges = _sorted_ranges(rows, order, F.lit(1))
     return ranges.select(*rows.columns, (F.col("_offset") + F.col("_position") + 1).alias(name))
 

@@ -3,6 +3,8 @@
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -34,6 +36,19 @@ def stage(table: DataFrame) -> DataFrame:
     return table.checkpoint()
 
 
+@contextmanager
+def cached(table: DataFrame) -> Iterator[None]:
+    """Keep a table in memory for a while. One that the caller has cached already stays so."""
+    if table.storageLevel.useMemory or table.storageLevel.useDisk:
+        yield
+        return
+    table.persist()
+    try:
+        yield
+    finally:
+        table.unpersist()
+
+
 def one_row(spark: SparkSession) -> DataFrame:
     """A table of one row and no columns, to select constants from."""
     return spark.range(1, numPartitions=1).select()

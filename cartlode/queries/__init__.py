@@ -1,8 +1,9 @@
 """Ready-made analyses of a data folder, each a function of `(spark, data_dir)`.
 
 They run the jobs and operators with standard settings and return flat tables in which a set of
-items is one text, in code-point order. Files and tables that they write go to a fresh folder
-below `spark.checkpoint.dir`.
+items is one text, in code-point order. Those that write files or tables also take an `output`
+folder, by default a fresh one below `spark.checkpoint.dir`. Given the same folder again, a batch
+job replaces its results and a stream resumes where it stopped.
 
 Beside each module lies a `_sql` module that states the same results in plain DuckDB SQL. The
 tests compare the two.

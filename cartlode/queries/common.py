@@ -6,9 +6,15 @@ from pyspark.sql import functions as F
 from cartlode.functions.formats import itemset_text
 from cartlode.functions.thresholds import DEFAULT_SUPPORT, MinSupport
 
+# Where a query keeps its files and tables; None stands for a fresh folder.
+Output = str | None
+
 # For collections that may be tiny, such as one store or one week, where chance looks frequent.
 SMALL_GROUP_SUPPORT = MinSupport(DEFAULT_SUPPORT, at_least=20)
 
+# Orders combine few brands out of many, so their itemsets need a low support.
+BRAND_SUPPORT = 0.005
+
 # Earlier data is learned from; later data is held out.
 HOLDOUT_START = "2025-03-10"
 

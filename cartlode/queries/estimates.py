@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cartlode.jobs.learning import estimate_from_summary
 from cartlode.operators import estimates
 from cartlode.plans.staging import fresh_folder
-from cartlode.queries.columns import itemset
+from cartlode.queries.common import Output, itemset
 from cartlode.sources.dataset import Dataset
 
 
@@ -21,9 +21,12 @@ def heavy_items_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return estimates.heavy_items(baskets, min_share=0.01, max_error=0.001)
 
 
-def itemset_support_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
+def itemset_support_estimates(
+    spark: SparkSession, data_dir: str, output: Output = None
+) -> DataFrame:
     """The saved itemsets' counts, answered from a small stored summary of the baskets."""
-    data, output = Dataset(spark, data_dir), fresh_folder(spark, "summary")
+    output = output or fresh_folder(spark, "summary")
+    data = Dataset(spark, data_dir)
     estimated = estimate_from_summary(data.baskets(), data.listed_itemsets(), output)
     return estimated.select(itemset(), "freq_estimate")
 

@@ -7,32 +7,37 @@ from cartlode.functions.dates import moment
 from cartlode.functions.thresholds import DEFAULT_SUPPORT
 from cartlode.jobs import learning
 from cartlode.plans.staging import fresh_folder
-from cartlode.queries.columns import HOLDOUT_START, line_id
+from cartlode.queries.common import HOLDOUT_START, Output, line_id
 from cartlode.sources.dataset import Dataset
 
 
-def rule_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+def rule_classifier(spark: SparkSession, data_dir: str, output: Output = None) -> DataFrame:
     """A label for each specimen not yet judged, from rules of up to three traits."""
+    output = output or fresh_folder(spark, "classifier")
     specimens = Dataset(spark, data_dir).baskets("trait_lines", "class_label")
-    output = fresh_folder(spark, "classifier")
     labelled = learning.label_baskets(specimens, "class_label", output, 0.02, max_size=3)
     return labelled.select(line_id(), "predicted_label", "confidence")
 
 
-def shopper_taste_recommender(spark: SparkSession, data_dir: str) -> DataFrame:
+def shopper_taste_recommender(
+    spark: SparkSession, data_dir: str, output: Output = None
+) -> DataFrame:
     """Ten long-tail items for each shopper, too rare for rules but fitting the shopper's taste."""
+    output = output or fresh_folder(spark, "tastes")
     scans = Dataset(spark, data_dir).table("basket_scans")
-    return learning.recommend_long_tail(scans, moment(HOLDOUT_START), fresh_folder(spark, "tastes"))
+    return learning.recommend_long_tail(scans, moment(HOLDOUT_START), output)
 
 
-def basket_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+def basket_segments(spark: SparkSession, data_dir: str, output: Output = None) -> DataFrame:
     """Each basket as one of eight kinds of shopping trip, so that each kind can be mined apart."""
-    baskets, output = Dataset(spark, data_dir).baskets(), fresh_folder(spark, "segments")
+    output = output or fresh_folder(spark, "segments")
+    baskets = Dataset(spark, data_dir).baskets()
     assigned = learning.find_segments(baskets, output, DEFAULT_SUPPORT, n_segments=8)
     return assigned.select(line_id(), F.size("items").alias("n_frequent"), "segment")
 
 
-def item_vector_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+def item_vector_neighbours(spark: SparkSession, data_dir: str, output: Output = None) -> DataFrame:
     """Each item's five nearest items by learned vectors, as a fallback where no rule matches."""
+    output = output or fresh_folder(spark, "item-vectors")
     baskets = Dataset(spark, data_dir).baskets()
-    return learning.find_neighbours(baskets, fresh_folder(spark, "item-vectors"), k=5)
+    return learning.find_neighbours(baskets, output, k=5)

@@ -15,7 +15,14 @@ from cartlode.operators.mining import (
 )
 from cartlode.plans.ranking import with_row_number
 from cartlode.plans.staging import fresh_folder, stage
-from cartlode.queries.columns import SMALL_GROUP_SUPPORT, itemset, n_items, support
+from cartlode.queries.common import (
+    BRAND_SUPPORT,
+    SMALL_GROUP_SUPPORT,
+    Output,
+    itemset,
+    n_items,
+    support,
+)
 from cartlode.sources.baskets import (
     baskets_from_rows,
     baskets_in_texts,
@@ -27,26 +34,29 @@ from cartlode.sources.baskets import (
 from cartlode.sources.dataset import Dataset
 
 
-def frequent_itemsets_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def frequent_itemsets_job(spark: SparkSession, data_dir: str, output: Output = None) -> DataFrame:
     """All frequent itemsets of the basket file, also saved as an itemset file for later stages."""
-    itemsets = _mine_and_save(spark, data_dir, "basket_lines")
+    itemsets = _mine_and_save(spark, data_dir, "basket_lines", output)
     return itemsets.select(itemset(), n_items(), "freq", support())
 
 
-def long_line_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
+def long_line_itemsets(spark: SparkSession, data_dir: str, output: Output = None) -> DataFrame:
     """The frequent itemsets of documents, each up to thousands of terms out of millions."""
-    return _mine_and_save(spark, data_dir, "term_lines").select(itemset(), n_items(), "freq")
+    itemsets = _mine_and_save(spark, data_dir, "term_lines", output)
+    return itemsets.select(itemset(), n_items(), "freq")
 
 
-def dense_trait_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
+def dense_trait_itemsets(spark: SparkSession, data_dir: str, output: Output = None) -> DataFrame:
     """The frequent itemsets of specimens, whose few traits combine into thousands of long sets."""
-    return _mine_and_save(spark, data_dir, "trait_lines").select(itemset(), n_items(), "freq")
+    itemsets = _mine_and_save(spark, data_dir, "trait_lines", output)
+    return itemsets.select(itemset(), n_items(), "freq")
 
 
-def comma_file_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def comma_file_report_job(spark: SparkSession, data_dir: str, output: Output = None) -> DataFrame:
     """The frequent itemsets of the comma-separated file, as a report with one line per size."""
+    output = output or fresh_folder(spark, "report")
     lines = Dataset(spark, data_dir).table("comma_lines")
-    return report_itemsets(spark, lines, fresh_folder(spark, "report"))
+    return report_itemsets(spark, lines, output)
 
 
 def pasted_text_itemsets_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,6 +86,12 @@ def event_day_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
     return frequent_itemsets(stage(days), 0.01).select(itemset(","), "freq", support())
 
 
+def order_brand_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sets of brands that warehouse orders combine, at a support of 0.5%."""
+    itemsets = frequent_itemsets(Dataset(spark, data_dir).order_brands(), BRAND_SUPPORT)
+    return itemsets.select(itemset(","), "freq", support())
+
+
 def replicated_input_itemsets(spark: SparkSession, data_dir: str, readings: int = 3) -> DataFrame:
     """The frequent itemsets of the basket file read several times over, as a load test."""
     baskets = replicate(Dataset(spark, data_dir).baskets(), readings)
@@ -95,10 +111,11 @@ def itemsets_containing_item(
     return itemsets.select(itemset(), n_items(), "freq", share)
 
 
-def levelwise_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
+def levelwise_itemsets(spark: SparkSession, data_dir: str, output: Output = None) -> DataFrame:
     """The itemsets of up to four items at a support of 0.5%, saved size by size."""
+    output = output or fresh_folder(spark, "sizes")
     lines = Dataset(spark, data_dir).table("basket_lines")
-    itemsets = mine_size_by_size(spark, lines, fresh_folder(spark, "sizes"), 0.005, max_size=4)
+    itemsets = mine_size_by_size(spark, lines, output, 0.005, max_size=4)
     return itemsets.select(itemset(), n_items(), "freq")
 
 
@@ -108,6 +125,12 @@ def closed_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
     return condensed.closed_itemsets(itemsets).select(itemset(), n_items(), "freq")
 
 
+def minimal_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The shortest descriptions of groups of specimens: itemsets at 5% with no needless trait."""
+    itemsets = frequent_itemsets(Dataset(spark, data_dir).baskets("trait_lines"), 0.05)
+    return condensed.minimal_itemsets(itemsets).select(itemset(), n_items(), "freq")
+
+
 def maximal_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The largest bundles at 2%: the frequent itemsets that no item can extend."""
     itemsets = frequent_itemsets(Dataset(spark, data_dir).baskets(), 0.02)
@@ -133,6 +156,6 @@ def support_for_itemset_budget(spark: SparkSession, data_dir: str) -> DataFrame:
     return condensed.thresholds_for_budgets(baskets, [100, 2_000, 20_000]).drop("n_rules")
 
 
-def _mine_and_save(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+def _mine_and_save(spark: SparkSession, data_dir: str, table: str, output: Output) -> DataFrame:
     lines = Dataset(spark, data_dir).table(table)
-    return mine_itemsets(spark, lines, fresh_folder(spark, "itemsets"))
+    return mine_itemsets(spark, lines, output or fresh_folder(spark, "itemsets"))

@@ -2,6 +2,7 @@
 
 from cartlode.queries.sql_parts import (
     LIVE_CARTS,
+    ORDER_BRANDS,
     SCAN_BASKETS,
     baskets,
     comma_baskets,
@@ -67,6 +68,12 @@ EVENT_DAY_ITEMSETS = statement(
     f"SELECT {text(separator=',')} AS itemset, freq, freq / n AS support FROM itemsets",
 )
 
+ORDER_BRAND_ITEMSETS = statement(
+    ORDER_BRANDS,
+    itemsets(half_up(0.005)),
+    f"SELECT {text(separator=',')} AS itemset, freq, freq / n AS support FROM itemsets",
+)
+
 REPLICATED_INPUT_ITEMSETS = statement(
     baskets("once"),
     "baskets AS (SELECT id || unnest(['a', 'b', 'c']) AS id, items FROM once)",
@@ -93,6 +100,15 @@ CLOSED_ITEMSETS = statement(
     ANTI JOIN (SELECT antecedent FROM rules WHERE freq = antecedent_freq) ON antecedent = items""",
 )
 
+MINIMAL_ITEMSETS = statement(
+    baskets(table="trait_lines"),
+    itemsets(half_up(0.05)),
+    rules(),
+    f"""SELECT {_SIZED} FROM itemsets
+    ANTI JOIN (SELECT whole_items FROM rules WHERE freq = antecedent_freq) ON whole_items = items
+    WHERE freq < n""",
+)
+
 MAXIMAL_ITEMSETS = statement(
     baskets(),
     itemsets(half_up(0.02)),

@@ -8,7 +8,7 @@ from cartlode.operators.affinity import linked_groups
 from cartlode.operators.cover import greedy_cover
 from cartlode.operators.mining import frequent_itemsets
 from cartlode.operators.pairs import overlapping_pairs, top_partners
-from cartlode.queries.columns import itemset
+from cartlode.queries.common import itemset
 from cartlode.sources.dataset import Dataset
 
 

@@ -4,7 +4,8 @@ from cartlode.queries.sql_parts import ITEM_COUNTS, baskets, half_up, itemsets,
 
 _PAIRS = f"""{baskets()}, {ITEM_COUNTS},
     held AS (
-        SELECT * FROM (SELECT id, unnest(items) AS item FROM baskets) JOIN item_counts USING (item)),
+        SELECT * FROM (SELECT id, unnest(items) AS item FROM baskets)
+        JOIN item_counts USING (item)),
     pairs AS (
         SELECT a.item AS item_a, b.item AS item_b, a.freq AS freq_a, count(*) AS freq,
             count(*) / (a.freq + b.freq - count(*)) AS overlap

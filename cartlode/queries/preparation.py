@@ -12,42 +12,46 @@ from cartlode.operators.audit import audit_lines
 from cartlode.operators.items import rank_items
 from cartlode.operators.pruning import conditional_patterns, merge_equal_baskets, prune_baskets
 from cartlode.plans.staging import fresh_folder
-from cartlode.queries.columns import itemset, line_id, n_items
+from cartlode.queries.common import Output, itemset, line_id, n_items
 from cartlode.sources.dataset import Dataset
 
 
 def basket_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per store, the lost, blank, odd and late lines of the basket file, as a check before mining."""
+    """Per store, the lost, blank, odd and late lines of the basket file: a check before mining."""
     return audit_lines(Dataset(spark, data_dir).table("basket_lines"))
 
 
-def ingest_basket_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_basket_lines(spark: SparkSession, data_dir: str, output: Output = None) -> DataFrame:
     """The basket file parsed into a table by sale date, so that later jobs need not parse again."""
+    output = output or fresh_folder(spark, "ingest")
     lines = spark.read.parquet(Dataset(spark, data_dir).path("basket_lines"))
-    baskets = ingest_lines(lines, fresh_folder(spark, "ingest"))
+    baskets = ingest_lines(lines, output)
     return baskets.select(line_id(), "store_id", "sale_date", itemset(), n_items())
 
 
-def baskets_from_scans(spark: SparkSession, data_dir: str) -> DataFrame:
+def baskets_from_scans(spark: SparkSession, data_dir: str, output: Output = None) -> DataFrame:
     """The till scans gathered into baskets, and exported as a basket file for the mining jobs."""
+    output = output or fresh_folder(spark, "scan-baskets")
     scans = Dataset(spark, data_dir).table("basket_scans")
-    baskets = export_scan_baskets(scans, fresh_folder(spark, "scan-baskets"))
+    baskets = export_scan_baskets(scans, output)
     return baskets.select("basket_id", itemset(), n_items(), "n_scans", "started_at")
 
 
-def encode_named_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
+def encode_named_baskets(spark: SparkSession, data_dir: str, output: Output = None) -> DataFrame:
     """Baskets of item names rewritten as space-separated codes, with a saved dictionary."""
+    output = output or fresh_folder(spark, "coded-baskets")
     lines = Dataset(spark, data_dir).table("comma_lines")
-    coded = encode_names(spark, lines, fresh_folder(spark, "coded-baskets"))
+    coded = encode_names(spark, lines, output)
     return coded.select(line_id(), itemset_text().alias("coded_line"), n_items())
 
 
-def cart_table_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def cart_table_upsert(spark: SparkSession, data_dir: str, output: Output = None) -> DataFrame:
     """The stored live carts after the deliveries from before, during and after February 2025."""
+    output = output or fresh_folder(spark, "carts")
     versions, received = Dataset(spark, data_dir).table("cart_versions"), F.col("received_at")
     february, march = moment("2025-02-01"), moment("2025-03-01")
     periods = [received < february, (received >= february) & (received < march), received >= march]
-    carts = CartTable(spark, fresh_folder(spark, "carts"))
+    carts = CartTable(spark, output)
     carts.apply_all([versions.where(period) for period in periods])
     return carts.baskets().select(
         F.col("basket_id").alias("cart_id"),

@@ -18,20 +18,34 @@ from cartlode.operators.recommend import (
 )
 from cartlode.operators.rules import association_rules, confidence_rules, scored_rules
 from cartlode.plans.staging import fresh_folder
-from cartlode.queries.columns import HOLDOUT_START, SMALL_GROUP_SUPPORT, antecedent, line_id
+from cartlode.queries.common import (
+    BRAND_SUPPORT,
+    HOLDOUT_START,
+    SMALL_GROUP_SUPPORT,
+    Output,
+    antecedent,
+    line_id,
+)
 from cartlode.sources.dataset import Dataset
 
 
-def mine_rules_recommend_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def mine_rules_recommend_job(
+    spark: SparkSession, data_dir: str, output: Output = None
+) -> DataFrame:
     """The main job: mine the basket file, rank its rules, recommend one item per user basket."""
-    data, output = Dataset(spark, data_dir), fresh_folder(spark, "recommendations")
-    answers = mine_and_recommend(spark, data.table("basket_lines"), data.table("user_lines"), output)
+    output = output or fresh_folder(spark, "recommendations")
+    data = Dataset(spark, data_dir)
+    baskets, users = data.table("basket_lines"), data.table("user_lines")
+    answers = mine_and_recommend(spark, baskets, users, output)
     return answers.select(line_id(), "item", "score", "antecedent_size")
 
 
-def recommend_from_rule_file_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def recommend_from_rule_file_job(
+    spark: SparkSession, data_dir: str, output: Output = None
+) -> DataFrame:
     """One item per user basket from the hand-kept rule file, whose line order is its priority."""
-    data, output = Dataset(spark, data_dir), fresh_folder(spark, "recommendations")
+    output = output or fresh_folder(spark, "recommendations")
+    data = Dataset(spark, data_dir)
     answers = recommend_from_rule_file(
         spark, data.table("rule_lines"), data.table("user_lines"), output
     )
@@ -68,6 +82,20 @@ def recommend_per_store(spark: SparkSession, data_dir: str) -> DataFrame:
     return answers.select(line_id(), source.alias("rule_source"), "item", "score")
 
 
+def order_brand_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One brand for each warehouse order, from the best-scoring rule between brands."""
+    orders = Dataset(spark, data_dir).order_brands()
+    answers = recommend(orders, scored_rules(frequent_itemsets(orders, BRAND_SUPPORT)))
+    return answers.select(F.col("basket_id").alias("l_orderkey"), "item", "score")
+
+
+def recommendation_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which items the main job recommends how often, and how often the user has them already."""
+    data = Dataset(spark, data_dir)
+    rules = scored_rules(frequent_itemsets(data.baskets(), DEFAULT_SUPPORT))
+    return evaluation.coverage(data.baskets("user_lines"), rules)
+
+
 def item_target_shoppers(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each item, the shoppers whose history strongly suggests it but who never bought it."""
     data = Dataset(spark, data_dir)

@@ -3,6 +3,7 @@
 from cartlode.queries.sql_parts import (
     ITEM_AND_SCORE,
     KEPT_RULES,
+    ORDER_BRANDS,
     USERS,
     baskets,
     best_rule,
@@ -76,6 +77,25 @@ RECOMMEND_PER_STORE = statement(
     FROM users LEFT JOIN own USING (id) LEFT JOIN overall USING (id)""",
 )
 
+ORDER_BRAND_RECOMMENDATIONS = statement(
+    ORDER_BRANDS,
+    itemsets(half_up(0.005)),
+    rules(),
+    "users AS (SELECT * FROM baskets)",
+    best_rule("best"),
+    f"SELECT id AS l_orderkey, {ITEM_AND_SCORE} FROM users LEFT JOIN best USING (id)",
+)
+
+RECOMMENDATION_COVERAGE = statement(
+    mined_rules(0.092),
+    USERS,
+    best_rule("best"),
+    """SELECT consequent AS item, count(*) AS n_baskets,
+        count(*) FILTER (list_contains(items, consequent)) AS n_owned,
+        min(score) AS lowest_score, max(score) AS highest_score
+    FROM users JOIN best USING (id) GROUP BY consequent""",
+)
+
 ITEM_TARGET_SHOPPERS = statement(
     mined_rules(0.05),
     """histories AS (
@@ -99,7 +119,8 @@ RULE_CHAIN_CLOSURE = statement(
         GROUP BY b.id, b.items, n_rounds)""",
     """closed AS (
         SELECT line_id, list_sort(growth.items[len(users.items) + 1:]) AS added, n_rounds
-        FROM growth JOIN users USING (id) QUALIFY n_rounds = max(n_rounds) OVER (PARTITION BY id))""",
+        FROM growth JOIN users USING (id)
+        QUALIFY n_rounds = max(n_rounds) OVER (PARTITION BY id))""",
     f"""SELECT line_id, {text("added")} AS added_items, len(added)::INT AS n_added, n_rounds
     FROM closed""",
 )
@@ -161,7 +182,8 @@ TUNE_RULE_THRESHOLDS = statement(
         SELECT * FROM settings JOIN rules
         ON freq >= (support_permille * n + 500) // 1000
             AND 100 * freq >= confidence_percent * antecedent_freq)""",
-    "sizes AS (SELECT support_permille, confidence_percent, count(*) AS n FROM chosen GROUP BY ALL)",
+    """sizes AS (
+        SELECT support_permille, confidence_percent, count(*) AS n FROM chosen GROUP BY ALL)""",
     f"""predictions AS (
         SELECT DISTINCT support_permille, confidence_percent, b.id, consequent,
             list_contains(b.items, consequent) AS is_correct

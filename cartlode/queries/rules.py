@@ -3,44 +3,56 @@
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cartlode.functions.formats import readable_rule
 from cartlode.functions.thresholds import DEFAULT_SUPPORT
+from cartlode.jobs.preparation import BASKET_FILE, export_scan_baskets
 from cartlode.jobs.rule_table import RuleTable
-from cartlode.jobs.rules import mine_confidence_rules, mine_rules, rules_from_saved_itemsets
+from cartlode.jobs.rules import (
+    RULE_FILE,
+    mine_confidence_rules,
+    mine_rules,
+    rules_from_saved_itemsets,
+)
 from cartlode.operators import rules as derive
+from cartlode.operators.evaluation import recount_rules, rule_deviations
 from cartlode.operators.mining import frequent_itemsets
 from cartlode.operators.recommend import explain_basket
-from cartlode.plans.lookup import join_lookup
-from cartlode.plans.staging import fresh_folder, stage
-from cartlode.queries.columns import antecedent
-from cartlode.sources.baskets import baskets_from_rows
+from cartlode.plans.staging import fresh_folder
+from cartlode.queries.common import BRAND_SUPPORT, Output, antecedent, support
+from cartlode.sources.baskets import parse_baskets
 from cartlode.sources.dataset import Dataset
+from cartlode.sources.pattern_files import read_rules
+from cartlode.sources.results import ResultFolder
 
 EXAMPLE_BASKET = ("7", "145", "1945", "6418", "b7", "unknown")
 
 
-def ranked_rules_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def ranked_rules_job(spark: SparkSession, data_dir: str, output: Output = None) -> DataFrame:
     """All rules of the basket file with score and rank; writes the support and rule files."""
+    output = output or fresh_folder(spark, "rules")
     lines = Dataset(spark, data_dir).table("basket_lines")
-    ranked = derive.rank_rules(mine_rules(spark, lines, fresh_folder(spark, "rules")))
+    ranked = derive.rank_rules(mine_rules(spark, lines, output))
     return ranked.select(antecedent(), "consequent", "freq", "score", "rule_rank")
 
 
-def rules_from_saved_itemsets_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def rules_from_saved_itemsets_job(
+    spark: SparkSession, data_dir: str, output: Output = None
+) -> DataFrame:
     """The scored rules of the saved itemset file, for restarting after the mining stage."""
-    data, output = Dataset(spark, data_dir), fresh_folder(spark, "rules")
+    output = output or fresh_folder(spark, "rules")
+    data = Dataset(spark, data_dir)
     rules = rules_from_saved_itemsets(
         spark, data.table("itemset_lines"), data.table("basket_lines"), output
     )
     return rules.select(antecedent(), "consequent", "freq", "score")
 
 
-def confidence_rules_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def confidence_rules_job(spark: SparkSession, data_dir: str, output: Output = None) -> DataFrame:
     """All rules of the documents with their confidence, at a threshold that is rounded up."""
+    output = output or fresh_folder(spark, "confidence-rules")
     lines = Dataset(spark, data_dir).table("term_lines")
-    rules = mine_confidence_rules(spark, lines, fresh_folder(spark, "confidence-rules"))
+    rules = mine_confidence_rules(spark, lines, output)
     return rules.select(antecedent(), "consequent", "freq", "confidence")
 
 
@@ -80,9 +92,10 @@ def rule_lookup_for_basket(
     return explain_basket(rules, basket).select(antecedent(), "consequent", "score", "match_rank")
 
 
-def rule_table_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+def rule_table_merge(spark: SparkSession, data_dir: str, output: Output = None) -> DataFrame:
     """The hand-kept rules with freshly mined ones upserted, each with its old and new score."""
-    table = RuleTable(spark, fresh_folder(spark, "rule-table"))
+    output = output or fresh_folder(spark, "rule-table")
+    table = RuleTable(spark, output)
     table.load(Dataset(spark, data_dir).table("rule_lines"))
     report = table.merge(derive.scored_rules(_itemsets(spark, data_dir, DEFAULT_SUPPORT)))
     return report.select(antecedent(), "consequent", "old_score", "score", "status")
@@ -90,13 +103,43 @@ def rule_table_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def order_brand_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rules between the brands that warehouse orders combine, at a support of 0.5%."""
-    data = Dataset(spark, data_dir)
-    brands = data.table("part").dropna().select(F.col("p_partkey").alias("l_partkey"), "p_brand")
-    lines = join_lookup(data.table("lineitem").dropna(), brands, ["l_partkey"])
-    orders = stage(baskets_from_rows(lines, "l_orderkey", "p_brand"))
-    rules = derive.association_rules(frequent_itemsets(orders, 0.005))
+    orders = Dataset(spark, data_dir).order_brands()
+    rules = derive.association_rules(frequent_itemsets(orders, BRAND_SUPPORT))
     return rules.select(antecedent(","), "consequent", "freq", "score", "confidence", "lift")
 
 
+def named_item_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readable rules between the item names of the comma file, at 5% support and 50% confidence."""
+    lines = Dataset(spark, data_dir).table("comma_lines")
+    itemsets = frequent_itemsets(parse_baskets(lines, ",", skip_comments=True), 0.05)
+    return derive.association_rules(itemsets, min_confidence=0.5).select(
+        readable_rule().alias("rule_text"), "freq", support(), "confidence", "lift"
+    )
+
+
+def scan_file_rules_job(spark: SparkSession, data_dir: str, output: Output = None) -> DataFrame:
+    """The rule file of the till scans at 2%, by way of text files: export, mine, write, read."""
+    folder = ResultFolder(output or fresh_folder(spark, "scan-rules"))
+    export_scan_baskets(Dataset(spark, data_dir).table("basket_scans"), folder.root)
+    mine_rules(spark, folder.path(BASKET_FILE), folder.root, 0.02)
+    written = read_rules(spark, folder.path(RULE_FILE)).rules
+    return written.select("rule_line_id", antecedent(), "consequent", "score")
+
+
+def kept_rule_recount(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each hand-kept rule's guessed score next to the score and confidence that sales give it."""
+    data = Dataset(spark, data_dir)
+    return recount_rules(data.baskets(), data.kept_rules()).withColumn("antecedent", antecedent())
+
+
+def store_rule_deviations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stores in which an overall rule holds far better or worse than chance would explain."""
+    baskets = Dataset(spark, data_dir).baskets("basket_lines", "store_id")
+    itemsets = frequent_itemsets(baskets, DEFAULT_SUPPORT)
+    return rule_deviations(baskets, itemsets, "store_id", min_sigmas=4, min_matches=20).select(
+        "store_id", antecedent(), "consequent", "confidence", "n_matched", "n_hits", "z_score"
+    )
+
+
 def _itemsets(spark: SparkSession, data_dir: str, min_support: float) -> DataFrame:
     return frequent_itemsets(Dataset(spark, data_dir).baskets(), min_support)

@@ -5,7 +5,10 @@ from cartlode.queries.sql_parts import (
     KEPT_RULES,
     LISTED,
     LISTED_COUNTS,
+    ORDER_BRANDS,
+    SCAN_BASKETS,
     baskets,
+    comma_baskets,
     containing,
     half_up,
     itemsets,
@@ -19,6 +22,7 @@ from cartlode.queries.sql_parts import (
 _RULE = f"{text('antecedent')} AS antecedent, consequent"
 _RANK = "rank() OVER (ORDER BY score DESC, len(rules.antecedent) DESC)"
 _LIFT = "confidence * n / consequent_freq AS lift"
+_RULE_TEXT = f"""printf('{{%s}} -> {{%s}}', {text("antecedent", ", ")}, consequent) AS rule_text"""
 
 RANKED_RULES_JOB = statement(
     mined_rules(0.092), f"SELECT {_RULE}, freq, score, {_RANK} AS rule_rank FROM rules"
@@ -47,8 +51,7 @@ CONFIDENCE_RULES_JOB = statement(
 
 RULES_MIN_CONFIDENCE = statement(
     mined_rules(0.05),
-    f"""SELECT {_RULE}, freq, confidence, {_LIFT},
-        '{{' || {text("antecedent", ", ")} || '}} -> {{' || consequent || '}}' AS rule_text
+    f"""SELECT {_RULE}, freq, confidence, {_LIFT}, {_RULE_TEXT}
     FROM rules WHERE freq >= 0.8 * antecedent_freq""",
 )
 
@@ -107,11 +110,53 @@ RULE_TABLE_MERGE = statement(
 )
 
 ORDER_BRAND_RULES = statement(
-    """baskets AS (
-        SELECT l_orderkey AS id, list(DISTINCT p_brand) AS items
-        FROM lineitem JOIN part ON l_partkey = p_partkey WHERE p_brand IS NOT NULL GROUP BY id)""",
+    ORDER_BRANDS,
     itemsets(half_up(0.005)),
     rules(),
     f"""SELECT {text("antecedent", ",")} AS antecedent, consequent, freq, score, confidence, {_LIFT}
     FROM rules""",
 )
+
+NAMED_ITEM_RULES = statement(
+    comma_baskets(),
+    itemsets(half_up(0.05)),
+    rules(),
+    f"""SELECT {_RULE_TEXT}, freq, freq / n AS support, confidence, {_LIFT}
+    FROM rules WHERE 2 * freq >= antecedent_freq""",
+)
+
+SCAN_FILE_RULES_JOB = statement(
+    SCAN_BASKETS,
+    f"exported AS (SELECT id AS line_id, {text()} AS line_text FROM baskets)",
+    baskets("read_back", "exported"),
+    itemsets(half_up(0.02), source="read_back"),
+    rules(),
+    f"""SELECT row_number() OVER (ORDER BY score DESC, len(rules.antecedent) DESC,
+            {text("rules.antecedent")}, consequent) AS rule_line_id,
+        {_RULE}, score
+    FROM rules""",
+)
+
+KEPT_RULE_RECOUNT = statement(
+    baskets(),
+    ITEM_COUNTS,
+    KEPT_RULES,
+    f"""met AS (
+        SELECT rule_line_id, count(*) AS n_matched,
+            count(*) FILTER (list_contains(b.items, consequent)) AS n_hits
+        FROM {containing("baskets", "kept", "antecedent")} GROUP BY rule_line_id)""",
+    f"""SELECT rule_line_id, {_RULE}, score, coalesce(n_hits, 0) AS freq,
+        coalesce(n_hits, 0) / item_counts.freq AS measured_score, n_hits / n_matched AS confidence
+    FROM kept LEFT JOIN met USING (rule_line_id) LEFT JOIN item_counts ON item = consequent""",
+)
+
+STORE_RULE_DEVIATIONS = statement(
+    mined_rules(0.092),
+    f"""SELECT store_id, {_RULE}, confidence, count(*) AS n_matched,
+        count(*) FILTER (list_contains(b.items, consequent)) AS n_hits,
+        (n_hits - n_matched * confidence)
+            / nullif(sqrt(n_matched * confidence * (1 - confidence)), 0) AS z_score
+    FROM {containing("baskets", "rules", "antecedent")} WHERE store_id IS NOT NULL
+    GROUP BY store_id, p.antecedent, consequent, confidence
+    HAVING n_matched >= 20 AND abs(z_score) >= 4""",
+)

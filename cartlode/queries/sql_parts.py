@@ -153,3 +153,7 @@ LIVE_CARTS = """baskets AS (
         AND NOT is_deleted)"""
 
 ITEM_AND_SCORE = "coalesce(consequent, '0') AS item, coalesce(score, 0) AS score"
+
+ORDER_BRANDS = """baskets AS (
+    SELECT l_orderkey AS id, list(DISTINCT p_brand) AS items
+    FROM lineitem JOIN part ON l_partkey = p_partkey WHERE p_brand IS NOT NULL GROUP BY id)"""

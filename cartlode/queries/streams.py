@@ -6,73 +6,90 @@ from cartlode.functions.thresholds import DEFAULT_SUPPORT
 from cartlode.operators.mining import frequent_itemsets
 from cartlode.operators.rules import scored_rules
 from cartlode.plans.staging import fresh_folder
-from cartlode.queries.columns import SMALL_GROUP_SUPPORT, itemset, line_id
+from cartlode.queries.common import SMALL_GROUP_SUPPORT, Output, itemset, line_id
 from cartlode.sources.dataset import Dataset
 from cartlode.streaming import counts, recommend
 from cartlode.streaming.visits import VisitTracker
 from cartlode.streaming.windows import SlidingItemsets
 
 
-def stream_recommend(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_recommend(spark: SparkSession, data_dir: str, output: Output = None) -> DataFrame:
     """One item for each user basket as it arrives, from rules mined beforehand."""
+    output = output or fresh_folder(spark, "line-recommender")
     data = Dataset(spark, data_dir)
     rules = scored_rules(frequent_itemsets(data.baskets(), DEFAULT_SUPPORT))
-    job = recommend.LineRecommender(spark, fresh_folder(spark, "line-recommender"), rules)
+    job = recommend.LineRecommender(spark, output, rules)
     return job.catch_up(data.stream("user_lines")).select(line_id(), "item", "score")
 
 
-def stream_recommend_weekly_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_recommend_weekly_rules(
+    spark: SparkSession, data_dir: str, output: Output = None
+) -> DataFrame:
     """One item for each arriving user basket, from rules mined anew each week."""
-    data, folder = Dataset(spark, data_dir), fresh_folder(spark, "weekly-rules")
+    output = output or fresh_folder(spark, "weekly-rules")
+    data = Dataset(spark, data_dir)
     history = data.baskets("basket_lines", "received_at")
-    job = recommend.WeeklyRuleRecommender(spark, folder, history, SMALL_GROUP_SUPPORT)
+    job = recommend.WeeklyRuleRecommender(spark, output, history, SMALL_GROUP_SUPPORT)
     return job.catch_up(data.stream("user_lines")).select(line_id(), "rules_as_of", "item", "score")
 
 
-def stream_open_basket_recommend(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_open_basket_recommend(
+    spark: SparkSession, data_dir: str, output: Output = None
+) -> DataFrame:
     """A live recommendation for every basket at the tills, from the hand-kept rules."""
-    data, folder = Dataset(spark, data_dir), fresh_folder(spark, "open-baskets")
-    job = recommend.OpenBasketRecommender(spark, folder, data.kept_rules())
+    output = output or fresh_folder(spark, "open-baskets")
+    data = Dataset(spark, data_dir)
+    job = recommend.OpenBasketRecommender(spark, output, data.kept_rules())
     return job.catch_up(data.stream("basket_scans")).select("basket_id", "n_items", "item", "score")
 
 
-def stream_item_support(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_item_support(spark: SparkSession, data_dir: str, output: Output = None) -> DataFrame:
     """Running item supports over the scans, in which an item counts once per basket."""
-    job = counts.ItemSupport(spark, fresh_folder(spark, "item-support"), DEFAULT_SUPPORT)
+    output = output or fresh_folder(spark, "item-support")
+    job = counts.ItemSupport(spark, output, DEFAULT_SUPPORT)
     return job.catch_up(Dataset(spark, data_dir).stream("basket_scans"))
 
 
-def stream_daily_itemset_support(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_daily_itemset_support(
+    spark: SparkSession, data_dir: str, output: Output = None
+) -> DataFrame:
     """The saved itemsets counted per day of sale as basket lines arrive."""
-    data, folder = Dataset(spark, data_dir), fresh_folder(spark, "daily-support")
-    job = counts.DailyItemsetSupport(spark, folder, data.listed_itemsets())
+    output = output or fresh_folder(spark, "daily-support")
+    data = Dataset(spark, data_dir)
+    job = counts.DailyItemsetSupport(spark, output, data.listed_itemsets())
     daily = job.catch_up(data.stream("basket_lines"))
     return daily.select("sale_date", itemset(), "freq", "support")
 
 
-def stream_cart_itemset_support(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_cart_itemset_support(
+    spark: SparkSession, data_dir: str, output: Output = None
+) -> DataFrame:
     """The saved itemsets counted in the live carts while carts grow, shrink and disappear."""
-    data, folder = Dataset(spark, data_dir), fresh_folder(spark, "cart-support")
-    job = counts.CartItemsetSupport(spark, folder, data.listed_itemsets())
+    output = output or fresh_folder(spark, "cart-support")
+    data = Dataset(spark, data_dir)
+    job = counts.CartItemsetSupport(spark, output, data.listed_itemsets())
     return job.catch_up(data.stream("cart_versions")).select(itemset(), "freq")
 
 
-def stream_rule_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_rule_monitor(spark: SparkSession, data_dir: str, output: Output = None) -> DataFrame:
     """The kept rules' weekly confidence on arriving baskets, flagging those that do not hold."""
+    output = output or fresh_folder(spark, "rule-monitor")
     data = Dataset(spark, data_dir)
-    job = counts.RuleMonitor(spark, fresh_folder(spark, "rule-monitor"), data.kept_rules())
+    job = counts.RuleMonitor(spark, output, data.kept_rules())
     return job.catch_up(data.stream("basket_lines"))
 
 
-def stream_sliding_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_sliding_itemsets(spark: SparkSession, data_dir: str, output: Output = None) -> DataFrame:
     """The frequent itemsets of every four-week window, kept current as baskets arrive."""
-    job = SlidingItemsets(spark, fresh_folder(spark, "sliding-itemsets"), SMALL_GROUP_SUPPORT)
+    output = output or fresh_folder(spark, "sliding-itemsets")
+    job = SlidingItemsets(spark, output, SMALL_GROUP_SUPPORT)
     itemsets = job.catch_up(Dataset(spark, data_dir).stream("basket_lines"))
     return itemsets.select("window_start", itemset(), "freq", "n_baskets")
 
 
-def stream_session_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_session_baskets(spark: SparkSession, data_dir: str, output: Output = None) -> DataFrame:
     """One basket per visit: a shopper's scans with no pause of more than half an hour."""
-    job = VisitTracker(spark, fresh_folder(spark, "visits"))
+    output = output or fresh_folder(spark, "visits")
+    job = VisitTracker(spark, output)
     visits = job.catch_up(Dataset(spark, data_dir).stream("basket_scans"))
     return visits.select("shopper_id", "started_at", "ended_at", "n_scans", itemset())

@@ -12,13 +12,16 @@ from cartlode.operators import trends
 from cartlode.operators.itemsets import extension_counts, tag_baskets
 from cartlode.operators.mining import frequent_itemsets
 from cartlode.plans.staging import fresh_folder
-from cartlode.queries.columns import HOLDOUT_START, itemset, line_id
+from cartlode.queries.common import HOLDOUT_START, Output, itemset, line_id
 from cartlode.sources.dataset import Dataset
 
 
-def saved_itemset_support_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def saved_itemset_support_job(
+    spark: SparkSession, data_dir: str, output: Output = None
+) -> DataFrame:
     """Every line of the saved itemset file with its basket count, also written as a file."""
-    data, output = Dataset(spark, data_dir), fresh_folder(spark, "supports")
+    output = output or fresh_folder(spark, "supports")
+    data = Dataset(spark, data_dir)
     counted = count_saved_itemsets(
         spark, data.table("itemset_lines"), data.table("basket_lines"), output
     )
@@ -55,12 +58,15 @@ def emerging_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
     return changed.select(itemset(), "freq_before", "freq_after", "growth")
 
 
-def incremental_itemset_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+def incremental_itemset_refresh(
+    spark: SparkSession, data_dir: str, output: Output = None
+) -> DataFrame:
     """Which stored itemsets at 5% are kept, added and dropped once the later baskets arrive."""
+    output = output or fresh_folder(spark, "itemset-table")
     baskets = Dataset(spark, data_dir).baskets("basket_lines", "received_at")
     is_old = F.col("received_at") < moment(HOLDOUT_START)
     old, later = baskets.where(is_old), baskets.where(~is_old)
-    table = ItemsetTable(spark, fresh_folder(spark, "itemset-table"), 0.05)
+    table = ItemsetTable(spark, output, 0.05)
     table.apply(0, old)
     table.apply(1, later, earlier=old)
     return table.changes(1, later).select(itemset(), "old_freq", "new_freq", "status")

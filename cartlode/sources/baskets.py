@@ -1,6 +1,6 @@
 """Baskets from lines, from whole texts, from lists and from one-row-per-item tables."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable
 from functools import reduce
 
 import pyarrow as pa
@@ -118,22 +118,20 @@ def baskets_from_lists(spark: SparkSession, item_lists: Iterable[Iterable[str]])
     return baskets.withColumn("items", clean_items(F.col("items")))
 
 
-def baskets_from_rows(
-    rows: DataFrame, basket: Column | str, item: Column | str, extras: Sequence[Column] = ()
-) -> DataFrame:
-    """Gather one-row-per-item data into baskets, with further aggregates `extras` if wanted.
+def baskets_from_rows(rows: DataFrame, basket: Column | str, item: Column | str) -> DataFrame:
+    """Gather one-row-per-item data into baskets. Items of any type become text.
 
     Null items are ignored, and a key without any item is no basket. Repeats are merged before
     the shuffle. A key of several columns can be given as a struct.
     """
-    key = F.col(basket) if isinstance(basket, str) else basket
-    gathered = rows.groupBy(key.alias("basket_id")).agg(F.collect_set(item).alias("items"), *extras)
-    return gathered.where(F.size("items") > 0)
+    key, item = (F.col(column) if isinstance(column, str) else column for column in (basket, item))
+    items = F.collect_set(item.cast("string")).alias("items")
+    return rows.where(item.isNotNull()).groupBy(key.alias("basket_id")).agg(items)
 
 
-def scan_baskets(scans: DataFrame, extras: Sequence[Column] = ()) -> DataFrame:
+def scan_baskets(scans: DataFrame) -> DataFrame:
     """The baskets of till scans (`basket_id`, `item`), in which an empty item is a misread."""
-    return baskets_from_rows(scans, "basket_id", F.nullif("item", F.lit("")), extras)
+    return baskets_from_rows(scans.where(F.col("item") != ""), "basket_id", "item")
 
 
 def latest_revisions(cart_versions: DataFrame) -> DataFrame:

@@ -4,7 +4,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cartlode.sources.baskets import parse_baskets
+from cartlode.plans.lookup import join_lookup
+from cartlode.plans.staging import stage
+from cartlode.sources.baskets import baskets_from_rows, parse_baskets
 from cartlode.sources.lines import LINE_COLUMNS
 from cartlode.sources.pattern_files import read_distinct_itemsets, read_rules
 
@@ -52,6 +54,12 @@ class Dataset:
         """The baskets of a space-separated line table, with the further `columns` asked for."""
         return parse_baskets(self.table(name).select("line_id", "line_text", *columns))
 
+    def order_brands(self) -> DataFrame:
+        """The brands of each warehouse order as a basket, staged since they take a shuffle."""
+        brands = self.table("part").dropna().withColumnRenamed("p_partkey", "l_partkey")
+        lines = join_lookup(self.table("lineitem").dropna(), brands, ["l_partkey"])
+        return stage(baskets_from_rows(lines, "l_orderkey", "p_brand"))
+
     def listed_itemsets(self) -> DataFrame:
         """The distinct sets of `itemset_lines`."""
         return read_distinct_itemsets(self.spark, self.table("itemset_lines"))

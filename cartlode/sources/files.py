@@ -1,19 +1,41 @@
-"""Asking any Hadoop-compatible file system which of Spark's writes have finished."""
+"""Writing folders on any Hadoop-compatible file system, and asking which writes have finished."""
 
 import re
+import uuid
+from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+REPLACED = "_replaced"
 
 _MARKER = "_SUCCESS"
 
 
-def replacing_writer(rows: DataFrame) -> DataFrameWriter:
-    """A writer that supersedes an earlier or broken-off attempt and marks its own completion."""
-    options = {
-        "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
-        "partitionOverwriteMode": "static",
-    }
-    return rows.write.mode("overwrite").options(**options)
+def write_folder(
+    rows: DataFrame, path: str, file_format: str = "parquet", partition_by: str | None = None
+) -> None:
+    """Make `path` hold exactly these rows, whatever an earlier run left there.
+
+    Nothing is ever deleted. An earlier folder stays in place until its successor is complete, so
+    a failed rerun loses nothing, and is then kept in the folder `_replaced` beside it.
+    """
+    if partition_by is None:
+        writer = rows.write
+    else:
+        # Rebalancing merges the small partition values and splits the hot ones.
+        writer = rows.hint("rebalance", partition_by).write.partitionBy(partition_by)
+    writer.format(file_format).option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+
+    spark = rows.sparkSession
+    file_system, target = _resolve(spark, path)
+    if not file_system.exists(target):
+        writer.save(path)
+        return
+    version = f"{target.getName()}-{datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex}"
+    kept = f"{target.getParent().toString()}/{REPLACED}/{version}"
+    writer.save(f"{kept}-successor")
+    _rename(spark, path, kept)
+    _rename(spark, f"{kept}-successor", path)
 
 
 def is_complete(spark: SparkSession, path: str) -> bool:
@@ -29,6 +51,12 @@ def complete_children(spark: SparkSession, path: str) -> list[str]:
     return [found.getPath().getParent().getName() for found in file_system.globStatus(markers)]
 
 
+def _rename(spark: SparkSession, old: str, new: str) -> None:
+    file_system, source = _resolve(spark, old)
+    if not file_system.rename(source, _resolve(spark, new)[1]):
+        raise OSError(f"could not rename {old} to {new}")
+
+
 def _resolve(spark: SparkSession, path: str):
     hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 
-from cartlode.sources.files import replacing_writer
+from cartlode.sources.files import write_folder
 
 
 @dataclass(frozen=True)
@@ -27,19 +27,10 @@ class ResultFolder:
     ) -> None:
         """Write one `line` per row, in `order` if one is given."""
         ordered = rows.orderBy(*order) if order else rows
-        replacing_writer(ordered.select(line)).text(self.path(name))
+        write_folder(ordered.select(line), self.path(name), "text")
 
     def write_table(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Write a Parquet table and return it as read back."""
-        write_parquet(rows, self.path(name), partition_by)
+        write_folder(rows, self.path(name), partition_by=partition_by)
         stored = rows.sparkSession.read.schema(rows.schema).parquet(self.path(name))
         return stored.select(rows.columns)
-
-
-def write_parquet(rows: DataFrame, path: str, partition_by: str | None = None) -> None:
-    """Write a table. Rebalancing merges small partition values and splits hot ones."""
-    if partition_by is None:
-        replacing_writer(rows).parquet(path)
-    else:
-        balanced = rows.hint("rebalance", partition_by)
-        replacing_writer(balanced).partitionBy(partition_by).parquet(path)

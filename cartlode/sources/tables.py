@@ -11,8 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartlode.plans.lookup import broadcast_if_small
-from cartlode.sources.files import complete_children, is_complete
-from cartlode.sources.results import write_parquet
+from cartlode.sources.files import complete_children, is_complete, write_folder
 
 
 @dataclass(frozen=True)
@@ -37,7 +36,7 @@ class AppendTable:
         if not self.has(batch):
             schema = self._empty().drop("batch").schema
             typed = rows.select([F.col(field.name).cast(field.dataType) for field in schema])
-            write_parquet(typed, self._folder(batch), self.partition_by)
+            write_folder(typed, self._folder(batch), partition_by=self.partition_by)
 
     def read(self, before: int | None = None) -> DataFrame:
         return self.read_batches(self.batches(before)).drop("batch")
@@ -86,12 +85,12 @@ class KeyedTable:
             raise ValueError(f"batch {batch} cannot follow batch {applied[-1]}")
         changes = rows.withColumn("is_removed", F.lit(False))
         if replacing is not None and applied:
-            gone = replacing.select(self.key).join(rows, self.key, "anti")
+            gone = replacing.select(self.key).subtract(rows.select(self.key))
             gone = gone.withColumn("is_removed", F.lit(True))
             changes = changes.unionByName(gone, allowMissingColumns=True)
         self._changes.append(batch, changes)
         if len(self._needed(None)[1]) >= self._snapshot_every:
-            self._snapshots.append(batch, self.read())
+            self._snapshots.append(batch, self.read().sortWithinPartitions(self.key))
 
     def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
         """The current rows; with `matching`, a staged table of some key columns, only those."""
@@ -101,7 +100,7 @@ class KeyedTable:
             base = self._snapshots.read_batches(snapshot).withColumn("is_removed", F.lit(False))
             rows = rows.unionByName(base)
         if matching is not None and (snapshot or later):
-            rows = rows.join(broadcast_if_small(matching.distinct()), matching.columns, "semi")
+            rows = _restricted(rows, matching)
         if len(snapshot) + len(later) > 1:
             values = F.struct(*(name for name in rows.columns if name not in self.key))
             newest = rows.groupBy(self.key).agg(F.max_by(values, "batch").alias("values"))
@@ -117,3 +116,11 @@ class KeyedTable:
         """The newest snapshot, if there is one, and the batches since."""
         snapshot = self._snapshots.batches(before)[-1:]
         return snapshot, [n for n in self.batches(before) if not snapshot or n > snapshot[0]]
+
+
+def _restricted(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows with one of the keys. The keys' range lets the scan skip whole row groups."""
+    leading = keys.columns[0]
+    lowest, highest = (keys.agg(extreme(leading)).scalar() for extreme in (F.min, F.max))
+    in_range = rows.where(F.col(leading).between(lowest, highest))
+    return in_range.join(broadcast_if_small(keys.distinct()), keys.columns, "semi")

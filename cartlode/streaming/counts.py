@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from cartlode.functions.dates import week_start
 from cartlode.functions.thresholds import MinSupport, Support
 from cartlode.jobs.carts import CartTable
-from cartlode.operators.containment import count_containing
+from cartlode.operators.containment import count_containing_per
+from cartlode.operators.rules import all_items
 from cartlode.operators.trends import count_with_totals
 from cartlode.plans.lookup import join_lookup
 from cartlode.plans.staging import stage
@@ -47,7 +48,7 @@ class ItemSupport(StreamJob):
 
 
 class DailyItemsetSupport(StreamJob):
-    """The distinct `itemsets`' `freq` and `support` by `sale_date`; late lines correct their day."""
+    """The distinct `itemsets`' `freq` and `support` by `sale_date`, late lines included."""
 
     def __init__(self, spark: SparkSession, folder: str, itemsets: DataFrame) -> None:
         super().__init__(spark, folder)
@@ -87,7 +88,7 @@ class RuleMonitor(StreamJob):
     ) -> None:
         super().__init__(spark, folder)
         self._min_matches, self._min_confidence = min_matches, min_confidence
-        sides = F.array("antecedent", F.array_append("antecedent", F.col("consequent")))
+        sides = F.array("antecedent", all_items())
         self._patterns = stage(
             rules.select("rule_line_id", F.posexplode(sides).alias("with_consequent", "items"))
         )
@@ -100,7 +101,7 @@ class RuleMonitor(StreamJob):
         return parse_baskets(stream.dropna(subset=["sold_at"]).select("line_id", "line_text", week))
 
     def apply(self, batch: DataFrame, number: int) -> None:
-        counts = count_containing(batch, self._patterns, per="week_start")
+        counts = count_containing_per(batch, self._patterns, "week_start")
         figures = counts.groupBy(self._figures.key).agg(
             F.sum(F.col("freq") * (1 - F.col("with_consequent"))).alias("n_matched"),
             F.sum(F.col("freq") * F.col("with_consequent")).alias("n_hits"),
@@ -125,7 +126,7 @@ class CartItemsetSupport(StreamJob):
 
     def apply(self, batch: DataFrame, number: int) -> None:
         self._carts.apply(number, batch)
-        counts = count_containing(self._carts.effect_of(number), self._itemsets, per="sign")
+        counts = count_containing_per(self._carts.effect_of(number), self._itemsets, "sign")
         balance = F.sum(F.col("sign") * F.col("freq")).alias("freq")
         _add_to(self._counts, number, counts.groupBy("items").agg(balance))
 

@@ -1,14 +1,22 @@
 """What all streaming jobs share: saved progress, and batches that are safe to replay."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from cartlode.plans.staging import stage
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_STATE_STORE = "spark.sql.streaming.stateStore."
+_STATE_ON_DISK = {
+    "providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the state's rows costs a lookup for every write.
+    "rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 class StreamJob(ABC):
@@ -47,14 +55,8 @@ class StreamJob(ABC):
         )
         if trigger:
             writer = writer.trigger(**trigger)
-        if self.spark.conf.get(_STATE_STORE, None) or not self.state_output_mode:
+        with _state_on_disk(self.spark):
             return writer.start()
-        # The query copies the session's settings as it starts.
-        self.spark.conf.set(_STATE_STORE, _ROCKSDB)
-        try:
-            return writer.start()
-        finally:
-            self.spark.conf.unset(_STATE_STORE)
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Work through all that has arrived, stop, and return the result."""
@@ -67,3 +69,19 @@ class StreamJob(ABC):
             batch = stage(batch)
         # The union moves the batch from the stream's session to ours, with its adaptive planning.
         self.apply(self.spark.createDataFrame([], batch.schema).limit(0).union(batch), number)
+
+
+def dates_in(rows: DataFrame, column: str) -> set[date]:
+    """The distinct values of a date column, whose number the calendar bounds."""
+    return {day for (day,) in rows.select(column).dropna().distinct().collect()}
+
+
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Fill in the state settings that the session leaves open. A query copies them as it starts."""
+    with ExitStack() as undo:
+        for name, value in _STATE_ON_DISK.items():
+            if spark.conf.get(_STATE_STORE + name, None) is None:
+                spark.conf.set(_STATE_STORE + name, value)
+                undo.callback(spark.conf.unset, _STATE_STORE + name)
+        yield

@@ -14,7 +14,7 @@ from cartlode.operators.rules import scored_rules
 from cartlode.plans.staging import one_row, stage
 from cartlode.sources.baskets import parse_baskets, scan_baskets
 from cartlode.sources.tables import AppendTable, KeyedTable
-from cartlode.streaming.job import StreamJob
+from cartlode.streaming.job import StreamJob, dates_in
 
 _ANSWER = "basket_id bigint, item string, score double"
 
@@ -67,8 +67,8 @@ class WeeklyRuleRecommender(StreamJob):
         return parse_baskets(stream.select("line_id", "line_text", week))
 
     def apply(self, batch: DataFrame, number: int) -> None:
-        weeks = _weeks(batch)
-        due = weeks - _weeks(self._versions.read(before=number))
+        weeks = dates_in(batch, "rules_as_of")
+        due = weeks - dates_in(self._versions.read(before=number), "rules_as_of")
         if due:
             self.rules.append(number, self._mine(sorted(due)))
             listed = F.explode(F.lit(sorted(due))).alias("rules_as_of")
@@ -119,7 +119,3 @@ class OpenBasketRecommender(StreamJob):
 
     def result(self) -> DataFrame:
         return self._answers.read()
-
-
-def _weeks(rows: DataFrame) -> set[date]:
-    return {row.rules_as_of for row in rows.select("rules_as_of").dropna().distinct().collect()}

@@ -53,4 +53,5 @@ class VisitTracker(StreamJob):
         )
         stored = self._visits.read(matching=reach.select("shopper_id"))
         is_near = (F.col("ended_at") >= F.col("since")) & (F.col("started_at") <= F.col("until"))
-        return stage(join_lookup(stored, reach, ["shopper_id"]).where(is_near).select(batch.columns))
+        near = join_lookup(stored, reach, ["shopper_id"]).where(is_near)
+        return stage(near.select(batch.columns))

@@ -1,35 +1,42 @@
 """The frequent itemsets of sliding windows of whole weeks."""
 
-from datetime import timedelta
+from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartlode.functions.dates import week_start
-from cartlode.functions.thresholds import Support
+from cartlode.functions.thresholds import MinSupport, Support
 from cartlode.operators.mining import itemsets_by_period
+from cartlode.operators.watching import Watch
 from cartlode.sources.baskets import parse_baskets
 from cartlode.sources.tables import AppendTable, KeyedTable
-from cartlode.streaming.job import StreamJob
+from cartlode.streaming.job import StreamJob, dates_in
+
+_BASKET_COLUMNS = "basket_id bigint, items string, week date"
+_ITEMSET_COLUMNS = (
+    "window_start date, items array<string>, freq bigint, n_baskets bigint, is_edge boolean"
+)
 
 
 class SlidingItemsets(StreamJob):
     """`window_start`, `items`, `freq`, `n_baskets` for a window of `n_weeks` from every Monday.
 
-    Baskets are kept by week of sale. A batch has the windows it touches mined again, together and
-    from the weeks of those windows only.
+    Each window has a watch list (see `operators.watching`) to which a batch adds its own counts.
+    Only windows that are new or have outgrown their list are mined, together and from their own
+    weeks, for which the baskets are kept by week of sale.
     """
 
     def __init__(
         self, spark: SparkSession, folder: str, min_support: Support, n_weeks: int = 4
     ) -> None:
         super().__init__(spark, folder)
-        self._min_support, self._n_weeks = min_support, n_weeks
-        self._baskets = AppendTable(
-            spark, f"{folder}/baskets", "basket_id bigint, items string, week date", "week"
+        self._watch = Watch(MinSupport.of(min_support), within="window_start")
+        self._shifts = [timedelta(weeks=n) for n in range(n_weeks)]
+        self._baskets = AppendTable(spark, f"{folder}/baskets", _BASKET_COLUMNS, "week")
+        self._itemsets = KeyedTable(
+            spark, f"{folder}/itemsets", _ITEMSET_COLUMNS, ["window_start", "items"]
         )
-        columns = "window_start date, items array<string>, freq bigint, n_baskets bigint"
-        self._itemsets = KeyedTable(spark, f"{folder}/itemsets", columns, ["window_start", "items"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         week = week_start("sold_at").alias("week")
@@ -37,25 +44,33 @@ class SlidingItemsets(StreamJob):
 
     def apply(self, batch: DataFrame, number: int) -> None:
         self._baskets.append(number, batch)
-        arrived = self._baskets.read_batches([number]).select("week").distinct().collect()
-        if not arrived:
-            return
-        shifts = [timedelta(weeks=n) for n in range(self._n_weeks)]
-        changed = {row.week - shift for row in arrived for shift in shifts}
-        needed = {start + shift for start in changed for shift in shifts}
-
-        def changed_windows(weeks: DataFrame) -> DataFrame:
-            starts = F.array(*(F.date_sub("week", shift.days) for shift in shifts))
-            spread = weeks.withColumn("period", F.explode(starts))
-            return spread.where(F.col("period").isin(changed))
+        arrived = self._baskets.read_batches([number])
+        changed = {week - shift for week in dates_in(arrived, "week") for shift in self._shifts}
+        stored = self._itemsets.read(before=number).where(F.col("window_start").isin(changed))
 
-        baskets = self._baskets.read().where(F.col("week").isin(needed))
-        counted = itemsets_by_period(baskets, "week", changed_windows, self._min_support)
-        self._itemsets.merge(
-            number,
-            counted.where("is_frequent").withColumnRenamed("period", "window_start"),
-            replacing=self.result().where(F.col("window_start").isin(changed)),
-        )
+        current, unmined = stored, changed
+        if not stored.isEmpty():
+            delivery = arrived.withColumn("window_start", self._window_starts())
+            current = self._watch.advance(stored, delivery)
+            unmined = changed - dates_in(current, "window_start")
+        if unmined:
+            current = current.unionByName(self._mine(unmined))
+        self._itemsets.merge(number, current, replacing=stored)
 
     def result(self) -> DataFrame:
-        return self._itemsets.read()
+        return self._itemsets.read().where(self._watch.is_frequent).drop("is_edge")
+
+    def _window_starts(self) -> Column:
+        """One row for each window that holds a `week`."""
+        return F.explode(F.array(*(F.date_sub("week", shift.days) for shift in self._shifts)))
+
+    def _mine(self, starts: set[date]) -> DataFrame:
+        def windows_of(weeks: DataFrame) -> DataFrame:
+            spread = weeks.withColumn("period", self._window_starts())
+            return spread.where(F.col("period").isin(starts))
+
+        needed = {start + shift for start in starts for shift in self._shifts}
+        baskets = self._baskets.read().where(F.col("week").isin(needed))
+        counted = itemsets_by_period(baskets, "week", windows_of, self._watch.mining_support)
+        mined = counted.where("is_frequent").drop("is_frequent")
+        return self._watch.start(mined.withColumnRenamed("period", "window_start"))
