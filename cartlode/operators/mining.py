@@ -33,7 +33,6 @@ from cartlode.sources.baskets import holds, with_item_lists
 
 # A pilot is sized so that an itemset right at the threshold shows up about this often in it.
 _PILOT_HITS = 500
-_PILOT_SHARE = 1 / 100
 _PILOT_SEED = 1
 
 
@@ -58,10 +57,11 @@ def frequent_itemsets(
     search = _search(support, max_size, limits)
     with cached(baskets) if cache else nullcontext():
         source = Collection(baskets, baskets.count() if n_baskets is None else n_baskets)
-        share = support.count(source.n_baskets) / max(source.n_baskets, 1)
+        min_count = support.count(source.n_baskets)
         # A larger pilot means fewer candidates to count, which pays in a large collection.
-        ample = min(int(source.n_baskets * _PILOT_SHARE), limits.task_baskets)
-        counted = _first_count(source, max(_pilot_size(share, limits), ample), search)
+        hits = min(max(min_count // 100, _PILOT_HITS), 4 * _PILOT_HITS)
+        pilot_size = _pilot_size(min_count / max(source.n_baskets, 1), limits, hits)
+        counted = _first_count(source, pilot_size, search)
         counted = settle(source, counted, partial(_reaching, support), max_size)
     return _reaching(support, counted).select("items", "freq", "n_baskets")
 
@@ -244,8 +244,8 @@ def _with_wildcards(guesses: DataFrame, collections: DataFrame) -> DataFrame:
     return guesses.drop("freq").unionByName(wildcards, allowMissingColumns=True)
 
 
-def _pilot_size(share: float, limits: Limits) -> int:
-    return math.ceil(_PILOT_HITS / max(share, _PILOT_HITS / limits.task_baskets))
+def _pilot_size(share: float, limits: Limits, hits: int = _PILOT_HITS) -> int:
+    return math.ceil(hits / max(share, hits / limits.task_baskets))
 
 
 def _is_drawn(pilot_size: int) -> Column:

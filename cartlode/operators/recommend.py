@@ -32,7 +32,8 @@ def recommend(
     # Rules with the same antecedent always match together, so only the best of them can win.
     best = F.min(F.struct((-F.col(measure)).alias("loss"), "consequent")).alias("best")
     contenders = (
-        rules.groupBy(*groups, "antecedent")
+        # This aggregation sorts, and a leading hash spares it most comparisons of whole arrays.
+        rules.groupBy(F.xxhash64(*groups, "antecedent"), *groups, "antecedent")
         .agg(best)
         .select(
             *groups,

@@ -34,12 +34,14 @@ def join_lookup(
         return rows.join(F.broadcast(lookup), on, how)
 
     if key_counts is None:
-        key_counts = stage(rows.groupBy(on).agg(F.count("*").alias("freq")))
-    n_rows = key_counts.agg(F.sum("freq")).first()[0] or 0
+        loads = stage(rows.groupBy(on).agg(F.count("*").alias("_rows")))
+    else:
+        loads = key_counts.withColumn("_rows", F.col("freq"))
+    n_rows = loads.agg(F.sum("_rows")).first()[0] or 0
     # A hot key has over 1/MAX_HOT_KEYS of the rows, which bounds the two broadcasts below.
     rows_per_salt = max(Limits.of(rows.sparkSession).task_baskets, n_rows / MAX_HOT_KEYS)
-    hot = key_counts.where(F.col("freq") > rows_per_salt).select(
-        *on, F.ceil(F.col("freq") / rows_per_salt).alias("_salts")
+    hot = loads.where(F.col("_rows") > rows_per_salt).select(
+        *on, F.ceil(F.col("_rows") / rows_per_salt).alias("_salts")
     )
     salts = F.coalesce("_salts", F.lit(1))
     # The partition number spreads even exact copies, and is the same when a task is retried.

@@ -96,6 +96,9 @@ def distribute(patterns: DataFrame, within: str | None = None) -> SharedPatterns
 
     With `within`, a column of both sides, a basket need only meet the patterns of its own group.
     """
+    if within:
+        # Grouped patterns often prove too many, and should not be computed a second time then.
+        patterns = stage(patterns)
     collected = collect_if_small(patterns, _GROUPED_SHARE if within else 1)
     if collected is None:
         return TiledPatterns(patterns, within)

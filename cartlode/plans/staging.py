@@ -33,7 +33,8 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
 def stage(table: DataFrame) -> DataFrame:
     """Compute a table once, into the shared folder, and cut its lineage."""
     shared_folder(table.sparkSession)
-    return table.checkpoint()
+    # With columns of its own, the result can be joined to the tables it was derived from.
+    return table.toDF(*table.columns).checkpoint()
 
 
 @contextmanager

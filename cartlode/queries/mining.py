@@ -107,7 +107,7 @@ def itemsets_containing_item(
 ) -> DataFrame:
     """The itemsets around one item, at a support too low to mine everything cheaply."""
     itemsets = itemsets_containing(Dataset(spark, data_dir).baskets(), item, min_support)
-    share = (F.col("freq") / F.col("item_freq")).alias("item_share")
+    share = F.try_divide("freq", "item_freq").alias("item_share")
     return itemsets.select(itemset(), n_items(), "freq", share)
 
 

@@ -10,6 +10,8 @@ SESSION_SETTINGS = {
     "spark.sql.files.openCostInBytes": "256k",
     # Lets Spark drop a checkpoint once no DataFrame uses it; long-running streams need this.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Streams and iterative jobs run the same few hundred generated classes again and again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the call site of every column expression takes longer than building the plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

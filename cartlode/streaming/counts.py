@@ -13,13 +13,13 @@ from cartlode.plans.lookup import join_lookup
 from cartlode.plans.staging import stage
 from cartlode.sources.baskets import parse_baskets
 from cartlode.sources.tables import KeyedTable
-from cartlode.streaming.job import StreamJob
+from cartlode.streaming.job import StreamJob, first_arrivals
 
 
 class ItemSupport(StreamJob):
     """Each item's `freq`, `support` and `is_frequent` over the baskets of a stream of scans."""
 
-    state_output_mode = "append"
+    is_stateful = True
 
     # No real item is empty, so this one can stand for "any item" and count the baskets.
     _ANY_ITEM = ""
@@ -31,7 +31,7 @@ class ItemSupport(StreamJob):
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         item = F.explode(F.array("item", F.lit(self._ANY_ITEM))).alias("item")
-        return stream.where(F.col("item") != "").select("basket_id", item).dropDuplicates()
+        return first_arrivals(stream.where(F.col("item") != "").select("basket_id", item))
 
     def apply(self, batch: DataFrame, number: int) -> None:
         _add_to(self._counts, number, batch.groupBy("item").agg(F.count("*").alias("freq")))
@@ -52,7 +52,7 @@ class DailyItemsetSupport(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, itemsets: DataFrame) -> None:
         super().__init__(spark, folder)
-        self._itemsets = stage(itemsets.select("items"))
+        self._itemsets = self._pinned("itemsets", itemsets.select("items"))
         columns = "sale_date date, items array<string>, freq bigint"
         self._counts = KeyedTable(spark, f"{folder}/counts", columns, ["sale_date", "items"])
 
@@ -89,9 +89,8 @@ class RuleMonitor(StreamJob):
         super().__init__(spark, folder)
         self._min_matches, self._min_confidence = min_matches, min_confidence
         sides = F.array("antecedent", all_items())
-        self._patterns = stage(
-            rules.select("rule_line_id", F.posexplode(sides).alias("with_consequent", "items"))
-        )
+        side = F.posexplode(sides).alias("with_consequent", "items")
+        self._patterns = self._pinned("rules", rules.select("rule_line_id", side))
         columns = "rule_line_id bigint, week_start date, n_matched bigint, n_hits bigint"
         key = ["rule_line_id", "week_start"]
         self._figures = KeyedTable(spark, f"{folder}/figures", columns, key)
@@ -119,7 +118,7 @@ class CartItemsetSupport(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, itemsets: DataFrame) -> None:
         super().__init__(spark, folder)
-        self._itemsets = stage(itemsets.select("items"))
+        self._itemsets = self._pinned("itemsets", itemsets.select("items"))
         self._carts = CartTable(spark, f"{folder}/carts")
         columns = "items array<string>, freq bigint"
         self._counts = KeyedTable(spark, f"{folder}/counts", columns, ["items"])

@@ -6,9 +6,12 @@ from contextlib import ExitStack, contextmanager
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cartlode.plans.staging import stage
+from cartlode.sources.files import is_complete
+from cartlode.sources.results import ResultFolder
 
 _STATE_STORE = "spark.sql.streaming.stateStore."
 _STATE_ON_DISK = {
@@ -27,8 +30,8 @@ class StreamJob(ABC):
     there is no watermark, and state is kept on disk unless the session chooses another store.
     """
 
-    # A stateful job sets this to the output mode of its `prepare`.
-    state_output_mode: str | None = None
+    # Whether `prepare` aggregates. A batch then holds the groups that it has changed.
+    is_stateful = False
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark, self.folder = spark, folder
@@ -49,7 +52,7 @@ class StreamJob(ABC):
         """Start or resume, with the arguments of `DataStreamWriter.trigger` if any."""
         writer = (
             self.prepare(stream)
-            .writeStream.outputMode(self.state_output_mode or "append")
+            .writeStream.outputMode("update")
             .option("checkpointLocation", f"{self.folder}/progress")
             .foreachBatch(self._on_batch)
         )
@@ -63,14 +66,35 @@ class StreamJob(ABC):
         self.start(stream, availableNow=True).awaitTermination()
         return self.result()
 
+    def _pinned(self, name: str, patterns: DataFrame) -> DataFrame:
+        """A stored copy of what the job counts. Its totals would be wrong for anything else."""
+        folder = ResultFolder(self.folder)
+        if not is_complete(self.spark, folder.path(name)):
+            return folder.write_table(name, patterns)
+        stored = self.spark.read.parquet(folder.path(name))
+        if not stored.subtract(patterns).union(patterns.subtract(stored)).isEmpty():
+            raise ValueError(f"{self.folder} has counted other {name}; these need a new folder")
+        return stored
+
     def _on_batch(self, batch: DataFrame, number: int) -> None:
-        if self.state_output_mode:
+        if self.is_stateful:
             # State is committed by reading the batch, which must happen once, on a replay too.
             batch = stage(batch)
         # The union moves the batch from the stream's session to ours, with its adaptive planning.
         self.apply(self.spark.createDataFrame([], batch.schema).limit(0).union(batch), number)
 
 
+def first_arrivals(stream: DataFrame) -> DataFrame:
+    """Each distinct row once, in the batch in which it first arrives.
+
+    Unlike `dropDuplicates`, this merges copies before the shuffle, so that one much-repeated row
+    cannot overload a task. In a stream the current time is that of the batch, on a replay too.
+    """
+    stamped = stream.withColumn("_batch_time", F.current_timestamp())
+    is_new = (F.min("_batch_time") == F.max("_batch_time")).alias("_is_new")
+    return stamped.groupBy(stream.columns).agg(is_new).where("_is_new").drop("_is_new")
+
+
 def dates_in(rows: DataFrame, column: str) -> set[date]:
     """The distinct values of a date column, whose number the calendar bounds."""
     return {day for (day,) in rows.select(column).dropna().distinct().collect()}

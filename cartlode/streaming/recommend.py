@@ -102,7 +102,7 @@ class OpenBasketRecommender(StreamJob):
     `rules` are those of a rule file, of which the first matching line wins.
     """
 
-    state_output_mode = "update"
+    is_stateful = True
 
     def __init__(self, spark: SparkSession, folder: str, rules: DataFrame) -> None:
         super().__init__(spark, folder)

@@ -14,7 +14,7 @@ from cartlode.operators.visits import (
 from cartlode.plans.lookup import join_lookup
 from cartlode.plans.staging import stage
 from cartlode.sources.tables import KeyedTable
-from cartlode.streaming.job import StreamJob
+from cartlode.streaming.job import StreamJob, first_arrivals
 
 
 class VisitTracker(StreamJob):
@@ -24,7 +24,7 @@ class VisitTracker(StreamJob):
     the stored visits around it, and may join two of them.
     """
 
-    state_output_mode = "append"
+    is_stateful = True
 
     def __init__(self, spark: SparkSession, folder: str, gap_minutes: int = 30) -> None:
         super().__init__(spark, folder)
@@ -33,7 +33,8 @@ class VisitTracker(StreamJob):
         self._visits = KeyedTable(spark, f"{folder}/visits", VISIT_COLUMNS, key)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return single_scan_visits(attributed_scans(stream).dropDuplicates(["scan_id"]))
+        scans = attributed_scans(stream).select("scan_id", "shopper_id", "item", "scanned_at")
+        return single_scan_visits(first_arrivals(scans))
 
     def apply(self, batch: DataFrame, number: int) -> None:
         reopened = self._stored_near(batch) if self._visits.batches() else batch.limit(0)

@@ -15,7 +15,9 @@ from tests.odd_tables import odd_rows, write_tables
 def spark(tmp_path_factory):
     settings = {
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
         "spark.driver.memory": "4g",
+        "spark.sql.artifact.isolation.enabled": "false",
         "spark.sql.shuffle.partitions": "4",
         # A zone with summer time, so that any dependence on the session's zone shows.
         "spark.sql.session.timeZone": "America/Los_Angeles",

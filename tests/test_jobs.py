@@ -169,3 +169,10 @@ def test_the_command_line_lists_and_runs_queries(spark, data_root, output, capsy
     cli.main(["query", "baskets_from_scans", str(data_root / "sf0.001"), output])
     result = rows(spark.read.parquet(f"{output}/result"), "itemset")
     assert result and sorted(zip(text_lines(output, "baskets"))) == sorted(result)
+
+
+def test_the_example_in_the_readme_works(spark):
+    readme = (Path(__file__).parents[1] / "README.md").read_text("utf-8")
+    example = {}
+    exec(readme.split("```python")[1].split("```")[0], example)
+    assert mapping(example["answers"], "basket_id", "item") == {1: "bread", 2: "0"}

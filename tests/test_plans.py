@@ -54,8 +54,8 @@ def test_rows_are_numbered_across_partitions(spark, many_partitions):
 
 
 def test_ties_share_a_rank(spark, either_plan, many_partitions):
-    values = spark.range(200).withColumn("value", F.expr("if(id < 100, 5, id % 13)"))
-    ranked = mapping(with_rank(values, ["value"], "rank"), "id", "value rank").values()
+    values = spark.range(200).withColumn("freq", F.expr("if(id < 100, 5, id % 13)"))
+    ranked = mapping(with_rank(values, ["freq"], "rank"), "id", "freq rank").values()
     assert len(ranked) == 200
     assert all(rank == 1 + sum(other > value for other, _ in ranked) for value, rank in ranked)
 

@@ -27,6 +27,7 @@ ON_EMPTY_TABLES = [
     "support_threshold_sweep",
     "tune_rule_thresholds",
     "itemsets_per_store",
+    "itemsets_containing_item",
     "emerging_itemsets",
     "top_k_itemsets",
     "item_affinity_groups",
@@ -57,6 +58,12 @@ def test_query_equals_its_sql_on_empty_tables(spark, empty_dir, name):
     check(spark, name, empty_dir)
 
 
+@pytest.mark.parametrize("name", ["stream_recommend", "stream_rule_monitor", "item_support_ranked"])
+def test_query_equals_its_sql_when_little_can_be_broadcast(spark, odd_dir, set_limits, name):
+    set_limits(broadcast_bytes=1000)
+    check(spark, name, odd_dir)
+
+
 @pytest.mark.parametrize("name, streamed", STREAMED_TABLES.items())
 def test_stream_resumes_and_replays_without_loss_or_double_counting(
     spark, tmp_path, name, streamed

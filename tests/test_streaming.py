@@ -2,10 +2,13 @@
 
 from datetime import date, datetime, timedelta
 
+import pytest
+
 from cartlode import MinSupport
 from cartlode.sources.dataset import TABLE_COLUMNS
-from cartlode.streaming import windows
+from cartlode.streaming.counts import DailyItemsetSupport
 from cartlode.streaming.visits import VisitTracker
+from cartlode.streaming.windows import SlidingItemsets
 from tests import brute_force
 from tests.helpers import mapping, table
 
@@ -34,7 +37,7 @@ def test_a_late_scan_joins_two_stored_visits(spark, output):
 
 def test_a_window_is_mined_again_only_when_it_outgrows_its_watch_list(spark, output, monkeypatch):
     support, usual = MinSupport(0.2), brute_force.random_baskets(420)
-    job = windows.SlidingItemsets(spark, output, support, n_weeks=2)
+    job = SlidingItemsets(spark, output, support, n_weeks=2)
     mined, mine = [], job._mine
     monkeypatch.setattr(job, "_mine", lambda starts: mined.append(starts) or mine(starts))
     before, first, second = date(2024, 12, 30), date(2025, 1, 6), date(2025, 1, 13)
@@ -58,3 +61,9 @@ def test_a_window_is_mined_again_only_when_it_outgrows_its_watch_list(spark, out
         assert found == expected
     # The second batch is more of the same. The third may make "new" frequent in both its windows.
     assert mined == [{before, first, second}, {first, second}]
+
+
+def test_running_counts_refuse_to_resume_with_other_itemsets(spark, output):
+    DailyItemsetSupport(spark, output, table(spark, "items array<string>", [(["a"],)]))
+    with pytest.raises(ValueError, match="has counted other itemsets"):
+        DailyItemsetSupport(spark, output, table(spark, "items array<string>", [(["b"],)]))
