@@ -25,24 +25,34 @@ from cartlode.kernels.blocks import (
 BAND_SHIFT = 56
 N_BANDS = 64
 
+# Work is done this many partners at a time, so a very long basket never fills the memory.
 _CHUNK_PARTNERS = 1 << 19
+# A large prime, which scatters consecutive codes over the tiles.
+_STRIDE = 2_654_435_761
 
 
 class Tiling(NamedTuple):
-    """How the work is divided. A negative tile owns the common items of some of the baskets.
+    """Which tile owns an item of a basket, and which of the basket's other items matter to it.
 
     Attributes:
-        n_tiles: the number of tiles that share out the rare items.
-        common_band: items of this band and above are common.
+        n_tiles: the number of tiles.
+        salted_band: below this band, one tile owns an item in all its baskets. From there on, each
+            band doubles the number of tiles that share them.
+        common_band: from this band on, the basket's hash alone picks the tile, so that all common
+            items of a basket travel together. It is not below `salted_band`.
         reach: by how many bands a partner may be commoner than the item.
     """
 
     n_tiles: int
+    salted_band: int
     common_band: int
     reach: int
 
-    def tiles_of(self, codes: np.ndarray, common_tile: np.ndarray | int) -> np.ndarray:
-        return np.where(codes >> BAND_SHIFT < self.common_band, codes % self.n_tiles, common_tile)
+    def tiles_of(self, codes: np.ndarray, basket_hashes: np.ndarray) -> np.ndarray:
+        bands = codes >> BAND_SHIFT
+        n_salts = 1 << np.maximum(bands + 1 - self.salted_band, 0)
+        salted = codes * _STRIDE + basket_hashes % n_salts
+        return np.where(bands < self.common_band, salted, basket_hashes) % self.n_tiles
 
     def n_partners(self, codes: np.ndarray, baskets: np.ndarray) -> np.ndarray:
         """How many of the items that follow each item in its basket are within reach."""
@@ -51,12 +61,12 @@ class Tiling(NamedTuple):
 
 
 def deal(batches: Batches, tiling: Tiling) -> Iterator[pa.RecordBatch]:
-    """For each `_tile` that owns items of a basket, the stretch with them and their partners."""
+    """For each `tile` that owns items of a basket, the stretch with them and their partners."""
     for block in blocks(batches):
         codes, baskets = flatten(block["codes"])
+        hashes, places = block["basket_hash"].to_numpy()[baskets], np.arange(len(codes))
+        tiles = tiling.tiles_of(codes.to_numpy(), hashes)
         n_partners = tiling.n_partners(codes.to_numpy(), baskets)
-        tiles = tiling.tiles_of(codes.to_numpy(), block["_common_tile"].to_numpy()[baskets])
-        places = np.arange(len(codes))
         owners = {"basket": baskets, "tile": tiles, "first": places, "last": places + n_partners}
         stretches = (
             pa.table(owners)
@@ -66,32 +76,30 @@ def deal(batches: Batches, tiling: Tiling) -> Iterator[pa.RecordBatch]:
         )
         starts = stretches["first_min"].to_numpy()
         lengths = stretches["last_max"].to_numpy() + 1 - starts
-        dealt = nest(codes.take(ranges(starts, lengths)), lengths)
-        yield pa.record_batch({"_tile": stretches["tile"].to_numpy(), "codes": dealt})
+        for _, chunk in members_by(np.cumsum(lengths) // _CHUNK_PARTNERS):
+            at, length = starts[chunk], lengths[chunk]
+            dealt = nest(codes.take(ranges(at, length)), length)
+            yield pa.record_batch({"tile": tiles[at], "basket_hash": hashes[at], "codes": dealt})
 
 
-def count_partners(tile: pa.Table, tiling: Tiling, min_count: int) -> pa.Table:
+def count_partners(tile: pa.Table, tiling: Tiling, min_count: int) -> Iterator[pa.RecordBatch]:
     """How often each item that the tile owns, `code_a`, shares a basket with a partner, `code_b`.
 
-    A tile has all baskets of its rare items, so their counts are final and those below
-    `min_count` never leave the task. The counts of common items are partial.
+    The counts of an unsalted item are final, so those below `min_count` never leave the task.
     """
-    number = max(tile["_tile"][0].as_py(), -1)
     codes, baskets = flatten(tile["codes"])
     distinct, local = encode(codes)
-    owned = np.flatnonzero((tiling.tiles_of(distinct.to_numpy(), -1) == number)[local])
-    items, n_partners = local[owned], tiling.n_partners(codes.to_numpy(), baskets)[owned]
+    codes, distinct = codes.to_numpy(), distinct.to_numpy()
+    tiles = tiling.tiles_of(codes, tile["basket_hash"].to_numpy()[baskets])
+    owned = np.flatnonzero(tiles == tile["tile"][0].as_py())
+    items, n_partners = local[owned], tiling.n_partners(codes, baskets)[owned]
+    needed = np.where(distinct >> BAND_SHIFT < tiling.salted_band, min_count, 1)
 
-    # A few items at a time, so that even a very long basket never has all its pairs in memory.
     chunk_of = offsets_of(np.bincount(items, n_partners)) // _CHUNK_PARTNERS
-    counted = []
     for _, chunk in members_by(chunk_of[items]):
         partners = local[ranges(owned[chunk] + 1, n_partners[chunk])]
         cells = np.sort(np.repeat(items[chunk] << 32, n_partners[chunk]) | partners)
         first = run_starts(cells)
-        freq = np.diff(first, append=len(cells))
-        is_kept = freq >= (1 if number < 0 else min_count)
-        counted.append((cells[first[is_kept]], freq[is_kept]))
-    cells, freq = map(np.concatenate, zip(*counted))
-    code_a, code_b = distinct.take(cells >> 32), distinct.take(cells & 0xFFFFFFFF)
-    return pa.table({"code_a": code_a, "code_b": code_b, "freq": freq})
+        (item, partner), freq = np.divmod(cells[first], 1 << 32), np.diff(first, append=len(cells))
+        counted = {"code_a": distinct[item], "code_b": distinct[partner], "freq": freq}
+        yield pa.record_batch(counted).filter(freq >= needed[item])

@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 from cartlode.kernels import counting, matching
 from cartlode.plans.limits import collect_if_small
 from cartlode.plans.pattern_join import SharedPatterns, distribute
+from cartlode.sources.baskets import require_baskets
 
 
 def count_containing(
@@ -27,7 +28,7 @@ def count_containing(
     """
     patterns = distribute(itemsets.drop("freq"), within)
     found, _ = patterns.meet(
-        baskets.select("basket_id", "items", *([within] if within else [])),
+        require_baskets(baskets).select("basket_id", "items", *([within] if within else [])),
         partial(counting.count, within=within),
         StructType().add("_pattern", "long").add("freq", "long"),
     )
@@ -94,7 +95,7 @@ def best_matches(
     """
     if top is not None and (top < 1 or with_count or not per):
         raise ValueError("top must be at least 1, needs per, and excludes with_count")
-    carried = [name for name in baskets.columns if name != "items"]
+    carried = [name for name in require_baskets(baskets).columns if name != "items"]
     payload = [name for name in patterns.columns if name not in ("items", within)]
     order = {f"_priority{position}": key for position, key in enumerate(priority)}
     patterns, answer = patterns.withColumns(order), [*order, *payload]

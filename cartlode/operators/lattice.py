@@ -7,8 +7,9 @@ frequent itself. The wildcard row (null `items`) is the edge that stands for all
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from typing import Protocol
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartlode.operators.containment import count_containing, count_containing_per
@@ -19,6 +20,25 @@ from cartlode.plans.lookup import join_lookup
 from cartlode.plans.staging import stage
 
 
+class Source(Protocol):
+    """The baskets of one or more collections that are mined together.
+
+    Attributes:
+        labels: the columns that say which collection a counted itemset belongs to.
+        identity: the columns by which a candidate is known to have been counted already.
+    """
+
+    baskets: DataFrame
+    labels: tuple[str, ...]
+    identity: tuple[str, ...]
+
+    def count(self, candidates: DataFrame) -> DataFrame:
+        """The candidates with their `labels` and `freq`."""
+
+    def count_items(self, wildcards: DataFrame, min_count: int) -> DataFrame:
+        """At least each `item` that reaches `min_count` in the collections of these wildcards."""
+
+
 @dataclass(frozen=True)
 class Collection:
     """All baskets as one collection."""
@@ -32,8 +52,8 @@ class Collection:
     def count(self, candidates: DataFrame) -> DataFrame:
         return self._labelled(count_containing(self.baskets, candidates))
 
-    def count_items(self, wildcards: DataFrame) -> DataFrame:
-        return self._labelled(item_counts(self.baskets))
+    def count_items(self, wildcards: DataFrame, min_count: int) -> DataFrame:
+        return self._labelled(item_counts(self.baskets).where(F.col("freq") >= min_count))
 
     def _labelled(self, counts: DataFrame) -> DataFrame:
         return counts.withColumn("n_baskets", F.lit(self.n_baskets).cast("long"))
@@ -52,8 +72,9 @@ class Groups:
     def count(self, candidates: DataFrame) -> DataFrame:
         return count_containing(self._baskets_for(candidates), candidates, within="_group")
 
-    def count_items(self, wildcards: DataFrame) -> DataFrame:
-        return item_counts(self._baskets_for(wildcards), self.labels)
+    def count_items(self, wildcards: DataFrame, min_count: int) -> DataFrame:
+        counts = item_counts(self._baskets_for(wildcards), self.labels)
+        return counts.where(F.col("freq") >= min_count)
 
     def joined_to(self, groups: DataFrame) -> DataFrame:
         counts = self.sizes.withColumnRenamed("n_baskets", "freq")
@@ -83,17 +104,16 @@ class Periods:
         counts = self._per_period(shared, "items").join(inner, ["_group", "items"], "left")
         return counts.fillna(True, ["is_edge"])
 
-    def count_items(self, wildcards: DataFrame) -> DataFrame:
-        return self._per_period(item_counts(self.baskets, ["_slice"]), "item")
+    def count_items(self, wildcards: DataFrame, min_count: int) -> DataFrame:
+        counts = item_counts(self.baskets, ["_slice"])
+        overall = counts.withColumn("overall", F.sum("freq").over(Window.partitionBy("item")))
+        return self._per_period(overall.where(F.col("overall") >= min_count), "item")
 
     def _per_period(self, counts: DataFrame, key: str) -> DataFrame:
         spread = join_lookup(counts, self.spans, ["_slice"])
         return spread.groupBy(*self.labels, key).agg(F.sum("freq").alias("freq"))
 
 
-Source = Collection | Groups | Periods
-
-
 def settle(
     source: Source,
     counted: DataFrame,
@@ -114,19 +134,26 @@ def settle(
         if edges.isEmpty():
             return counted.where(~is_wildcard)
 
-        identity, wildcards = list(source.identity), edges.where(is_wildcard)
-        if wildcards.isEmpty():
+        wildcards = edges.where(is_wildcard)
+        if (min_count := _lowest_threshold(wildcards)) is not None:
+            # An unlisted item may qualify. That is settled first, as it adds to every extension.
+            singles = source.count_items(wildcards, min_count).withColumn("items", F.array("item"))
+            added = _new_edges(source, singles.drop("item"), counted)
+        else:
             unsettled = edges.select(*source.labels).distinct()
-            accepted = accepted.join(unsettled, list(source.labels), "semi")
-            candidates = _extensions(source, accepted).join(counted, identity, "anti")
-            added = source.count(stage(candidates.withColumn("is_edge", F.lit(True))))
+            candidates = _extensions(source, accepted.join(unsettled, list(source.labels), "semi"))
+            added = stage(source.count(_new_edges(source, candidates, counted)))
             counted = counted.withColumn("is_edge", F.lit(False))
-        else:
-            singles = source.count_items(wildcards).withColumns(
-                {"items": F.array("item"), "is_edge": F.lit(True)}
-            )
-            added = singles.drop("item").join(counted, identity, "anti")
-        counted = counted.where(~is_wildcard).unionByName(stage(added))
+        counted = counted.where(~is_wildcard).unionByName(added)
+
+
+def _lowest_threshold(accepted: DataFrame) -> int | None:
+    return accepted.agg(F.min("min_count")).first()[0]
+
+
+def _new_edges(source: Source, itemsets: DataFrame, counted: DataFrame) -> DataFrame:
+    uncounted = itemsets.join(counted, list(source.identity), "anti")
+    return stage(uncounted.withColumn("is_edge", F.lit(True)))
 
 
 def _extensions(source: Source, accepted: DataFrame) -> DataFrame:
@@ -134,7 +161,7 @@ def _extensions(source: Source, accepted: DataFrame) -> DataFrame:
     is_single = F.size("items") == 1
     larger = next_candidates(accepted.where(~is_single), source.labels)
     singles = accepted.where(is_single)
-    min_count = singles.where("is_edge").agg(F.min("min_count")).first()[0]
+    min_count = _lowest_threshold(singles.where("is_edge"))
     if min_count is None:
         return larger
     if isinstance(source, Collection):

@@ -29,7 +29,7 @@ from cartlode.operators.lattice import Collection, Groups, Periods, settle
 from cartlode.plans.limits import Limits
 from cartlode.plans.lookup import join_lookup
 from cartlode.plans.staging import cached, one_row, stage
-from cartlode.sources.baskets import holds, with_item_lists
+from cartlode.sources.baskets import holds, require_baskets, with_item_lists
 
 # A pilot is sized so that an itemset right at the threshold shows up about this often in it.
 _PILOT_HITS = 500
@@ -54,7 +54,7 @@ def frequent_itemsets(
         cache: keep the baskets in memory during the call, which pays if they are costly to derive.
     """
     support, limits = MinSupport.of(min_support), Limits.of(baskets.sparkSession)
-    search = _search(support, max_size, limits)
+    baskets, search = require_baskets(baskets), _search(support, max_size, limits)
     with cached(baskets) if cache else nullcontext():
         source = Collection(baskets, baskets.count() if n_baskets is None else n_baskets)
         min_count = support.count(source.n_baskets)
@@ -75,9 +75,8 @@ def frequent_itemsets_by(
     guessed from a pilot and counted across as many tasks as its size calls for.
     """
     support, limits = MinSupport.of(min_support), Limits.of(baskets.sparkSession)
-    baskets = baskets.select("basket_id", "items", F.col(by).alias("_group")).dropna(
-        subset=["_group"]
-    )
+    grouped = require_baskets(baskets).dropna(subset=[by])
+    baskets = grouped.select("basket_id", "items", F.col(by).alias("_group"))
     source = Groups(baskets, stage(baskets.groupBy("_group").agg(F.count("*").alias("n_baskets"))))
     most_whole = max(1, limits.task_baskets // 4)
     pilot_size = min(_pilot_size(support.share, limits), most_whole)
@@ -167,7 +166,7 @@ def top_itemsets(baskets: DataFrame, k: int, min_size: int = 1) -> DataFrame:
         stepping_stones = counted.where(~is_eligible & (F.col("freq") >= min_count))
         return best.unionByName(stepping_stones).withColumn("min_count", F.lit(min_count))
 
-    source = Collection(baskets, baskets.count())
+    source = Collection(require_baskets(baskets), baskets.count())
     search = partial(
         kernels.explore_top, k=k, min_size=min_size, max_candidates=limits.task_candidates
     )

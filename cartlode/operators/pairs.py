@@ -1,14 +1,16 @@
 """Pairs of items that share baskets, over the whole vocabulary including its long tail.
 
 Listing each basket's pairs would shuffle a number of rows that grows with the square of its
-length. Instead every rare item belongs to a tile, a basket is sent once to the tiles of its
-items, and a tile adds up the partners of its own items. A common item would overload its tile,
-so the common parts of the baskets are spread evenly and their partial counts are summed.
+length. Instead every item belongs to a tile, a basket is sent once to the tiles of its items, and
+a tile adds up the partners of its own items. An item that would overload its tile is salted over
+several, and its partial counts are summed.
 """
 
 import math
+from collections.abc import Iterator
 from functools import partial
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -18,7 +20,8 @@ from cartlode.operators.pruning import encode_baskets
 from cartlode.plans.limits import Limits
 from cartlode.plans.lookup import join_lookup
 
-# An item is common from about this share of all baskets on, or if it would fill a tenth of a tile.
+# From about this share of a tile on an item is salted, and from this share of all baskets common.
+_TILE_SHARE = 1 / 10
 _COMMON_SHARE = 1 / 200
 
 
@@ -91,24 +94,21 @@ def _count_in_tiles(
     """The frequent pairs as `code_a`, `code_b` and `freq`."""
     spark, freq = baskets.sparkSession, F.col("freq")
     tile_size = Limits.of(spark).task_baskets
+    common_band = int(n_baskets * _COMMON_SHARE).bit_length()
+    salted_band = min(int(tile_size * _TILE_SHARE).bit_length(), common_band)
+    n_rare = vocabulary.where(freq < 2**common_band).agg(F.zeroifnull(F.sum(freq))).first()[0]
+    n_tiles = max(4 * spark.sparkContext.defaultParallelism, (n_baskets + n_rare) // tile_size)
+    tiling = Tiling(n_tiles, salted_band, common_band, reach)
 
-    def n_tiles_for(n_rows: int) -> int:
-        return max(4 * spark.sparkContext.defaultParallelism, math.ceil(n_rows / tile_size))
+    def count_tile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return count_partners(pa.Table.from_batches(batches), tiling, min_count)
 
-    common_band = int(min(n_baskets * _COMMON_SHARE, tile_size / 10)).bit_length()
-    rare = vocabulary.where(freq < 2**common_band)
-    n_rare = rare.agg(F.zeroifnull(F.sum(freq))).first()[0]
-    tiling = Tiling(n_tiles_for(n_rare), common_band, reach)
-    common_tile = -1 - F.pmod(F.xxhash64("basket_id"), n_tiles_for(n_baskets))
     return (
         encode_baskets(baskets, vocabulary)
-        .select("codes", common_tile.alias("_common_tile"))
-        .mapInArrow(partial(deal, tiling=tiling), "_tile long, codes array<long>")
-        .groupBy("_tile")
-        .applyInArrow(
-            lambda tile: count_partners(tile, tiling, min_count),
-            "code_a long, code_b long, freq long",
-        )
+        .select("codes", F.xxhash64("basket_id").alias("basket_hash"))
+        .mapInArrow(partial(deal, tiling=tiling), "tile long, basket_hash long, codes array<long>")
+        .groupBy("tile")
+        .applyInArrow(count_tile, "code_a long, code_b long, freq long")
         .groupBy("code_a", "code_b")
         .agg(F.sum(freq).alias("freq"))
         .where(freq >= min_count)

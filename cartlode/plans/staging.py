@@ -7,6 +7,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -53,3 +54,8 @@ def cached(table: DataFrame) -> Iterator[None]:
 def one_row(spark: SparkSession) -> DataFrame:
     """A table of one row and no columns, to select constants from."""
     return spark.range(1, numPartitions=1).select()
+
+
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty table that the optimizer knows to be empty."""
+    return spark.createDataFrame([], schema).limit(0)

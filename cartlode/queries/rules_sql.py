@@ -83,9 +83,14 @@ PRODUCTIVE_RULES = statement(
 PRUNE_UNREACHABLE_RULES = statement(
     mined_rules(0.02),
     "strongest AS (SELECT antecedent AS items, max(score) AS best FROM rules GROUP BY ALL)",
+    # Most antecedents lose to one of their own items, and so need not be compared with the rest.
+    f"""contenders AS MATERIALIZED (
+        SELECT b.items, b.best
+        FROM {containing("strongest", "(FROM strongest WHERE len(items) = 1)")}
+        GROUP BY ALL HAVING b.best >= max(p.best))""",
     f"""bars AS (
         SELECT b.items, max(p.best) AS bar
-        FROM {containing("strongest", "strongest")} GROUP BY ALL)""",
+        FROM {containing("contenders", "contenders")} GROUP BY ALL)""",
     f"SELECT {_RULE}, score FROM rules JOIN bars ON items = rules.antecedent WHERE score >= bar",
 )
 

@@ -80,6 +80,7 @@ def itemsets(
 
 def rules(name: str = "rules", source: str = "itemsets") -> str:
     """Every one-consequent rule of the itemsets, with its counts, `score` and `confidence`."""
+    # Both joins always match. Being outer joins, they are not reordered into a product on `grp`.
     return f"""{name} AS (
         SELECT whole.grp, a.items AS antecedent, consequent, whole.items AS whole_items,
             whole.freq, whole.n, a.freq AS antecedent_freq, c.freq AS consequent_freq,
@@ -87,8 +88,8 @@ def rules(name: str = "rules", source: str = "itemsets") -> str:
         FROM (
             SELECT *, list_filter(items, lambda item: item <> consequent) AS rest
             FROM (SELECT *, unnest(items) AS consequent FROM {source})) AS whole
-        JOIN {source} AS a ON a.grp = whole.grp AND a.items = rest
-        JOIN {source} AS c ON c.grp = whole.grp AND c.items = [consequent])"""
+        LEFT JOIN {source} AS a ON a.grp = whole.grp AND a.items = rest
+        LEFT JOIN {source} AS c ON c.grp = whole.grp AND c.items = [consequent])"""
 
 
 def mined_rules(share: float) -> str:

@@ -43,6 +43,14 @@ def parse_baskets(
     return lines.where(is_basket).select(basket_id, items.alias("items"), *others)
 
 
+def require_baskets(baskets: DataFrame) -> DataFrame:
+    """Return the table if it has the shape that the operators take, else raise."""
+    types = dict(baskets.dtypes)
+    if "basket_id" not in types or types.get("items") not in ("array<string>", "string"):
+        raise ValueError(f"baskets need a basket_id and items as strings, got {types}")
+    return baskets
+
+
 def with_item_lists(baskets: DataFrame) -> DataFrame:
     """The baskets with `items` as a list, whether or not they were still a text."""
     if _is_text(baskets):

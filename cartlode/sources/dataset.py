@@ -12,19 +12,25 @@ from cartlode.sources.pattern_files import read_distinct_itemsets, read_rules
 
 # The columns that are read of each table.
 TABLE_COLUMNS = {
+    # Sold baskets, and baskets that want a recommendation: item codes separated by spaces.
     "basket_lines": f"{LINE_COLUMNS}, store_id bigint, sold_at timestamp_ntz,"
     " received_at timestamp_ntz",
     "user_lines": f"{LINE_COLUMNS}, store_id bigint, received_at timestamp_ntz",
+    # The same format with long lines (a document's terms) and dense ones (a specimen's traits).
     "term_lines": LINE_COLUMNS,
     "trait_lines": f"{LINE_COLUMNS}, class_label string",
+    # Item names separated by commas, as one file and as many small texts.
     "comma_lines": LINE_COLUMNS,
+    "pasted_texts": "text_id bigint, body_text string",
+    # An itemset file and a rule file, both kept by hand.
     "itemset_lines": LINE_COLUMNS,
     "rule_lines": LINE_COLUMNS,
-    "pasted_texts": "text_id bigint, body_text string",
+    # One row per scan at a till, and per saved state of an online cart. Rows may come twice.
     "basket_scans": "scan_id bigint, basket_id bigint, store_id bigint, shopper_id bigint,"
     " item string, scanned_at timestamp_ntz, received_at timestamp_ntz",
     "cart_versions": "cart_id bigint, revision int, is_deleted boolean,"
     " received_at timestamp_ntz, item_list array<string>",
+    # An event log, and a warehouse's order lines with their products.
     "events": "user_id bigint, ts timestamp_ntz, event_type string",
     "lineitem": "l_orderkey bigint, l_partkey bigint",
     "part": "p_partkey bigint, p_brand string",

@@ -9,8 +9,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from cartlode.plans.lookup import broadcast_if_small
+from cartlode.plans.staging import no_rows
 from cartlode.sources.files import complete_children, is_complete, write_folder
 
 
@@ -34,7 +36,7 @@ class AppendTable:
 
     def append(self, batch: int, rows: DataFrame) -> None:
         if not self.has(batch):
-            schema = self._empty().drop("batch").schema
+            schema = StructType.fromDDL(self.columns)
             typed = rows.select([F.col(field.name).cast(field.dataType) for field in schema])
             write_folder(typed, self._folder(batch), partition_by=self.partition_by)
 
@@ -43,14 +45,11 @@ class AppendTable:
 
     def read_batches(self, batches: list[int]) -> DataFrame:
         """The rows of the given batches, each with its `batch` number."""
-        empty = self._empty()
+        schema = StructType.fromDDL(f"{self.columns}, batch bigint")
         if not batches:
-            return empty
-        reader = self.spark.read.schema(empty.schema).option("basePath", self.path)
-        return reader.parquet(*map(self._folder, batches)).select(empty.columns)
-
-    def _empty(self) -> DataFrame:
-        return self.spark.createDataFrame([], f"{self.columns}, batch bigint").limit(0)
+            return no_rows(self.spark, schema)
+        reader = self.spark.read.schema(schema).option("basePath", self.path)
+        return reader.parquet(*map(self._folder, batches)).select(schema.names)
 
     def _folder(self, batch: int) -> str:
         return f"{self.path}/batch={batch}"

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cartlode.plans.staging import stage
+from cartlode.plans.staging import no_rows, stage
 from cartlode.sources.files import is_complete
 from cartlode.sources.results import ResultFolder
 
@@ -81,7 +81,7 @@ class StreamJob(ABC):
             # State is committed by reading the batch, which must happen once, on a replay too.
             batch = stage(batch)
         # The union moves the batch from the stream's session to ours, with its adaptive planning.
-        self.apply(self.spark.createDataFrame([], batch.schema).limit(0).union(batch), number)
+        self.apply(no_rows(self.spark, batch.schema).union(batch), number)
 
 
 def first_arrivals(stream: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """The task-side loops against the brute-force definitions, on generated blocks."""
 
-from collections import Counter
+from collections import Counter, defaultdict
 from itertools import combinations
 from unittest.mock import patch
 
@@ -10,7 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from cartlode.kernels import bitmaps, counting, graphs, lattice, matching, pairs, patterns
-from cartlode.kernels.blocks import flatten, members_by
+from cartlode.kernels.blocks import flatten
 from tests import brute_force
 
 examples = settings(deadline=None, derandomize=True, database=None)
@@ -119,15 +119,19 @@ def test_whole_groups_are_mined_exactly(groups):
 @examples
 @given(
     st.lists(st.sets(st.integers(0, 11)), min_size=1),
-    st.builds(pairs.Tiling, st.integers(1, 5), st.integers(0, 4), st.integers(0, 4)),
+    st.builds(pairs.Tiling, st.integers(1, 5), *[st.integers(0, 4)] * 3),
 )
 def test_each_pair_within_reach_is_counted_in_exactly_one_tile(baskets, tiling):
     coded = [[item // 3 << pairs.BAND_SHIFT | item for item in sorted(items)] for items in baskets]
-    common_tiles = [-1 - number % 2 for number in range(len(coded))]
-    block = pa.table({"codes": pa.array(coded, pa.list_(pa.int64())), "_common_tile": common_tiles})
-    dealt = pa.Table.from_batches(pairs.deal(block.to_batches(), tiling))
-    tiles = (dealt.take(members) for _, members in members_by(dealt["_tile"].to_numpy() + 2))
-    found = summed((pairs.count_partners(tile, tiling, 1) for tile in tiles), "code_a", "code_b")
+    hashes = np.arange(len(coded)) - 3
+    block = pa.table({"codes": pa.array(coded, pa.list_(pa.int64())), "basket_hash": hashes})
+    tiles, found = defaultdict(list), Counter()
+    with patch.object(pairs, "_CHUNK_PARTNERS", 8):
+        for batch in pairs.deal(block.to_batches(), tiling):
+            for row in batch.to_pylist():
+                tiles[row["tile"]].append(row)
+        for tile in map(pa.Table.from_pylist, tiles.values()):
+            found += summed(pairs.count_partners(tile, tiling, 1), "code_a", "code_b")
     assert found == Counter(
         (a, b)
         for codes in coded

@@ -7,7 +7,9 @@ from cartlode import baskets_from_lists, count_containing, recommend, recommend_
 from cartlode.operators.chaining import close_baskets
 from cartlode.operators.containment import count_containing_any, count_containing_per
 from cartlode.operators.cover import greedy_cover
+from cartlode.operators.evaluation import rule_deviations
 from cartlode.operators.itemsets import tag_baskets
+from cartlode.operators.mining import frequent_itemsets
 from cartlode.operators.recommend import recommend_with_fallback
 from cartlode.operators.rules import reachable_rules
 from cartlode.sources.dataset import Dataset
@@ -17,6 +19,7 @@ from tests.helpers import mapping, physical_plan, rows, rule_table, table
 BASKETS = brute_force.random_baskets(90)
 RULES = brute_force.rules(brute_force.itemsets(BASKETS, 9))
 LISTED = [*brute_force.subsets("bcde"), ("a", "unknown"), ()]
+SHOP_COLUMNS = "basket_id bigint, items array<string>, shop int"
 
 
 @pytest.fixture
@@ -77,7 +80,7 @@ def test_new_items_are_ranked_by_their_best_rule(spark, baskets, either_plan):
 def test_overall_rules_step_in_where_a_shop_has_no_match(spark, either_plan):
     users = [(1, ["a"], 1), (2, ["b"], 1), (3, ["a"], 2), (4, ["a"], None), (5, ["z"], 1)]
     answers = recommend_with_fallback(
-        table(spark, "basket_id bigint, items array<string>, shop int", users),
+        table(spark, SHOP_COLUMNS, users),
         rule_table(spark, [(["a"], "own", 0.1, 0)]).withColumn("shop", F.lit(1)),
         rule_table(spark, [(["a"], "overall", 0.9, 0), (["b"], "overall", 0.9, 0)]),
         within="shop",
@@ -118,3 +121,14 @@ def test_recommending_reads_two_columns_and_shuffles_nothing(spark, data_root):
     plan = physical_plan(recommend(users, rule_table(spark, RULES)))
     assert "Exchange" not in plan
     assert "ReadSchema: struct<line_id:bigint,line_text:string>" in plan
+
+
+def test_a_shop_where_a_rule_never_holds_stands_out(spark, either_plan):
+    usual = [["a", "b"]] * 24 + [["a"]] * 6
+    shops = {1: usual, 2: usual, 3: usual, 4: [["a"]] * 25, 5: [["a"]] * 5}
+    sales = [(basket, shop) for shop, own in shops.items() for basket in own]
+    baskets = table(spark, SHOP_COLUMNS, [(number, *sale) for number, sale in enumerate(sales)])
+    found = rule_deviations(baskets, frequent_itemsets(baskets, 0.5), "shop", 2.5, min_matches=20)
+    assert rows(found, "shop", "consequent", "confidence", "n_matched", "n_hits", "z_score") == [
+        (4, "b", 0.6, 25, 0, pytest.approx(-15 / 6**0.5))
+    ]

@@ -15,11 +15,12 @@ from cartlode import (
     with_item_lists,
 )
 from cartlode.operators import mining
-from cartlode.operators.itemsets import thresholds_for_budgets
 from cartlode.operators.lattice import next_candidates
+from cartlode.queries.mining import support_for_itemset_budget
 from cartlode.sources.dataset import Dataset
 from tests import brute_force
 from tests.helpers import mapping, rows, table
+from tests.odd_tables import DIRTY_LINES, write_tables
 
 BASKETS = brute_force.random_baskets(150)
 GROUPED_COLUMNS = "basket_id bigint, items array<string>, shop int"
@@ -66,6 +67,12 @@ def test_edge_collections(spark, baskets, support, expected):
     assert mapping(found, "items", "freq") == expected
 
 
+@pytest.mark.parametrize("columns", ["items array<string>", "basket_id int, items array<int>"])
+def test_other_shapes_than_baskets_are_refused(spark, columns):
+    with pytest.raises(ValueError, match="baskets need"):
+        frequent_itemsets(table(spark, columns, []), 0.5)
+
+
 def test_a_retried_task_counts_nothing_twice(spark):
     def fail_first_attempt(batches):
         yield from batches
@@ -139,15 +146,16 @@ def test_itemsets_around_one_item(spark, item):
     assert mapping(found, "items", "freq") == expected
 
 
-@pytest.mark.parametrize("baskets", [BASKETS, [["a", "b", "c"]] * 2, []])
-def test_a_budget_gets_the_lowest_threshold_that_fits(spark, baskets):
-    budgets, expected = [1, 7, 40, 2000], {}
-    for budget in budgets:
+@pytest.mark.parametrize("lines", [[*map(" ".join, BASKETS), *DIRTY_LINES], ["a b c d e f g"], []])
+def test_a_budget_gets_the_lowest_threshold_that_fits(spark, tmp_path, lines):
+    baskets, expected = [brute_force.tokens(line or "") for line in lines], {}
+    for budget in (100, 2_000, 20_000):
         min_count = 1
         while len(itemsets := brute_force.itemsets(baskets, min_count)) > budget:
             min_count += 1
         expected[budget] = (min_count, len(itemsets), max(map(len, itemsets), default=0))
-    found = thresholds_for_budgets(baskets_from_lists(spark, baskets), budgets)
+    write_tables(tmp_path, {"term_lines": enumerate(lines)})
+    found = support_for_itemset_budget(spark, str(tmp_path))
     assert mapping(found, "budget", "min_count n_itemsets max_items") == expected
 
 

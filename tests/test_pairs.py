@@ -14,7 +14,7 @@ from tests.helpers import mapping, table
 
 @pytest.mark.parametrize("min_balance", [0, 0.3])
 def test_pairs_of_common_and_rare_items_are_counted_exactly(spark, either_plan, min_balance):
-    baskets = brute_force.random_baskets(600, items="abcdefghijklmnopqrstuvwxyz")
+    baskets = brute_force.random_baskets(3400, items="abcdefghijklmnopqrstuvwxyz")
     baskets += [["rare", "twin", "a"]] * 2
     counts = brute_force.itemsets(baskets, 2)
     pairs = {
