@@ -87,7 +87,8 @@ def rules(name: str = "rules", source: str = "itemsets") -> str:
             whole.freq / c.freq AS score, whole.freq / a.freq AS confidence
         FROM (
             SELECT *, list_filter(items, lambda item: item <> consequent) AS rest
-            FROM (SELECT *, unnest(items) AS consequent FROM {source})) AS whole
+            FROM (SELECT *, unnest(items) AS consequent FROM {source} WHERE len(items) > 1)
+        ) AS whole
         LEFT JOIN {source} AS a ON a.grp = whole.grp AND a.items = rest
         LEFT JOIN {source} AS c ON c.grp = whole.grp AND c.items = [consequent])"""
 
