@@ -1,5 +1,7 @@
 """A stored table of frequent itemsets that follows deliveries of new baskets."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,6 +13,8 @@ from cartlode.sources.tables import AppendTable, KeyedTable
 
 _COLUMNS = "items array<string>, freq bigint, n_baskets bigint"
 
+_log = logging.getLogger(__name__)
+
 
 class ItemsetTable:
     """The frequent itemsets of all baskets delivered so far, as if they were mined afresh.
@@ -40,6 +44,7 @@ class ItemsetTable:
             stored = self._watched.read_batches(previous).drop("batch")
             watched = self._watch.advance(stored, delivery)
             if watched.isEmpty():
+                _log.info("delivery %d outgrew the watch list; mining afresh", number)
                 watched = self._mine(earlier.unionByName(delivery))
         self._watched.append(number, watched)
         frequent = watched.where(self._watch.is_frequent).drop("is_edge")

@@ -1 +1,4 @@
-"""The inner loops that run inside Spark tasks, each on one bounded block of Arrow data."""
+"""The inner loops that run inside Spark tasks, each on one bounded block of Arrow data.
+
+None of them sees more than its block. The operators divide the data and combine the results.
+"""

@@ -20,6 +20,8 @@ _LEAST_SAMPLE_COUNT = 16
 
 
 class _Level(NamedTuple):
+    """The counted itemsets of one size, each a row of `members`."""
+
     members: np.ndarray
     freq: np.ndarray
     is_frequent: np.ndarray
@@ -53,7 +55,10 @@ class _Block:
     def levels(
         self, thresholds: np.ndarray, max_size: int | None, max_candidates: int, max_found=np.inf
     ) -> Iterator[_Level]:
-        """Count size by size, joining frequent sets that differ only in their last item."""
+        """Count size by size, joining frequent sets that differ only in their last item.
+
+        The search is cut off before a size with over `max_candidates`, or past `max_found` sets.
+        """
         needed = thresholds[self.group]
         # Near misses are listed too, so that the items left unlisted are far from frequent.
         listed = np.flatnonzero(self.freq >= needed / np.where(self.is_pilot[self.group], 4, 1))
@@ -62,6 +67,7 @@ class _Block:
         row_of[listed] = np.arange(len(listed))
         bits = None
 
+        # The sets of a family share their group and all items but the last, and lie together.
         members, freq, family = listed[:, None], self.freq[listed], self.group[listed]
         while len(members):
             is_frequent = freq >= needed[members[:, 0]]
@@ -78,6 +84,7 @@ class _Block:
             if bits is None:
                 shape = len(listed) + 1, self.sizes.max()
                 bits = pack(row_of[self._rows], self._columns, *shape)
+            # Each frequent set founds a family: itself with the last item of each later sibling.
             family = np.repeat(following - 1, n_siblings)
             added = parents[ranges(following, n_siblings), -1]
             members = np.column_stack([parents[family], added])

@@ -5,6 +5,7 @@ frequent ones as soon as none of its edges, the itemsets whose extensions were n
 frequent itself. The wildcard row (null `items`) is the edge that stands for all unlisted items.
 """
 
+import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import Protocol
@@ -19,6 +20,8 @@ from cartlode.plans.limits import Limits
 from cartlode.plans.lookup import join_lookup
 from cartlode.plans.staging import stage
 
+_log = logging.getLogger(__name__)
+
 
 class Source(Protocol):
     """The baskets of one or more collections that are mined together.
@@ -134,6 +137,7 @@ def settle(
         if edges.isEmpty():
             return counted.where(~is_wildcard)
 
+        _log.info("the candidates so far may miss an itemset; taking another pass")
         wildcards = edges.where(is_wildcard)
         if (min_count := _lowest_threshold(wildcards)) is not None:
             # An unlisted item may qualify. That is settled first, as it adds to every extension.

@@ -11,6 +11,7 @@ baskets causes no skew, and one collection is mined without shuffling its basket
 The method is that of Toivonen, "Sampling Large Databases for Association Rules" (1996).
 """
 
+import logging
 import math
 from collections.abc import Callable, Iterator
 from contextlib import nullcontext
@@ -35,6 +36,8 @@ from cartlode.sources.baskets import holds, require_baskets, with_item_lists
 _PILOT_HITS = 500
 _PILOT_SEED = 1
 
+_log = logging.getLogger(__name__)
+
 
 def frequent_itemsets(
     baskets: DataFrame,
@@ -58,6 +61,7 @@ def frequent_itemsets(
     with cached(baskets) if cache else nullcontext():
         source = Collection(baskets, baskets.count() if n_baskets is None else n_baskets)
         min_count = support.count(source.n_baskets)
+        _log.info("mining the itemsets in %d or more of %d baskets", min_count, source.n_baskets)
         # A larger pilot means fewer candidates to count, which pays in a large collection.
         hits = min(max(min_count // 100, _PILOT_HITS), 4 * _PILOT_HITS)
         pilot_size = _pilot_size(min_count / max(source.n_baskets, 1), limits, hits)

@@ -96,16 +96,21 @@ def productive_rules(itemsets: DataFrame) -> DataFrame:
     antecedent less one item, and a containment join finds the best rule within those.
     """
     rules = stage(association_rules(itemsets))
-    shortened = rules.withColumn("left_out", F.explode("antecedent")).withColumn(
+    patterns = rules.select(
+        F.col("antecedent").alias("items"),
+        "consequent",
+        F.col("confidence").alias("best"),
+        F.size("antecedent").alias("best_size"),
+    )
+    antecedents = rules.withColumns(dict.fromkeys(["basket_id", "items"], F.col("antecedent")))
+    priority = [-F.col("best"), F.col("best_size")]
+    compared = stage(best_matches(antecedents, patterns, priority, within="consequent"))
+    best_within = compared.select(F.col("antecedent").alias("items"), "consequent", "best")
+
+    unbeaten = compared.where(F.col("best_size") == F.size("antecedent")).drop("best")
+    shortened = unbeaten.withColumn("left_out", F.explode("antecedent")).withColumn(
         "items", F.array_remove("antecedent", F.col("left_out"))
     )
-    patterns = rules.select(F.col("antecedent").alias("items"), "consequent", "confidence")
-    best_within = best_matches(
-        patterns.select(F.col("items").alias("basket_id"), "items", "consequent"),
-        patterns,
-        [-F.col("confidence")],
-        within="consequent",
-    ).select(F.col("basket_id").alias("items"), "consequent", F.col("confidence").alias("best"))
     base_rate = F.col("consequent_freq") / F.col("n_baskets")
     return (
         shortened.join(best_within, ["items", "consequent"], "left")

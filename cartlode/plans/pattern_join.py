@@ -5,6 +5,7 @@ small are broadcast, and the baskets are never shuffled. Otherwise both sides ar
 of bounded size and cogrouped into tiles, however large a single group is.
 """
 
+import logging
 from collections.abc import Callable, Iterable, Iterator
 from typing import NamedTuple
 
@@ -24,6 +25,8 @@ Kernel = Callable[[pa.Table, Iterable[pa.RecordBatch]], Iterator[pa.Table]]
 # Most grouped patterns are of no concern to a given basket, so shuffling pays sooner for them.
 _GROUPED_SHARE = 1 / 10
 
+_log = logging.getLogger(__name__)
+
 
 class Joined(NamedTuple):
     """What the kernel returned, and whether a basket met its patterns in several shards."""
@@ -60,7 +63,8 @@ class TiledPatterns:
     """Patterns of any number, which meet the baskets in a shuffle. Used like `SharedPatterns`."""
 
     def __init__(self, patterns: DataFrame, within: str | None) -> None:
-        self._patterns = stage(patterns.withColumn("_pattern", F.monotonically_increasing_id()))
+        spread = patterns.hint("rebalance")
+        self._patterns = stage(spread.withColumn("_pattern", F.monotonically_increasing_id()))
         # Inside a struct, a null group joins like any other.
         self._group = F.struct((F.col(within) if within else F.lit(0)).alias("key"))
 
@@ -101,6 +105,7 @@ def distribute(patterns: DataFrame, within: str | None = None) -> SharedPatterns
         patterns = stage(patterns)
     collected = collect_if_small(patterns, _GROUPED_SHARE if within else 1)
     if collected is None:
+        _log.info("too many patterns to broadcast; shuffling the baskets to them")
         return TiledPatterns(patterns, within)
     return SharedPatterns(patterns, collected)
 

@@ -1,5 +1,6 @@
 """Writing folders on any Hadoop-compatible file system, and asking which writes have finished."""
 
+import logging
 import re
 import uuid
 from datetime import datetime, timezone
@@ -10,6 +11,8 @@ REPLACED = "_replaced"
 
 _MARKER = "_SUCCESS"
 
+_log = logging.getLogger(__name__)
+
 
 def write_folder(
     rows: DataFrame, path: str, file_format: str = "parquet", partition_by: str | None = None
@@ -26,6 +29,7 @@ def write_folder(
         writer = rows.hint("rebalance", partition_by).write.partitionBy(partition_by)
     writer.format(file_format).option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
 
+    _log.info("writing %s", path)
     spark = rows.sparkSession
     file_system, target = _resolve(spark, path)
     if not file_system.exists(target):
@@ -36,6 +40,7 @@ def write_folder(
     writer.save(f"{kept}-successor")
     _rename(spark, path, kept)
     _rename(spark, f"{kept}-successor", path)
+    _log.info("the earlier %s is kept as %s", path, kept)
 
 
 def is_complete(spark: SparkSession, path: str) -> bool:

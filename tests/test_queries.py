@@ -1,8 +1,10 @@
 """Every ready-made query with a fixed result, against its SQL."""
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from cartlode.queries.catalog import QUERIES, SQL
+from cartlode.sources.files import write_folder
 from tests.helpers import assert_same_rows, physical_plan, run_sql
 from tests.odd_tables import odd_rows, write_tables
 
@@ -36,6 +38,11 @@ ON_EMPTY_TABLES = [
 ]
 
 
+def write_and_stop(*arguments, **options):
+    write_folder(*arguments, **options)
+    raise RuntimeError("stopped on purpose after the first table of a batch")
+
+
 def check(spark, name, data_dir, **options):
     result = QUERIES[name](spark, str(data_dir), **options)
     assert_same_rows(result, run_sql(data_dir, SQL[name]))
@@ -58,7 +65,9 @@ def test_query_equals_its_sql_on_empty_tables(spark, empty_dir, name):
     check(spark, name, empty_dir)
 
 
-@pytest.mark.parametrize("name", ["stream_recommend", "stream_rule_monitor", "item_support_ranked"])
+@pytest.mark.parametrize(
+    "name", ["stream_recommend", "stream_rule_monitor", "item_support_ranked", "productive_rules"]
+)
 def test_query_equals_its_sql_when_little_can_be_broadcast(spark, odd_dir, set_limits, name):
     set_limits(broadcast_bytes=1000)
     check(spark, name, odd_dir)
@@ -66,7 +75,7 @@ def test_query_equals_its_sql_when_little_can_be_broadcast(spark, odd_dir, set_l
 
 @pytest.mark.parametrize("name, streamed", STREAMED_TABLES.items())
 def test_stream_resumes_and_replays_without_loss_or_double_counting(
-    spark, tmp_path, name, streamed
+    spark, tmp_path, monkeypatch, name, streamed
 ):
     data_dir, output = tmp_path / "data", tmp_path / "output"
     tables = odd_rows()
@@ -75,9 +84,12 @@ def test_stream_resumes_and_replays_without_loss_or_double_counting(
     check(spark, name, data_dir, output=str(output))
 
     write_tables(data_dir, {streamed: arrivals[1::2]}, part="part-1")
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="on purpose"):
+        patch.setattr("cartlode.sources.tables.write_folder", write_and_stop)
+        QUERIES[name](spark, str(data_dir), output=str(output))
     check(spark, name, data_dir, output=str(output))
 
-    # A stop after the tables were written but before Spark noted it: the batch comes again.
+    # A stop after all tables were written but before Spark noted it: the batch comes again.
     for commit in ("1", ".1.crc"):
         (output / "progress" / "commits" / commit).unlink()
     check(spark, name, data_dir, output=str(output))
