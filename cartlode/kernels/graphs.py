@@ -14,10 +14,16 @@ def contract(batches: Batches) -> Iterator[pa.RecordBatch]:
     for block in blocks(batches):
         names = pc.unique(pa.chunked_array(block["node"].chunks + block["parent"].chunks)).sort()
         ends = np.stack([pc.index_in(column, names).to_numpy() for column in block.columns])
-        root = np.arange(len(names))
-        while ((roots := root[ends])[0] != roots[1]).any():
-            np.minimum.at(root, roots.max(axis=0), roots.min(axis=0))
-            while (root[root] != root).any():
-                root = root[root]
+        root = least_reachable(ends, len(names))
         nodes = np.flatnonzero(root != np.arange(len(names)))
         yield pa.record_batch({"node": names.take(nodes), "parent": names.take(root[nodes])})
+
+
+def least_reachable(ends: np.ndarray, n_nodes: int) -> np.ndarray:
+    """For each node 0, 1, ... the least one it can reach. Each column of `ends` is a link."""
+    root = np.arange(n_nodes)
+    while ((roots := root[ends])[0] != roots[1]).any():
+        np.minimum.at(root, roots.max(axis=0), roots.min(axis=0))
+        while (root[root] != root).any():
+            root = root[root]
+    return root

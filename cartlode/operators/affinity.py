@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartlode.kernels.graphs import contract
+from cartlode.plans.components import components
 from cartlode.plans.lookup import join_lookup
 from cartlode.plans.staging import stage
 
@@ -14,7 +14,7 @@ def linked_groups(links: DataFrame) -> DataFrame:
     `group_item` is the first item of the group in code-point order.
     """
     links = stage(links.select("item_a", "item_b").hint("rebalance", "item_a"))
-    stars = _stars(links.toDF("parent", "node"))
+    stars = components(links)
     sizes = stage(stars.groupBy("parent").agg((F.count("*") + 1).alias("freq")))
     members = stars.unionByName(sizes.select("parent", F.col("parent").alias("node")))
     grouped = join_lookup(members, sizes, ["parent"], key_counts=sizes).select(
@@ -24,32 +24,3 @@ def linked_groups(links: DataFrame) -> DataFrame:
     )
     ends = links.select(F.explode(F.array("item_a", "item_b")).alias("item"))
     return grouped.join(ends.groupBy("item").agg(F.count("*").alias("n_links")), "item")
-
-
-def _stars(edges: DataFrame) -> DataFrame:
-    """Rewire the edges until every `node` points straight at the least item of its component.
-
-    Each partition is contracted on its own first. What is left is closed by the large-star and
-    small-star steps of Kiveris et al., "Connected Components in MapReduce and Beyond" (2014),
-    whose number grows only with the logarithm of a chain's length.
-    """
-    edges = stage(edges.mapInArrow(contract, "node string, parent string"))
-    while not _is_forest_of_stars(edges):
-        lowest = _lowest_parents(edges).withColumnRenamed("node", "parent")
-        lifted = join_lookup(edges, lowest, ["parent"], "left")
-        edges = stage(lifted.select("node", F.coalesce("lowest", "parent").alias("parent")))
-
-        joined = join_lookup(edges, _lowest_parents(edges), ["node"])
-        moved = F.when(F.col("parent") == F.col("lowest"), F.col("node")).otherwise(F.col("parent"))
-        edges = stage(joined.select(moved, "lowest").toDF("node", "parent").distinct())
-    return edges
-
-
-def _lowest_parents(edges: DataFrame) -> DataFrame:
-    return stage(edges.groupBy("node").agg(F.min("parent").alias("lowest")))
-
-
-def _is_forest_of_stars(edges: DataFrame) -> bool:
-    """Whether no node has two parents, and no parent has one of its own."""
-    mentions = edges.select("node").union(edges.select("parent").distinct())
-    return mentions.groupBy("node").count().where(F.col("count") > 1).isEmpty()
