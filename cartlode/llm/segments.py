@@ -125,7 +125,7 @@ class Windows:
 
     def _choose_anchors(self, chunk: np.ndarray) -> np.ndarray:
         """The position of each window's anchor: the leftmost of its least hashes."""
-        hashes, covered = numbers_at_each_byte(chunk, "<u4") * _MULTIPLIER, 4
+        hashes, covered = numbers_at_each_byte(chunk, "<u4")[:-3] * _MULTIPLIER, 4
         while covered < self.anchor_bytes:
             hashes = ((hashes ^ hashes >> 15)[:-covered] + hashes[covered:]) * _MULTIPLIER
             covered *= 2
