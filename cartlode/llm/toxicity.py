@@ -9,7 +9,7 @@ A term counts by its presence, so a toxic passage weighs the same in a text of a
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 import numpy as np
@@ -133,16 +133,20 @@ def _fit_link(texts: Lists, earlier: np.ndarray, targets: np.ndarray) -> _Link:
     if not targets[known].any():
         return _Link(np.empty(0, np.int32), Linear(np.zeros(earlier.shape[1]), -np.inf))
     texts = Lists(texts.values[np.repeat(known, texts.counts)], texts.counts[known])
-    terms = _telling_terms(texts, targets[known] >= 0.5)
+    terms, log_odds = _telling_terms(texts, targets[known] >= 0.5)
+    # Scaled by its log odds ratio, a rare but sure term is held back less than a vague one.
+    scales = np.append(log_odds, np.ones(earlier.shape[1]))
     features = _features(texts, terms, earlier[known])
-    return _Link(terms, fit_logistic(features, targets[known], _PENALTY))
+    scaled = replace(features, values=features.values * scales[features.columns])
+    weights, bias = fit_logistic(scaled, targets[known], _PENALTY)
+    return _Link(terms, Linear(weights * scales, bias))
 
 
-def _telling_terms(texts: Lists, is_positive: np.ndarray) -> np.ndarray:
-    """The terms that positive texts have more often than chance explains, by a G-test.
+def _telling_terms(texts: Lists, is_positive: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The terms that positive texts have more often than by chance, and their log odds ratios.
 
-    Of n unrelated terms hardly one scores above 2 ln n. Leaving those out keeps thousands of small
-    chance weights from adding up in long texts.
+    In a G-test, the k-th best of n unrelated terms hardly ever scores above 2 ln (n / k). Leaving
+    those out keeps thousands of small chance weights from adding up in long texts.
     """
     n_with = np.bincount(texts.values)
     terms = np.flatnonzero(n_with > 1)
@@ -158,4 +162,7 @@ def _telling_terms(texts: Lists, is_positive: np.ndarray) -> np.ndarray:
     evidence = 2 * (apart - log_likelihood(n_positive, n_texts))
     evidence[hits * n_texts <= n_with * n_positive] = 0
     best = np.argsort(-evidence, kind="stable")[:_MAX_TERMS]
-    return np.sort(terms[best[evidence[best] > 2 * np.log(len(terms) + 1)]]).astype(np.int32)
+    by_chance = 2 * np.log(len(terms) / np.arange(1, len(best) + 1))
+    chosen = np.sort(best[np.logical_and.accumulate(evidence[best] > by_chance)])
+    odds = (hits + 0.5) / (n_with - hits + 0.5) * (n_texts - n_positive + 0.5) / (n_positive + 0.5)
+    return terms[chosen].astype(np.int32), np.log(odds[chosen])
