@@ -1,9 +1,9 @@
 """Tokenizing documents, and cutting them into pieces that fit into a training sequence."""
 
-import json
-import os
+import re
+import string
+import struct
 from collections.abc import Iterator
-from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -11,6 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from cartlode.kernels.blocks import Batches, offsets_of, ranges
 from cartlode.llm.frames import per_worker, text_blocks, whole_text
@@ -20,6 +21,9 @@ from cartlode.llm.words import bytes_of, cut_bytes
 TOKEN_ID = np.dtype("<u4")
 
 _PIECE_COLUMNS = "doc_id long, piece int, start long, length long, token_ids binary"
+_LATIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ɏ]*")
+# A byte-level vocabulary writes the bytes that are invisible in Latin-1 as U+0100 and onwards.
+_BYTE_SIGNS = {byte: 0x100 + n for n, byte in enumerate([*range(0x21), *range(0x7F, 0xA1), 0xAD])}
 
 
 def token_pieces(
@@ -66,16 +70,15 @@ def _pieces(doc_ids: pa.Array, ids: np.ndarray, sizes: np.ndarray, capacity: int
 
 
 class _Encoder:
-    """Encodes blocks of texts, word by word where the tokenizer is known to allow that."""
+    """Encodes blocks of texts: word by word for a plain byte-level tokenizer, else text by text."""
 
     def __init__(self, definition: str) -> None:
-        # Spark gives a task one core.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._splits_at_spaces = _splits_at_spaces(json.loads(definition))
-        self._memo = WordMemo(self._word_starts, self._encode_words)
+        self._is_byte_level = _is_plain_byte_level(self._tokenizer)
+        self._is_boundary = _boundaries(self._tokenizer) & self._is_byte_level
+        self._memo = WordMemo(self._word_starts, self._encode_words, pa.binary())
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and where each text's start and the last one's end."""
@@ -83,30 +86,47 @@ class _Encoder:
         data, offsets = bytes_of(words)
         return data.view(TOKEN_ID), offsets[first_words] // TOKEN_ID.itemsize
 
-    def _encode_words(self, words: list[str]) -> pa.Array:
-        # An encoding takes hundreds of bytes a token, so only a few are held at once.
-        batches = (words[start : start + 1024] for start in range(0, len(words), 1024))
-        encode = self._tokenizer.encode_batch_fast
-        lists = [one.ids for batch in batches for one in encode(batch, add_special_tokens=False)]
-        ids = np.fromiter(chain.from_iterable(lists), TOKEN_ID)
-        return cut_bytes(ids, offsets_of([len(one) for one in lists]) * TOKEN_ID.itemsize)
+    def _encode_words(self, words: list[str]) -> Iterator[bytes]:
+        merge = self._tokenizer.model.tokenize
+        for word in words:
+            if self._is_byte_level and _LATIN_WORD.fullmatch(word):
+                # There is nothing to split, and skipping that step is three times as fast.
+                spelled = word.encode().decode("latin-1").translate(_BYTE_SIGNS)
+                ids = [token.id for token in merge(spelled)]
+            else:
+                ids = self._tokenizer.encode(word, add_special_tokens=False).ids
+            yield struct.pack(f"<{len(ids)}I", *ids)
 
     def _word_starts(self, data: np.ndarray) -> np.ndarray:
-        """The spaces after a character from `!` to `~` or U+00C0 to U+07FF, none of them blank."""
-        after_visible = np.zeros(len(data), bool)
-        if self._splits_at_spaces:
-            after_visible[1:] = (data[:-1] >= ord("!")) & (data[:-1] <= ord("~"))
-            after_visible[2:] |= data[:-2] >= 0xC3
-        return after_visible & (data == ord(" "))
+        is_start = np.zeros(len(data), bool)
+        is_start[1:] = self._is_boundary[data[:-1].astype(np.uint16) << 8 | data[1:]]
+        return is_start
 
 
-def _splits_at_spaces(definition: dict) -> bool:
-    """Whether no token can reach from a visible character to a space after it."""
-    splitter = definition["pre_tokenizer"] or {}
+def _is_plain_byte_level(tokenizer: Tokenizer) -> bool:
+    splitter, added = tokenizer.pre_tokenizer, tokenizer.get_added_tokens_decoder().values()
     return (
-        definition["normalizer"] is None
-        and splitter.get("type") == "ByteLevel"
-        and splitter.get("use_regex", True)
-        and not splitter["add_prefix_space"]
-        and not any(" " in one["content"] or one["rstrip"] for one in definition["added_tokens"])
+        tokenizer.normalizer is None
+        and isinstance(splitter, ByteLevel)
+        and splitter.use_regex
+        and not splitter.add_prefix_space
+        and not any(one.rstrip or one.single_word for one in added)
+        and not any(_LATIN_WORD.fullmatch(one.content) for one in added)
     )
+
+
+def _boundaries(tokenizer: Tokenizer) -> np.ndarray:
+    """For each pair of bytes, whether a byte-level tokenizer is sure to split a text between them.
+
+    Outside its added tokens, it never joins a visible character to a blank after it, nor a letter
+    or a digit to punctuation after it.
+    """
+    table = np.zeros((256, 256), bool)
+    blank_ends = {chr(code).encode()[-1] for code in range(0x3001) if chr(code).isspace()}
+    table[np.ix_(sorted(set(range(ord("!"), 0xC0)) - blank_ends), list(b" \n"))] = True
+    alphanumeric = (string.ascii_letters + string.digits).encode()
+    table[np.ix_(list(alphanumeric), list(string.punctuation.encode()))] = True
+    for token in tokenizer.get_added_tokens_decoder().values():
+        content = list(token.content.encode())
+        table[content[:-1], content[1:]] = False
+    return table.ravel()

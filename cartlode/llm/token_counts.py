@@ -6,6 +6,7 @@ only the best score and the number of pieces to each position: no back-pointers
 
 import math
 import re
+from functools import partial
 from pathlib import Path
 
 import ahocorasick
@@ -85,17 +86,14 @@ class _TextCounter:
         ordinary = (n for n in ids if not any(is_special(n) for is_special in special))
         scores = {model.id_to_piece(n): model.get_score(n) for n in ordinary}
         self._pieces_span_words = any(re.search(f"[^{_SPACE}]{_SPACE}", piece) for piece in scores)
-        self._counter = PieceCounter(scores, any(map(model.is_byte, ids)))
-        self._memo = WordMemo(self._word_starts, self._count_words)
+        counter = PieceCounter(scores, any(map(model.is_byte, ids)))
+        self._memo = WordMemo(self._word_starts, partial(map, counter.count), pa.int64())
 
     def __call__(self, texts: pa.Array) -> pa.Array:
         normalized = pa.array(map(self._model.normalize, texts.to_pylist()), pa.string())
         counts, offsets = self._memo(normalized)
         return pa.array(np.diff(offsets_of(counts.to_numpy())[offsets]))
 
-    def _count_words(self, words: list[str]) -> pa.Array:
-        return pa.array(map(self._counter.count, words), pa.int32())
-
     def _word_starts(self, data: np.ndarray) -> np.ndarray:
         is_space = np.zeros(len(data), bool)
         if not self._pieces_span_words:

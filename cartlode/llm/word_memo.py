@@ -1,15 +1,18 @@
 """Tokenizing each distinct word once, since a corpus repeats its words far more than its texts."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
 import numpy as np
 import pyarrow as pa
 
 from cartlode.llm.words import bytes_of, cut_bytes
 
-# Looking a block up costs time in proportion to the memo too, so blocks should be this large.
+# Only a block's distinct words reach Python, so larger blocks than usual pay.
 MEMO_BLOCK_BYTES = 4 << 20
-_MAX_BYTES = 16 << 20
+
+# Together these keep a memo below about 100 MB. Common words are met first, so they are in it.
+_MAX_WORDS = 600_000
+_MAX_WORD_BYTES = 24
 
 
 class WordMemo:
@@ -20,10 +23,13 @@ class WordMemo:
     """
 
     def __init__(
-        self, cuts: Callable[[np.ndarray], np.ndarray], compute: Callable[[list[str]], pa.Array]
+        self,
+        cuts: Callable[[np.ndarray], np.ndarray],
+        compute: Callable[[list[str]], Iterable],
+        result_type: pa.DataType,
     ) -> None:
-        self._cuts, self._compute = cuts, compute
-        self._words, self._results = pa.array([], pa.binary()), compute([])
+        self._cuts, self._compute, self._result_type = cuts, compute, result_type
+        self._known: dict[bytes, object] = {}
 
     def __call__(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
         """The result for each word in order, and where each text's start and the last one's end."""
@@ -32,12 +38,13 @@ class WordMemo:
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
 
-        n_known = len(self._words)
-        encoded = pa.concat_arrays([self._words, cut_bytes(data, cuts)]).dictionary_encode()
-        words, codes = encoded.dictionary, encoded.indices[n_known:]
-        fresh = self._compute(words[n_known:].cast(pa.string()).to_pylist())
-        results = pa.concat_arrays([self._results, fresh])
-        # Words are held in order of first sight, so the common ones stay.
-        n_kept = len(words) * _MAX_BYTES // max(_MAX_BYTES, words.nbytes + results.nbytes)
-        self._words, self._results = words[:n_kept], results[:n_kept]
-        return results.take(codes), np.searchsorted(cuts, offsets)
+        encoded = cut_bytes(data, cuts).dictionary_encode()
+        words = encoded.dictionary.to_numpy(zero_copy_only=False).tolist()
+        results = list(map(self._known.get, words))
+        unknown = [code for code, result in enumerate(results) if result is None]
+        for code, result in zip(unknown, self._compute([words[code].decode() for code in unknown])):
+            results[code] = result
+            if len(self._known) < _MAX_WORDS and len(words[code]) <= _MAX_WORD_BYTES:
+                self._known[words[code]] = result
+        in_order = pa.array(results, self._result_type).take(encoded.indices)
+        return in_order, np.searchsorted(cuts, offsets)

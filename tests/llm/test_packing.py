@@ -15,7 +15,7 @@ from cartlode.llm.pieces import TOKEN_ID, token_pieces
 from tests.llm import brute_force
 from tests.llm.samples import collected, documents, prose, with_clashing_columns
 
-AWKWARD = ["a", "'s", "'", " ", "  ", "\n", "\xa0", "\x85", "\u2003", "é", "日", "7", "<|endoftext|>"]
+AWKWARD = [*"at7'.| \n\x1c\xa0\x85\u2003é×日", "'s", "  ", "<|endoftext|>"]
 
 
 def ids_of(row):

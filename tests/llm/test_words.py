@@ -1,5 +1,7 @@
 """Splitting and hashing blocks of texts."""
 
+from functools import partial
+
 import numpy as np
 import pyarrow as pa
 from hypothesis import given, settings
@@ -35,10 +37,8 @@ def test_blocks_cover_all_rows_and_end_after_a_long_text():
 
 
 def test_a_full_memo_forgets_words_but_stays_right(monkeypatch):
-    monkeypatch.setattr(word_memo, "_MAX_BYTES", 60)
-    memo = word_memo.WordMemo(
-        lambda data: data == ord(" "), lambda words: pa.array(map(len, words), pa.int32())
-    )
+    monkeypatch.setattr(word_memo, "_MAX_WORDS", 3)
+    memo = word_memo.WordMemo(lambda data: data == ord(" "), partial(map, len), pa.int32())
     for _ in range(3):
         lengths, offsets = memo(pa.array(["a bb ccc dddd eeeee ffffff bb", "", "ggggggg a"]))
         assert lengths.to_pylist() == [1, 3, 4, 5, 6, 7, 3, 7, 2]
