@@ -21,11 +21,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cartlode.kernels.blocks import Batches, nest, offsets_of
+from cartlode.kernels.blocks import Batches, nest
 from cartlode.kernels.graphs import least_reachable
-from cartlode.llm.frames import KEY, keyed, map_texts, stage_and_release, unpacked
+from cartlode.llm.frames import KEY, KEY_COLUMNS, keyed, map_texts, stage_and_release, unpacked
 from cartlode.llm.sketches import Banding, similar_pairs
-from cartlode.llm.words import shingle_sets
+from cartlode.llm.words import Lists, shingle_sets
 from cartlode.plans.components import components
 from cartlode.plans.lookup import join_lookup
 
@@ -116,17 +116,16 @@ def _groups(documents: DataFrame, sketches: DataFrame, rule: Resemblance) -> Dat
     crowded = members.groupBy("pivot").agg(_n_parts(rule).alias("n_parts"))
     crowded = stage_and_release(crowded.where(F.col("n_parts") > 1))
     members = join_lookup(members, crowded, ["pivot"], "left")
-    links = _links_within(_pivot_tiles(members), texts, rule)
+    links = _links_within(_filled(_pivot_tiles(members), texts), rule)
     groups = _closed(links.union(sketches.where(is_copy).select("doc", "first")))
     if crowded.isEmpty():
         return groups
 
-    undecided = members.where(F.col("n_parts") > 1).select(_MEMBER).distinct()
-    undecided = undecided.join(groups, "doc", "left")
+    split_tiles = _filled(_pivot_tiles(members.where(F.col("n_parts") > 1)), texts)
+    undecided = _against_pivot(split_tiles, rule).join(groups, "doc", "left")
     undecided = stage_and_release(undecided.withColumn("component", F.coalesce("component", "doc")))
-    prefixes = _prefix_buckets(join_lookup(texts, undecided, KEY).distinct(), rule)
-    links = _links_within(_tiles_between_groups(_neighbourhoods(prefixes), rule), texts, rule)
-    return _closed(links.union(groups))
+    tiles = _tiles_between_groups(_neighbourhoods(_prefix_buckets(undecided, rule)), rule)
+    return _closed(_links_within(_filled(tiles, texts), rule).union(groups))
 
 
 def _closed(links: DataFrame) -> DataFrame:
@@ -158,31 +157,31 @@ def _pivot_tiles(members: DataFrame) -> DataFrame:
     return members.select(*KEY, "pivot", F.explode(parts).alias("tile"))
 
 
-def _prefix_buckets(texts: DataFrame, rule: Resemblance) -> DataFrame:
-    """Buckets in which every linked pair from two components meets: by its rarest common shingle.
+def _prefix_buckets(members: DataFrame, rule: Resemblance) -> DataFrame:
+    """Buckets in which linked neighbours from two components meet: by their rarest common shingle.
 
-    A shingle can be that one only if it occurs in two components, and if it and the document's
-    commoner such shingles are enough for a link with the smallest set that holds it.
+    A shingle can be that one only if two components have it, and if it and the member's commoner
+    such shingles are enough for a link with the smallest set that holds it. All that a member has
+    in common with its pivot counts as a single heavy shingle, so a near copy takes few rows.
     """
-
-    def shingle(texts: pa.Array) -> pa.Array:
-        sets = shingle_sets(texts, rule.shingle_words)
-        return nest(pa.array(sets.values.view(np.int64)), sets.counts)
-
-    sets = texts.select(*_MEMBER, "component", map_texts(shingle, "array<long>").alias("bucket"))
-    shingles = stage_and_release(sets).withColumn("bucket", F.explode("bucket"))
-    bridges = shingles.groupBy("bucket").agg(
+    listed = F.posexplode(F.array_prepend("novel", F.xxhash64("pivot"))).alias("place", "shingle")
+    weight = F.when(F.col("place") == 0, F.col("n_shingles") - F.size("novel")).otherwise(1)
+    shingles = members.select("*", listed).withColumn("weight", weight).drop("novel")
+    key = ["pivot", "shingle"]
+    bridges = shingles.groupBy(key).agg(
         F.count("*").alias("freq"),
         F.min("n_shingles").alias("smallest"),
         (F.min("component") < F.max("component")).alias("is_bridge"),
     )
-    bridges = stage_and_release(bridges.where("is_bridge").drop("is_bridge"))
-    usable = join_lookup(shingles, bridges, ["bucket"], key_counts=bridges)
-    overlap = F.row_number().over(Window.partitionBy(KEY).orderBy(F.desc("freq"), "bucket"))
+    bridges = stage_and_release(bridges.where("is_bridge"))
+    usable = join_lookup(shingles, bridges, key, key_counts=bridges)
+
+    commonest_first = Window.partitionBy("pivot", *KEY).orderBy(F.desc("freq"), "shingle")
+    usable = usable.withColumn("overlap", F.sum("weight").over(commonest_first))
     union = F.col("n_shingles") + F.greatest(F.col("smallest") - F.col("overlap"), F.lit(0))
     can_link = F.col("overlap") * rule.ratio.denominator >= union * rule.ratio.numerator
-    prefixes = usable.withColumn("overlap", overlap.cast("long")).where(can_link)
-    return stage_and_release(prefixes.select(shingles.columns))
+    bucket = F.xxhash64(*key).alias("bucket")
+    return stage_and_release(usable.where(can_link).select(*_MEMBER, "component", bucket))
 
 
 def _tiles_between_groups(members: DataFrame, rule: Resemblance) -> DataFrame:
@@ -209,21 +208,43 @@ def _tiles_between_groups(members: DataFrame, rule: Resemblance) -> DataFrame:
     return paired.select(*KEY, "pivot", F.sort_array(F.array("own", "other")).alias("tile"))
 
 
-def _links_within(tiles: DataFrame, texts: DataFrame, rule: Resemblance) -> DataFrame:
-    """Pairs of ids that connect just what the confirmed links inside each tile connect."""
+def _filled(tiles: DataFrame, texts: DataFrame) -> DataFrame:
+    """A row for each tile with its `members` and their texts, by rising id."""
+    members = F.sort_array(F.collect_set(F.struct(*KEY, "text"))).alias("members")
+    placed = join_lookup(texts, stage_and_release(tiles), KEY)
+    return placed.groupBy("pivot", "tile").agg(members).select("members")
+
+
+def _shingled(batches: Batches, rule: Resemblance) -> Iterator[tuple[pa.Array, pa.Array, Lists]]:
+    """The ids, variants and shingle sets of each tile's members."""
+    for batch in batches:
+        for tile in batch["members"]:
+            docs, variants, texts = tile.values.flatten()
+            yield docs, variants, shingle_sets(texts, rule.shingle_words)
+
+
+def _links_within(tiles: DataFrame, rule: Resemblance) -> DataFrame:
+    """Pairs of ids that connect just what the confirmed links inside each filled tile connect."""
 
     def confirm(batches: Batches) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            docs, texts = batch["members"].flatten().flatten()
-            offsets = offsets_of(batch["members"].value_lengths().to_numpy())
-            roots = np.arange(len(docs))
-            for start, stop in zip(offsets, offsets[1:]):
-                sets = shingle_sets(texts[start:stop], rule.shingle_words)
-                pairs = similar_pairs(sets, rule.ratio)
-                roots[start:stop] = start + least_reachable(pairs, stop - start)
-            linked = np.flatnonzero(roots != np.arange(len(docs)))
-            yield pa.record_batch({"doc": docs.take(linked), "other": docs.take(roots[linked])})
-
-    members = F.collect_set(F.struct("doc", "text")).alias("members")
-    filled = join_lookup(texts, stage_and_release(tiles), KEY).groupBy("pivot", "tile").agg(members)
-    return filled.select("members").mapInArrow(confirm, "doc long, other long")
+        for docs, _, sets in _shingled(batches, rule):
+            roots = least_reachable(similar_pairs(sets, rule.ratio), len(docs))
+            links = pa.record_batch({"doc": docs, "other": docs.take(roots)})
+            yield links.filter(roots != np.arange(len(docs)))
+
+    return tiles.mapInArrow(confirm, "doc long, other long")
+
+
+def _against_pivot(tiles: DataFrame, rule: Resemblance) -> DataFrame:
+    """Each member of these filled tiles with the `novel` shingles that its `pivot` lacks."""
+
+    def subtract(batches: Batches) -> Iterator[pa.RecordBatch]:
+        for docs, variants, sets in _shingled(batches, rule):
+            is_novel = ~np.isin(sets.values, sets.values[: sets.counts[0]])
+            n_novel = np.bincount(sets.owners()[is_novel], minlength=len(docs))
+            novel = nest(pa.array(sets.values[is_novel].view(np.int64)), n_novel)
+            columns = [docs, variants, sets.counts, pa.repeat(docs[0], len(docs)), novel]
+            yield pa.record_batch(columns, [*_MEMBER, "pivot", "novel"])
+
+    columns = f"{KEY_COLUMNS}, n_shingles long, pivot long, novel array<long>"
+    return tiles.mapInArrow(subtract, columns).distinct()
