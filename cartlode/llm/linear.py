@@ -8,6 +8,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cartlode.plans.sampling import draw
 from cartlode.plans.staging import stage
 
 _MAX_STEPS = 200
@@ -104,7 +105,7 @@ def labelled_sample(
     targets = F.array(*(F.coalesce(F.avg(one), F.lit(float("nan"))) for one in known))
     labelled = labels.where(F.isnotnull(F.coalesce(*known)))
     by_id = labelled.groupBy("doc_id").agg(targets.alias("targets"))
-    present = by_id.join(documents.select("doc_id").distinct(), "doc_id")
-    chosen = stage(present.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples))
+    present = stage(by_id.join(documents.select("doc_id").distinct(), "doc_id"))
+    chosen = stage(draw(present, max_examples, "doc_id"))
     texts = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     return texts.groupBy("doc_id", "targets").agg(F.min("text").alias("text"))

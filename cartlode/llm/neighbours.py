@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from cartlode.kernels.blocks import Batches, blocks, members_by, nest, offsets_of, ranges
 from cartlode.llm.words import mix
+from cartlode.plans.sampling import draw
 from cartlode.plans.staging import no_rows, stage
 
 # With it, the table of cell sizes that tasks are given has at most about a million numbers.
@@ -95,9 +96,9 @@ class MultiIndex:
         lengths = valid.groupBy(F.size("embedding").alias("length")).count()
         length, n_rows = lengths.orderBy(F.desc("count"), "length").first() or (0, 0)
         valid = stage(_one_per_id(valid, length))
-        sample = _matrix(_sample(valid, sample_size, "centroids")) if n_rows else np.ones((1, 1))
+        sample = draw(valid, sample_size, "vec_id").toArrow()
         n_centroids = min(_MAX_CENTROIDS, math.isqrt(n_rows // _ENTRIES_PER_CELL) + 1)
-        codebooks = Codebooks.fit(sample, n_centroids)
+        codebooks = Codebooks.fit(_matrix(sample) if n_rows else np.ones((1, 1)), n_centroids)
 
         def assign(batches: Batches) -> Iterator[pa.RecordBatch]:
             for block in blocks(batches, block_rows):
@@ -118,7 +119,8 @@ class MultiIndex:
         """
         if self.cell_sizes.sum() <= k + 1:
             return self
-        probes, block_rows = _sample(self.entries, n_probes, "probes"), self.block_rows
+        probes = draw(self.entries, n_probes, "vec_id", F.lit("probe")).toArrow()
+        block_rows = self.block_rows
 
         def scan(batches: Batches) -> Iterator[pa.RecordBatch]:
             for block in blocks(batches, block_rows):
@@ -251,13 +253,6 @@ def _one_per_id(valid: DataFrame, length: int) -> DataFrame:
     return by_id.agg(F.min("embedding").alias("embedding"))
 
 
-def _sample(rows: DataFrame, size: int, purpose: str) -> pa.Table:
-    """At most `size` rows, chosen by a hash of the id. Tasks pass on about twice that in all."""
-    lot = F.xxhash64("vec_id", F.lit(purpose)) / 2.0**64 + 0.5
-    drawn = rows.where(lot * rows.count() <= 2 * size + 16)
-    return drawn.orderBy(lot, "vec_id").limit(size).toArrow()
-
-
 def _matrix(rows: pa.Table) -> np.ndarray:
     """The vectors as doubles, each scaled by a power of two so that no square overflows."""
     values = rows["embedding"].combine_chunks().flatten().to_numpy()

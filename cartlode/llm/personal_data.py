@@ -8,6 +8,7 @@ classifier is trained on those, and so learns from a span's words, shape and con
 
 import re
 import zlib
+from bisect import bisect_left
 from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -21,6 +22,7 @@ from cartlode.kernels.blocks import Batches
 from cartlode.llm.frames import map_texts, text_blocks, whole_text
 from cartlode.llm.linear import Linear, Sparse, fit_logistic, sigmoid
 from cartlode.llm.span_labelers import KINDS, LABELERS, Candidate, candidates
+from cartlode.plans.sampling import lot
 from cartlode.plans.staging import stage
 
 _N_FEATURES = 1 << 17
@@ -85,15 +87,18 @@ class PersonalDataFinder:
         candidate is found at all, the classifier adds nothing.
         """
         texts = documents.select(whole_text().alias("text"))
-        voted = stage(texts.mapInArrow(_vote, "kind int, votes array<byte>, features array<int>"))
+        voted = texts.mapInArrow(_vote, "kind int, votes array<byte>, features array<int>")
+        distinct = stage(voted.groupBy(voted.columns).count())
         # There are at most len(KINDS) * 3 ** len(LABELERS) ways to vote.
-        ballots = stage(voted.groupBy(_BALLOT).count())
+        sizes = F.sum("count").alias("n_spans"), F.count("*").alias("n_distinct")
+        ballots = stage(distinct.groupBy(_BALLOT).agg(*sizes))
         counted = ballots.orderBy(_BALLOT).toArrow()
-        labels = LabelModel.fit(*_kinds_and_votes(counted), counted["count"].to_numpy())
+        labels = LabelModel.fit(*_kinds_and_votes(counted), counted["n_spans"].to_numpy())
 
-        lot = (F.xxhash64("features") / 2.0**64 + 0.5) * F.col("count")
-        drawn = voted.distinct().join(F.broadcast(ballots), _BALLOT).orderBy(lot, "features")
-        examples = drawn.limit(max_examples).toArrow()
+        turn = lot("features") * F.col("n_distinct")
+        quota = _even_quota(counted["n_distinct"].to_numpy(), max_examples)
+        drawn = distinct.join(F.broadcast(ballots), _BALLOT).where(turn <= quota)
+        examples = drawn.orderBy(turn).limit(max_examples).toArrow()
         targets = labels.probabilities(*_kinds_and_votes(examples))
         features = _matrix(examples["features"].combine_chunks())
         return cls(labels, fit_logistic(features, targets, _PENALTY))
@@ -135,6 +140,11 @@ class PersonalDataFinder:
         return [[one for one in spans if next(margins) > 0 or one.certain] for spans in proposed]
 
 
+def _even_quota(sizes: np.ndarray, total: int) -> int:
+    """How many to take at most from each of these groups in order to get `total` in all."""
+    return bisect_left(range(total), total, key=lambda quota: np.minimum(sizes, quota).sum())
+
+
 def _vote(batches: Batches) -> Iterator[pa.RecordBatch]:
     for block in text_blocks(batches):
         spans = [span for text in block["text"].to_pylist() for span in candidates(text)]
