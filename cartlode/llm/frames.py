@@ -3,10 +3,9 @@
 from collections.abc import Callable, Iterator
 from typing import Any, TypeVar
 
-import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cartlode.kernels.blocks import Batches, offsets_of, run_starts
@@ -42,6 +41,12 @@ def keyed(documents: DataFrame) -> DataFrame:
     )
 
 
+def one_copy(rows: DataFrame) -> DataFrame:
+    """One row for each `KEY`. Spark drops copies before the shuffle too, so none is a hot key."""
+    copy = F.row_number().over(Window.partitionBy(KEY).orderBy(KEY))
+    return rows.withColumn("copy", copy).where(F.col("copy") == 1).drop("copy")
+
+
 def unpacked(rows: DataFrame, added: dict[str, Column]) -> DataFrame:
     """The columns of the struct `row` and then the `added` ones, which replace their namesakes."""
     names = [name for name in rows.schema["row"].dataType.names if name.lower() not in added]

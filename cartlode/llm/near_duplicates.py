@@ -23,7 +23,15 @@ from pyspark.sql import functions as F
 
 from cartlode.kernels.blocks import Batches, nest
 from cartlode.kernels.graphs import least_reachable
-from cartlode.llm.frames import KEY, KEY_COLUMNS, keyed, map_texts, stage_and_release, unpacked
+from cartlode.llm.frames import (
+    KEY,
+    KEY_COLUMNS,
+    keyed,
+    map_texts,
+    one_copy,
+    stage_and_release,
+    unpacked,
+)
 from cartlode.llm.sketches import Banding, similar_pairs
 from cartlode.llm.words import Lists, shingle_sets
 from cartlode.plans.components import components
@@ -69,20 +77,23 @@ def near_duplicate_groups(documents: DataFrame, rule: Resemblance = Resemblance(
     Rows that share an id share its links. A row without an id is linked with nothing, has a null
     `component_id` and is kept.
     """
-    sketches = _sketches(documents, rule)
-    groups = _groups(documents, sketches, rule)
-    grouped = join_lookup(sketches.drop("bands", "digest"), groups, ["doc"], "left")
     component = F.coalesce("component", "doc_id").alias("component_id")
-    return grouped.select("doc_id", "n_shingles", component, F.isnull("component").alias("kept"))
+    kept = F.isnull("component").alias("kept")
+    return _grouped(documents, rule).select("doc_id", "n_shingles", component, kept)
 
 
 def drop_near_duplicates(documents: DataFrame, rule: Resemblance = Resemblance()) -> DataFrame:
-    """The rows that `near_duplicate_groups` keeps; of those equal in id and text, only one."""
-    groups = _groups(documents, _sketches(documents, rule), rule)
-    kept = keyed(documents).drop("text").join(groups.hint("merge"), "doc", "left_anti")
-    # Spark applies this limit before the shuffle too, so a row that is repeated often is no burden.
-    copy = F.row_number().over(Window.partitionBy(KEY).orderBy(F.isnull("row.text")))
-    return unpacked(kept.withColumn("copy", copy).where(F.col("copy") == 1), {})
+    """The rows that `near_duplicate_groups` keeps; of those equal in id and text, any one."""
+    dropped = _grouped(documents, rule).where(F.isnotnull("component")).select(KEY).distinct()
+    rows = one_copy(keyed(documents).drop("text"))
+    return unpacked(rows.join(dropped.hint("merge"), KEY, "left_anti"), {})
+
+
+def _grouped(documents: DataFrame, rule: Resemblance) -> DataFrame:
+    """A narrow row for each given one, with a `component` unless it is the first of its group."""
+    sketches = _sketches(documents, rule)
+    groups = _groups(documents, sketches, rule)
+    return join_lookup(sketches.drop("bands", "digest"), groups, ["doc"], "left")
 
 
 def _sketches(documents: DataFrame, rule: Resemblance) -> DataFrame:

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartlode.kernels.blocks import nest, offsets_of
-from cartlode.llm.frames import KEY, keyed, slices_of, stage_and_release, unpacked
+from cartlode.llm.frames import KEY, keyed, one_copy, slices_of, stage_and_release, unpacked
 from cartlode.llm.segments import (
     ANCHOR_COLUMNS,
     MAX_WINDOW_BYTES,
@@ -74,7 +74,7 @@ def _repeated_spans(texts: DataFrame, windows: Windows) -> DataFrame:
 
     listed = F.collect_set(F.struct("start", "length", "lead")).alias("segments")
     wanted = stage_and_release(marks.where(F.col("state") != REPEATED).groupBy(KEY).agg(listed))
-    segments = texts.join(wanted.hint("merge"), KEY).mapInArrow(windows.cut, SEGMENT_COLUMNS)
+    segments = one_copy(texts).join(wanted.hint("merge"), KEY).mapInArrow(windows.cut, SEGMENT_COLUMNS)
     for band in (_NARROW_BAND, 1):
         in_order = segments.orderBy("bucket", *_SPAN)
         sort = partial(windows.sort, next_band=band)
