@@ -5,21 +5,23 @@ matching. The smaller ones then fill the gaps by best fit, longest first.
 
 Both steps treat pieces of one length alike. They are therefore planned on the histogram of the
 lengths, which has at most `capacity` entries, and give the packing that one machine would find for
-the whole corpus. A piece finds its place in the plan by its rank in a distributed sort.
+the whole corpus. A piece finds its place in the plan by its rank among those of its length.
 """
 
 from bisect import bisect_left, bisect_right, insort
-from itertools import accumulate
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartlode.llm.frames import unpacked
-from cartlode.plans.ranking import with_row_number
 from cartlode.plans.staging import stage
 
+# Pieces are ranked in lots, of which there are about this many beyond one for each length.
+_N_LOTS = 1 << 17
+_LEAST_LOT = 64
+
 
 class Placement(NamedTuple):
     """`n_pieces` of one length, from `first_rank` on, go `per_sequence` at a time into the
@@ -34,13 +36,14 @@ class Placement(NamedTuple):
 
 
 def pack(pieces: DataFrame, capacity: int) -> DataFrame:
-    """Add `sequence_id` (from 0) and `offset` (gapless from 0) to `doc_id`, `piece`, `length`.
+    """Add `sequence_id` (from 0) and `offset` (gapless from 0) to rows with a `length`.
 
-    Pieces of equal length are placed in order of `doc_id` (null first) and `piece`; repeated rows
-    each get a place. A length that is null or not from 1 to `capacity` is a ValueError. Other
-    columns pass through a sort, so drop the token ids first if only the layout is wanted.
+    Every row gets a place of its own, repeated ones too. Which of equally long pieces takes which
+    follows how the input is partitioned. A length that is null or not from 1 to `capacity` is a
+    ValueError. Other columns are shuffled once, so drop the token ids if only the layout is wanted.
     """
-    pieces = stage(pieces.select("length", F.struct("*").alias("row")))
+    number = F.monotonically_increasing_id().alias("number")
+    pieces = stage(pieces.select("length", number, F.struct("*").alias("row")))
     length = F.when(F.col("length").between(1, capacity), F.col("length"))
     histogram = dict(pieces.groupBy(length).count().collect())
     if None in histogram:
@@ -49,8 +52,7 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
     schema = pa.schema(dict.fromkeys(Placement._fields, pa.int64()))
     plan = pieces.sparkSession.createDataFrame(pa.Table.from_pylist(placements, schema))
 
-    ranked = with_row_number(pieces, ["length", "row.doc_id", "row.piece"], "rank")
-    index = F.col("rank") - F.col("first_rank")
+    ranked, index = _ranked(pieces, sum(histogram.values())), F.col("rank") - F.col("first_rank")
     # The plan's size is bounded by the capacity alone, however many pieces there are.
     placed = ranked.join(F.broadcast(plan), "length").where(index.between(0, F.col("n_pieces") - 1))
     sequence = F.col("first_sequence") + F.floor(index / F.col("per_sequence"))
@@ -58,6 +60,18 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
     return unpacked(placed, {"sequence_id": sequence, "offset": offset})
 
 
+def _ranked(pieces: DataFrame, n_pieces: int) -> DataFrame:
+    """Number the pieces of each length from 0 as `rank`. A common length has many lots."""
+    n_lots = F.ceil(F.count("*") / max(n_pieces / _N_LOTS, _LEAST_LOT)).alias("n_lots")
+    split = pieces.join(F.broadcast(stage(pieces.groupBy("length").agg(n_lots))), "length")
+    split = split.withColumn("lot", F.pmod(F.xxhash64("number"), "n_lots"))
+    before = F.sum("count").over(Window.partitionBy("length").orderBy("lot")) - F.col("count")
+    lots = split.groupBy("length", "lot").count().withColumn("before", before)
+    within = F.row_number().over(Window.partitionBy("length", "lot").orderBy("number")) - 1
+    ranked = split.withColumn("within", within).join(F.broadcast(stage(lots)), ["length", "lot"])
+    return ranked.withColumn("rank", F.col("before") + F.col("within"))
+
+
 def sequences(packed: DataFrame) -> DataFrame:
     """Each `sequence_id` with its `token_ids`, and the `doc_ids` and `lengths` of its pieces."""
     parts = F.array_sort(F.collect_list(F.struct("offset", "doc_id", "length", "token_ids")))
@@ -71,7 +85,7 @@ def sequences(packed: DataFrame) -> DataFrame:
 
 
 def plan_packing(histogram: dict[int, int], capacity: int) -> list[Placement]:
-    """Where the pieces go, given how many there are of each length. Ranks rise with the length."""
+    """Where the pieces go, given how many there are of each length."""
     plan = _Plan(histogram, capacity)
     plan.match([length for length in sorted(histogram) if 3 * length > capacity])
     for length in sorted(histogram, reverse=True):
@@ -93,8 +107,7 @@ class _Plan:
     def __init__(self, histogram: dict[int, int], capacity: int) -> None:
         self.placements: list[Placement] = []
         self._capacity = capacity
-        self._left = dict(sorted(histogram.items()))
-        self._last_rank = dict(zip(self._left, accumulate(self._left.values())))
+        self._histogram, self._left = histogram, dict(histogram)
         self._runs: list[_Run] = []
         self._n_sequences = 0
 
@@ -133,7 +146,7 @@ class _Plan:
         return _Run(self._capacity, self._n_sequences - count, count)
 
     def _fill(self, run: _Run, length: int, per_sequence: int) -> _Run:
-        rank, n_pieces = self._last_rank[length] - self._left[length] + 1, run.count * per_sequence
+        rank, n_pieces = self._histogram[length] - self._left[length], run.count * per_sequence
         offset = self._capacity - run.gap
         self.placements.append(Placement(length, rank, n_pieces, per_sequence, run.first, offset))
         self._left[length] -= n_pieces

@@ -25,15 +25,15 @@ def ids_of(row):
 @settings(deadline=None, max_examples=200)
 @given(st.lists(st.integers(1, 24), max_size=80))
 def test_the_plan_equals_packing_piece_by_piece(lengths):
-    by_rank, loads = {}, defaultdict(int)
+    ranks, loads = defaultdict(list), defaultdict(int)
     for placement in plan_packing(Counter(lengths), 24):
         for index in range(placement.n_pieces):
             sequence, place = divmod(index, placement.per_sequence)
             sequence += placement.first_sequence
             assert loads[sequence] == placement.offset + place * placement.length
             loads[sequence] += placement.length
-            by_rank[placement.first_rank + index] = placement.length
-    assert by_rank == dict(enumerate(sorted(lengths), 1))
+            ranks[placement.length].append(placement.first_rank + index)
+    assert ranks == {length: list(range(n)) for length, n in Counter(lengths).items()}
     assert Counter(loads.values()) == brute_force.packing(lengths, 24)
 
 
@@ -51,7 +51,8 @@ def test_pieces_join_to_the_ids_of_the_tokenizer(spark, name):
     joined, n_pieces = defaultdict(list), Counter()
     for row in pieces.orderBy("doc_id", "piece").collect():
         assert (row.piece, row.start) == (n_pieces[row.doc_id], len(joined[row.doc_id]))
-        assert len(ids_of(row)) == row.length and row.length in ([16] if row.piece else range(1, 17))
+        assert len(ids_of(row)) == row.length
+        assert row.length in ([16] if row.piece else range(1, 17))
         joined[row.doc_id] += ids_of(row)
         n_pieces[row.doc_id] += 1
     for doc_id, text in enumerate(texts):
