@@ -11,6 +11,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from cartlode.llm import queries, queries_sql
+from cartlode.llm.__main__ import main
 from cartlode.llm.corpus import tokenizer_file
 from tests.llm import brute_force
 
@@ -82,8 +83,9 @@ def test_every_page_has_its_longest_rule_and_a_verdict(spark, folder):
         assert row.verdict == fitting.get(row.rule, by_reputation)
 
 
-def test_every_document_has_a_token_count(spark, folder, texts):
-    counts = dict(queries.unigram_token_counts(spark, folder).collect())
+def test_the_command_line_writes_a_token_count_for_every_document(spark, folder, texts, output):
+    main(["unigram_token_counts", folder, output])
+    counts = dict(spark.read.parquet(f"{output}/result").collect())
     assert all(0 < counts[doc_id] <= len(text.encode()) + 1 for doc_id, text in texts.items())
 
 

@@ -11,7 +11,8 @@ from tests.llm.samples import with_clashing_columns
 
 
 def table(spark, rows):
-    return with_clashing_columns(spark.createDataFrame(rows, "vec_id long, embedding array<double>"))
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    return with_clashing_columns(vectors)
 
 
 def answers(index, queries, k):

@@ -62,7 +62,8 @@ def test_expectation_maximisation_recovers_the_labelers_accuracies():
     chance, accuracies = np.random.default_rng(1), np.array([0.95, 0.85, 0.7, 0.55])
     truth = np.where(chance.random(20_000) < 0.3, 1, -1)[:, None]
     votes = np.where(chance.random((20_000, 4)) < accuracies, truth, -truth)
-    votes, counts = np.unique(votes * (chance.random(votes.shape) < 0.8), axis=0, return_counts=True)
+    votes[chance.random(votes.shape) >= 0.8] = 0
+    votes, counts = np.unique(votes, axis=0, return_counts=True)
     model = LabelModel.fit(np.zeros(len(votes), int), votes, counts)
     assert np.allclose([*model.accuracies, model.base_rates[0]], [*accuracies, 0.3], atol=0.02)
 

@@ -20,7 +20,8 @@ LEAKS = {400: f"{prose(400, 50)} {ITEM}"}
 # The near copy with the smaller id goes as toxic first, so this one has no group left.
 SPARED = {500: prose(200, 50)}
 PRIVATE = {600: "write to someone@example.org"}
-ROWS = [*(CLEAN | TOXIC | COPIES | LEAKS | SPARED | PRIVATE).items(), (3, CLEAN[3]), (None, "no id")]
+TEXTS = CLEAN | TOXIC | COPIES | LEAKS | SPARED | PRIVATE
+ROWS = [*TEXTS.items(), (3, CLEAN[3]), (None, "no id")]
 
 
 @pytest.fixture(scope="module")

@@ -52,7 +52,8 @@ def test_removal_equals_brute_force(spark, many_partitions, min_bytes):
 
 def test_repeated_rows_are_one_document_and_null_ids_come_last(spark):
     first, second = prose(1, 50), prose(2, 50)
-    rows = [(None, first), (7, first), (7, first), (8, f"a{second}"), (8, f"b{second}"), (None, None)]
+    rows = [(None, first), (7, first), (7, first), (8, f"a{second}"), (8, f"b{second}")]
+    rows.append((None, None))
     kept = sorted((row.doc_id or 99, len(rest)) for row, (_, rest) in cuts(spark, rows, 100))
     whole, longer = len(first.encode()), len(second.encode()) + 1
     assert kept == [(7, whole), (7, whole), (8, 1), (8, longer), (99, 0), (99, 0)]

@@ -44,7 +44,8 @@ def test_whole_texts_count_as_in_tokenizers(spark, model_file, data_root):
     unigram = Unigram([("<unk>", 0.0), *BYTE_PIECES, *scored], 0, True)
 
     given_texts = spark.read.parquet(f"{data_root}/sf0.001/documents.parquet").collect()
-    texts = [None, "", " ", "  a   b ", "▁a▁ \tb\n", "🦩𝔘 日本語", "x" * 50_000, prose(1, 30_000)]
+    texts = [None, "", " ", "  a   b ", "▁a▁ \tb\n", "🦩𝔘 日本語"]
+    texts += ["x" * 50_000, prose(1, 30_000)]
     rows = [*enumerate(texts + [row.text for row in given_texts]), (None, "a"), (None, "a")]
     counted = collected(with_token_counts(documents(spark, rows), model_file))
     assert len(counted) == len(rows)

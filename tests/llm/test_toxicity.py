@@ -13,7 +13,7 @@ LABEL_COLUMNS = "doc_id long, insult int, threat int, toxic int"
 
 def example(n):
     insult, threat = n % 5 == 0, n % 7 == 0
-    text = prose(n, 40) + " You GRUMBLOT, you snarf!" * insult + " I will zonk and blat it." * threat
+    text = prose(n, 40) + " You GRUMBLOT, you snarf!" * insult + " Zonk and blat it." * threat
     return text, (int(insult), int(threat), int(insult or threat))
 
 
