@@ -7,28 +7,31 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from cartlode.kernels.blocks import Batches, blocks, members_by, nest, occurrences, offsets_of
+from cartlode.kernels.blocks import Batches, blocks, encode, flatten, members_by, nest, offsets_of
 
 DIMENSIONS = 128
+# An item's code is its number, followed by this many bits for its weight.
+WEIGHT_BITS = 16
 
 _CHUNK_VECTORS = 1024
+# More than single precision can misplace a cosine by.
+_ROUNDING = 1e-5
 
 
-def context_sums(batches: Batches, weights: pa.Table) -> Iterator[pa.RecordBatch]:
-    """For each block and `item`, the sum of the unit vectors of the baskets that hold it.
+def context_sums(batches: Batches) -> Iterator[pa.RecordBatch]:
+    """For each block and item `code`, the sum of the unit vectors of the baskets that hold it.
 
-    A basket's vector adds up one fixed pseudo-random direction per item, scaled by the item's
-    entry in `weights` if it has one.
+    A basket's vector adds up one fixed pseudo-random direction per item, scaled by its weight.
     """
     for block in blocks(batches):
-        items, codes, baskets = occurrences(block["items"])
-        weight = weights["weight"].take(pc.index_in(items, weights["item"])).fill_null(1.0)
-        directions = _signs(items) * weight.to_numpy().astype(np.float32)[:, None]
-        contexts = _sums(directions, codes, baskets)
+        values, baskets = flatten(block["codes"])
+        codes, items = encode(values)
+        numbers, weights = np.divmod(codes.to_numpy(), 1 << WEIGHT_BITS)
+        contexts = _sums(_signs(numbers) * weights.astype(np.float32)[:, None], items, baskets)
         contexts /= np.maximum(np.linalg.norm(contexts, axis=1, keepdims=True), 1e-12)
-        sums = _sums(contexts, baskets, codes)
-        vectors = nest(pa.array(sums.ravel()), np.full(len(items), DIMENSIONS))
-        yield pa.record_batch({"item": items, "vector": vectors})
+        sums = _sums(contexts, baskets, items)
+        vectors = nest(pa.array(sums.ravel()), np.full(len(codes), DIMENSIONS))
+        yield pa.record_batch({"code": codes, "vector": vectors})
 
 
 def _sums(vectors: np.ndarray, picks: np.ndarray, groups: np.ndarray) -> np.ndarray:
@@ -42,43 +45,65 @@ def _sums(vectors: np.ndarray, picks: np.ndarray, groups: np.ndarray) -> np.ndar
     return sums
 
 
-def _signs(items: pa.Array) -> np.ndarray:
+def _signs(numbers: np.ndarray) -> np.ndarray:
     """A row of +1 and -1 per item that is the same in every task."""
-    names = items.to_numpy(zero_copy_only=False)
-    words = [pd.util.hash_array(names, hash_key=f"{n:016}") for n in range(DIMENSIONS // 64)]
-    bits = np.unpackbits(np.stack(words, axis=1).view(np.uint8), axis=1)
-    return bits.astype(np.float32) * 2 - 1
-
-
-def signatures(batches: Batches, planes: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """Add `cells`: for each set of `planes`, the sides of them that a vector lies on, as bits."""
-    for batch in batches:
-        sides = np.einsum("nd,tbd->ntb", _matrix(batch["vector"]), planes) > 0
-        cells = (sides << np.arange(planes.shape[1])).sum(axis=2)
-        lengths = np.full(batch.num_rows, len(planes))
-        yield batch.append_column("cells", nest(pa.array(cells.ravel()), lengths))
-
-
-def nearest(cell: pa.Table, k: int) -> pa.Table:
-    """Each `item` of a cell with its `k` most similar others there."""
-    vectors = _matrix(cell["vector"])
-    similarity = vectors @ vectors.T
-    np.fill_diagonal(similarity, -np.inf)
-    own, found = np.arange(cell.num_rows), []
-    for _ in range(min(k, cell.num_rows - 1)):
-        best = similarity.argmax(axis=1)
-        similarity[own, best] = -np.inf
-        found.append(best)
-    own, other = np.tile(own, len(found)), np.array(found, np.int64).ravel()
-    cosine = np.einsum("nd,nd->n", vectors[own], vectors[other], dtype=np.float64)
-    return pa.table(
-        {
-            "item": cell["item"].take(own),
-            "neighbour": cell["item"].take(other),
-            "similarity": cosine.round(6),
-        }
-    )
-
-
-def _matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    n_words = DIMENSIONS // 64
+    words = pd.util.hash_array((numbers[:, None] * n_words + np.arange(n_words)).ravel())
+    return np.unpackbits(words.view(np.uint8)).reshape(-1, DIMENSIONS).astype(np.float32) * 2 - 1
+
+
+def nearest_centres(batches: Batches, centres: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Each `item`, its vector `packed` into bytes, its nearest centre `cell` and their `cosine`."""
+    for block in blocks(batches, _CHUNK_VECTORS):
+        vectors = matrix(block["vector"])
+        cosines = vectors @ centres.T
+        columns = {"item": block["item"], "packed": [vector.tobytes() for vector in vectors]}
+        columns |= {"cell": cosines.argmax(axis=1), "cosine": cosines.max(axis=1)}
+        yield from pa.table(columns).to_batches()
+
+
+def reachable_cells(
+    batches: Batches, centres: np.ndarray, least_cosines: np.ndarray
+) -> Iterator[pa.RecordBatch]:
+    """Add the `cells` that by the triangle inequality may hold a vector as close as `floor`."""
+
+    def angles(cosines: np.ndarray) -> np.ndarray:
+        return np.arccos(np.clip(cosines, -1, 1), dtype=np.float64)
+
+    for block in blocks(batches, _CHUNK_VECTORS):
+        to_centres = angles(_unpacked(block) @ centres.T + _ROUNDING)
+        wanted = angles(block["floor"].to_numpy() - _ROUNDING)
+        is_near = to_centres - angles(least_cosines - _ROUNDING) <= wanted[:, None]
+        cells = nest(pa.array(np.nonzero(is_near)[1]), is_near.sum(axis=1))
+        yield from block.append_column("cells", cells).to_batches()
+
+
+def nearest(visitors: pa.Table, members: pa.Table, k: int) -> pa.Table:
+    """Each visiting `item` with its `k` most similar other members, if they reach its `floor`."""
+    members, found = members.sort_by("item"), [np.empty((2, 0), np.int64)]
+    guests, hosts, floors = _unpacked(visitors), _unpacked(members), visitors["floor"].to_numpy()
+    itself = pc.index_in(visitors["item"], members["item"]).fill_null(-1).to_numpy()
+    for start in range(0, len(guests) if len(hosts) else 0, _CHUNK_VECTORS):
+        rows = np.arange(start, min(start + _CHUNK_VECTORS, len(guests)))
+        cosines = guests[rows] @ hosts.T
+        at_home = np.flatnonzero(itself[rows] >= 0)
+        cosines[at_home, itself[rows[at_home]]] = -np.inf
+        for _ in range(k):
+            best = np.arange(len(rows)), cosines.argmax(axis=1)
+            is_found = cosines[best] >= floors[rows] - _ROUNDING
+            cosines[best] = -np.inf
+            found.append(np.stack([rows, best[1]])[:, is_found])
+            if not is_found.all():
+                rows, cosines = rows[is_found], cosines[is_found]
+    own, other = np.concatenate(found, axis=1)
+    similarity = np.einsum("nd,nd->n", guests[own], hosts[other], dtype=np.float64).round(6)
+    names = {"item": visitors["item"].take(own), "neighbour": members["item"].take(other)}
+    return pa.table(names | {"similarity": similarity})
+
+
+def matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return np.asarray(pc.list_flatten(vectors)).reshape(-1, DIMENSIONS)
+
+
+def _unpacked(rows: pa.Table) -> np.ndarray:
+    return np.frombuffer(b"".join(rows["packed"].to_pylist()), np.float32).reshape(-1, DIMENSIONS)

@@ -5,72 +5,87 @@ basket is the sum of its items' random directions. Items bought with the same co
 close. This takes one pass and never forms pairs of items.
 """
 
-import math
 from functools import partial
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartlode.kernels import vectors as kernels
-from cartlode.operators.items import item_counts
+from cartlode.operators.items import number_items, take_census
+from cartlode.operators.pruning import encode_baskets
 from cartlode.plans.lookup import join_lookup
+from cartlode.plans.sampling import draw
 from cartlode.plans.staging import stage
 
+# An item that lies in this share of the baskets weighs 1/sqrt(2) as a companion.
+_COMMON_SHARE = 1 / 2000
+_MAX_CENTRES = 4096
+_MATCH_COLUMNS = "item string, neighbour string, similarity double"
 
-def learn_item_vectors(baskets: DataFrame, n_damped: int = 1000) -> DataFrame:
-    """Every `item` with a unit `vector`.
 
-    The `n_damped` commonest items count less as companions, the more so the commoner they are.
-    """
-    common = item_counts(baskets).orderBy(F.desc("freq"), "item").limit(n_damped).toArrow()
-    freq = common["freq"].to_numpy()
-    weights = pa.table({"item": common["item"], "weight": np.sqrt(freq[-1:] / freq)})
-    partial_sums = baskets.select("items").mapInArrow(
-        partial(kernels.context_sums, weights=weights), "item string, vector array<float>"
+def learn_item_vectors(baskets: DataFrame) -> DataFrame:
+    """Every `item` with a unit `vector`. The commoner a companion is, the less it counts."""
+    counts, n_baskets = take_census(baskets)
+    weight = F.pow(1 + F.col("freq") / (1 + n_baskets * _COMMON_SHARE), -0.5)
+    steps = F.ceil(weight * ((1 << kernels.WEIGHT_BITS) - 1))
+    codes = number_items(counts, "number").withColumn(
+        "code", F.shiftleft("number", kernels.WEIGHT_BITS) + steps
+    )
+    partial_sums = encode_baskets(baskets, codes).mapInArrow(
+        kernels.context_sums, "code long, vector array<float>"
     )
     total = F.expr(f"array({', '.join(f'sum(vector[{at}])' for at in range(kernels.DIMENSIONS))})")
     length = F.sqrt(F.aggregate("total", F.lit(0.0), lambda squares, x: squares + x * x))
     unit = F.zip_with("total", F.array_repeat(length, kernels.DIMENSIONS), F.try_divide)
-    totals = partial_sums.groupBy("item").agg(total.alias("total"))
-    return totals.select("item", unit.cast("array<float>").alias("vector"))
+    totals = partial_sums.groupBy("code").agg(total.alias("total"))
+    named = join_lookup(totals, codes.select("code", "item"), ["code"])
+    return named.select("item", unit.cast("array<float>").alias("vector"))
 
 
-def nearest_items(
-    vectors: DataFrame, k: int, cell_size: int = 1024, n_tables: int = 8, seed: int = 1
-) -> DataFrame:
-    """Each `item` with up to `k` rows of `neighbour_rank`, `neighbour` and cosine `similarity`.
+def nearest_items(vectors: DataFrame, k: int, block_size: int = 4096) -> DataFrame:
+    """Each `item` with its `k` nearest: `neighbour_rank`, `neighbour` and cosine `similarity`.
 
-    The search is approximate. Random planes cut the space into cells of about `cell_size` items,
-    `n_tables` times over, and an item is compared within its cells. A crowded cell is split.
-    With no more than `cell_size` items the search is exact.
+    The search is exact at every size. Items gather in cells around centres drawn from them, and a
+    crowded cell is dealt into blocks of about `block_size`. An item's own block sets a floor under
+    its k-th best similarity. It then meets every block of every cell that could beat that floor.
     """
-    n_planes = math.ceil(math.log2(max(vectors.count() / cell_size, 1)))
-    shape = n_tables if n_planes else 1, n_planes, kernels.DIMENSIONS
-    planes = np.random.default_rng(seed).standard_normal(shape, np.float32)
-    signed = vectors.select("item", "vector").mapInArrow(
-        partial(kernels.signatures, planes=planes),
-        "item string, vector array<float>, cells array<long>",
+    n_items = vectors.count()
+    n_centres = min(n_items // block_size + 1, _MAX_CENTRES)
+    centres = kernels.matrix(draw(vectors, n_centres, "item").toArrow()["vector"])
+    columns = "item string, packed binary, cell long, cosine float"
+    placed = stage(vectors.mapInArrow(partial(kernels.nearest_centres, centres=centres), columns))
+
+    n_blocks, least_cosines = [1] * len(centres), np.ones(len(centres))
+    for cell, size, least in placed.groupBy("cell").agg(F.count("*"), F.min("cosine")).collect():
+        n_blocks[cell], least_cosines[cell] = -(-size // block_size), least
+    blocks_in_cell = F.get(F.lit(n_blocks).cast("array<long>"), F.col("cell").cast("int"))
+    members = placed.withColumn("block", F.pmod(F.xxhash64("item", "cell"), blocks_in_cell))
+
+    at_home = members.withColumn("floor", F.lit(-1.0)).groupBy("cell", "block")
+    near = at_home.applyInArrow(lambda block: kernels.nearest(block, block, k), _MATCH_COLUMNS)
+    floor = F.when(F.count("*") == k, F.min("similarity")).alias("floor")
+    floored = placed.select("item", "packed").join(near.groupBy("item").agg(floor), "item", "left")
+    routed = floored.fillna(-1.0).mapInArrow(
+        partial(kernels.reachable_cells, centres=centres, least_cosines=least_cosines),
+        "item string, packed binary, floor double, cells array<long>",
     )
-    cell = ["table", "cell"]
-    placed = stage(signed).select("item", "vector", F.posexplode("cells").alias(*cell))
-    sizes = stage(placed.groupBy(cell).agg(F.count("*").alias("freq")))
-    piece = F.pmod(F.xxhash64("item", "table"), F.ceil(F.col("freq") / (4 * cell_size)))
-    found = (
-        join_lookup(placed, sizes, cell, key_counts=sizes)
-        .groupBy(*cell, piece)
-        .applyInArrow(
-            lambda members: kernels.nearest(members, k),
-            "item string, neighbour string, similarity double",
-        )
+
+    # Visitors come in parties of bounded size, and each party gets its own copy of a block.
+    n_parties = F.lit(n_items // (2 * block_size) + 1).cast("long")
+    visits = routed.select("item", "packed", "floor", F.explode("cells").alias("cell")).withColumns(
+        {"block": _each_below(blocks_in_cell), "party": F.pmod(F.xxhash64("item"), n_parties)}
     )
+    hosts, tile = members.withColumn("party", _each_below(n_parties)), ["cell", "block", "party"]
+    tiles = visits.groupBy(tile).cogroup(hosts.groupBy(tile))
+    found = tiles.applyInArrow(lambda party, own: kernels.nearest(party, own, k), _MATCH_COLUMNS)
     nearest_first = Window.partitionBy("item").orderBy(F.desc("similarity"), "neighbour")
     return (
-        found.repartition("item")
-        .groupBy("item", "neighbour")
-        .agg(F.max("similarity").alias("similarity"))
-        .withColumn("neighbour_rank", F.row_number().over(nearest_first))
+        found.withColumn("neighbour_rank", F.row_number().over(nearest_first))
         .where(F.col("neighbour_rank") <= k)
         .select("item", "neighbour_rank", "neighbour", "similarity")
     )
+
+
+def _each_below(count: Column) -> Column:
+    return F.explode(F.sequence(F.lit(0), count - 1))

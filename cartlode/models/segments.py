@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from cartlode.functions.thresholds import Support
 from cartlode.operators.items import occurrences
 from cartlode.operators.pruning import prune_baskets
+from cartlode.plans.limits import collect_if_small
 from cartlode.plans.staging import stage
 
 
@@ -32,7 +33,9 @@ def segment_baskets(
     pruned = stage(prune_baskets(baskets, min_support).drop("n_dropped"))
     distinct = stage(pruned.groupBy("items").agg(F.count("*").alias("weight")))
     # There are at most (mean basket size / support) frequent items, however many baskets there are.
-    vocabulary = sorted(row.item for row in occurrences(distinct).distinct().collect())
+    if (items := collect_if_small(occurrences(distinct).distinct())) is None:
+        raise ValueError(f"too many items are frequent at {min_support} to be a segment's features")
+    vocabulary = sorted(items["item"].to_pylist())
     if not vocabulary:
         alike = {"segment": F.lit(0)}
         return Segmentation(pruned.withColumns(alike), _describe(distinct.withColumns(alike)))

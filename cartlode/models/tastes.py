@@ -17,8 +17,7 @@ from cartlode.plans.lookup import join_lookup
 from cartlode.plans.staging import stage
 from cartlode.sources.baskets import baskets_from_rows
 
-# A history longer than this, such as a shared card's, is learned from as several histories.
-_HISTORY_ITEMS = 128
+_LEAST_SHARED_BUYERS = 2
 # Added to an item's number of buyers, so that a coincidence among two or three weighs little.
 _SHRINKAGE = 5
 
@@ -28,7 +27,7 @@ class LongTail(NamedTuple):
 
     Attributes:
         items: `item` and `place`, which is 1 for the most popular of these items.
-        owned: `shopper_id`, `item`, `place` and the shopper's `n_owned` such items.
+        owned: `shopper_id`, `item`, `place`, `n_buyers` and the shopper's `n_owned` such items.
         shoppers: every `shopper_id`, also those who bought popular items only.
     """
 
@@ -41,19 +40,24 @@ def long_tail(purchases: DataFrame, n_popular: int) -> LongTail:
     """Set aside the `n_popular` items with the most shoppers in rows of `shopper_id`, `item`."""
     bought = stage(purchases.select("shopper_id", "item").distinct())
     ranked = number_items(bought.groupBy("item").agg(F.count("*").alias("freq")), "rank")
-    items = ranked.select("item", (F.col("rank") - n_popular).alias("place")).where("place > 0")
+    place = (F.col("rank") - n_popular).alias("place")
+    items = ranked.select("item", place, F.col("freq").alias("n_buyers")).where("place > 0")
     owned = stage(join_lookup(bought, items, ["item"], key_counts=ranked))
     sizes = stage(owned.groupBy("shopper_id").agg(F.count("*").alias("freq")))
     owned = join_lookup(owned, sizes, ["shopper_id"], key_counts=sizes)
     shoppers = bought.select("shopper_id").distinct()
-    return LongTail(items, owned.withColumnRenamed("freq", "n_owned"), shoppers)
+    return LongTail(items.drop("n_buyers"), owned.withColumnRenamed("freq", "n_owned"), shoppers)
 
 
 def learn_tastes(tail: LongTail, n_neighbours: int = 20) -> DataFrame:
-    """The model: each `item` with its strongest `partner`s and their `weight`."""
-    piece = F.pmod(F.xxhash64("item", "shopper_id"), F.ceil(F.col("n_owned") / _HISTORY_ITEMS))
-    history = F.struct("shopper_id", piece.alias("piece"))
-    partners = top_partners(stage(baskets_from_rows(tail.owned, history, "item")), n_neighbours, 2)
+    """The model: each `item` with its strongest `partner`s and their `weight`.
+
+    It is learned from whole histories. Items with a single buyer can have no partner and are left
+    out first, so the regular catalogue bounds even the history of a card that a store shares.
+    """
+    shared = tail.owned.where(F.col("n_buyers") >= _LEAST_SHARED_BUYERS)
+    histories = stage(baskets_from_rows(shared, "shopper_id", "item"))
+    partners = top_partners(histories, n_neighbours, _LEAST_SHARED_BUYERS)
     weight = F.col("freq") / (F.col("item_freq") + _SHRINKAGE)
     return partners.select("item", "partner", weight.alias("weight"))
 

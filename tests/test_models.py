@@ -8,9 +8,10 @@ import numpy as np
 import pytest
 
 from cartlode import baskets_from_lists
+from cartlode.models import tastes
 from cartlode.models.item_vectors import learn_item_vectors, nearest_items
 from cartlode.queries import learning, preparation_sql
-from tests.helpers import mapping, rows, run_sql
+from tests.helpers import mapping, rows, run_sql, table
 
 CUTOFF = datetime(2025, 3, 10)
 PURCHASES = """SELECT shopper_id, item, scanned_at FROM basket_scans
@@ -103,16 +104,29 @@ def aisle_vectors(spark):
     return learn_item_vectors(baskets_from_lists(spark, [*baskets, []])).checkpoint()
 
 
-def test_few_items_are_searched_exactly(aisle_vectors):
-    vectors = {item: np.array(vector) for item, vector in rows(aisle_vectors)}
-    found = mapping(nearest_items(aisle_vectors, 3), "item neighbour_rank", "similarity")
-    for item, vector in vectors.items():
-        cosines = sorted((vector @ other for other in vectors.values()), reverse=True)
-        nearest = [1, *(found[item, rank] for rank in (1, 2, 3))]
-        assert nearest == pytest.approx(cosines[:4], abs=1e-5)
-
-
-def test_a_search_by_cells_still_finds_the_own_aisle(aisle_vectors):
-    found = rows(nearest_items(aisle_vectors, 3, cell_size=16), "item", "neighbour")
+def test_neighbours_come_from_the_own_aisle(aisle_vectors):
+    found = rows(nearest_items(aisle_vectors, 3, block_size=16), "item", "neighbour")
     same_aisle = [item.split("/")[0] == neighbour.split("/")[0] for item, neighbour in found]
     assert len(found) == 3 * 201 and np.mean(same_aisle) > 0.95
+
+
+def test_many_items_with_a_crowded_cell_are_searched_exactly(spark):
+    chance = np.random.default_rng(1)
+    # A third lies around one centre, a third around forty, and the rest anywhere.
+    centres = chance.normal(size=(41, 128)).repeat([4000] + [100] * 40, axis=0)
+    points = np.vstack([centres, np.zeros((4000, 128))]) + chance.normal(0, 0.2, (12_000, 128))
+    points = (points / np.linalg.norm(points, axis=1, keepdims=True)).astype(np.float32)
+    vectors = table(spark, "item string, vector array<float>", zip(map(str, range(12_000)), points))
+
+    found = nearest_items(vectors, 5, block_size=1000).toPandas().astype({"item": int})
+    found = found.sort_values(["item", "neighbour_rank"])
+    exact = [-np.partition(-part @ points.T, 6)[:, :6] for part in np.split(points, 12)]
+    assert np.allclose(found["similarity"], np.sort(np.vstack(exact))[:, -2::-1].ravel(), atol=1e-5)
+    cosines = (points[found["item"]] * points[found["neighbour"].astype(int)]).sum(axis=1)
+    assert np.allclose(found["similarity"], cosines, atol=1e-5)
+
+
+def test_a_long_history_is_learned_from_as_a_whole(spark):
+    purchases = [(shopper, f"i{number:03}") for shopper in (1, 2) for number in range(300)]
+    tail = tastes.long_tail(table(spark, "shopper_id bigint, item string", purchases), 0)
+    assert tastes.learn_tastes(tail, n_neighbours=299).count() == 300 * 299
