@@ -2,6 +2,7 @@
 
 A basket is a rising list of `codes`. A code's top bits hold the item's band, the binary logarithm
 of its count, so a basket lists its rarest items first. An item's partners are the items after it.
+The next bits say over how many tiles the item is salted, and whether it defers long baskets.
 """
 
 from collections.abc import Iterator
@@ -22,8 +23,9 @@ from cartlode.kernels.blocks import (
     run_starts,
 )
 
-BAND_SHIFT = 56
-N_BANDS = 64
+BAND_SHIFT, N_BANDS = 57, 64
+SALT_SHIFT, MAX_SALT_BITS = 52, 31
+DEFERS = 1 << 51
 
 # Work is done this many partners at a time, so a very long basket never fills the memory.
 _CHUNK_PARTNERS = 1 << 19
@@ -36,28 +38,35 @@ class Tiling(NamedTuple):
 
     Attributes:
         n_tiles: the number of tiles.
-        salted_band: below this band, one tile owns an item in all its baskets. From there on, each
-            band doubles the number of tiles that share them.
         common_band: from this band on, the basket's hash alone picks the tile, so that all common
-            items of a basket travel together. It is not below `salted_band`.
+            items of a basket travel together.
         reach: by how many bands a partner may be commoner than the item.
     """
 
     n_tiles: int
-    salted_band: int
     common_band: int
     reach: int
 
     def tiles_of(self, codes: np.ndarray, basket_hashes: np.ndarray) -> np.ndarray:
-        bands = codes >> BAND_SHIFT
-        n_salts = 1 << np.maximum(bands + 1 - self.salted_band, 0)
-        salted = codes * _STRIDE + basket_hashes % n_salts
-        return np.where(bands < self.common_band, salted, basket_hashes) % self.n_tiles
+        salted = codes * _STRIDE + basket_hashes % _n_salts(codes)
+        is_common = codes >> BAND_SHIFT >= self.common_band
+        return np.where(is_common, basket_hashes, salted) % self.n_tiles
 
-    def n_partners(self, codes: np.ndarray, baskets: np.ndarray) -> np.ndarray:
-        """How many of the items that follow each item in its basket are within reach."""
+    def sees_all(self, codes: np.ndarray) -> np.ndarray:
+        """Whether one tile gets every basket of the item."""
+        is_whole = (_n_salts(codes) == 1) & (codes & DEFERS == 0)
+        return is_whole & (codes >> BAND_SHIFT < self.common_band)
+
+    def n_partners(self, codes: np.ndarray, baskets: np.ndarray, is_long: np.ndarray) -> np.ndarray:
+        """How many of the items that follow each item in its basket are counted with it."""
         bands = baskets * (2 * N_BANDS) + (codes >> BAND_SHIFT)
-        return np.searchsorted(bands, bands + self.reach, "right") - np.arange(1, len(codes) + 1)
+        ends = np.searchsorted(bands, bands + self.reach, "right")
+        is_deferred = is_long[baskets] & (codes & DEFERS != 0)
+        return np.where(is_deferred, 0, ends - np.arange(1, len(codes) + 1))
+
+
+def _n_salts(codes: np.ndarray) -> np.ndarray:
+    return 1 << (codes >> SALT_SHIFT & MAX_SALT_BITS)
 
 
 def deal(batches: Batches, tiling: Tiling) -> Iterator[pa.RecordBatch]:
@@ -65,8 +74,8 @@ def deal(batches: Batches, tiling: Tiling) -> Iterator[pa.RecordBatch]:
     for block in blocks(batches):
         codes, baskets = flatten(block["codes"])
         hashes, places = block["basket_hash"].to_numpy()[baskets], np.arange(len(codes))
-        tiles = tiling.tiles_of(codes.to_numpy(), hashes)
-        n_partners = tiling.n_partners(codes.to_numpy(), baskets)
+        tiles, is_long = tiling.tiles_of(codes.to_numpy(), hashes), block["is_long"].to_numpy()
+        n_partners = tiling.n_partners(codes.to_numpy(), baskets, is_long)
         owners = {"basket": baskets, "tile": tiles, "first": places, "last": places + n_partners}
         stretches = (
             pa.table(owners)
@@ -79,21 +88,22 @@ def deal(batches: Batches, tiling: Tiling) -> Iterator[pa.RecordBatch]:
         for _, chunk in members_by(np.cumsum(lengths) // _CHUNK_PARTNERS):
             at, length = starts[chunk], lengths[chunk]
             dealt = nest(codes.take(ranges(at, length)), length)
-            yield pa.record_batch({"tile": tiles[at], "basket_hash": hashes[at], "codes": dealt})
+            basket = {"basket_hash": hashes[at], "is_long": is_long[baskets[at]], "codes": dealt}
+            yield pa.record_batch({"tile": tiles[at]} | basket)
 
 
 def count_partners(tile: pa.Table, tiling: Tiling, min_count: int) -> Iterator[pa.RecordBatch]:
     """How often each item that the tile owns, `code_a`, shares a basket with a partner, `code_b`.
 
-    The counts of an unsalted item are final, so those below `min_count` never leave the task.
+    Where the tile has all baskets of an item, counts below `min_count` never leave the task.
     """
     codes, baskets = flatten(tile["codes"])
     distinct, local = encode(codes)
     codes, distinct = codes.to_numpy(), distinct.to_numpy()
     tiles = tiling.tiles_of(codes, tile["basket_hash"].to_numpy()[baskets])
     owned = np.flatnonzero(tiles == tile["tile"][0].as_py())
-    items, n_partners = local[owned], tiling.n_partners(codes, baskets)[owned]
-    needed = np.where(distinct >> BAND_SHIFT < tiling.salted_band, min_count, 1)
+    n_partners = tiling.n_partners(codes, baskets, tile["is_long"].to_numpy())[owned]
+    items, needed = local[owned], np.where(tiling.sees_all(distinct), min_count, 1)
 
     chunk_of = offsets_of(np.bincount(items, n_partners)) // _CHUNK_PARTNERS
     for _, chunk in members_by(chunk_of[items]):

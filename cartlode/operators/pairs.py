@@ -1,9 +1,13 @@
 """Pairs of items that share baskets, over the whole vocabulary including its long tail.
 
-Listing each basket's pairs would shuffle a number of rows that grows with the square of its
-length. Instead every item belongs to a tile, a basket is sent once to the tiles of its items, and
-a tile adds up the partners of its own items. An item that would overload its tile is salted over
-several, and its partial counts are summed.
+Every item belongs to a tile, a basket is sent to the tiles of its items, and a tile adds up the
+partners of its own items. The number of tiles follows the codes that are sent, and an item whose
+baskets would overload one is salted over several.
+
+With many tiles, a basket of n rare items would still send n²/2 codes. A prefix filter spares long
+baskets that: if an item's long baskets alone are too few for a pair to qualify, each of its pairs
+shows up in a short one. Such an item defers its long baskets, and only the pairs that turn up are
+counted in those afterwards. No basket is cut, and all counts are exact.
 """
 
 import math
@@ -14,37 +18,126 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cartlode.kernels.pairs import BAND_SHIFT, N_BANDS, Tiling, count_partners, deal
-from cartlode.operators.items import take_census
+from cartlode.kernels import pairs as kernels
+from cartlode.operators.containment import count_containing
 from cartlode.operators.pruning import encode_baskets
 from cartlode.plans.limits import Limits
 from cartlode.plans.lookup import join_lookup
+from cartlode.plans.staging import stage
+from cartlode.sources.baskets import has_more_items_than, with_item_lists
 
+# A tile takes this many codes for each basket that a task may hold.
+_CODES_PER_BASKET = 16
 # From about this share of a tile on an item is salted, and from this share of all baskets common.
 _TILE_SHARE = 1 / 10
 _COMMON_SHARE = 1 / 200
 
 
-def frequent_pairs(baskets: DataFrame, min_count: int, min_balance: float = 0) -> DataFrame:
-    """Every pair that shares at least `min_count` baskets, once, with `item_a` before `item_b`.
+class PairSearch:
+    """The pairs that share `min_count` baskets, and the share `min_share` of each item's baskets.
 
-    `freq` counts the baskets with both items; `freq_a` and `freq_b` count those with each.
-
-    Args:
-        min_balance: leave out a pair if its rarer item's count is below this share of the other's.
-            Most such pairs are then never formed.
+    With `among`, a table of distinct `item`s, only pairs of those are sought.
     """
-    counts, n_baskets = take_census(baskets)
-    band = (F.length(F.bin("freq")) - 1).cast("long")
-    vocabulary = counts.where(F.col("freq") >= min_count).withColumn(
-        "code", F.shiftleft(band, BAND_SHIFT) + F.col("code")
+
+    def __init__(
+        self, baskets: DataFrame, min_count: int, min_share: float, among: DataFrame | None
+    ) -> None:
+        spark, limits = baskets.sparkSession, Limits.of(baskets.sparkSession)
+        self._baskets, self._min_count, self._min_share = baskets, min_count, min_share
+        self._is_long = has_more_items_than(baskets, limits.few_items)
+        census = _census(baskets, limits.few_items)
+        n_baskets, n_codes = census.where(F.isnull("item")).select("freq", "load").first() or (0, 0)
+        items = census.dropna().where(F.col("freq") >= min_count)
+        items = items if among is None else stage(items.join(among, "item", "semi"))
+
+        tile_codes, n_long = _CODES_PER_BASKET * limits.task_baskets, F.col("n_long")
+        defers = (n_long > 0) & ((n_long < min_count) | (n_long / F.col("freq") < min_share))
+        salt_bits = F.ceil(F.log2(F.ceil(F.col("load") / (tile_codes * _TILE_SHARE))))
+        code = (
+            F.shiftleft((F.length(F.bin("freq")) - 1).cast("long"), kernels.BAND_SHIFT)
+            + F.shiftleft(F.least(salt_bits, F.lit(kernels.MAX_SALT_BITS)), kernels.SALT_SHIFT)
+            + defers.cast("long") * kernels.DEFERS
+            + F.col("number")
+        )
+        self._vocabulary = items.select(
+            "item", "freq", code.alias("code"), (n_long * defers.cast("long")).alias("deferred")
+        )
+        common_band = int(n_baskets * _COMMON_SHARE).bit_length()
+        sent = F.when(defers, F.col("short_load")).otherwise(F.col("load"))
+        rare_load = F.zeroifnull(F.sum(F.when(F.col("freq") < 2**common_band, sent)))
+        n_sent, self._n_deferring = items.agg(rare_load, F.count_if(defers)).first()
+        n_tiles = max(4 * spark.sparkContext.defaultParallelism, (n_codes + n_sent) // tile_codes)
+        reach = math.ceil(-math.log2(max(min_share, 2.0**-kernels.N_BANDS)))
+        self._tiling = kernels.Tiling(n_tiles, common_band, reach)
+
+    def dealt(self) -> DataFrame:
+        """All that is sent of the baskets: stretches of `codes`, each with its `tile`."""
+        marked = F.struct(F.col("basket_id").alias("id"), self._is_long.alias("is_long"))
+        coded = encode_baskets(self._baskets.withColumn("basket_id", marked), self._vocabulary)
+        basket_hash = F.xxhash64("basket_id.id").alias("basket_hash")
+        return coded.select("codes", basket_hash, "basket_id.is_long").mapInArrow(
+            partial(kernels.deal, tiling=self._tiling),
+            "tile long, basket_hash long, is_long boolean, codes array<long>",
+        )
+
+    def pairs(self) -> DataFrame:
+        """Each pair once, in either order: `item_a`, `item_b`, `freq_a`, `freq_b` and `freq`."""
+        tiling, min_count = self._tiling, self._min_count
+
+        def count_tile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return kernels.count_partners(pa.Table.from_batches(batches), tiling, min_count)
+
+        pairs = (
+            self.dealt()
+            .groupBy("tile")
+            .applyInArrow(count_tile, "code_a long, code_b long, freq long")
+            .groupBy("code_a", "code_b")
+            .agg(F.sum("freq").alias("freq"))
+            .where((F.col("freq") >= min_count) | (F.col("code_a").bitwiseAND(kernels.DEFERS) > 0))
+        )
+        for end in "ab":
+            names = self._vocabulary.toDF(*(f"{name}_{end}" for name in self._vocabulary.columns))
+            counts = names.withColumnRenamed(f"freq_{end}", "freq")
+            pairs = join_lookup(pairs, names, [f"code_{end}"], key_counts=counts)
+        if self._n_deferring:
+            pairs = stage(self._qualifying(pairs, "freq + deferred_a"))
+            pairs = pairs.where("deferred_a = 0").unionByName(self._completed(pairs))
+        return self._qualifying(pairs, "freq")
+
+    def _completed(self, pairs: DataFrame) -> DataFrame:
+        """The pairs whose first item deferred its long baskets, with those counted too."""
+        waiting = pairs.where("deferred_a > 0").withColumnRenamed("freq", "in_short")
+        waiting = waiting.withColumn("items", F.array("item_a", "item_b"))
+        counted = count_containing(self._baskets.where(self._is_long), waiting)
+        return counted.withColumn("freq", F.expr("freq + in_short")).select(pairs.columns)
+
+    def _qualifying(self, pairs: DataFrame, count: str) -> DataFrame:
+        share = F.expr(count) / F.greatest("freq_a", "freq_b")
+        return pairs.where((F.expr(count) >= self._min_count) & (share >= self._min_share))
+
+
+def _census(baskets: DataFrame, longest_short: int) -> DataFrame:
+    """Each `item` with the number and the summed sizes of its baskets; null stands for any item."""
+    listed = with_item_lists(baskets).select(F.concat("items", F.array(F.lit(None))).alias("items"))
+    rows = listed.select((F.size("items") - 1).alias("size"), "items")
+    rows, is_long = rows.withColumn("item", F.explode_outer("items")), F.col("size") > longest_short
+    counts = rows.groupBy("item").agg(
+        F.count("*").alias("freq"),
+        F.sum("size").alias("load"),
+        F.count_if(is_long).alias("n_long"),
+        F.sum(F.when(is_long, 0).otherwise(F.col("size"))).alias("short_load"),
     )
-    reach = math.ceil(-math.log2(max(min_balance, 2.0**-N_BANDS)))
-    pairs = _count_in_tiles(baskets, n_baskets, vocabulary, min_count, reach)
-    for end in "ab":
-        names = vocabulary.withColumnRenamed("code", f"code_{end}")
-        details = names.withColumnsRenamed({"item": f"item_{end}", "freq": f"freq_{end}"})
-        pairs = join_lookup(pairs, details, [f"code_{end}"], key_counts=names)
+    return stage(counts.withColumn("number", F.monotonically_increasing_id()))
+
+
+def frequent_pairs(
+    baskets: DataFrame, min_count: int, min_share: float = 0, among: DataFrame | None = None
+) -> DataFrame:
+    """The pairs that `PairSearch` finds, with `item_a` before `item_b`.
+
+    `freq` counts the baskets with both items; `freq_a` and `freq_b` count those with each.
+    """
+    pairs = PairSearch(baskets, min_count, min_share, among).pairs()
     ends = [F.expr(f"struct(item_{end} AS item, freq_{end} AS freq)") for end in "ab"]
     first, second = F.least(*ends), F.greatest(*ends)
     return pairs.select(
@@ -53,7 +146,7 @@ def frequent_pairs(baskets: DataFrame, min_count: int, min_balance: float = 0) -
         first["freq"].alias("freq_a"),
         second["freq"].alias("freq_b"),
         "freq",
-    ).where(F.least("freq_a", "freq_b") / F.greatest("freq_a", "freq_b") >= min_balance)
+    )
 
 
 def both_ways(pairs: DataFrame) -> DataFrame:
@@ -82,34 +175,7 @@ def top_partners(baskets: DataFrame, k: int, min_count: int) -> DataFrame:
 def overlapping_pairs(baskets: DataFrame, min_count: int, min_overlap: float) -> DataFrame:
     """Pairs whose `overlap`, baskets with both over baskets with either, reaches `min_overlap`."""
     either = F.col("freq_a") + F.col("freq_b") - F.col("freq")
-    # The overlap is at most the rarer item's count over the other's.
-    pairs = frequent_pairs(baskets, min_count, min_balance=min_overlap)
+    # The overlap is at most the pair's share of either item's baskets.
+    pairs = frequent_pairs(baskets, min_count, min_share=min_overlap)
     measured = pairs.select("item_a", "item_b", "freq", (F.col("freq") / either).alias("overlap"))
     return measured.where(F.col("overlap") >= min_overlap)
-
-
-def _count_in_tiles(
-    baskets: DataFrame, n_baskets: int, vocabulary: DataFrame, min_count: int, reach: int
-) -> DataFrame:
-    """The frequent pairs as `code_a`, `code_b` and `freq`."""
-    spark, freq = baskets.sparkSession, F.col("freq")
-    tile_size = Limits.of(spark).task_baskets
-    common_band = int(n_baskets * _COMMON_SHARE).bit_length()
-    salted_band = min(int(tile_size * _TILE_SHARE).bit_length(), common_band)
-    n_rare = vocabulary.where(freq < 2**common_band).agg(F.zeroifnull(F.sum(freq))).first()[0]
-    n_tiles = max(4 * spark.sparkContext.defaultParallelism, (n_baskets + n_rare) // tile_size)
-    tiling = Tiling(n_tiles, salted_band, common_band, reach)
-
-    def count_tile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return count_partners(pa.Table.from_batches(batches), tiling, min_count)
-
-    return (
-        encode_baskets(baskets, vocabulary)
-        .select("codes", F.xxhash64("basket_id").alias("basket_hash"))
-        .mapInArrow(partial(deal, tiling=tiling), "tile long, basket_hash long, codes array<long>")
-        .groupBy("tile")
-        .applyInArrow(count_tile, "code_a long, code_b long, freq long")
-        .groupBy("code_a", "code_b")
-        .agg(F.sum(freq).alias("freq"))
-        .where(freq >= min_count)
-    )

@@ -24,7 +24,8 @@ class Limits:
         broadcast_bytes: the largest table that is broadcast; larger ones are shuffled.
         task_baskets: about how many baskets a task holds in memory at once.
         task_candidates: how many candidates of one size a task may try on its own.
-        few_items: up to this many items are handled as a list; more are handled as a table.
+        few_items: up to this many items are handled as a list; more are handled as a table, and a
+            basket with more is long.
     """
 
     broadcast_bytes: int = 64 << 20

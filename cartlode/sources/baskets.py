@@ -16,7 +16,7 @@ from cartlode.functions.text import (
     split_items,
     split_tokens,
 )
-from cartlode.sources.lines import LineSource, read_lines
+from cartlode.sources.lines import LineSource, read_lines, spread
 
 
 def parse_baskets(
@@ -66,6 +66,14 @@ def holds(baskets: DataFrame, item: Column) -> Column:
     return F.array_contains(items, item)
 
 
+def has_more_items_than(baskets: DataFrame, n_items: int) -> Column:
+    """Whether a basket is that large. A text is split only if it is long enough."""
+    items = F.col("items")
+    if _is_text(baskets):
+        return (F.octet_length(items) > 2 * n_items) & (F.size(split_items(items)) > n_items)
+    return F.size(items) > n_items
+
+
 def read_baskets(
     spark: SparkSession,
     source: LineSource,
@@ -85,9 +93,7 @@ def read_baskets(
         min_partitions: spread an input with fewer splits, such as one gzip file, over this many.
     """
     lines = read_lines(spark, source, numbered).select("line_id", "line_text")
-    if min_partitions and lines.rdd.getNumPartitions() < min_partitions:
-        lines = lines.repartition(min_partitions, "line_id")
-    baskets = parse_baskets(lines, separator, skip_comments, keep_blank)
+    baskets = parse_baskets(spread(lines, min_partitions), separator, skip_comments, keep_blank)
     return baskets if readings == 1 else replicate(baskets, readings)
 
 
@@ -98,11 +104,16 @@ def replicate(baskets: DataFrame, readings: int) -> DataFrame:
     """
     if readings < 1:
         raise ValueError(f"readings must be at least 1, got {readings}")
-    copies = (
+    return concatenate([baskets] * readings)
+
+
+def concatenate(collections: Iterable[DataFrame]) -> DataFrame:
+    """Several collections as one. `basket_id` becomes a pair of the `reading` and the former id."""
+    parts = (
         baskets.withColumn("basket_id", F.struct(F.lit(number).alias("reading"), "basket_id"))
-        for number in range(readings)
+        for number, baskets in enumerate(collections)
     )
-    return reduce(DataFrame.union, copies)
+    return reduce(DataFrame.unionByName, parts)
 
 
 def baskets_in_texts(texts: DataFrame, text_id: str, body: str) -> DataFrame:

@@ -12,6 +12,8 @@ LineSource = DataFrame | str
 
 LINE_COLUMNS = "line_id bigint, line_text string"
 
+_SPLIT = "_split"
+
 
 def read_lines(spark: SparkSession, source: LineSource, numbered: bool = True) -> DataFrame:
     """The lines of a table, of a `.parquet` path, or of a UTF-8 text file or folder of them.
@@ -19,18 +21,46 @@ def read_lines(spark: SparkSession, source: LineSource, numbered: bool = True) -
     Text lines are numbered 1, 2, ... through the files in name order, which costs a copy in the
     shared folder. Work that ignores order can pass `numbered=False` for arbitrary unique ids.
     """
+    lines = scan_lines(spark, source)
+    if _SPLIT not in lines.columns:
+        return lines
+    return in_file_order(stage(lines)) if numbered else lines.drop(_SPLIT)
+
+
+def scan_lines(spark: SparkSession, source: LineSource) -> DataFrame:
+    """The lines with unique ids. Those of a text also carry what `in_file_order` needs."""
     if isinstance(source, str) and source.rstrip("/").endswith(".parquet"):
         source = spark.read.parquet(source)
     if isinstance(source, DataFrame):
-        return require_columns(source, LINE_COLUMNS)
-
-    lines = spark.read.text(source).select(
+        return require_columns(source, LINE_COLUMNS).select("line_id", "line_text")
+    return spark.read.text(source).select(
         F.monotonically_increasing_id().alias("line_id"),
         F.make_valid_utf8("value").alias("line_text"),
-        "_metadata.file_path",
-        "_metadata.file_block_start",
+        F.struct("_metadata.file_path", "_metadata.file_block_start").alias(_SPLIT),
     )
-    return (_in_file_order(stage(lines)) if numbered else lines).select("line_id", "line_text")
+
+
+def in_file_order(rows: DataFrame) -> DataFrame:
+    """Turn the `line_id` of a staged table with rows for all lines of a scan into the line number.
+
+    Ids are consecutive within a file split, so shifting each split's ids orders them all. A job can
+    therefore stage and number its narrow answers, and never copy the text.
+    """
+    if _SPLIT not in rows.columns:
+        return rows
+    first, n_lines = F.min("line_id"), F.max("line_id") - F.min("line_id") + 1
+    splits = rows.groupBy(_SPLIT).agg(n_lines.alias("freq"), first.alias("first"))
+    shift = (F.col("before") + 1 - F.col("first")).alias("_shift")
+    shifts = stage(with_total_before(splits, [_SPLIT], "freq", "before").select("*", shift))
+    shifted = join_lookup(rows, shifts.select(_SPLIT, "_shift"), [_SPLIT], key_counts=shifts)
+    return shifted.withColumn("line_id", F.expr("line_id + _shift")).drop(_SPLIT, "_shift")
+
+
+def spread(lines: DataFrame, min_partitions: int | None) -> DataFrame:
+    """The lines in at least so many partitions, even if they come from one gzip file."""
+    if min_partitions and lines.rdd.getNumPartitions() < min_partitions:
+        return lines.repartition(min_partitions, "line_id")
+    return lines
 
 
 def require_columns(table: DataFrame, columns: str) -> DataFrame:
@@ -45,15 +75,3 @@ def require_columns(table: DataFrame, columns: str) -> DataFrame:
     if wrong:
         raise ValueError("unexpected input: " + "; ".join(wrong))
     return table
-
-
-def _in_file_order(lines: DataFrame) -> DataFrame:
-    """Ids are consecutive within a file split, so shifting each split's ids orders them all."""
-    split = ["file_path", "file_block_start"]
-    splits = lines.groupBy(split).agg(F.count("*").alias("freq"), F.min("line_id").alias("first"))
-    shifts = with_total_before(splits, split, "freq", "before").select(
-        *split, "freq", (F.col("before") + 1 - F.col("first")).alias("shift")
-    )
-    shifts = stage(shifts)
-    shifted = join_lookup(lines, shifts, split, key_counts=shifts)
-    return shifted.withColumn("line_id", F.col("line_id") + F.col("shift"))

@@ -119,12 +119,16 @@ def test_whole_groups_are_mined_exactly(groups):
 @examples
 @given(
     st.lists(st.sets(st.integers(0, 11)), min_size=1),
-    st.builds(pairs.Tiling, st.integers(1, 5), *[st.integers(0, 4)] * 3),
+    st.builds(pairs.Tiling, st.integers(1, 5), *[st.integers(0, 4)] * 2),
 )
 def test_each_pair_within_reach_is_counted_in_exactly_one_tile(baskets, tiling):
-    coded = [[item // 3 << pairs.BAND_SHIFT | item for item in sorted(items)] for items in baskets]
-    hashes = np.arange(len(coded)) - 3
-    block = pa.table({"codes": pa.array(coded, pa.list_(pa.int64())), "basket_hash": hashes})
+    def code(item):
+        marks = item % 3 << pairs.SALT_SHIFT | pairs.DEFERS * (item % 4 == 0)
+        return item // 3 << pairs.BAND_SHIFT | marks | item
+
+    coded = [sorted(map(code, items)) for items in baskets]
+    columns = {"basket_hash": np.arange(len(coded)) - 3, "is_long": [len(c) > 6 for c in coded]}
+    block = pa.table({"codes": pa.array(coded, pa.list_(pa.int64())), **columns})
     tiles, found = defaultdict(list), Counter()
     with patch.object(pairs, "_CHUNK_PARTNERS", 8):
         for batch in pairs.deal(block.to_batches(), tiling):
@@ -137,6 +141,7 @@ def test_each_pair_within_reach_is_counted_in_exactly_one_tile(baskets, tiling):
         for codes in coded
         for a, b in combinations(codes, 2)
         if (b >> pairs.BAND_SHIFT) - (a >> pairs.BAND_SHIFT) <= tiling.reach
+        and not (a & pairs.DEFERS and len(codes) > 6)
     )
 
 

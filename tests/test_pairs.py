@@ -1,19 +1,23 @@
 """Item pairs, groups of linked items, and rewriting baskets."""
 
 import random
+from collections import Counter
+from itertools import combinations
 
 import pytest
+from pyspark import SparkContext
+from pyspark.sql import functions as F
 
 from cartlode import MinSupport, baskets_from_lists
 from cartlode.operators.affinity import linked_groups
-from cartlode.operators.pairs import frequent_pairs
+from cartlode.operators.pairs import PairSearch, frequent_pairs, overlapping_pairs
 from cartlode.operators.pruning import conditional_patterns, prune_baskets
 from tests import brute_force
 from tests.helpers import mapping, table
 
 
-@pytest.mark.parametrize("min_balance", [0, 0.3])
-def test_pairs_of_common_and_rare_items_are_counted_exactly(spark, either_plan, min_balance):
+@pytest.mark.parametrize("min_share", [0, 0.1])
+def test_pairs_of_common_and_rare_items_are_counted_exactly(spark, either_plan, min_share):
     baskets = brute_force.random_baskets(3400, items="abcdefghijklmnopqrstuvwxyz")
     baskets += [["rare", "twin", "a"]] * 2
     counts = brute_force.itemsets(baskets, 2)
@@ -22,13 +26,46 @@ def test_pairs_of_common_and_rare_items_are_counted_exactly(spark, either_plan,
         for items, freq in counts.items()
         if len(items) == 2
     }
-    found = frequent_pairs(baskets_from_lists(spark, baskets), 2, min_balance)
+    found = frequent_pairs(baskets_from_lists(spark, baskets), 2, min_share)
     assert mapping(found, "item_a item_b", "freq freq_a freq_b") == {
-        items: n for items, n in pairs.items() if min(n[1:]) / max(n[1:]) >= min_balance
+        items: n for items, n in pairs.items() if n[0] / max(n[1:]) >= min_share
     }
 
 
-def test_long_chains_and_hubs_are_grouped_across_partitions(spark, many_partitions):
+def codes_by_tile(baskets, min_count):
+    dealt = PairSearch(baskets, min_count, 0, None).dealt()
+    return [n for _, n in dealt.groupBy("tile").agg(F.sum(F.size("codes"))).collect()]
+
+
+def test_very_long_baskets_count_in_full_but_send_few_codes(spark, monkeypatch):
+    monkeypatch.setattr(SparkContext, "defaultParallelism", 25_000)
+    names = [f"i{number:04}" for number in range(9980)]
+    short = [names[start : start + 3] for start in range(0, 9978, 2)]
+    long = [set(names[:5000]), set(names[4980:])]
+    baskets = baskets_from_lists(spark, short + long)
+
+    expected = Counter(pair for basket in short for pair in combinations(basket, 2))
+    for pair in {*expected, *combinations(names[4980:5000], 2)}:
+        expected[pair] += sum(set(pair) <= basket for basket in long)
+    assert mapping(frequent_pairs(baskets, 2), "item_a item_b", "freq") == expected
+
+    freq = Counter(item for basket in short + long for item in basket)
+    overlaps = {(a, b): n / (freq[a] + freq[b] - n) for (a, b), n in expected.items()}
+    found = mapping(overlapping_pairs(baskets, 2, 0.5), "item_a item_b", "overlap")
+    assert found == {pair: overlap for pair, overlap in overlaps.items() if overlap >= 0.5}
+    assert sum(codes_by_tile(baskets, 2)) < 200_000
+
+
+def test_tiles_are_bounded_by_the_codes_they_get_not_by_their_items(spark, set_limits):
+    set_limits(task_baskets=500)
+    chance, names = random.Random(1), [f"i{number}" for number in range(3000)]
+    baskets = [chance.sample(names, 400) for _ in range(30)] + [["bag"]] * 4000
+    sizes = codes_by_tile(baskets_from_lists(spark, baskets), 2)
+    assert sum(sizes) > 100 * 16 * 500 and max(sizes) < 2 * 16 * 500
+
+
+def test_long_chains_and_hubs_are_grouped_across_partitions(spark, many_partitions, set_limits):
+    set_limits(task_baskets=10)
     chain = random.Random(1).sample([f"c{number:03}" for number in range(40)], 40)
     spokes = [f"s{number:03}" for number in range(30)]
     links = [*map(sorted, zip(chain, chain[1:])), *((spoke, "z") for spoke in spokes)]

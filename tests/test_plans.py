@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from cartlode.plans.limits import collect_if_small, fits_broadcast
 from cartlode.plans.lookup import join_lookup
 from cartlode.plans.ranking import expand_grid, with_rank, with_row_number
+from cartlode.plans.sampling import draw
 from cartlode.plans.staging import fresh_folder, shared_folder, stage
 from tests.helpers import mapping, physical_plan, rows
 
@@ -80,3 +81,9 @@ def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_a_sample_has_its_size_however_the_table_is_partitioned(spark):
+    first, second = (rows(draw(spark.range(5000, numPartitions=n), 40, "id")) for n in (1, 7))
+    assert first == second and len(set(first)) == 40
+    assert sorted(rows(draw(spark.range(3), 40, "id"))) == [(0,), (1,), (2,)]
