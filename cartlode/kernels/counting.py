@@ -6,10 +6,12 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 
-from cartlode.kernels.bitmaps import counts, lay_out, n_set
-from cartlode.kernels.blocks import Batches, encode, flatten, members_by, offsets_of
+from cartlode.kernels.bitmaps import counts, lay_out, n_set, pack
+from cartlode.kernels.blocks import Batches, encode, flatten, members_by, occurrences, offsets_of
 from cartlode.kernels.patterns import PatternIndex
 
+_SLAB_ITEMS = 256
+
 
 def count(table: pa.Table, batches: Batches, within: str | None) -> Iterator[pa.Table]:
     """Each `_pattern` that occurs with its `freq`."""
@@ -48,6 +50,40 @@ def count_any(table: pa.Table, batches: Batches, by: str) -> Iterator[pa.Table]:
     yield table.take(sections[:-1]).append_column("freq", pa.array(freq))
 
 
+def implied_items(table: pa.Table, batches: Batches) -> Iterator[pa.Table]:
+    """Block by block, each `_pattern` with its `freq` and each `item` that all its baskets hold."""
+    patterns = PatternIndex(table)
+    for block in patterns.blocks(batches):
+        names, codes, baskets = occurrences(block["items"])
+        columns, n_holders = np.arange(len(block)), np.bincount(codes)
+        bits = patterns.matrix(block, patterns.rows_of(names)[codes], baskets, columns)
+        commonest, rarest_pattern = np.argsort(-n_holders), 1
+        slabs, rows = np.divmod(np.argsort(commonest)[codes], _SLAB_ITEMS)
+        for slab, held in members_by(slabs):
+            items = commonest[slab * _SLAB_ITEMS :][:_SLAB_ITEMS]
+            if n_holders[items[0]] < rarest_pattern:
+                break
+            lacks = ~pack(rows[held], baskets[held], len(items), len(block))
+            (number, item, freq), rarest_pattern = _never_lacking(patterns, bits, lacks)
+            found = {"_pattern": table["_pattern"].take(number), "item": names.take(items[item])}
+            yield pa.table(found | {"freq": freq})
+
+
+def _never_lacking(
+    patterns: PatternIndex, bits: np.ndarray, lacks: np.ndarray
+) -> tuple[np.ndarray, float]:
+    """Each pattern, row of `lacks` that has none of its baskets, and count; and the least count."""
+    cells, least = [np.empty((3, 0), np.int64)], np.inf
+    for sets, hits in patterns.matches(bits, 0, len(patterns.table)):
+        # The 64 baskets of one word rule out nearly all rows.
+        freq, word = n_set(hits), np.bitwise_count(hits).argmax(axis=1)
+        some = hits[np.arange(len(sets)), word, None]
+        at, row = np.nonzero((some & lacks[:, word].T == 0) & (some != 0))
+        cells.append(np.stack([sets[at], row, freq[at]])[:, ~(hits[at] & lacks[row]).any(axis=1)])
+        least = np.where(freq > 0, freq, np.inf).min(initial=least)
+    return np.concatenate(cells, axis=1), least
+
+
 def _count_block(
     patterns: PatternIndex, block: pa.Table, slots: np.ndarray
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:

@@ -17,6 +17,9 @@ from cartlode.kernels.blocks import encode, nest, occurrences, positions_within,
 _MARGIN_SIGMAS = 4
 # Below this count a sample says too little for guessing to be worth the work.
 _LEAST_SAMPLE_COUNT = 16
+# Counts that are equal in a sample often differ in the whole, so a sample takes them for equal only
+# where doubting them would cost more candidates of one size than this.
+_SPARE_CANDIDATES = 50_000
 
 
 class _Level(NamedTuple):
@@ -53,11 +56,17 @@ class _Block:
         return np.where(self.sizes < self.n_baskets, lowered, expected)
 
     def levels(
-        self, thresholds: np.ndarray, max_size: int | None, max_candidates: int, max_found=np.inf
+        self,
+        thresholds: np.ndarray,
+        max_size: int | None,
+        max_candidates: int,
+        max_found: float = np.inf,
+        free_only: bool = False,
     ) -> Iterator[_Level]:
         """Count size by size, joining frequent sets that differ only in their last item.
 
         The search is cut off before a size with over `max_candidates`, or past `max_found` sets.
+        With `free_only`, a set that equals one of the two in count is treated as too rare.
         """
         needed = thresholds[self.group]
         # Near misses are listed too, so that the items left unlisted are far from frequent.
@@ -69,8 +78,12 @@ class _Block:
 
         # The sets of a family share their group and all items but the last, and lie together.
         members, freq, family = listed[:, None], self.freq[listed], self.group[listed]
+        ceiling = self.sizes[family]
+        doubt = _SPARE_CANDIDATES * (self.sizes < self.n_baskets).any()
         while len(members):
             is_frequent = freq >= needed[members[:, 0]]
+            if free_only and (np.bincount(family[is_frequent]) ** 2).sum() // 2 > doubt:
+                is_frequent &= freq < ceiling
             parents, family = members[is_frequent], family[is_frequent]
             following = np.arange(1, len(parents) + 1)
             n_siblings = np.searchsorted(family, family, side="right") - following
@@ -86,8 +99,9 @@ class _Block:
                 bits = pack(row_of[self._rows], self._columns, *shape)
             # Each frequent set founds a family: itself with the last item of each later sibling.
             family = np.repeat(following - 1, n_siblings)
-            added = parents[ranges(following, n_siblings), -1]
-            members = np.column_stack([parents[family], added])
+            siblings = ranges(following, n_siblings)
+            members = np.column_stack([parents[family], parents[siblings, -1]])
+            ceiling = np.minimum(freq[is_frequent][family], freq[is_frequent][siblings])
             offsets = np.arange(0, members.size + 1, members.shape[1])
             freq, whole = np.zeros(len(members), np.int64), np.array([0, bits.shape[1]])
             for sets, found in counts(bits, whole, row_of[members.ravel()], offsets):
@@ -111,7 +125,11 @@ class _Block:
 
 
 def explore(
-    table: pa.Table, min_count: Callable[[int], int], max_size: int | None, max_candidates: int
+    table: pa.Table,
+    min_count: Callable[[int], int],
+    max_size: int | None,
+    max_candidates: int,
+    free_only: bool = False,
 ) -> Iterator[pa.Table]:
     """The itemsets of each group that reach, or in a pilot might reach, `min_count(n_baskets)`."""
     group = encode(table["_group"])[1]
@@ -122,7 +140,8 @@ def explore(
         sizes, size_of = np.unique(block.n_baskets, return_inverse=True)
         needed = np.array([min_count(int(size)) for size in sizes])[size_of]
         thresholds = block.with_margin(needed * (block.sizes / block.n_baskets))
-        yield from map(block.table, block.levels(thresholds, max_size, max_candidates))
+        levels = block.levels(thresholds, max_size, max_candidates, free_only=free_only)
+        yield from map(block.table, levels)
 
 
 def explore_top(table: pa.Table, k: int, min_size: int, max_candidates: int) -> Iterator[pa.Table]:

@@ -68,6 +68,21 @@ def count_containing_any(baskets: DataFrame, itemsets: DataFrame, by: Sequence[s
     return found.where(F.col("freq") > 0).groupBy(*by).agg(F.sum("freq").alias("freq"))
 
 
+def closures(baskets: DataFrame, itemsets: DataFrame) -> DataFrame:
+    """For each itemset that occurs, its `freq` and the `items` that lie in all of its baskets."""
+    found, _ = distribute(itemsets.select("items")).meet(
+        require_baskets(baskets).select("basket_id", "items"),
+        counting.implied_items,
+        StructType.fromDDL("_pattern long, item string, freq long"),
+    )
+    # An item that is missing from even one basket falls short of the itemset's own members.
+    totals = found.groupBy("_pattern", "item").agg(F.sum("freq").alias("freq"))
+    counts = F.map_from_entries(F.collect_list(F.struct("item", "freq"))).alias("counts")
+    gathered = totals.groupBy("_pattern").agg(counts, F.max("freq").alias("freq"))
+    in_all = F.map_keys(F.map_filter("counts", lambda _, freq: freq == F.col("freq")))
+    return gathered.select(F.sort_array(in_all).alias("items"), "freq")
+
+
 def best_matches(
     baskets: DataFrame,
     patterns: DataFrame,

@@ -1,4 +1,4 @@
-"""Condensing, extending and summarising mined itemsets."""
+"""Extending and summarising mined itemsets."""
 
 from collections.abc import Sequence
 
@@ -11,28 +11,9 @@ from cartlode.operators.containment import best_matches, count_containing
 from cartlode.operators.items import frequent_items
 from cartlode.operators.lattice import next_candidates
 from cartlode.operators.mining import frequent_itemsets, top_itemsets
-from cartlode.operators.rules import split_rules
 from cartlode.plans.ranking import expand_grid
 
 
-def closed_itemsets(itemsets: DataFrame) -> DataFrame:
-    """The frequent itemsets that no superset equals in count. One more item is enough to tell."""
-    return itemsets.join(_subsets(itemsets), ["items", "freq"], "anti")
-
-
-def maximal_itemsets(itemsets: DataFrame) -> DataFrame:
-    """The frequent itemsets without a frequent superset."""
-    return itemsets.join(_subsets(itemsets), "items", "anti")
-
-
-def minimal_itemsets(itemsets: DataFrame) -> DataFrame:
-    """The frequent itemsets in which every item matters: no subset has the same count."""
-    shortened = split_rules(itemsets.withColumn("whole", F.col("items")))
-    equalled = shortened.withColumnRenamed("antecedent", "items").join(itemsets, ["items", "freq"])
-    telling = itemsets.where(F.col("freq") < F.col("n_baskets"))
-    return telling.join(equalled.select(F.col("whole").alias("items")), "items", "anti")
-
-
 def size_report(itemsets: DataFrame) -> DataFrame:
     """One row per size `n_items`, with `n_itemsets` and a `report_line` like `[2] {a, b}, {a, c}`.
 
@@ -135,8 +116,3 @@ def _yield_at(min_count: int) -> list[Column]:
         F.zeroifnull(F.max(size)).alias("max_items"),
         F.zeroifnull(F.sum(F.when(size > 1, size))).alias("n_rules"),
     ]
-
-
-def _subsets(itemsets: DataFrame) -> DataFrame:
-    """Each itemset less one item, with the count of the whole."""
-    return split_rules(itemsets).select(F.col("antecedent").alias("items"), "freq")

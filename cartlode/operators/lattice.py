@@ -10,7 +10,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import Protocol
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartlode.operators.containment import count_containing, count_containing_per
@@ -122,62 +122,86 @@ def settle(
     counted: DataFrame,
     accept: Callable[[DataFrame], DataFrame],
     max_size: int | None = None,
+    keep_border: bool = False,
 ) -> DataFrame:
     """Add to the staged table `counted` until `accept` takes none of its edges, and return it.
 
     `accept` returns the qualifying rows, each with the `min_count` it had to reach. It must take
     all subsets of a row it takes, and may only grow stricter as rows are added. Each step costs
     one pass over the baskets; a good first guess needs none.
+
+    With `keep_border`, the result also holds the wildcards, and every itemset that occurs at all
+    and whose subsets are all accepted. It can then be settled again after its counts have grown.
     """
-    is_wildcard = F.col("items").isNull()
-    can_grow = F.lit(True) if max_size is None else is_wildcard | (F.size("items") < max_size)
+    can_grow = F.lit(True) if max_size is None else _size() < max_size
     while True:
         accepted = accept(counted).where(can_grow)
         edges = accepted.where("is_edge")
-        if edges.isEmpty():
-            return counted.where(~is_wildcard)
+        thresholds = dict(edges.groupBy(_size()).agg(F.min("min_count")).collect())
+        if not thresholds:
+            return counted if keep_border else counted.where(_size() > 0)
 
         _log.info("the candidates so far may miss an itemset; taking another pass")
-        wildcards = edges.where(is_wildcard)
-        if (min_count := _lowest_threshold(wildcards)) is not None:
+        if 0 in thresholds:
             # An unlisted item may qualify. That is settled first, as it adds to every extension.
-            singles = source.count_items(wildcards, min_count).withColumn("items", F.array("item"))
-            added = _new_edges(source, singles.drop("item"), counted)
+            least = (thresholds[0] + 1) // 2 if keep_border else thresholds[0]
+            counted = _with_items(source, counted, edges.where(_size() == 0), least)
         else:
-            unsettled = edges.select(*source.labels).distinct()
-            candidates = _extensions(source, accepted.join(unsettled, list(source.labels), "semi"))
-            added = stage(source.count(_new_edges(source, candidates, counted)))
-            counted = counted.withColumn("is_edge", F.lit(False))
-        counted = counted.where(~is_wildcard).unionByName(added)
+            pair_count = 1 if keep_border and 1 in thresholds else thresholds.get(1)
+            counted = _with_extensions(source, counted, accepted, pair_count)
+
+
+def _size() -> Column:
+    """The number of items, which is 0 for the wildcard."""
+    return F.zeroifnull(F.array_size("items"))
 
 
-def _lowest_threshold(accepted: DataFrame) -> int | None:
-    return accepted.agg(F.min("min_count")).first()[0]
+def _with_items(source: Source, counted: DataFrame, wildcards: DataFrame, least: int) -> DataFrame:
+    """List the items that reach `least` where these wildcards stand, and lower those to match."""
+    singles = source.count_items(wildcards, least).withColumn("items", F.array("item")).drop("item")
+    lowered = wildcards.withColumn("freq", F.lit(least - 1)).select(counted.columns)
+    others = counted.where(_size() == 0).join(wildcards, list(source.labels), "anti")
+    added = _new_edges(source, singles, counted).unionByName(lowered).unionByName(others)
+    return counted.where(_size() > 0).unionByName(stage(added))
+
+
+def _with_extensions(
+    source: Source, counted: DataFrame, accepted: DataFrame, pair_count: int | None
+) -> DataFrame:
+    """Count the candidates one item larger than accepted ones; pairs only with a `pair_count`."""
+    labels = list(source.labels)
+    if not isinstance(source, Collection):
+        unsettled = accepted.where("is_edge").select(labels).distinct()
+        accepted = stage(accepted.join(unsettled, labels, "semi"))
+    candidates = next_candidates(accepted.where(_size() > 1), labels)
+    if pair_count:
+        singles = accepted.where(_size() == 1)
+        candidates = candidates.union(pair_candidates(source.baskets, singles, pair_count, labels))
+    added = stage(_new_edges(source, candidates, counted))
+    extended = counted.withColumn("is_edge", _size() == 0)
+    return extended if added.isEmpty() else extended.unionByName(stage(source.count(added)))
 
 
 def _new_edges(source: Source, itemsets: DataFrame, counted: DataFrame) -> DataFrame:
     uncounted = itemsets.join(counted, list(source.identity), "anti")
-    return stage(uncounted.withColumn("is_edge", F.lit(True)))
-
-
-def _extensions(source: Source, accepted: DataFrame) -> DataFrame:
-    """The candidates one item larger than the accepted itemsets."""
-    is_single = F.size("items") == 1
-    larger = next_candidates(accepted.where(~is_single), source.labels)
-    singles = accepted.where(is_single)
-    min_count = _lowest_threshold(singles.where("is_edge"))
-    if min_count is None:
-        return larger
-    if isinstance(source, Collection):
-        return larger.select("items").union(pair_candidates(source.baskets, singles, min_count))
-    return larger.unionByName(next_candidates(singles, source.labels))
-
-
-def pair_candidates(baskets: DataFrame, singles: DataFrame, min_count: int) -> DataFrame:
-    """The pairs worth counting. Of many items, most pairs never meet, so the baskets are asked."""
-    if singles.count() <= Limits.of(baskets.sparkSession).few_items:
-        return next_candidates(singles)
-    return frequent_pairs(baskets, min_count).select(F.array("item_a", "item_b").alias("items"))
+    return uncounted.withColumn("is_edge", F.lit(True))
+
+
+def pair_candidates(
+    baskets: DataFrame, singles: DataFrame, min_count: int, by: Sequence[str] = ()
+) -> DataFrame:
+    """Per group of `by`, at least the pairs of its `singles` that share `min_count` baskets.
+
+    Of many items, most pairs never meet, so the baskets are asked which do.
+    """
+    members = singles.select(*by, F.get("items", 0).alias("item"))
+    items = members.select("item").distinct()
+    if items.count() <= Limits.of(baskets.sparkSession).few_items:
+        return next_candidates(singles, by)
+    pairs, members = frequent_pairs(baskets, min_count, among=items), stage(members)
+    pairs = join_lookup(pairs, members.withColumnRenamed("item", "item_a"), ["item_a"])
+    pairs = join_lookup(pairs, members.withColumnRenamed("item", "item_b"), [*by, "item_b"])
+    return pairs.select(*by, F.array("item_a", "item_b").alias("items"))
 
 
 def next_candidates(itemsets: DataFrame, by: Sequence[str] = ()) -> DataFrame:

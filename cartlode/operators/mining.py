@@ -60,14 +60,41 @@ def frequent_itemsets(
     baskets, search = require_baskets(baskets), _search(support, max_size, limits)
     with cached(baskets) if cache else nullcontext():
         source = Collection(baskets, baskets.count() if n_baskets is None else n_baskets)
-        min_count = support.count(source.n_baskets)
-        _log.info("mining the itemsets in %d or more of %d baskets", min_count, source.n_baskets)
-        # A larger pilot means fewer candidates to count, which pays in a large collection.
-        hits = min(max(min_count // 100, _PILOT_HITS), 4 * _PILOT_HITS)
-        pilot_size = _pilot_size(min_count / max(source.n_baskets, 1), limits, hits)
-        counted = _first_count(source, pilot_size, search)
-        counted = settle(source, counted, partial(_reaching, support), max_size)
-    return _reaching(support, counted).select("items", "freq", "n_baskets")
+        counted = _guess_and_count(source, support, search)
+        counted = settle(source, counted, partial(reaching, support), max_size)
+    return reaching(support, counted).select("items", "freq", "n_baskets")
+
+
+def itemsets_with_border(baskets: DataFrame, support: MinSupport) -> DataFrame:
+    """Like `frequent_itemsets`, with the infrequent rows that prove it complete (see `settle`)."""
+    source = Collection(require_baskets(baskets), baskets.count())
+    search = _search(support, None, Limits.of(baskets.sparkSession))
+    counted = _guess_and_count(source, support, search)
+    return settle(source, counted, partial(reaching, support), keep_border=True).drop("is_edge")
+
+
+def free_itemsets(baskets: DataFrame, min_support: Support) -> DataFrame:
+    """The frequent single items, and the frequent itemsets that are rarer than all their subsets.
+
+    Every subset of such an itemset is one too. So an itemset that equals a subset in count is not
+    extended, and a bundle of n items that always go together costs its pairs, not its 2^n subsets.
+    """
+    support, limits = MinSupport.of(min_support), Limits.of(baskets.sparkSession)
+
+    def accept(counted: DataFrame) -> DataFrame:
+        frequent = reaching(support, counted)
+        subsets = frequent.select(F.col("items").alias("subset"), F.col("freq").alias("bound"))
+        shortened = frequent.withColumn("left_out", F.explode_outer("items"))
+        shortened = shortened.withColumn("subset", F.array_remove("items", F.col("left_out")))
+        compared = shortened.join(subsets, "subset", "left").groupBy(frequent.columns)
+        bounded = compared.agg(F.min("bound").alias("bound"), F.count("bound").alias("n_subsets"))
+        return stage(bounded.where(~F.col("freq").eqNullSafe(F.col("bound"))).drop("bound"))
+
+    source = Collection(require_baskets(baskets), baskets.count())
+    search = partial(_search(support, None, limits), free_only=True)
+    found = accept(settle(source, _guess_and_count(source, support, search), accept))
+    is_proven = (F.size("items") == 1) | (F.size("items") == F.col("n_subsets"))
+    return found.where(is_proven).select("items", "freq", "n_baskets")
 
 
 def frequent_itemsets_by(
@@ -99,8 +126,8 @@ def frequent_itemsets_by(
         guesses = _with_wildcards(counted.where(is_large), source.sizes.where(is_large))
         counted = counted.where(~is_large).unionByName(stage(source.count(guesses)))
 
-    counted = settle(source, counted, partial(_reaching, support), max_size)
-    return _reaching(support, counted).select(
+    counted = settle(source, counted, partial(reaching, support), max_size)
+    return reaching(support, counted).select(
         F.col("_group").alias(by), "items", "freq", "n_baskets"
     )
 
@@ -110,12 +137,14 @@ def itemsets_by_period(
     slice_column: str,
     periods_of: Callable[[DataFrame], DataFrame],
     min_support: Support,
+    keep_border: bool = False,
 ) -> DataFrame:
     """Mine periods that may overlap, such as sliding windows, in one shared pass.
 
     Args:
         slice_column: the basket column that periods are made of, such as the week.
         periods_of: adds `period` to a table of slices, with one row per period a slice is in.
+        keep_border: also keep the rows that prove each period complete (see `settle`).
 
     Returns `period`, `items`, `freq`, `n_baskets` and `is_frequent`. An itemset that is frequent
     in any period has a row for each period in which it occurs at all.
@@ -135,7 +164,7 @@ def itemsets_by_period(
     pilots = join_lookup(baskets, spans, ["_slice"]).where(_is_drawn(pilot_size))
     guesses = _explore(pilots, periods.count() * pilot_size, _search(support, None, limits))
     counted = stage(source.count(stage(_with_wildcards(guesses, periods))))
-    return settle(source, counted, partial(_reaching, support)).select(
+    return settle(source, counted, partial(reaching, support), keep_border=keep_border).select(
         F.col("_group").alias("period"),
         "items",
         "freq",
@@ -214,6 +243,16 @@ def _search(support: MinSupport, max_size: int | None, limits: Limits) -> _Searc
     )
 
 
+def _guess_and_count(source: Collection, support: MinSupport, search: _Search) -> DataFrame:
+    min_count = support.count(source.n_baskets)
+    _log.info("mining the itemsets in %d or more of %d baskets", min_count, source.n_baskets)
+    # A larger pilot means fewer candidates to count, which pays in a large collection.
+    hits = min(max(min_count // 100, _PILOT_HITS), 4 * _PILOT_HITS)
+    limits = Limits.of(source.baskets.sparkSession)
+    pilot_size = _pilot_size(min_count / max(source.n_baskets, 1), limits, hits)
+    return _first_count(source, pilot_size, search)
+
+
 def _first_count(source: Collection, pilot_size: int, search: _Search) -> DataFrame:
     """Guess candidates from a pilot of the collection and count them in all its baskets."""
     pilot = source.baskets.sample(min(1.0, pilot_size / max(source.n_baskets, 1)), _PILOT_SEED)
@@ -229,9 +268,9 @@ def _explore(rows: DataFrame, n_rows: int, search: _Search) -> DataFrame:
     schema = StructType([rows.schema["_group"], *found]).toNullable()
     arrow_schema = to_arrow_schema(schema)
 
-    def search_bundle(bundle: pa.Table) -> pa.Table:
-        tables = [table.cast(arrow_schema) for table in search(bundle)]
-        return pa.concat_tables(tables) if tables else arrow_schema.empty_table()
+    def search_bundle(bundle: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for level in search(pa.Table.from_batches(bundle).combine_chunks()):
+            yield from level.cast(arrow_schema).to_batches()
 
     n_bundles = max(
         4 * spark.sparkContext.defaultParallelism,
@@ -255,6 +294,7 @@ def _is_drawn(pilot_size: int) -> Column:
     return F.rand(_PILOT_SEED) * F.col("n_baskets") < pilot_size
 
 
-def _reaching(support: MinSupport, counted: DataFrame) -> DataFrame:
+def reaching(support: MinSupport, counted: DataFrame) -> DataFrame:
+    """The rows whose `freq` reaches the support of their `n_baskets`, with that `min_count`."""
     counted = counted.withColumn("min_count", support.count_column(F.col("n_baskets")))
     return counted.where(F.col("freq") >= F.col("min_count"))

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from cartlode.functions.thresholds import DEFAULT_SUPPORT
 from cartlode.jobs.mining import mine_itemsets, mine_size_by_size, report_itemsets
-from cartlode.operators import itemsets as condensed
+from cartlode.operators import condensed
+from cartlode.operators.itemsets import threshold_sweep, thresholds_for_budgets
 from cartlode.operators.mining import (
     frequent_itemsets,
     frequent_itemsets_by,
@@ -121,20 +122,20 @@ def levelwise_itemsets(spark: SparkSession, data_dir: str, output: Output = None
 
 def closed_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The specimens' closed itemsets at 5%, from which every frequent set's count follows."""
-    itemsets = frequent_itemsets(Dataset(spark, data_dir).baskets("trait_lines"), 0.05)
-    return condensed.closed_itemsets(itemsets).select(itemset(), n_items(), "freq")
+    specimens = Dataset(spark, data_dir).baskets("trait_lines")
+    return condensed.closed_itemsets(specimens, 0.05).select(itemset(), n_items(), "freq")
 
 
 def minimal_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shortest descriptions of groups of specimens: itemsets at 5% with no needless trait."""
-    itemsets = frequent_itemsets(Dataset(spark, data_dir).baskets("trait_lines"), 0.05)
-    return condensed.minimal_itemsets(itemsets).select(itemset(), n_items(), "freq")
+    specimens = Dataset(spark, data_dir).baskets("trait_lines")
+    return condensed.minimal_itemsets(specimens, 0.05).select(itemset(), n_items(), "freq")
 
 
 def maximal_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The largest bundles at 2%: the frequent itemsets that no item can extend."""
-    itemsets = frequent_itemsets(Dataset(spark, data_dir).baskets(), 0.02)
-    return condensed.maximal_itemsets(itemsets).select(itemset(), n_items(), "freq")
+    baskets = Dataset(spark, data_dir).baskets()
+    return condensed.maximal_itemsets(baskets, 0.02).select(itemset(), n_items(), "freq")
 
 
 def top_k_itemsets(spark: SparkSession, data_dir: str, k: int = 200) -> DataFrame:
@@ -147,13 +148,13 @@ def top_k_itemsets(spark: SparkSession, data_dir: str, k: int = 200) -> DataFram
 def support_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many itemsets and rules seven supports give under both roundings, to choose one."""
     permilles = [20, 50, 92, 200, 250, 300, 400]
-    return condensed.threshold_sweep(Dataset(spark, data_dir).baskets(), permilles)
+    return threshold_sweep(Dataset(spark, data_dir).baskets(), permilles)
 
 
 def support_for_itemset_budget(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lowest thresholds at which the documents give at most 100, 2,000 or 20,000 itemsets."""
     baskets = Dataset(spark, data_dir).baskets("term_lines")
-    return condensed.thresholds_for_budgets(baskets, [100, 2_000, 20_000]).drop("n_rules")
+    return thresholds_for_budgets(baskets, [100, 2_000, 20_000]).drop("n_rules")
 
 
 def _mine_and_save(spark: SparkSession, data_dir: str, table: str, output: Output) -> DataFrame:
