@@ -1,4 +1,4 @@
-"""The ready-made queries by name, and the SQL of those whose result SQL can state."""
+"""The ready-made queries by name."""
 
 import inspect
 from collections.abc import Callable
@@ -24,9 +24,3 @@ QUERIES: dict[str, Callable[..., DataFrame]] = {
     for name, function in inspect.getmembers(module, inspect.isfunction)
     if function.__module__ == module.__name__ and not name.startswith("_")
 }
-
-SQL: dict[str, str] = {
-    name: statement
-    for name, function in QUERIES.items()
-    if (statement := getattr(import_module(f"{function.__module__}_sql"), name.upper(), None))
-}

@@ -3,7 +3,8 @@
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from cartlode.queries.catalog import QUERIES, SQL
+from cartlode.queries.catalog import QUERIES
+from cartlode.queries.catalog_sql import SQL
 from cartlode.sources.files import write_folder
 from tests.helpers import assert_same_rows, physical_plan, run_sql
 from tests.odd_tables import odd_rows, write_tables
