@@ -7,44 +7,45 @@ from pyspark.sql import functions as F
 
 from cartlode.plans.staging import stage
 from cartlode.sources.baskets import latest_revisions, live_carts
+from cartlode.sources.deliveries import DeliveredTable
 from cartlode.sources.tables import KeyedTable
 
 _COLUMNS = "cart_id bigint, revision int, is_deleted boolean, items array<string>"
 
 
-class CartTable:
-    """Each cart's highest revision so far.
+class CartTable(DeliveredTable):
+    """Each cart's highest revision so far. Versions that are known already change nothing.
 
     A deleted cart keeps its row, so that a lower revision arriving late cannot revive it.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._states = KeyedTable(spark, path, _COLUMNS, ["cart_id"])
+        super().__init__(KeyedTable(spark, path, _COLUMNS, ["cart_id"]))
 
-    def apply_all(self, deliveries: Sequence[DataFrame]) -> None:
-        """Apply the deliveries in order, starting with the first one that is not finished."""
-        for number, versions in enumerate(deliveries):
-            self.apply(number, versions)
-
-    def apply(self, number: int, versions: DataFrame) -> None:
-        """Insert, update and delete carts. Versions that are known already change nothing."""
-        if self._states.has(number):
-            return
-        offered = stage(latest_revisions(versions))
-        stored = self._states.read(matching=offered.select("cart_id"))
-        known = stored.select("cart_id", F.col("revision").alias("known"))
-        newer = offered.join(known, "cart_id", "left").where(
-            F.col("known").isNull() | (F.col("revision") > F.col("known"))
-        )
-        self._states.merge(number, newer.drop("known"))
+    def merge(self, batch: int, versions: DataFrame) -> None:
+        """Insert, update and delete carts for a stream, which numbers its batches itself."""
+        if not self._table.has(batch):
+            self._table.merge(batch, self._newer(versions))
 
     def baskets(self) -> DataFrame:
         """The live carts: `basket_id`, `revision`, `items`."""
-        return live_carts(self._states.read()).drop("is_deleted")
+        return live_carts(self._table.read()).drop("is_deleted")
 
-    def effect_of(self, number: int) -> DataFrame:
-        """The baskets that a delivery added (`sign` 1) and those it replaced or deleted (-1)."""
-        added = self._states.upserted_by(number)
-        removed = self._states.read(before=number, matching=added.select("cart_id"))
+    def effect_of(self, batch: int) -> DataFrame:
+        """The baskets that a batch added (`sign` 1) and those it replaced or deleted (-1)."""
+        added = self._table.upserted_by(batch)
+        removed = self._table.read(before=batch, matching=added)
         signed = added.withColumn("sign", F.lit(1)).union(removed.withColumn("sign", F.lit(-1)))
         return live_carts(signed)
+
+    def _changes(
+        self, batch: int, delivery: DataFrame, earlier: Sequence[DataFrame]
+    ) -> tuple[DataFrame, None]:
+        return self._newer(delivery), None
+
+    def _newer(self, versions: DataFrame) -> DataFrame:
+        offered = stage(latest_revisions(versions))
+        stored = self._table.read(matching=offered)
+        known = stored.select("cart_id", F.col("revision").alias("known"))
+        is_newer = F.col("known").isNull() | (F.col("revision") > F.col("known"))
+        return offered.join(known, "cart_id", "left").where(is_newer).drop("known")

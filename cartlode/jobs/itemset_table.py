@@ -1,64 +1,49 @@
 """A stored table of frequent itemsets that follows deliveries of new baskets."""
 
-import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartlode.functions.thresholds import MinSupport, Support
 from cartlode.operators.containment import count_containing
-from cartlode.operators.mining import frequent_itemsets
+from cartlode.operators.mining import itemsets_with_border
 from cartlode.operators.watching import Watch
-from cartlode.sources.tables import AppendTable, KeyedTable
+from cartlode.sources.baskets import concatenate
+from cartlode.sources.deliveries import DeliveredTable
+from cartlode.sources.files import read_note, write_note
+from cartlode.sources.results import ResultFolder
+from cartlode.sources.tables import KeyedTable
 
 _COLUMNS = "items array<string>, freq bigint, n_baskets bigint"
 
-_log = logging.getLogger(__name__)
 
-
-class ItemsetTable:
+class ItemsetTable(DeliveredTable):
     """The frequent itemsets of all baskets delivered so far, as if they were mined afresh.
 
-    A watch list (see `operators.watching`) is stored with them. While it holds, a delivery adds
-    its own counts and the earlier baskets are not read at all.
+    Only the first delivery is mined. A later one adds its counts to a stored watch list (see
+    `operators.watching`), and the earlier baskets are read only if that list has to grow.
     """
 
     def __init__(self, spark: SparkSession, path: str, min_support: Support) -> None:
+        super().__init__(KeyedTable(spark, f"{path}/frequent", _COLUMNS, ["items"]))
+        self._spark, self._lists = spark, ResultFolder(f"{path}/watched")
         self._watch = Watch(MinSupport.of(min_support))
-        self._frequent = KeyedTable(spark, f"{path}/frequent", _COLUMNS, ["items"])
-        self._watched = AppendTable(spark, f"{path}/watched", f"{_COLUMNS}, is_edge boolean")
-
-    def apply(self, number: int, delivery: DataFrame, earlier: DataFrame | None = None) -> None:
-        """Insert, update and delete itemsets for a delivery. A known `number` changes nothing.
-
-        `earlier` holds the baskets of all earlier deliveries and is read only if need be.
-        """
-        if self._frequent.has(number):
-            return
-        previous = self._frequent.batches()[-1:]
-        if not previous:
-            watched = self._mine(delivery)
-        elif earlier is None:
-            raise ValueError("a table with earlier deliveries needs their baskets")
-        else:
-            stored = self._watched.read_batches(previous).drop("batch")
-            watched = self._watch.advance(stored, delivery)
-            if watched.isEmpty():
-                _log.info("delivery %d outgrew the watch list; mining afresh", number)
-                watched = self._mine(earlier.unionByName(delivery))
-        self._watched.append(number, watched)
-        frequent = watched.where(self._watch.is_frequent).drop("is_edge")
-        self._frequent.merge(number, frequent, replacing=self.itemsets())
+        if (stated := read_note(spark, f"{path}/support.json")) is None:
+            write_note(spark, f"{path}/support.json", repr(self._watch.support))
+        elif stated != repr(self._watch.support):
+            raise ValueError(f"{path} is kept at {stated}; another support needs a new folder")
 
     def itemsets(self) -> DataFrame:
         """`items`, `freq`, `n_baskets`."""
-        return self._frequent.read()
+        return self._table.read()
 
-    def changes(self, number: int, delivery: DataFrame) -> DataFrame:
-        """What an applied delivery did: `items`, true `old_freq` and `new_freq`, and `status`."""
+    def changes(self, delivery: DataFrame) -> DataFrame:
+        """What the last delivery did: `items`, true `old_freq` and `new_freq`, and `status`."""
+        _, batch = self._held()[-1]
         old, new = (
-            self._frequent.read(before).select("items", F.col("freq").alias(name))
-            for before, name in ((number, "old_freq"), (number + 1, "new_freq"))
+            self._table.read(before).select("items", F.col("freq").alias(name))
+            for before, name in ((batch, "old_freq"), (batch + 1, "new_freq"))
         )
         old_freq, new_freq, delivered = F.col("old_freq"), F.col("new_freq"), F.col("freq")
         status = F.when(old_freq.isNull(), "added").when(new_freq.isNull(), "dropped")
@@ -69,5 +54,15 @@ class ItemsetTable:
             status.otherwise("kept").alias("status"),
         )
 
-    def _mine(self, baskets: DataFrame) -> DataFrame:
-        return self._watch.start(frequent_itemsets(baskets, self._watch.mining_support))
+    def _changes(
+        self, batch: int, delivery: DataFrame, earlier: Sequence[DataFrame]
+    ) -> tuple[DataFrame, DataFrame]:
+        if not (held := self._held()):
+            watched = itemsets_with_border(delivery, self._watch.support)
+        elif not earlier:
+            raise ValueError("a table with earlier deliveries needs their baskets")
+        else:
+            stored = self._spark.read.schema(_COLUMNS).parquet(self._lists.path(f"v{held[-1][1]}"))
+            watched = self._watch.advance(stored, delivery, concatenate([*earlier, delivery]))
+        watched = self._lists.write_table(f"v{batch}", watched)
+        return watched.where(self._watch.is_frequent), self.itemsets()

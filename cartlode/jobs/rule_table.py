@@ -9,46 +9,52 @@ from cartlode.sources.pattern_files import read_rules
 from cartlode.sources.results import ResultFolder
 from cartlode.sources.tables import KeyedTable
 
-_COLUMNS = "antecedent array<string>, consequent string, score double"
+_COLUMNS = "antecedent array<string>, consequent string, listed_score double, mined_score double"
 _KEY = ["antecedent", "consequent"]
 
 
 class RuleTable:
-    """One `score` per `antecedent` and `consequent`."""
+    """For each `antecedent` and `consequent`, the score from the rule file and the mined one.
+
+    Each source has a column of its own, so either can be brought up to date without undoing the
+    other, and bringing in the same rules again writes nothing.
+    """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._spark, self._folder = spark, ResultFolder(path)
         self._table = KeyedTable(spark, self._folder.path("rules"), _COLUMNS, _KEY)
 
     def load(self, rule_lines: LineSource) -> None:
-        """Fill a new table from a rule file, in which a rule's first line counts.
+        """Take the listed scores from a rule file, in which a rule's first line counts.
 
-        Malformed lines go to the table `malformed_rules`. A table that has rules is left alone,
-        so that running a job again does not undo its merges.
+        Malformed lines go to the table `malformed_rules`.
         """
-        if self._table.batches():
-            return
         rule_file = read_rules(self._spark, rule_lines)
         self._folder.write_table("malformed_rules", rule_file.malformed)
         first_score = F.min_by("score", "rule_line_id").alias("score")
-        self._table.merge(0, rule_file.rules.groupBy(_KEY).agg(first_score))
+        self._replace("listed_score", rule_file.rules.groupBy(_KEY).agg(first_score))
 
     def merge(self, mined: DataFrame) -> DataFrame:
-        """Upsert scored rules. Returns every rule with `old_score`, `score` and `status`."""
-        old = self.rules().withColumnRenamed("score", "old_score")
-        status = (
-            F.when(F.col("old_score").isNull(), "inserted")
-            .when(F.col("score").isNull(), "kept")
-            .otherwise("updated")
-        )
-        report = stage(
-            old.join(mined.select(*_KEY, "score"), _KEY, "full").withColumns(
-                {"status": status, "score": F.coalesce("score", "old_score")}
-            )
-        )
-        changed = report.where(~F.col("score").eqNullSafe(F.col("old_score")))
-        self._table.merge(max(self._table.batches(), default=-1) + 1, changed)
-        return report
+        """Upsert scored rules in place of those mined before, and return `rules`."""
+        self._replace("mined_score", mined.select(*_KEY, "score"))
+        return self.rules()
 
     def rules(self) -> DataFrame:
-        return self._table.read()
+        """Every rule with its listed `old_score`, the `score` in force, and its `status`."""
+        listed, mined = F.col("listed_score"), F.col("mined_score")
+        status = F.when(listed.isNull(), "inserted").when(mined.isNull(), "kept")
+        return self._table.read().select(
+            *_KEY,
+            listed.alias("old_score"),
+            F.coalesce(mined, listed).alias("score"),
+            status.otherwise("updated").alias("status"),
+        )
+
+    def _replace(self, column: str, scored: DataFrame) -> None:
+        """Make one column hold just these scores. A rule that is left without any is deleted."""
+        both = self._table.read().join(scored, _KEY, "full")
+        changed = both.where(~F.col("score").eqNullSafe(F.col(column)))
+        changed = stage(changed.withColumn(column, F.col("score")))
+        if not changed.isEmpty():
+            alive = changed.dropna(how="all", subset=["listed_score", "mined_score"])
+            self._table.merge(self._table.next_batch(), alive, replacing=changed)

@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartlode.functions.dates import minute_number
@@ -31,6 +31,11 @@ def single_scan_visits(scans: DataFrame) -> DataFrame:
     )
 
 
+def time_slot(minutes: int) -> Column:
+    """The number of the slot of so many minutes in which a visit starts."""
+    return F.floor(minute_number("started_at") / minutes)
+
+
 def merge_visits(visits: DataFrame, gap_minutes: int) -> DataFrame:
     """Join each shopper's visits that lie at most `gap_minutes` apart. `visits` is read twice.
 
@@ -38,7 +43,7 @@ def merge_visits(visits: DataFrame, gap_minutes: int) -> DataFrame:
     put in order, and the calendar bounds their number even for a card with most of the scans.
     """
     slot = ["shopper_id", "slot"]
-    slotted = visits.withColumn("slot", F.floor(minute_number("started_at") / gap_minutes))
+    slotted = visits.withColumn("slot", time_slot(gap_minutes))
     span = [F.min("started_at").alias("started_at"), F.max("ended_at").alias("ended_at")]
     slots = slotted.groupBy(slot).agg(*span, F.count("*").alias("freq"))
 
@@ -53,9 +58,13 @@ def merge_visits(visits: DataFrame, gap_minutes: int) -> DataFrame:
 
     placed = join_lookup(slotted, numbered.drop("freq"), slot, key_counts=numbered)
     items = placed.select("*", F.posexplode("items").alias("position", "item"))
-    merged = items.groupBy("shopper_id", "visit").agg(
+    # Repeats meet by item first, so even an endless visit brings its task each item only once.
+    distinct = items.groupBy("shopper_id", "visit", "item").agg(
+        *span, F.sum(F.when(F.col("position") == 0, F.col("n_scans"))).alias("n_scans")
+    )
+    merged = distinct.groupBy("shopper_id", "visit").agg(
         *span,
-        F.sum(F.when(F.col("position") == 0, F.col("n_scans"))).alias("n_scans"),
-        F.sort_array(F.collect_set("item")).alias("items"),
+        F.sum("n_scans").alias("n_scans"),
+        F.sort_array(F.collect_list("item")).alias("items"),
     )
     return merged.drop("visit")

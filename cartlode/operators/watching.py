@@ -1,88 +1,67 @@
-"""Keeping mined itemsets current as baskets are added, without reading the earlier ones again.
+"""Keeping mined itemsets current as baskets are added, without mining them again.
 
-A watch list has `items`, `freq`, `n_baskets` and `is_edge`. It holds the itemsets that were
-frequent or nearly so when last mined, with exact counts, and the edges just beyond them, with
-upper bounds. Every other itemset contains an edge. So as long as no edge reaches the support, the
-list provably holds all frequent itemsets, and a delivery only has to add its own counts.
+A watch list has `items`, `freq` and `n_baskets`. With exact counts it holds the frequent itemsets
+and their negative border, the infrequent ones whose subsets are all frequent, as far as those occur
+at all. One wildcard row bounds the items that are too rare to be listed. Any other itemset contains
+one of these, so it cannot become frequent before they do (Thomas et al., "An Efficient Algorithm
+for the Incremental Updation of Association Rules in Large Databases", 1997).
 """
 
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartlode.functions.thresholds import MinSupport
-from cartlode.operators.containment import count_containing
-from cartlode.operators.lattice import next_candidates
-from cartlode.plans.limits import Limits
-from cartlode.plans.lookup import join_lookup
+from cartlode.operators.lattice import Collection, Groups, next_candidates, pair_candidates, settle
+from cartlode.operators.mining import reaching
 from cartlode.plans.staging import stage
 
 
 @dataclass(frozen=True)
 class Watch:
-    """The rules of a watch list, or of one list per value of the column `within`.
-
-    Attributes:
-        slack: how far below `support` itemsets are watched, as a share of it. More slack means
-            more counts to keep and fewer returns to the earlier baskets.
-    """
+    """The rules of a watch list, or of one list per value of the column `within`."""
 
     support: MinSupport
-    slack: float = 0.2
     within: str | None = None
 
-    @property
-    def mining_support(self) -> MinSupport:
-        return replace(self.support, share=self.support.share * (1 - self.slack))
-
     @property
     def is_frequent(self) -> Column:
         return F.col("freq") >= self.support.count_column(F.col("n_baskets"))
 
-    def start(self, itemsets: DataFrame) -> DataFrame:
-        """The list for itemsets mined at `mining_support`. One wildcard row bounds all others."""
-        bound = self.mining_support.count_column(F.col("n_baskets")) - 1
-        wildcards = itemsets.select(*self._by, "n_baskets").distinct()
-        return itemsets.withColumn("is_edge", F.lit(False)).unionByName(
-            wildcards.withColumns({"freq": bound, "is_edge": F.lit(True)}), allowMissingColumns=True
-        )
-
-    def advance(self, watched: DataFrame, delivery: DataFrame) -> DataFrame:
-        """Add the counts of a delivery of baskets to the lists it concerns.
+    def advance(self, watched: DataFrame, delivery: DataFrame, history: DataFrame) -> DataFrame:
+        """The non-empty lists `watched` after a delivery of baskets for each of them.
 
-        A list in which an edge has become frequent is left out. It must be mined afresh.
+        `history` holds all their baskets, the delivery included. It is read only if border sets
+        have become frequent, and only to count those of their extensions that are not listed.
         """
-        listed = self._with_edges(stage(watched)).withColumnRenamed("freq", "so_far")
-        counted = count_containing(delivery, listed, within=self.within)
-        if self.within:
-            counted = join_lookup(counted, stage(delivery.groupBy(self._by).count()), self._by)
-        else:
-            counted = counted.withColumn("count", F.lit(delivery.count()))
-        totals = {"freq": F.expr("so_far + freq"), "n_baskets": F.expr("n_baskets + count")}
-        advanced = stage(counted.withColumns(totals).select(watched.columns))
-
-        outgrown = advanced.where(F.col("is_edge") & self.is_frequent)
-        if self.within:
-            return advanced.join(outgrown.select(self._by).distinct(), self._by, "anti")
-        return advanced if outgrown.isEmpty() else advanced.limit(0)
-
-    @property
-    def _by(self) -> list[str]:
-        return [self.within] if self.within else []
-
-    def _with_edges(self, watched: DataFrame) -> DataFrame:
-        """Spell out the edges of the lists that were just mined, each with the wildcard's bound."""
-        inner = watched.where(~F.col("is_edge"))
-        wildcards = watched.where(F.col("items").isNull()).drop("items")
-        n_items = inner.where(F.size("items") == 1).select("items").distinct().count()
-        if n_items <= Limits.of(watched.sparkSession).few_items:
-            edges = next_candidates(inner, self._by)
-        else:
-            # Too many pairs to list. The empty itemset, which every basket adds to, bounds them.
-            edges = wildcards.select(*self._by, F.array().cast("array<string>").alias("items"))
-        unlisted = edges.join(watched, [*self._by, "items"], "anti")
-        if self.within:
-            return watched.unionByName(join_lookup(unlisted, wildcards, self._by))
-        bound = {name: wildcards.select(name).scalar() for name in wildcards.columns}
-        return watched.unionByName(unlisted.withColumns(bound))
+        by = ["_group"] if self.within else []
+        renamed = {self.within: "_group"} if self.within else {}
+        watched = stage(watched.withColumnsRenamed(renamed))
+        delivery, history = (baskets.withColumnsRenamed(renamed) for baskets in (delivery, history))
+        sizes = watched.select(*by, "n_baskets").distinct().union(delivery.groupBy(by).count())
+        sizes = stage(sizes.groupBy(by).agg(F.sum("n_baskets").alias("n_baskets")))
+        kind, size = (Groups, sizes) if by else (Collection, sizes.first()[0])
+
+        listed = self._with_absent_border(watched, delivery, by)
+        counted = kind(delivery, size).count(listed.join(sizes, by) if by else listed)
+        counted = counted.withColumn("freq", F.col("so_far") + F.col("freq")).drop("so_far")
+        accept = partial(reaching, self.support)
+        settled = settle(kind(history, size), stage(counted), accept, keep_border=True)
+        kept = settled.where((F.col("freq") > 0) | F.col("items").isNull()).drop("is_edge")
+        return kept.withColumnsRenamed({inner: outer for outer, inner in renamed.items()})
+
+    def _with_absent_border(
+        self, watched: DataFrame, delivery: DataFrame, by: list[str]
+    ) -> DataFrame:
+        """What to count in a delivery, with its count `so_far`, which is 0 where it is unlisted."""
+        frequent, is_single = watched.where(self.is_frequent), F.size("items") == 1
+        border = next_candidates(frequent.where(~is_single), by)
+        border = border.union(pair_candidates(delivery, frequent.where(is_single), 1, by))
+        border = border.union(watched.select(*by, F.lit(None)).distinct())
+        rows = watched.withColumn("is_edge", ~self.is_frequent).unionByName(
+            border.withColumns({"freq": F.lit(0), "is_edge": F.lit(True)}), allowMissingColumns=True
+        )
+        merged = F.max("freq").alias("so_far"), F.min("is_edge").alias("is_edge")
+        return stage(rows.groupBy(*by, "items").agg(*merged))

@@ -52,7 +52,7 @@ def cart_table_upsert(spark: SparkSession, data_dir: str, output: Output = None)
     february, march = moment("2025-02-01"), moment("2025-03-01")
     periods = [received < february, (received >= february) & (received < march), received >= march]
     carts = CartTable(spark, output)
-    carts.apply_all([versions.where(period) for period in periods])
+    carts.mirror([versions.where(period) for period in periods])
     return carts.baskets().select(
         F.col("basket_id").alias("cart_id"),
         "revision",

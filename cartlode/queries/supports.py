@@ -67,6 +67,5 @@ def incremental_itemset_refresh(
     is_old = F.col("received_at") < moment(HOLDOUT_START)
     old, later = baskets.where(is_old), baskets.where(~is_old)
     table = ItemsetTable(spark, output, 0.05)
-    table.apply(0, old)
-    table.apply(1, later, earlier=old)
-    return table.changes(1, later).select(itemset(), "old_freq", "new_freq", "status")
+    table.mirror([old, later])
+    return table.changes(later).select(itemset(), "old_freq", "new_freq", "status")

@@ -1,9 +1,12 @@
 """Writing folders on any Hadoop-compatible file system, and asking which writes have finished."""
 
+import json
 import logging
 import re
 import uuid
+from contextlib import closing
 from datetime import datetime, timezone
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -45,8 +48,35 @@ def write_folder(
 
 def is_complete(spark: SparkSession, path: str) -> bool:
     """Whether a write to `path` ran to its end."""
-    file_system, marker = _resolve(spark, f"{path}/{_MARKER}")
-    return file_system.exists(marker)
+    return exists(spark, f"{path}/{_MARKER}")
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    file_system, resolved = _resolve(spark, path)
+    return file_system.exists(resolved)
+
+
+def folder_bytes(spark: SparkSession, path: str) -> int:
+    file_system, folder = _resolve(spark, path)
+    return file_system.getContentSummary(folder).getLength()
+
+
+def write_note(spark: SparkSession, path: str, content: object) -> None:
+    """Write a small JSON file at a new path. It appears whole or not at all."""
+    draft = f"{path}-{uuid.uuid4().hex}.draft"
+    file_system, target = _resolve(spark, draft)
+    with closing(file_system.create(target, False)) as stream:
+        stream.write(json.dumps(content).encode())
+    _rename(spark, draft, path)
+
+
+def read_note(spark: SparkSession, path: str) -> Any:
+    """The content of a file from `write_note`, or None if there is none."""
+    file_system, source = _resolve(spark, path)
+    if not file_system.exists(source):
+        return None
+    with closing(file_system.open(source)) as stream:
+        return json.loads(stream.readAllBytes())
 
 
 def complete_children(spark: SparkSession, path: str) -> list[str]:

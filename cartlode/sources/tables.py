@@ -5,15 +5,29 @@ again is a no-op, and `before=` shows a table as the batch first saw it. Togethe
 job safe to repeat after a stop at any point.
 """
 
+from bisect import bisect_left
 from dataclasses import dataclass
+from functools import reduce
+from typing import Any, NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cartlode.plans.lookup import broadcast_if_small
 from cartlode.plans.staging import no_rows
-from cartlode.sources.files import complete_children, is_complete, write_folder
+from cartlode.sources.files import (
+    complete_children,
+    exists,
+    folder_bytes,
+    is_complete,
+    read_note,
+    write_folder,
+    write_note,
+)
+
+_RUNS_PER_MERGE = 6
+_MAX_BUCKETS = 1 << 16
 
 
 @dataclass(frozen=True)
@@ -36,8 +50,7 @@ class AppendTable:
 
     def append(self, batch: int, rows: DataFrame) -> None:
         if not self.has(batch):
-            schema = StructType.fromDDL(self.columns)
-            typed = rows.select([F.col(field.name).cast(field.dataType) for field in schema])
+            typed = _typed(rows, StructType.fromDDL(self.columns))
             write_folder(typed, self._folder(batch), partition_by=self.partition_by)
 
     def read(self, before: int | None = None) -> DataFrame:
@@ -55,71 +68,163 @@ class AppendTable:
         return f"{self.path}/batch={batch}"
 
 
+class _Run(NamedTuple):
+    """The newest changes of consecutive batches up to `batch`, in `n_buckets` by a key's hash."""
+
+    folder: str
+    batch: int
+    n_buckets: int
+    n_bytes: int
+
+
+class Version(NamedTuple):
+    """A table after one `batch`: its live `runs`, oldest first, and the `note` of that batch."""
+
+    batch: int
+    runs: list[_Run]
+    note: Any
+
+
 class KeyedTable:
-    """A table with one row per `key` that takes upserts and deletes.
+    """A table with one row per `key` that takes upserts and deletes at the cost of the batch.
 
-    A batch writes only its changes, and reading keeps each key's newest one. After every
-    `snapshot_every` batches the whole table is written once, so reads never span more than that.
+    A batch writes its changes and then a manifest of the live folders, so the history is never
+    listed. Reading keeps each key's newest change. Folders of like size are merged a few at a time,
+    so their number, and how often a row is rewritten, grow only with the logarithm of the table.
+    A large folder is divided into buckets by the columns `lookup` (by default the key), and a
+    lookup opens only the buckets of its keys.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, columns: str, key: list[str], snapshot_every: int = 20
+        self,
+        spark: SparkSession,
+        path: str,
+        columns: str,
+        key: list[str],
+        lookup: list[str] | None = None,
+        bucket_bytes: int = 16 << 20,
     ) -> None:
-        self.key, self._snapshot_every = key, snapshot_every
-        self._changes = AppendTable(spark, f"{path}/changes", f"{columns}, is_removed boolean")
-        self._snapshots = AppendTable(spark, f"{path}/snapshots", columns)
-
-    def batches(self, before: int | None = None) -> list[int]:
-        return self._changes.batches(before)
+        self.key, self._lookup, self._bucket_bytes = key, lookup or key, bucket_bytes
+        self._spark, self._path = spark, path
+        self._schema = StructType.fromDDL(f"{columns}, is_removed boolean")
+
+    def version(self, before: int | None = None) -> Version | None:
+        """The table after its last finished batch, or None if it has none."""
+        number = self._n_versions()
+        while number:
+            number -= 1
+            batch, runs, note = read_note(self._spark, self._manifest(number))
+            if before is None or batch < before:
+                return Version(batch, [_Run(*run) for run in runs], note)
+        return None
+
+    def next_batch(self) -> int:
+        return last.batch + 1 if (last := self.version()) else 0
 
     def has(self, batch: int) -> bool:
-        return self._changes.has(batch)
+        return (found := self.version(before=batch + 1)) is not None and found.batch == batch
 
-    def merge(self, batch: int, rows: DataFrame, replacing: DataFrame | None = None) -> None:
+    def merge(
+        self, batch: int, rows: DataFrame, replacing: DataFrame | None = None, note: Any = None
+    ) -> None:
         """Upsert `rows`, and delete those keys of `replacing` that `rows` does not have."""
-        applied = self.batches()
-        if batch in applied:
-            return
-        if applied and batch < applied[-1]:
-            raise ValueError(f"batch {batch} cannot follow batch {applied[-1]}")
+        last = self.version()
+        if last and batch <= last.batch:
+            if self.has(batch):
+                return
+            raise ValueError(f"batch {batch} cannot follow batch {last.batch}")
         changes = rows.withColumn("is_removed", F.lit(False))
-        if replacing is not None and applied:
+        if replacing is not None and last:
             gone = replacing.select(self.key).subtract(rows.select(self.key))
             gone = gone.withColumn("is_removed", F.lit(True))
             changes = changes.unionByName(gone, allowMissingColumns=True)
-        self._changes.append(batch, changes)
-        if len(self._needed(None)[1]) >= self._snapshot_every:
-            self._snapshots.append(batch, self.read().sortWithinPartitions(self.key))
+        runs = [*(last.runs if last else []), self._write("changes", batch, changes, 1)]
+        self._commit(Version(batch, self._compacted(runs), note))
+
+    def restore(self, version: Version | None, note: Any = None) -> None:
+        """Make the next batch a return to an earlier version, or to no rows. Nothing is copied."""
+        self._commit(Version(self.next_batch(), version.runs if version else [], note))
 
     def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
-        """The current rows; with `matching`, a staged table of some key columns, only those."""
-        snapshot, later = self._needed(before)
-        rows = self._changes.read_batches(later)
-        if snapshot:
-            base = self._snapshots.read_batches(snapshot).withColumn("is_removed", F.lit(False))
-            rows = rows.unionByName(base)
-        if matching is not None and (snapshot or later):
-            rows = _restricted(rows, matching)
-        if len(snapshot) + len(later) > 1:
-            values = F.struct(*(name for name in rows.columns if name not in self.key))
-            newest = rows.groupBy(self.key).agg(F.max_by(values, "batch").alias("values"))
-            rows = newest.select(*self.key, "values.*").select(rows.columns)
-        return rows.where(~F.col("is_removed")).drop("is_removed", "batch")
+        """The current rows; with `matching`, a staged table of the lookup columns, only those."""
+        runs = version.runs if (version := self.version(before)) else []
+        return self._newest(runs, matching).where(~F.col("is_removed")).drop("is_removed")
 
     def upserted_by(self, batch: int) -> DataFrame:
         """The rows that one batch wrote."""
-        changes = self._changes.read_batches([batch])
-        return changes.where(~F.col("is_removed")).drop("is_removed", "batch")
-
-    def _needed(self, before: int | None) -> tuple[list[int], list[int]]:
-        """The newest snapshot, if there is one, and the batches since."""
-        snapshot = self._snapshots.batches(before)[-1:]
-        return snapshot, [n for n in self.batches(before) if not snapshot or n > snapshot[0]]
-
-
-def _restricted(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows with one of the keys. The keys' range lets the scan skip whole row groups."""
-    leading = keys.columns[0]
-    lowest, highest = (keys.agg(extreme(leading)).scalar() for extreme in (F.min, F.max))
-    in_range = rows.where(F.col(leading).between(lowest, highest))
-    return in_range.join(broadcast_if_small(keys.distinct()), keys.columns, "semi")
+        changes = self._spark.read.schema(self._schema).parquet(f"{self._path}/changes/{batch}")
+        return changes.where(~F.col("is_removed")).drop("is_removed")
+
+    def _newest(self, runs: list[_Run], matching: DataFrame | None = None) -> DataFrame:
+        """Each key's newest change in these runs."""
+        if not runs:
+            return no_rows(self._spark, self._schema)
+        touched, finest = None, max(run.n_buckets for run in runs)
+        if matching is not None and finest > 1:
+            touched = [n for (n,) in matching.select(self._bucket(finest)).distinct().collect()]
+        scans = (self._scan(run, touched).withColumn("batch", F.lit(run.batch)) for run in runs)
+        rows = reduce(DataFrame.union, scans)
+        if matching is not None:
+            keys = broadcast_if_small(matching.select(self._lookup).distinct())
+            rows = rows.join(keys, self._lookup, "semi")
+        if len(runs) > 1:
+            values = F.struct(*(name for name in rows.columns if name not in self.key))
+            newest = rows.groupBy(self.key).agg(F.max_by(values, "batch").alias("values"))
+            rows = newest.select(*self.key, "values.*")
+        return rows.select(self._schema.names)
+
+    def _scan(self, run: _Run, touched: list[int] | None) -> DataFrame:
+        folders = [f"{self._path}/{run.folder}"]
+        if touched is not None and run.n_buckets > 1:
+            # Bucket counts are powers of two, so a finer bucket lies within one coarser bucket.
+            buckets = {f"{folders[0]}/bucket={number % run.n_buckets}" for number in touched}
+            if 2 * len(buckets) <= run.n_buckets:
+                folders = [folder for folder in sorted(buckets) if exists(self._spark, folder)]
+        if not folders:
+            return no_rows(self._spark, self._schema)
+        return self._spark.read.schema(self._schema).parquet(*folders).select(self._schema.names)
+
+    def _compacted(self, runs: list[_Run]) -> list[_Run]:
+        """Merge the newest runs once they are several, or once the last is too large to scan."""
+        first, n_bytes = len(runs) - 1, runs[-1].n_bytes
+        while first and runs[first - 1].n_bytes <= max(2 * n_bytes, self._bucket_bytes):
+            first -= 1
+            n_bytes += runs[first].n_bytes
+        if len(runs) - first < _RUNS_PER_MERGE and runs[-1].n_bytes <= self._bucket_bytes:
+            return runs
+        n_buckets = min(1 << (n_bytes // self._bucket_bytes).bit_length(), _MAX_BUCKETS)
+        rows = self._newest(runs[first:])
+        rows = rows if first else rows.where(~F.col("is_removed"))
+        return [*runs[:first], self._write("merged", runs[-1].batch, rows, n_buckets)]
+
+    def _write(self, kind: str, batch: int, rows: DataFrame, n_buckets: int) -> _Run:
+        rows, path = _typed(rows, self._schema), f"{self._path}/{kind}/{batch}"
+        if n_buckets > 1:
+            rows = rows.withColumn("bucket", self._bucket(n_buckets))
+        write_folder(rows, path, partition_by="bucket" if n_buckets > 1 else None)
+        return _Run(f"{kind}/{batch}", batch, n_buckets, folder_bytes(self._spark, path))
+
+    def _bucket(self, n_buckets: int) -> Column:
+        types = {name: self._schema[name].dataType for name in self._lookup}
+        return F.pmod(F.xxhash64(*(F.col(name).cast(types[name]) for name in types)), n_buckets)
+
+    def _commit(self, version: Version) -> None:
+        write_note(self._spark, self._manifest(self._n_versions()), version)
+
+    def _manifest(self, number: int) -> str:
+        return f"{self._path}/manifests/{number}.json"
+
+    def _n_versions(self) -> int:
+        """Manifests are numbered without gaps, so a binary search finds where they end."""
+
+        def is_missing(number: int) -> bool:
+            return not exists(self._spark, self._manifest(number))
+
+        beyond = 1
+        while not is_missing(beyond):
+            beyond *= 2
+        return bisect_left(range(beyond), True, lo=beyond // 2, key=is_missing)
+
+
+def _typed(rows: DataFrame, schema: StructType) -> DataFrame:
+    return rows.select([F.col(field.name).cast(field.dataType) for field in schema])

@@ -124,7 +124,7 @@ class CartItemsetSupport(StreamJob):
         self._counts = KeyedTable(spark, f"{folder}/counts", columns, ["items"])
 
     def apply(self, batch: DataFrame, number: int) -> None:
-        self._carts.apply(number, batch)
+        self._carts.merge(number, batch)
         counts = count_containing_per(self._carts.effect_of(number), self._itemsets, "sign")
         balance = F.sum(F.col("sign") * F.col("freq")).alias("freq")
         _add_to(self._counts, number, counts.groupBy("items").agg(balance))
@@ -135,7 +135,7 @@ class CartItemsetSupport(StreamJob):
 
 def _add_to(table: KeyedTable, number: int, increments: DataFrame) -> None:
     """Add one row of increments per key to the stored totals."""
-    if table.batches(before=number):
+    if table.version(before=number):
         increments = stage(increments)
         stored = table.read(before=number, matching=increments.select(table.key))
         sums = [F.sum(name).alias(name) for name in increments.columns if name not in table.key]

@@ -10,8 +10,9 @@ from cartlode.operators.visits import (
     attributed_scans,
     merge_visits,
     single_scan_visits,
+    time_slot,
 )
-from cartlode.plans.lookup import join_lookup
+from cartlode.plans.lookup import broadcast_if_small
 from cartlode.plans.staging import stage
 from cartlode.sources.tables import KeyedTable
 from cartlode.streaming.job import StreamJob, first_arrivals
@@ -30,14 +31,14 @@ class VisitTracker(StreamJob):
         super().__init__(spark, folder)
         self._gap_minutes = gap_minutes
         key = ["shopper_id", "started_at"]
-        self._visits = KeyedTable(spark, f"{folder}/visits", VISIT_COLUMNS, key)
+        self._visits = KeyedTable(spark, f"{folder}/visits", VISIT_COLUMNS, key, ["shopper_id"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         scans = attributed_scans(stream).select("scan_id", "shopper_id", "item", "scanned_at")
         return single_scan_visits(first_arrivals(scans))
 
     def apply(self, batch: DataFrame, number: int) -> None:
-        reopened = self._stored_near(batch) if self._visits.batches() else batch.limit(0)
+        reopened = self._stored_near(batch) if self._visits.version() else batch.limit(0)
         visits = stage(merge_visits(batch.unionByName(reopened), self._gap_minutes))
         self._visits.merge(number, visits, replacing=reopened)
 
@@ -45,14 +46,18 @@ class VisitTracker(StreamJob):
         return self._visits.read()
 
     def _stored_near(self, batch: DataFrame) -> DataFrame:
-        """The stored visits that come within the gap of their shopper's new scans."""
+        """The stored visits that come within the gap of a new scan, and no others.
+
+        Scans in one slot of that length leave no pause between them, so they are joined as one.
+        """
         gap = F.lit(timedelta(minutes=self._gap_minutes))
         reach = stage(
-            batch.groupBy("shopper_id").agg(
+            batch.groupBy("shopper_id", time_slot(self._gap_minutes).alias("slot")).agg(
                 (F.min("started_at") - gap).alias("since"), (F.max("ended_at") + gap).alias("until")
             )
         )
         stored = self._visits.read(matching=reach.select("shopper_id"))
         is_near = (F.col("ended_at") >= F.col("since")) & (F.col("started_at") <= F.col("until"))
-        near = join_lookup(stored, reach, ["shopper_id"]).where(is_near)
-        return stage(near.select(batch.columns))
+        reach = broadcast_if_small(reach.withColumnRenamed("shopper_id", "scanned_by"))
+        is_own = F.col("shopper_id") == F.col("scanned_by")
+        return stage(stored.join(reach, is_own & is_near, "semi"))

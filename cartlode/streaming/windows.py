@@ -2,29 +2,28 @@
 
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartlode.functions.dates import week_start
 from cartlode.functions.thresholds import MinSupport, Support
 from cartlode.operators.mining import itemsets_by_period
 from cartlode.operators.watching import Watch
+from cartlode.plans.staging import stage
 from cartlode.sources.baskets import parse_baskets
 from cartlode.sources.tables import AppendTable, KeyedTable
 from cartlode.streaming.job import StreamJob, dates_in
 
 _BASKET_COLUMNS = "basket_id bigint, items string, week date"
-_ITEMSET_COLUMNS = (
-    "window_start date, items array<string>, freq bigint, n_baskets bigint, is_edge boolean"
-)
+_ITEMSET_COLUMNS = "window_start date, items array<string>, freq bigint, n_baskets bigint"
 
 
 class SlidingItemsets(StreamJob):
     """`window_start`, `items`, `freq`, `n_baskets` for a window of `n_weeks` from every Monday.
 
     Each window has a watch list (see `operators.watching`) to which a batch adds its own counts.
-    Only windows that are new or have outgrown their list are mined, together and from their own
-    weeks, for which the baskets are kept by week of sale.
+    Only new windows are mined, together. The baskets are kept by week of sale, so that a window
+    which has to look back reads its own weeks only.
     """
 
     def __init__(
@@ -34,9 +33,8 @@ class SlidingItemsets(StreamJob):
         self._watch = Watch(MinSupport.of(min_support), within="window_start")
         self._shifts = [timedelta(weeks=n) for n in range(n_weeks)]
         self._baskets = AppendTable(spark, f"{folder}/baskets", _BASKET_COLUMNS, "week")
-        self._itemsets = KeyedTable(
-            spark, f"{folder}/itemsets", _ITEMSET_COLUMNS, ["window_start", "items"]
-        )
+        key = ["window_start", "items"]
+        self._itemsets = KeyedTable(spark, f"{folder}/itemsets", _ITEMSET_COLUMNS, key, key[:1])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         week = week_start("sold_at").alias("week")
@@ -45,32 +43,40 @@ class SlidingItemsets(StreamJob):
     def apply(self, batch: DataFrame, number: int) -> None:
         self._baskets.append(number, batch)
         arrived = self._baskets.read_batches([number])
-        changed = {week - shift for week in dates_in(arrived, "week") for shift in self._shifts}
-        stored = self._itemsets.read(before=number).where(F.col("window_start").isin(changed))
-
-        current, unmined = stored, changed
-        if not stored.isEmpty():
-            delivery = arrived.withColumn("window_start", self._window_starts())
-            current = self._watch.advance(stored, delivery)
-            unmined = changed - dates_in(current, "window_start")
-        if unmined:
+        windows = stage(self._by_window(arrived.select("week").distinct()).drop("week").distinct())
+        stored = self._itemsets.read(before=number, matching=windows)
+        known = dates_in(stored, "window_start")
+
+        current = stored
+        if known:
+            history = self._copies(self._baskets_of(known), known)
+            current = self._watch.advance(stored, self._copies(arrived, known), history)
+        if unmined := dates_in(windows, "window_start") - known:
             current = current.unionByName(self._mine(unmined))
         self._itemsets.merge(number, current, replacing=stored)
 
     def result(self) -> DataFrame:
-        return self._itemsets.read().where(self._watch.is_frequent).drop("is_edge")
+        return self._itemsets.read().where(self._watch.is_frequent)
+
+    def _by_window(self, weeks: DataFrame) -> DataFrame:
+        """Each row once for each `window_start` whose window holds its `week`."""
+        starts = F.array(*(F.date_sub("week", shift.days) for shift in self._shifts))
+        return weeks.withColumn("window_start", F.explode(starts))
+
+    def _copies(self, baskets: DataFrame, starts: set[date]) -> DataFrame:
+        """A basket with an id of its own for each of these windows that holds it."""
+        copies = self._by_window(baskets).where(F.col("window_start").isin(starts))
+        return copies.withColumn("basket_id", F.struct("window_start", "basket_id"))
 
-    def _window_starts(self) -> Column:
-        """One row for each window that holds a `week`."""
-        return F.explode(F.array(*(F.date_sub("week", shift.days) for shift in self._shifts)))
+    def _baskets_of(self, starts: set[date]) -> DataFrame:
+        weeks = {start + shift for start in starts for shift in self._shifts}
+        return self._baskets.read().where(F.col("week").isin(weeks))
 
     def _mine(self, starts: set[date]) -> DataFrame:
         def windows_of(weeks: DataFrame) -> DataFrame:
-            spread = weeks.withColumn("period", self._window_starts())
+            spread = self._by_window(weeks).withColumnRenamed("window_start", "period")
             return spread.where(F.col("period").isin(starts))
 
-        needed = {start + shift for start in starts for shift in self._shifts}
-        baskets = self._baskets.read().where(F.col("week").isin(needed))
-        counted = itemsets_by_period(baskets, "week", windows_of, self._watch.mining_support)
-        mined = counted.where("is_frequent").drop("is_frequent")
-        return self._watch.start(mined.withColumnRenamed("period", "window_start"))
+        baskets, support = self._baskets_of(starts), self._watch.support
+        counted = itemsets_by_period(baskets, "week", windows_of, support, keep_border=True)
+        return counted.drop("is_frequent").withColumnRenamed("period", "window_start")

@@ -35,7 +35,19 @@ def test_a_late_scan_joins_two_stored_visits(spark, output):
     }
 
 
-def test_a_window_is_mined_again_only_when_it_outgrows_its_watch_list(spark, output, monkeypatch):
+def test_late_scans_rewrite_only_the_visits_next_to_them(spark, output):
+    def scan(minutes):
+        return minutes, 1, 7, 1, "a", MONDAY + timedelta(minutes=minutes), MONDAY
+
+    job = VisitTracker(spark, output)
+    feed(job, 0, "basket_scans", [scan(100 * visit) for visit in range(50)])
+    assert feed(job, 1, "basket_scans", [scan(130), scan(4810)]).count() == 50
+    written = spark.read.parquet(f"{output}/visits/changes/1")
+    starts = (MONDAY + timedelta(minutes=minutes) for minutes in (100, 4800))
+    assert mapping(written, "started_at", "n_scans") == dict.fromkeys(starts, 2)
+
+
+def test_a_window_is_mined_once_and_then_kept_current(spark, output, monkeypatch):
     support, usual = MinSupport(0.2), brute_force.random_baskets(420)
     job = SlidingItemsets(spark, output, support, n_weeks=2)
     mined, mine = [], job._mine
@@ -59,8 +71,7 @@ def test_a_window_is_mined_again_only_when_it_outgrows_its_watch_list(spark, out
             itemsets = brute_force.itemsets(held, support.count(len(held)))
             expected |= {(start, items): freq for items, freq in itemsets.items()}
         assert found == expected
-    # The second batch is more of the same. The third may make "new" frequent in both its windows.
-    assert mined == [{before, first, second}, {first, second}]
+    assert mined == [{before, first, second}]
 
 
 def test_running_counts_refuse_to_resume_with_other_itemsets(spark, output):

@@ -5,12 +5,25 @@ from pathlib import Path
 import pytest
 
 from cartlode import MinSupport, baskets_from_lists
+from cartlode.jobs import itemset_table
 from cartlode.jobs.carts import CartTable
 from cartlode.jobs.itemset_table import ItemsetTable
 from cartlode.jobs.rule_table import RuleTable
+from cartlode.queries.catalog import QUERIES
+from cartlode.queries.catalog_sql import SQL
 from cartlode.sources.tables import AppendTable, KeyedTable
 from tests import brute_force
-from tests.helpers import line_table, mapping, rows, rule_table, table, unreadable
+from tests.helpers import (
+    assert_same_rows,
+    line_table,
+    mapping,
+    rows,
+    rule_table,
+    run_sql,
+    table,
+    unreadable,
+)
+from tests.odd_tables import odd_rows, write_tables
 
 COLUMNS = "key int, value string"
 CART_COLUMNS = "cart_id bigint, revision int, is_deleted boolean, item_list array<string>"
@@ -29,14 +42,33 @@ def test_a_batch_counts_once_and_only_when_it_is_complete(spark, output):
     assert sorted(rows(stored.read())) == [(1, "first"), (2, "retried")]
 
 
-def test_upserts_and_deletes_hold_across_snapshots(spark, output):
-    stored = KeyedTable(spark, output, COLUMNS, ["key"], snapshot_every=2)
-    states = [{1: "a", 2: "b", None: "c"}, {2: "B", 3: None, None: "C"}, {1: "back", 3: "d"}]
+def test_upserts_and_deletes_hold_across_merged_folders(spark, output):
+    stored = KeyedTable(spark, output, COLUMNS, ["key"])
+    states = [{1: "a", 2: "b", None: "c"}, {2: "B", 3: None, None: "C"}, {1: "back", 3: "d"}] * 3
     for number, state in enumerate(states):
         stored.merge(number, table(spark, COLUMNS, state.items()), replacing=stored.read())
     for number, state in enumerate(states):
         assert mapping(stored.read(before=number + 1), "key", "value") == state
     assert rows(stored.read(matching=table(spark, "key int", [(2,), (3,)]))) == [(3, "d")]
+    assert len(stored.version().runs) < 6
+
+
+def test_a_small_batch_reads_and_writes_a_small_part_of_a_large_table(spark, output):
+    def size(files):
+        return sum(Path(str(file).removeprefix("file:")).stat().st_size for file in files)
+
+    stored = KeyedTable(spark, output, COLUMNS, ["key"], bucket_bytes=50_000)
+    stored.merge(0, spark.range(40_000).selectExpr("id AS key", "md5(string(id)) AS value"))
+    whole, before = size(stored.read().inputFiles()), set(Path(output).rglob("*.parquet"))
+    for number in range(1, 8):
+        scattered = table(spark, COLUMNS, [(0, f"v{number}"), (39_999, f"v{number}")])
+        stored.merge(number, scattered, replacing=table(spark, COLUMNS, [(20_000, None)]))
+
+    found = stored.read(matching=table(spark, "key bigint", [(0,), (20_000,), (39_999,)]))
+    assert mapping(found, "key", "value") == {0: "v7", 39_999: "v7"}
+    assert size(found.inputFiles()) < whole / 5
+    assert size(set(Path(output).rglob("*.parquet")) - before) < whole / 20
+    assert stored.read().count() == 39_999
 
 
 def test_batches_must_come_in_order(spark, output):
@@ -50,40 +82,67 @@ def test_only_a_higher_revision_changes_or_revives_a_cart(spark, output):
     first = [(1, 2, False, ["a"]), (2, 2, True, ["a"]), (3, 2, True, None), (4, 1, False, ["a"])]
     second = [(1, 1, True, None), (2, 1, False, ["b"]), (3, 3, False, None), (4, 2, True, ["a"])]
     first, second = (table(spark, CART_COLUMNS, versions) for versions in (first, second))
-    CartTable(spark, output).apply_all([first])
-
-    resumed = CartTable(spark, output)
-    resumed.apply_all([unreadable(first), second, first])
-    assert mapping(resumed.baskets(), "basket_id", "revision items") == {1: (2, ("a",)), 3: (3, ())}
+    for delivery in (first, second, first):
+        CartTable(spark, output).deliver(delivery)
+    live = CartTable(spark, output).baskets()
+    assert mapping(live, "basket_id", "revision items") == {1: (2, ("a",)), 3: (3, ())}
 
 
 def test_merging_rules_again_leaves_the_scores(spark, output):
     # The last line is malformed on purpose.
     lines = ["a ---> b conf: 0.1", "a ---> b conf: 0.2", "b ---> a conf: 0.3", "a -> b"]
     mined = rule_table(spark, [(["b"], "a", 0.8, 0), (["a", "b"], "c", 0.9, 0)])
-    for old_scores in ({"b": 0.1, "a": 0.3, "c": None}, {"b": 0.1, "a": 0.8, "c": 0.9}):
+    for _ in range(2):
         stored = RuleTable(spark, output)
         stored.load(line_table(spark, lines))
-        assert mapping(stored.merge(mined), "consequent", "old_score") == old_scores
-        assert mapping(stored.rules(), "consequent", "score") == {"b": 0.1, "a": 0.8, "c": 0.9}
+        assert mapping(stored.merge(mined), "consequent", "old_score score status") == {
+            "a": (0.3, 0.8, "updated"),
+            "b": (0.1, 0.1, "kept"),
+            "c": (None, 0.9, "inserted"),
+        }
     assert rows(spark.read.parquet(f"{output}/malformed_rules"), "line_id") == [(4,)]
 
 
-@pytest.mark.parametrize("surprise", [["new"], ["c", "d", "e"]], ids=["item", "combination"])
-def test_stored_itemsets_equal_fresh_mining_after_every_delivery(spark, output, surprise):
+def test_stored_itemsets_equal_fresh_mining_after_every_delivery(
+    spark, output, either_plan, monkeypatch
+):
     support, stored = MinSupport(0.15), ItemsetTable(spark, output, 0.15)
-    usual = brute_force.random_baskets(230)
-    stored.apply(0, baskets_from_lists(spark, usual[:200]))
-
-    def assert_current(baskets):
-        expected = brute_force.itemsets(baskets, support.count(len(baskets)))
+    usual = brute_force.random_baskets(120, items="abcde") + [["x"], ["y"]] * 40
+    # A new item, a pair that never met, and a rare combination rise; then the first mix returns.
+    deliveries = [usual, [["new", "a"], ["x", "y"], ["c", "d", "e"]] * 70, usual * 4]
+    frames = [baskets_from_lists(spark, baskets) for baskets in deliveries]
+    for number, frame in enumerate(frames):
+        stored.deliver(frame, frames[:number])
+        monkeypatch.setattr(itemset_table, "itemsets_with_border", None)
+        so_far = sum(deliveries[: number + 1], [])
+        expected = brute_force.itemsets(so_far, support.count(len(so_far)))
         assert mapping(stored.itemsets(), "items", "freq") == expected
 
-    # More of the same is taken in without a look at the earlier baskets, and only once.
-    more = baskets_from_lists(spark, usual[200:])
-    for _ in range(2):
-        stored.apply(1, more, earlier=unreadable(more))
-        assert_current(usual)
 
-    stored.apply(2, baskets_from_lists(spark, [surprise] * 50), baskets_from_lists(spark, usual))
-    assert_current(usual + [surprise] * 50)
+def test_a_bundle_just_below_the_support_costs_no_subsets_and_no_look_back(spark, output):
+    baskets = [["bag", *(f"part{n}" for n in range(30))]] * 45 + [["bag"]] * 955
+    stored, first = ItemsetTable(spark, output, 0.05), baskets_from_lists(spark, baskets)
+    stored.deliver(first)
+    for _ in range(2):
+        stored.deliver(baskets_from_lists(spark, baskets[::5]), [unreadable(first)])
+    assert mapping(stored.itemsets(), "items", "freq") == {("bag",): 1200}
+    assert spark.read.parquet(f"{output}/watched/v1").count() == 32
+    with pytest.raises(ValueError, match="another support"):
+        ItemsetTable(spark, output, 0.04)
+
+
+@pytest.mark.parametrize(
+    "name",
+    ["incremental_itemset_refresh", "cart_table_upsert", "rule_table_merge", "levelwise_itemsets"],
+)
+def test_a_rerun_follows_changed_input_and_an_equal_one_changes_nothing(spark, tmp_path, name):
+    def run(folder, tables):
+        data_dir = write_tables(tmp_path / folder, tables)
+        result = QUERIES[name](spark, str(data_dir), output=str(tmp_path / "output"))
+        assert_same_rows(result, run_sql(data_dir, SQL[name]))
+        files = (tmp_path / "output").rglob("*.*")
+        return {file for file in files if "malformed_rules" not in str(file)}
+
+    run("first", odd_rows(seed=5))
+    changed = odd_rows(seed=6) | {"rule_lines": odd_rows()["rule_lines"][2:]}
+    assert run("second", changed) == run("third", changed)
