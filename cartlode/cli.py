@@ -3,6 +3,7 @@
 import argparse
 import inspect
 import logging
+import re
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
@@ -53,6 +54,12 @@ _ARGUMENTS = {
     "cache": {"action": "store_true", "help": "keep the baskets in memory between scans"},
     "resume": {"action": "store_true", "help": "start from the saved itemsets if there are any"},
 }
+_SEPARATOR_PATTERN = {
+    "type": re.compile,
+    "default": argparse.SUPPRESS,
+    "metavar": "PATTERN",
+    "help": "a regular expression in place of the separator",
+}
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -75,6 +82,8 @@ def build_parser() -> argparse.ArgumentParser:
             else:
                 option = "--" + parameter.name.replace("_", "-")
                 command.add_argument(option, default=parameter.default, **settings)
+            if parameter.name == "separator":
+                command.add_argument("--separator-pattern", dest="separator", **_SEPARATOR_PATTERN)
     return parser
 
 

@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from cartlode.functions.text import Separator, split_tokens
+
 ColumnOrName = Column | str
 
 # The two fixed words of a rule line, as in `a b ---> c conf: 0.5`.
@@ -15,16 +17,38 @@ def itemset_text(items: ColumnOrName = "items", separator: str = " ") -> Column:
     return F.array_join(items, separator)
 
 
-def support_line(items: ColumnOrName = "items", freq: ColumnOrName = "freq") -> Column:
+def file_separator(separator: Separator) -> str:
+    """What stands between the items of a result file: the input's separator.
+
+    For a regular expression that is the first usual separator which it matches, or else a space.
+    """
+    if isinstance(separator, str):
+        return separator
+    return next(filter(separator.fullmatch, " ,;|\t"), " ")
+
+
+def itemset_line(items: ColumnOrName = "items", separator: Separator = " ") -> Column:
+    """`a b` for a result file. Items that would not read back as they are raise an error."""
+    items, separator = F.col(items) if isinstance(items, str) else items, file_separator(separator)
+    line = itemset_text(items, separator)
+    complaint = F.lit(f"these items cannot be written with the separator {separator!r}: ")
+    unreadable = F.raise_error(F.concat(complaint, F.to_json(items)))
+    return F.when(split_tokens(line, separator) == items, line).otherwise(unreadable)
+
+
+def support_line(separator: Separator = " ") -> Column:
     """`a b : 4`"""
-    return F.concat_ws(" : ", itemset_text(items), freq)
+    return F.concat_ws(" : ", itemset_line("items", separator), "freq")
 
 
-def rule_line(score: ColumnOrName = "score") -> Column:
+def rule_line(score: ColumnOrName = "score", separator: Separator = " ") -> Column:
     """`a b ---> c conf: 0.5`. The score is written with enough digits to read back exactly."""
-    return F.concat_ws(
-        " ", "antecedent", F.lit(RULE_ARROW), "consequent", F.lit(RULE_SCORE_LABEL), score
-    )
+    # A reader takes the last arrow, so only one inside the consequent could mislead it.
+    has_arrow = F.concat(F.lit(" "), "consequent").contains(f" {RULE_ARROW} ")
+    unreadable = F.raise_error(F.concat(F.lit("a consequent holds the arrow: "), "consequent"))
+    sides = "antecedent", F.array(F.when(has_arrow, unreadable).otherwise(F.col("consequent")))
+    left, right = (itemset_line(side, separator) for side in sides)
+    return F.concat_ws(" ", left, F.lit(RULE_ARROW), right, F.lit(RULE_SCORE_LABEL), score)
 
 
 def bracketed_support_line() -> Column:

@@ -5,7 +5,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartlode.functions.formats import itemset_text
+from cartlode.functions.formats import itemset_line
 from cartlode.functions.text import Separator
 from cartlode.functions.thresholds import DEFAULT_SUPPORT, MinSupport, Support
 from cartlode.operators.containment import count_containing
@@ -13,9 +13,10 @@ from cartlode.operators.items import item_counts
 from cartlode.operators.itemsets import size_report
 from cartlode.operators.lattice import next_candidates, pair_candidates
 from cartlode.operators.mining import frequent_itemsets
-from cartlode.plans.staging import one_row, stage
+from cartlode.plans.staging import stage
 from cartlode.sources.baskets import read_baskets
-from cartlode.sources.files import is_complete
+from cartlode.sources.deliveries import Fingerprint
+from cartlode.sources.files import is_complete, read_note, write_note
 from cartlode.sources.lines import LineSource
 from cartlode.sources.results import ResultFolder
 
@@ -38,16 +39,10 @@ def mine_itemsets(
         spark, baskets, separator, readings=readings, min_partitions=min_partitions
     )
     itemsets = frequent_itemsets(parsed, min_support, cache=cache)
-    line = itemset_text(separator=itemset_file_separator(separator))
-    ResultFolder(output).write_lines(ITEMSET_FILE, itemsets, line)
+    ResultFolder(output).write_lines(ITEMSET_FILE, itemsets, itemset_line("items", separator))
     return itemsets
 
 
-def itemset_file_separator(separator: Separator) -> str:
-    """The itemset file keeps the input's separator, so that names with spaces read back whole."""
-    return separator if isinstance(separator, str) else " "
-
-
 def report_itemsets(
     spark: SparkSession,
     baskets: LineSource,
@@ -76,36 +71,32 @@ def mine_size_by_size(
     """Mine one size at a time, saving each as the table `size_1`, `size_2`, ... when it is done.
 
     Meant for supports so low that a run may have to be stopped. A later run on the same baskets
-    and `output` goes on with the first unfinished size, and may ask for a larger `max_size`.
+    and `output` goes on with the first unfinished size, and may ask for a larger `max_size`. Sizes
+    that were saved for other baskets or another threshold are mined again.
     """
     if max_size < 1:
         raise ValueError(f"max_size must be at least 1, got {max_size}")
     parsed, folder = read_baskets(spark, baskets, separator), ResultFolder(output)
-    n_baskets = parsed.count()
-    min_count = MinSupport.of(min_support).count(n_baskets)
-    _claim(spark, folder, f"{min_count} of {n_baskets} baskets")
+    content = Fingerprint.of(parsed.select("items"))
+    min_count = MinSupport.of(min_support).count(content.n_rows)
+    origin = f"at least {min_count} of {content}"
 
     levels: list[DataFrame] = []
     for size in range(1, max_size + 1):
-        name = f"size_{size}"
-        if is_complete(spark, folder.path(name)):
-            levels.append(spark.read.parquet(folder.path(name)))
+        path = folder.path(f"size_{size}")
+        if is_complete(spark, path) and read_note(spark, f"{path}/_origin.json") == origin:
+            levels.append(spark.read.parquet(path))
             continue
         if size == 1:
             counted = item_counts(parsed).select(F.array("item").alias("items"), "freq")
         elif levels[-1].isEmpty():
-            break
+            if not is_complete(spark, path):
+                break
+            counted = levels[-1]
         elif size == 2:
             counted = count_containing(parsed, pair_candidates(parsed, levels[-1], min_count))
         else:
             counted = count_containing(parsed, next_candidates(levels[-1]))
-        levels.append(folder.write_table(name, counted.where(F.col("freq") >= min_count)))
+        levels.append(folder.write_table(f"size_{size}", counted.where(F.col("freq") >= min_count)))
+        write_note(spark, f"{path}/_origin.json", origin)
     return reduce(DataFrame.unionByName, levels)
-
-
-def _claim(spark: SparkSession, folder: ResultFolder, threshold: str) -> None:
-    """Record the threshold, or refuse to build on sizes that were mined with another one."""
-    if not is_complete(spark, folder.path("threshold")):
-        folder.write_lines("threshold", one_row(spark), F.lit(threshold))
-    elif (saved := spark.read.text(folder.path("threshold")).first().value) != threshold:
-        raise ValueError(f"{folder.root} was mined at {saved}, not at {threshold}")

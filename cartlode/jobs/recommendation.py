@@ -1,17 +1,22 @@
 """Jobs that end in one recommended item per user basket."""
 
+from collections.abc import Callable
+from contextlib import nullcontext
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from cartlode.functions.text import Separator
+from cartlode.functions.text import Separator, has_content
 from cartlode.functions.thresholds import DEFAULT_SUPPORT, Support
-from cartlode.jobs.mining import ITEMSET_FILE, itemset_file_separator, mine_itemsets
+from cartlode.jobs.mining import ITEMSET_FILE, mine_itemsets
 from cartlode.jobs.rules import write_listed_rules, write_rules
 from cartlode.operators.recommend import recommend, recommend_in_file_order
 from cartlode.plans.ranking import with_row_number
-from cartlode.plans.staging import stage
-from cartlode.sources.baskets import read_baskets
+from cartlode.plans.staging import cached, stage
+from cartlode.sources.baskets import parse_baskets, read_baskets, replicate
 from cartlode.sources.files import is_complete
-from cartlode.sources.lines import LineSource
+from cartlode.sources.lines import LineSource, in_file_order, scan_lines, spread
 from cartlode.sources.pattern_files import read_itemsets, read_rules
 from cartlode.sources.results import ResultFolder
 
@@ -26,35 +31,76 @@ def mine_and_recommend(
     min_support: Support = DEFAULT_SUPPORT,
     separator: Separator = " ",
     resume: bool = False,
+    *,
+    readings: int = 1,
+    min_partitions: int | None = None,
+    cache: bool = False,
 ) -> DataFrame:
     """The whole chain: write `itemsets`, `supports`, `rules` and `recommendations`.
 
     The last has one item per user basket, in line order. A rerun replaces all four. With `resume`,
-    a finished itemset file in `output` is kept and counted instead of mining again.
+    a finished itemset file in `output` is kept and counted instead of mining again. The options
+    for reading apply to both inputs.
     """
-    folder = ResultFolder(output)
+    folder, scan = ResultFolder(output), {"readings": readings, "min_partitions": min_partitions}
     if resume and is_complete(spark, folder.path(ITEMSET_FILE)):
-        saved = read_itemsets(spark, folder.path(ITEMSET_FILE), itemset_file_separator(separator))
-        rules = write_listed_rules(saved, read_baskets(spark, baskets, separator), output)
+        saved = read_itemsets(spark, folder.path(ITEMSET_FILE), separator)
+        sales = read_baskets(spark, baskets, separator, **scan)
+        rules = write_listed_rules(saved, sales, output, separator)
     else:
-        rules = write_rules(mine_itemsets(spark, baskets, output, min_support, separator), output)
+        mined = mine_itemsets(spark, baskets, output, min_support, separator, cache=cache, **scan)
+        rules = write_rules(mined, output, separator)
 
-    recommended = stage(recommend(read_baskets(spark, users, separator, numbered=True), rules))
+    answer = partial(recommend, rules=rules)
+    recommended = _answer_lines(scan_lines(spark, users), answer, separator, cache, **scan)
     folder.write_lines(RESULT_FILE, recommended, "item", order=["basket_id"])
     return recommended
 
 
 def recommend_from_rule_file(
-    spark: SparkSession, rules: LineSource, users: LineSource, output: str
+    spark: SparkSession,
+    rules: LineSource,
+    users: LineSource,
+    output: str,
+    separator: Separator = " ",
+    *,
+    readings: int = 1,
+    min_partitions: int | None = None,
+    cache: bool = False,
 ) -> DataFrame:
     """Give each user basket the first matching rule of a rule file, whatever its score.
 
     Writes `recommendations`, whose line numbers the result has as `output_line`, and the table
     `malformed_rules`, which says what is wrong with each line that was ignored.
     """
-    folder, rule_file = ResultFolder(output), read_rules(spark, rules)
+    folder, rule_file = ResultFolder(output), read_rules(spark, rules, separator)
     folder.write_table("malformed_rules", rule_file.malformed)
-    matched = recommend_in_file_order(read_baskets(spark, users, numbered=True), rule_file.rules)
-    recommended = with_row_number(stage(matched), ["basket_id"], "output_line")
+    answer = partial(recommend_in_file_order, rules=rule_file.rules)
+    lines = scan_lines(spark, users)
+    matched = _answer_lines(lines, answer, separator, cache, readings, min_partitions)
+    recommended = with_row_number(matched, ["basket_id"], "output_line")
     folder.write_lines(RESULT_FILE, recommended, "item")
     return recommended
+
+
+def _answer_lines(
+    lines: DataFrame,
+    answer: Callable[[DataFrame], DataFrame],
+    separator: Separator,
+    cache: bool,
+    readings: int,
+    min_partitions: int | None,
+) -> DataFrame:
+    """Each non-blank line's answer, with a `basket_id` that rises by reading and then by line.
+
+    Only the answers are staged. Blank lines travel with them until the lines are numbered.
+    """
+    lines = spread(lines, min_partitions)
+    marks = {"position": F.col("line_id"), "is_basket": has_content(F.col("line_text"))}
+    baskets = parse_baskets(lines.withColumns(marks), separator, keep_blank=True)
+    with cached(baskets) if cache else nullcontext():
+        answers = stage(answer(baskets if readings == 1 else replicate(baskets, readings)))
+    numbered = in_file_order(answers.withColumnRenamed("position", "line_id")).where("is_basket")
+    line = F.col("line_id")
+    basket_id = line if readings == 1 else F.col("basket_id").withField("basket_id", line)
+    return numbered.withColumn("basket_id", basket_id).drop("line_id", "is_basket")

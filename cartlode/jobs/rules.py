@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartlode.functions import formats
+from cartlode.functions.text import Separator
 from cartlode.functions.thresholds import DEFAULT_SUPPORT, MinSupport, Support
 from cartlode.operators.containment import count_containing
 from cartlode.operators.mining import frequent_itemsets
@@ -19,10 +20,15 @@ RULE_FILE = "rules"
 
 
 def mine_rules(
-    spark: SparkSession, baskets: LineSource, output: str, min_support: Support = DEFAULT_SUPPORT
+    spark: SparkSession,
+    baskets: LineSource,
+    output: str,
+    min_support: Support = DEFAULT_SUPPORT,
+    separator: Separator = " ",
 ) -> DataFrame:
     """Mine a basket file and write its `supports` and its `rules`, best first."""
-    return write_rules(frequent_itemsets(read_baskets(spark, baskets), min_support), output)
+    itemsets = frequent_itemsets(read_baskets(spark, baskets, separator), min_support)
+    return write_rules(itemsets, output, separator)
 
 
 def mine_confidence_rules(
@@ -31,13 +37,15 @@ def mine_confidence_rules(
     output: str,
     min_support: float = DEFAULT_SUPPORT,
     min_confidence: float = 0.0,
+    *,
+    min_partitions: int | None = None,
 ) -> DataFrame:
     """Mine by Spark MLlib's conventions and write `supports` and `rules` with their confidence.
 
     The threshold is rounded up and blank lines count as baskets. Lines look like `[a,b],4` and
     `a,b-->c-->0.5`.
     """
-    parsed = read_baskets(spark, baskets, keep_blank=True)
+    parsed = read_baskets(spark, baskets, keep_blank=True, min_partitions=min_partitions)
     itemsets = frequent_itemsets(parsed, MinSupport(min_support, "ceil"))
     rules = stage(confidence_rules(itemsets, min_confidence))
     folder = ResultFolder(output)
@@ -47,22 +55,35 @@ def mine_confidence_rules(
 
 
 def count_saved_itemsets(
-    spark: SparkSession, itemsets: LineSource, baskets: LineSource, output: str
+    spark: SparkSession,
+    itemsets: LineSource,
+    baskets: LineSource,
+    output: str,
+    separator: Separator = " ",
 ) -> DataFrame:
     """Count every line of an itemset file and write `supports` in the order of those lines."""
-    counted = stage(count_containing(read_baskets(spark, baskets), read_itemsets(spark, itemsets)))
-    ResultFolder(output).write_lines(SUPPORT_FILE, counted, formats.support_line(), ["line_id"])
+    listed = read_itemsets(spark, itemsets, separator)
+    counted = stage(count_containing(read_baskets(spark, baskets, separator), listed))
+    line = formats.support_line(separator)
+    ResultFolder(output).write_lines(SUPPORT_FILE, counted, line, ["line_id"])
     return counted
 
 
 def rules_from_saved_itemsets(
-    spark: SparkSession, itemsets: LineSource, baskets: LineSource, output: str
+    spark: SparkSession,
+    itemsets: LineSource,
+    baskets: LineSource,
+    output: str,
+    separator: Separator = " ",
 ) -> DataFrame:
     """Write the `supports` and `rules` of an itemset file, counted in the baskets, not mined."""
-    return write_listed_rules(read_itemsets(spark, itemsets), read_baskets(spark, baskets), output)
+    listed = read_itemsets(spark, itemsets, separator)
+    return write_listed_rules(listed, read_baskets(spark, baskets, separator), output, separator)
 
 
-def write_listed_rules(listed: DataFrame, baskets: DataFrame, output: str) -> DataFrame:
+def write_listed_rules(
+    listed: DataFrame, baskets: DataFrame, output: str, separator: Separator
+) -> DataFrame:
     """`write_rules` for uncounted itemsets. Their members are counted too, listed or not."""
     members = listed.select(F.explode("items").alias("item")).select(F.array("item"), F.lit(False))
     wanted = (
@@ -72,13 +93,15 @@ def write_listed_rules(listed: DataFrame, baskets: DataFrame, output: str) -> Da
         .agg(F.bool_or("is_listed").alias("is_listed"))
     )
     counted = stage(count_containing(baskets, wanted))
-    return write_rules(counted.drop("is_listed"), output, shown=counted.where("is_listed"))
+    return write_rules(counted.drop("is_listed"), output, separator, counted.where("is_listed"))
 
 
-def write_rules(itemsets: DataFrame, output: str, shown: DataFrame | None = None) -> DataFrame:
+def write_rules(
+    itemsets: DataFrame, output: str, separator: Separator, shown: DataFrame | None = None
+) -> DataFrame:
     """Write the support file (of `shown`, by default of all itemsets) and the ranked rule file."""
     rules = stage(scored_rules(itemsets).select("antecedent", "consequent", "freq", "score"))
-    folder = ResultFolder(output)
-    folder.write_lines(SUPPORT_FILE, itemsets if shown is None else shown, formats.support_line())
-    folder.write_lines(RULE_FILE, rules, formats.rule_line(), rule_order())
+    folder, shown = ResultFolder(output), itemsets if shown is None else shown
+    folder.write_lines(SUPPORT_FILE, shown, formats.support_line(separator))
+    folder.write_lines(RULE_FILE, rules, formats.rule_line(separator=separator), rule_order())
     return rules

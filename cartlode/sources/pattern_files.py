@@ -5,7 +5,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartlode.functions.formats import RULE_ARROW, RULE_SCORE_LABEL
+from cartlode.functions.formats import RULE_ARROW, RULE_SCORE_LABEL, file_separator
 from cartlode.functions.text import Separator, has_content, split_tokens
 from cartlode.sources.baskets import read_baskets, with_item_lists
 from cartlode.sources.lines import LineSource, read_lines
@@ -27,7 +27,7 @@ class RuleFile(NamedTuple):
 
 def read_itemsets(spark: SparkSession, source: LineSource, separator: Separator = " ") -> DataFrame:
     """Each non-empty line of an itemset file: `line_id`, `items`."""
-    lines = with_item_lists(read_baskets(spark, source, separator, numbered=True))
+    lines = with_item_lists(read_baskets(spark, source, file_separator(separator), numbered=True))
     listed = lines.select(F.col("basket_id").alias("line_id"), F.sort_array("items").alias("items"))
     return listed.where(F.size("items") > 0)
 
@@ -40,16 +40,16 @@ def read_distinct_itemsets(
     return listed.groupBy("items").agg(F.min("line_id").alias("line_id"))
 
 
-def read_supports(spark: SparkSession, source: LineSource) -> DataFrame:
+def read_supports(spark: SparkSession, source: LineSource, separator: Separator = " ") -> DataFrame:
     """A support file with lines like `a b : 4`, as `items` and `freq`. Other lines are an error."""
     freq = F.when(_from_end(2) == ":", _from_end(1).try_cast("long"))
     complaint = F.raise_error(F.concat(F.lit("not a support line: "), "line_text"))
-    return _tokenized(read_lines(spark, source, numbered=False)).select(
+    return _tokenized(read_lines(spark, source, numbered=False), separator, [":"]).select(
         _items_before_last(2).alias("items"), F.coalesce(freq, complaint).alias("freq")
     )
 
 
-def read_rules(spark: SparkSession, source: LineSource) -> RuleFile:
+def read_rules(spark: SparkSession, source: LineSource, separator: Separator = " ") -> RuleFile:
     """A rule file with lines like `a b ---> c conf: 0.5`. An earlier line has priority."""
     problem = (
         F.when(~F.array_contains("tokens", RULE_ARROW), "no arrow")
@@ -58,7 +58,8 @@ def read_rules(spark: SparkSession, source: LineSource) -> RuleFile:
         .when(~_from_end(4).eqNullSafe(RULE_ARROW), "not exactly one consequent")
         .when(F.size("tokens") == 4, "no antecedent")
     )
-    checked = _tokenized(read_lines(spark, source)).withColumn("problem", problem)
+    lines = _tokenized(read_lines(spark, source), separator, [RULE_ARROW, RULE_SCORE_LABEL])
+    checked = lines.withColumn("problem", problem)
     rules = checked.where(F.col("problem").isNull()).select(
         F.col("line_id").alias("rule_line_id"),
         _items_before_last(4).alias("antecedent"),
@@ -69,10 +70,20 @@ def read_rules(spark: SparkSession, source: LineSource) -> RuleFile:
     return RuleFile(rules, malformed)
 
 
-def _tokenized(lines: DataFrame) -> DataFrame:
+def _tokenized(lines: DataFrame, separator: Separator, keywords: list[str]) -> DataFrame:
+    """Add `tokens`. The `keywords` stand between spaces, and the items between separators."""
+    line, separator = F.col("line_text"), file_separator(separator)
+    tokens = split_tokens(line)
+    if separator != " ":
+        layout = r"(?s)\A(.*)" + "".join(f" {keyword} (.*)" for keyword in keywords)
+        parts = [split_tokens(F.regexp_extract(line, layout, 1), separator)]
+        for group, keyword in enumerate(keywords, 2):
+            between = " " if keyword == keywords[-1] else separator
+            following = split_tokens(F.regexp_extract(line, layout, group), between)
+            parts.append(F.array_prepend(following, keyword))
+        tokens = F.when(line.rlike(layout), F.concat(*parts)).otherwise(F.array(line))
     # Coming out of a generator, the tokens are computed once and not inlined into each check.
-    tokens = F.explode(F.array(split_tokens(F.col("line_text"))))
-    return lines.where(has_content(F.col("line_text"))).withColumn("tokens", tokens)
+    return lines.where(has_content(line)).withColumn("tokens", F.explode(F.array(tokens)))
 
 
 def _from_end(position: int) -> Column:

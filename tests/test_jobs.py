@@ -1,5 +1,6 @@
 """The file jobs from end to end, on an example small enough to check by hand."""
 
+import re
 from datetime import date, datetime
 from pathlib import Path
 
@@ -104,6 +105,56 @@ def test_names_with_spaces_survive_the_itemset_file(spark, output):
     assert set(rows(listed, "items")) == set(zip(brute_force.subsets(["rye bread", "tea"])))
 
 
+@pytest.mark.parametrize("option", [["--separator", ","], ["--separator-pattern", "[,;]"]])
+def test_names_with_spaces_go_through_every_stage(spark, tmp_path, option):
+    def named(lines):
+        return [",".join(f"no. {item} tea" for item in line.split()) for line in lines]
+
+    def run(command, *paths):
+        extra = ["--min-support", "0.25"] if command == "mine" else []
+        cli.main([command, *(str(tmp_path / path) for path in paths), *option, *extra])
+
+    (tmp_path / "sales").write_text("\n".join(named(LINES)))
+    (tmp_path / "users").write_text("\n".join(named(ANSWERS)))
+    run("mine", "sales", "a")
+    run("count-saved", "a/itemsets", "sales", "b")
+    run("rules-from-saved", "a/itemsets", "sales", "c")
+    run("apply-rules", "c/rules", "users", "d")
+
+    supports = mapping(read_supports(spark, str(tmp_path / "b/supports"), ","), "items", "freq")
+    assert supports == {tuple(named(items)): freq for items, freq in COUNTS.items()}
+    expected = [item if item == "0" else f"no. {item} tea" for item in ANSWERS.values()]
+    assert text_lines(tmp_path / "d", "recommendations") == expected
+
+
+def test_an_item_that_would_not_read_back_is_an_error(spark, output):
+    lines = line_table(spark, ["rye bread/tea"])
+    with pytest.raises(Exception, match="cannot be written with the separator ' '.*rye bread"):
+        mining.mine_itemsets(spark, lines, output, 1, re.compile("/"))
+    with pytest.raises(Exception, match="holds the arrow"):
+        rules.mine_rules(spark, line_table(spark, ["a ---> b,tea"]), output, 1, ",")
+
+
+def test_the_options_for_reading_apply_to_sales_and_users(spark, files, output):
+    options = ["--readings", "2", "--min-partitions", "3", "--cache"]
+    cli.main(["recommend", *files, output, "--min-support", "0.25", *options])
+    assert "110 200 300 : 12" in text_lines(output, "supports")
+    assert text_lines(output, "recommendations") == list(ANSWERS.values()) * 2
+
+    cli.main(["apply-rules", f"{output}/rules", files[1], f"{output}/again", *options])
+    assert text_lines(f"{output}/again", "recommendations") == list(ANSWERS.values()) * 2
+
+    cli.main(["confidence-rules", files[1], output, "--min-support", "0.4", *options[2:4]])
+    assert text_lines(output, "supports") == ["[200],2"]
+
+
+def test_answers_carry_their_line_numbers_across_files_and_blank_lines(spark, files, output):
+    kept = line_table(spark, ["200 ---> x conf: 1"])
+    answers = recommendation.recommend_from_rule_file(spark, kept, files[0], output)
+    numbers = [*range(1, 10), *range(10, 24, 2)]
+    assert mapping(answers, "output_line", "basket_id") == dict(enumerate(numbers, 1))
+
+
 def test_the_report_lists_itemsets_by_rising_size(spark, tmp_path, output):
     (tmp_path / "names.txt").write_text("# x,y\ntea, rye bread\nrye bread,tea,お茶\nお茶\n", "utf-8")
     cli.main(["report", str(tmp_path / "names.txt"), output, "--min-support", "0.6"])
@@ -134,8 +185,9 @@ def test_mining_by_size_resumes_with_the_first_unfinished_size(spark, output):
     resumed = mining.mine_size_by_size(spark, lines, output, 0.25, max_size=9)
     assert mapping(resumed, "items", "freq") == COUNTS
     assert set(Path(output, "size_1").iterdir()) == finished
-    with pytest.raises(ValueError, match="was mined at 4 of 16"):
-        mining.mine_size_by_size(spark, lines, output, MinSupport(0.5), max_size=2)
+    stricter = mining.mine_size_by_size(spark, lines, output, MinSupport(0.5), max_size=9)
+    assert mapping(stricter, "items", "freq") == brute_force.itemsets(BASKETS, 8)
+    assert spark.read.parquet(f"{output}/size_4").isEmpty()
 
 
 def test_ingesting_twice_adds_no_duplicates(spark, output):
