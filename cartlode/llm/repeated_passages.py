@@ -20,7 +20,6 @@ from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -33,13 +32,14 @@ from cartlode.llm.segments import (
     SEGMENT_COLUMNS,
     UNKNOWN,
     Windows,
+    pack_extents,
+    unpack_extents,
 )
 from cartlode.llm.suffix_sort import KEY_BYTES
 from cartlode.llm.words import bytes_of, cut_bytes
 
 # How many leads share a bucket in the second sort.
 _NARROW_BAND = 8
-_SPAN = [*KEY, "start", "length"]
 _CUT_RESULT = "struct<removed_spans: array<struct<start: long, end: long>>, kept_bytes: binary>"
 
 
@@ -57,26 +57,29 @@ def remove_repeated_passages(documents: DataFrame, min_bytes: int = 100) -> Data
         raise ValueError(f"min_bytes must be from {KEY_BYTES} to {MAX_WINDOW_BYTES}")
     rows = keyed(documents)
     spans = _repeated_spans(rows.select(*KEY, "text"), Windows(min_bytes))
-    by_document = spans.groupBy(KEY).agg(F.collect_set(F.struct("start", "length")).alias("spans"))
+    by_document = spans.groupBy(KEY).agg(F.collect_set("extent").alias("spans"))
     marked = rows.join(stage_and_release(by_document).hint("merge"), KEY, "left")
     cut = marked.select("row", F.arrow_udf(_cut_out, _CUT_RESULT)("text", "spans").alias("cut"))
     return unpacked(cut, {name: F.col("cut")[name] for name in ("removed_spans", "kept_bytes")})
 
 
 def _repeated_spans(texts: DataFrame, windows: Windows) -> DataFrame:
-    """Spans, which may overlap, that cover exactly the windows that have occurred before."""
+    """Each `extent` of spans that may overlap, and cover just the windows that occurred before."""
     # In a fixed order, a retried task forms the same blocks and so salts the same rows.
     anchors = texts.sortWithinPartitions(KEY).mapInArrow(windows.anchors, ANCHOR_COLUMNS)
     recurs = (F.count("*").over(Window.partitionBy("anchor")) > 1) | (F.col("state") != UNKNOWN)
-    marks = anchors.withColumn("recurs", recurs).where("recurs").drop("anchor", "recurs")
-    marks = stage_and_release(marks)
-    found = [marks.where(F.col("state") == REPEATED)]
-
-    listed = F.collect_set(F.struct("start", "length", "lead")).alias("segments")
-    wanted = stage_and_release(marks.where(F.col("state") != REPEATED).groupBy(KEY).agg(listed))
-    segments = one_copy(texts).join(wanted.hint("merge"), KEY).mapInArrow(windows.cut, SEGMENT_COLUMNS)
+    marks = stage_and_release(
+        anchors.withColumn("recurs", recurs)
+        .where("recurs")
+        .groupBy(*KEY, (F.col("state") == REPEATED).alias("is_settled"))
+        .agg(F.collect_set("extent").alias("extents"))
+    )
+    settled = marks.where("is_settled").select(*KEY, F.explode("extents").alias("extent"))
+
+    wanted, found = marks.where(~F.col("is_settled")).hint("merge"), []
+    segments = one_copy(texts).join(wanted, KEY).mapInArrow(windows.cut, SEGMENT_COLUMNS)
     for band in (_NARROW_BAND, 1):
-        in_order = segments.orderBy("bucket", *_SPAN)
+        in_order = segments.orderBy("bucket", *KEY, "start")
         sort = partial(windows.sort, next_band=band)
         outcome = stage_and_release(in_order.mapInArrow(sort, SEGMENT_COLUMNS))
         found.append(outcome.where(F.isnull("text")))
@@ -84,7 +87,8 @@ def _repeated_spans(texts: DataFrame, windows: Windows) -> DataFrame:
 
     occurrence = F.rank().over(Window.partitionBy("text").orderBy(*KEY, "start"))
     found.append(segments.withColumn("occurrence", occurrence).where(F.col("occurrence") > 1))
-    return reduce(DataFrame.union, (spans.select(_SPAN) for spans in found))
+    extent = pack_extents(F.col("start"), F.col("length"))
+    return reduce(DataFrame.union, (spans.select(*KEY, extent) for spans in found), settled)
 
 
 def _cut_out(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
@@ -95,9 +99,9 @@ def _cut_out(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]
 def _cut_block(texts: pa.Array, spans: pa.Array) -> pa.StructArray:
     """Merge each text's spans, and take their bytes out."""
     data, offsets = bytes_of(texts)
-    starts, lengths = (column.to_numpy() for column in spans.flatten().flatten())
+    owners, starts, lengths, _ = unpack_extents(spans)
     # With the text's number in the high bits, spans of different texts never touch.
-    starts = pc.list_parent_indices(spans).to_numpy() << 32 | starts
+    starts = owners << 32 | starts
     starts, ends = np.sort(starts), np.sort(starts + lengths)
     is_gap = np.append(starts, np.iinfo(np.int64).max) > np.append(-1, ends)
     starts, ends = starts[is_gap[:-1]], ends[is_gap[1:]]

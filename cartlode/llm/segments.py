@@ -2,7 +2,8 @@
 
 A window's anchor is the stretch inside it with the least hash, so equal windows have equal anchors
 at the same distance from their start, their lead. A segment is a run of consecutive windows with
-one anchor: `length` bytes from `start`, where the first window has the lead `lead`.
+one anchor: `length` bytes from `start`, where the first window has the lead `lead`. Where they
+only pass through Spark, the three numbers are packed into one, the extent.
 """
 
 from collections.abc import Iterator
@@ -10,9 +11,8 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 
-from cartlode.kernels.blocks import Batches, encode, offsets_of, ranges, run_starts
+from cartlode.kernels.blocks import Batches, encode, offsets_of, ranges
 from cartlode.llm.frames import KEY, KEY_COLUMNS, text_blocks
 from cartlode.llm.suffix_sort import sort_suffixes
 from cartlode.llm.words import bytes_of, cut_bytes, hash_spans, mix, numbers_at_each_byte
@@ -20,7 +20,7 @@ from cartlode.llm.words import bytes_of, cut_bytes, hash_spans, mix, numbers_at_
 # What one block can tell about a segment: nothing, that its anchor recurs, or that all of it does.
 UNKNOWN, SHARED, REPEATED = range(3)
 
-ANCHOR_COLUMNS = f"{KEY_COLUMNS}, start long, length long, lead long, anchor long, state long"
+ANCHOR_COLUMNS = f"{KEY_COLUMNS}, extent long, anchor long, state long"
 SEGMENT_COLUMNS = f"{KEY_COLUMNS}, start long, length long, lead long, bucket long, text binary"
 
 MAX_WINDOW_BYTES = 1 << 12
@@ -28,6 +28,18 @@ MAX_WINDOW_BYTES = 1 << 12
 # A hash and a position share 32 bits, so anchors are chosen in chunks of this many bytes.
 _CHUNK_BYTES = 1 << 16
 _MULTIPLIER = np.uint32(0x9E3779B1)
+_FIELD = 1 << 16
+
+
+def pack_extents(start, length, lead=0):
+    """The extents for arrays, or for columns, of these numbers."""
+    return (start * _FIELD + length) * _FIELD + lead
+
+
+def unpack_extents(lists: pa.ListArray) -> tuple[np.ndarray, ...]:
+    """For each extent of some lists: its list, its start, its length and its lead."""
+    rest, leads = np.divmod(lists.flatten().to_numpy(), _FIELD)
+    return lists.value_parent_indices().to_numpy(), *np.divmod(rest, _FIELD), leads
 
 
 @dataclass(frozen=True)
@@ -66,15 +78,14 @@ class Windows:
             salted = _is_later(np.arange(len(kinds)), kinds)
             salts = mix(block["doc"].to_numpy()) + mix(block["variant"].to_numpy())
             hashes[salted] = mix(salts[owners[salted]] + np.flatnonzero(salted).view(np.uint64))
-            columns = {"start": starts, "length": lengths, "lead": leads}
-            yield _rows(block, owners, **columns, anchor=hashes.view(np.int64), state=states)
+            extents = pack_extents(starts, lengths, leads)
+            yield _rows(block, owners, extent=extents, anchor=hashes.view(np.int64), state=states)
 
     def cut(self, batches: Batches) -> Iterator[pa.RecordBatch]:
-        """From texts with a list of `segments`, those segments with their bytes and bucket."""
+        """From texts with a list of `extents`, those segments with their bytes and bucket."""
         for block in text_blocks(batches):
             data, offsets = bytes_of(block["text"])
-            owners = pc.list_parent_indices(block["segments"]).to_numpy()
-            starts, lengths, leads = (c.to_numpy() for c in block["segments"].flatten().flatten())
+            owners, starts, lengths, leads = unpack_extents(block["extents"])
             filled = self._fill(data, offsets[owners] + starts, lengths, leads, self.n_leads)
             yield _rows(block, owners, start=starts, **filled)
 
