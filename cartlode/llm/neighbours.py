@@ -5,7 +5,8 @@ are quantised separately, and the pair of centroids is its cell. A query walks t
 summed distance, with a heap, until it has met enough entries; those are reranked exactly.
 
 Entries lie in shards of even size in order of cell, so a crowded cell spans several. Each task
-gets one shard and a bounded block of the queries that visit it.
+gets one shard and a bounded block of the queries that visit it, so a shard is copied only as often
+as it is in demand.
 """
 
 import heapq
@@ -21,6 +22,7 @@ from pyspark.sql import functions as F
 
 from cartlode.kernels.blocks import Batches, blocks, members_by, nest, offsets_of, ranges
 from cartlode.llm.words import mix
+from cartlode.plans.lookup import join_lookup
 from cartlode.plans.sampling import draw
 from cartlode.plans.staging import no_rows, stage
 
@@ -149,7 +151,6 @@ class MultiIndex:
             return _best(no_rows(queries.sparkSession, _MATCH_COLUMNS), k).drop("cell")
         length = sum(book.shape[1] for book in self.codebooks)
         queries = _one_per_id(_valid(queries), length)
-        n_blocks = queries.count() // self.block_rows + 1
         layout = _Layout(self.codebooks, self.cell_sizes, self.block_rows)
         n_wanted = max(self.candidates, k + 1)
 
@@ -158,10 +159,16 @@ class MultiIndex:
 
         columns = f"{queries.schema.toDDL()}, shard long, cells array<long>"
         visits = queries.mapInArrow(lambda batches: layout.visits(batches, n_wanted), columns)
-        visits = visits.withColumn("block", F.pmod(F.xxhash64("vec_id"), F.lit(n_blocks)))
+        visits = stage(visits)
+        demand = stage(visits.groupBy("shard").agg(F.count("*").alias("freq")))
         shards = self.entries.mapInArrow(layout.deal, f"{self.entries.schema.toDDL()}, shard long")
-        all_blocks = F.sequence(F.lit(0), F.lit(n_blocks - 1).cast("long"))
-        shards = shards.withColumn("block", F.explode(all_blocks))
+        visits, shards = (
+            join_lookup(side, demand, ["shard"], key_counts=demand) for side in (visits, shards)
+        )
+        n_blocks = F.ceil(F.col("freq") / self.block_rows)
+        visits = visits.withColumn("block", F.pmod(F.xxhash64("vec_id"), n_blocks)).drop("freq")
+        all_blocks = F.explode(F.sequence(F.lit(0), n_blocks - 1))
+        shards = shards.withColumn("block", all_blocks).drop("freq")
         tiles = visits.groupBy("shard", "block").cogroup(shards.groupBy("shard", "block"))
         return _best(tiles.applyInArrow(rerank, _MATCH_COLUMNS), k).drop("cell")
 
