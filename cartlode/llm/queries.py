@@ -131,7 +131,10 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's quality, learned without a held-out fifth; `kept` drops the worst tenth."""
+    """Each document's quality, learned without a held-out fifth; `kept` drops the worst tenth.
+
+    A row without an id is scored too, and its `held_out` is null.
+    """
     documents = table(spark, data_dir, "documents")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
     ranker = QualityRanker.fit(documents, table(spark, data_dir, "labels").where(~held_out))

@@ -26,6 +26,8 @@ _PUNCTUATION = alphabet(rb"[\x00-\x200-9a-z\x7F-\xFF]")
 _TERM_BITS = 22
 _MAX_TERMS = 4096
 _PENALTY = 1.0
+# An earlier category is held back as little as a term with this log odds ratio.
+_CATEGORY_LOG_ODDS = 5.0
 _EXAMPLE = "struct<terms: array<int>, family: long>"
 
 
@@ -135,7 +137,7 @@ def _fit_link(texts: Lists, earlier: np.ndarray, targets: np.ndarray) -> _Link:
     texts = Lists(texts.values[np.repeat(known, texts.counts)], texts.counts[known])
     terms, log_odds = _telling_terms(texts, targets[known] >= 0.5)
     # Scaled by its log odds ratio, a rare but sure term is held back less than a vague one.
-    scales = np.append(log_odds, np.ones(earlier.shape[1]))
+    scales = np.append(log_odds, np.full(earlier.shape[1], _CATEGORY_LOG_ODDS))
     features = _features(texts, terms, earlier[known])
     scaled = replace(features, values=features.values * scales[features.columns])
     weights, bias = fit_logistic(scaled, targets[known], _PENALTY)
