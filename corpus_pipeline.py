@@ -36,11 +36,13 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by placeholders in every row, and recount `n_chars` if it is there."""
-    redacted = PersonalDataFinder.fit(docs).redact(docs)
+    """Replace personal data by placeholders. `n_chars`, if it is there, changes with the text."""
+    finder = PersonalDataFinder.fit(docs)
     if "n_chars" not in docs.columns:
-        return redacted
-    return redacted.withColumn("n_chars", F.coalesce(F.length("text"), "n_chars"))
+        return finder.redact(docs)
+    length = F.zeroifnull(F.length("text"))
+    redacted = finder.redact(docs.withColumn("n_chars", F.col("n_chars") - length))
+    return redacted.withColumn("n_chars", F.col("n_chars") + length)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
