@@ -50,8 +50,7 @@ def nearest_items(vectors: DataFrame, k: int, block_size: int = 4096) -> DataFra
     crowded cell is dealt into blocks of about `block_size`. An item's own block sets a floor under
     its k-th best similarity. It then meets every block of every cell that could beat that floor.
     """
-    n_items = vectors.count()
-    n_centres = min(n_items // block_size + 1, _MAX_CENTRES)
+    n_centres = min(vectors.count() // block_size + 1, _MAX_CENTRES)
     centres = kernels.matrix(draw(vectors, n_centres, "item").toArrow()["vector"])
     columns = "item string, packed binary, cell long, cosine float"
     placed = stage(vectors.mapInArrow(partial(kernels.nearest_centres, centres=centres), columns))
@@ -59,7 +58,7 @@ def nearest_items(vectors: DataFrame, k: int, block_size: int = 4096) -> DataFra
     n_blocks, least_cosines = [1] * len(centres), np.ones(len(centres))
     for cell, size, least in placed.groupBy("cell").agg(F.count("*"), F.min("cosine")).collect():
         n_blocks[cell], least_cosines[cell] = -(-size // block_size), least
-    blocks_in_cell = F.get(F.lit(n_blocks).cast("array<long>"), F.col("cell").cast("int"))
+    blocks_in_cell = _by_cell(n_blocks)
     members = placed.withColumn("block", F.pmod(F.xxhash64("item", "cell"), blocks_in_cell))
 
     at_home = members.withColumn("floor", F.lit(-1.0)).groupBy("cell", "block")
@@ -72,8 +71,10 @@ def nearest_items(vectors: DataFrame, k: int, block_size: int = 4096) -> DataFra
     )
 
     # Visitors come in parties of bounded size, and each party gets its own copy of a block.
-    n_parties = F.lit(n_items // (2 * block_size) + 1).cast("long")
-    visits = routed.select("item", "packed", "floor", F.explode("cells").alias("cell")).withColumns(
+    visits = stage(routed).select("item", "packed", "floor", F.explode("cells").alias("cell"))
+    demand = dict(visits.groupBy("cell").count().collect())
+    n_parties = _by_cell([demand.get(n, 0) // (4 * block_size) + 1 for n in range(len(centres))])
+    visits = visits.withColumns(
         {"block": _each_below(blocks_in_cell), "party": F.pmod(F.xxhash64("item"), n_parties)}
     )
     hosts, tile = members.withColumn("party", _each_below(n_parties)), ["cell", "block", "party"]
@@ -87,5 +88,9 @@ def nearest_items(vectors: DataFrame, k: int, block_size: int = 4096) -> DataFra
     )
 
 
+def _by_cell(numbers: list[int]) -> Column:
+    return F.get(F.lit(numbers).cast("array<long>"), F.col("cell").cast("int"))
+
+
 def _each_below(count: Column) -> Column:
     return F.explode(F.sequence(F.lit(0), count - 1))

@@ -34,6 +34,7 @@ from cartlode.sources.baskets import holds, require_baskets, with_item_lists
 
 # A pilot is sized so that an itemset right at the threshold shows up about this often in it.
 _PILOT_HITS = 500
+_PILOT_BYTES = 128 << 20
 _PILOT_SEED = 1
 
 _log = logging.getLogger(__name__)
@@ -257,19 +258,27 @@ def _first_count(source: Collection, pilot_size: int, search: _Search) -> DataFr
     """Guess candidates from a pilot of the collection and count them in all its baskets."""
     pilot = source.baskets.sample(min(1.0, pilot_size / max(source.n_baskets, 1)), _PILOT_SEED)
     labels = {"_group": F.lit(""), "n_baskets": F.lit(source.n_baskets).cast("long")}
-    guesses = _explore(pilot.withColumns(labels), pilot_size, search).drop(*labels)
+    guesses = _explore(pilot.withColumns(labels), pilot_size, search, _PILOT_BYTES).drop(*labels)
     return stage(source.count(_with_wildcards(guesses, one_row(pilot.sparkSession))))
 
 
-def _explore(rows: DataFrame, n_rows: int, search: _Search) -> DataFrame:
-    """Run `search` on groups of bounded size, bundled so that each task has a fair load."""
+def _explore(rows: DataFrame, n_rows: int, search: _Search, max_bytes=math.inf) -> DataFrame:
+    """Run `search` on groups of bounded size, bundled so that each task has a fair load.
+
+    A pilot only guesses, so one of very long baskets may stop at `max_bytes`.
+    """
     spark = rows.sparkSession
     found = StructType.fromDDL("n_baskets long, items array<string>, freq long, is_edge boolean")
     schema = StructType([rows.schema["_group"], *found]).toNullable()
     arrow_schema = to_arrow_schema(schema)
 
     def search_bundle(bundle: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for level in search(pa.Table.from_batches(bundle).combine_chunks()):
+        held, n_bytes = [], 0
+        for batch in bundle:
+            if n_bytes < max_bytes:
+                held.append(batch)
+                n_bytes += batch.nbytes
+        for level in search(pa.Table.from_batches(held).combine_chunks()):
             yield from level.cast(arrow_schema).to_batches()
 
     n_bundles = max(
