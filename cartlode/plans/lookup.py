@@ -22,12 +22,14 @@ def join_lookup(
     on: Sequence[str],
     how: str = "inner",
     key_counts: DataFrame | None = None,
+    salt_by: Sequence[str] = (),
 ) -> DataFrame:
     """Inner- or left-join `rows` to `lookup`, which has few rows per key and is cheap to re-read.
 
     A lookup measured to be small is broadcast. Otherwise both sides are shuffled, and each hot
     key is salted in proportion to its rows. `key_counts` (the key columns and `freq`) spares a
-    pass over `rows` where the caller knows those counts already.
+    pass over `rows` where the caller knows those counts already, and `salt_by` names narrow
+    columns to hash for the salt in place of all.
     """
     on = list(on)
     if fits_broadcast(lookup):
@@ -45,7 +47,7 @@ def join_lookup(
     )
     salts = F.coalesce("_salts", F.lit(1))
     # The partition number spreads even exact copies, and is the same when a task is retried.
-    row_hash = F.xxhash64(F.spark_partition_id(), *rows.columns)
+    row_hash = F.xxhash64(F.spark_partition_id(), *(salt_by or rows.columns))
     salted = rows.join(F.broadcast(hot), on, "left").select(
         *rows.columns, F.pmod(row_hash, salts).alias("_salt")
     )
