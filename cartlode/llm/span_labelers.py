@@ -59,7 +59,9 @@ _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _CAPITAL, _SMALL = "[A-ZÀ-ÖØ-Þ]", "[a-zß-öø-ÿ]"
 _NAME = re.compile(rf"{_CAPITAL}(?<!\w.){_SMALL}{{1,20}}(?=( {_CAPITAL}{_SMALL}{{1,20}})\b)")
 _SPELLED_AT = re.compile(r"[\[(]at[\])] ?[\w-]{1,63}(?:(?: ?[\[(]dot[\])] ?|\.)[\w-]{1,63}){1,8}")
+# These also find numbers that the certain patterns lose by running on into the next one.
 _NUMBER_SHAPES = {
+    "card": r"[0-9](?<![0-9-].)[0-9]{3}([ -]?)[0-9]{4}\1[0-9]{4}\1[0-9]{4}(?![0-9])",
     "phone": r"[(0-9](?<![0-9(].)[0-9]{1,4}\)?(?:[ ./-][0-9]{2,8}){1,4}(?![0-9])",
     "national_id": r"[0-9](?<![0-9]{2})[0-9]{2}-[0-9]{2}-[0-9]{4}(?![0-9])",
     "address": rf"[0-9](?<![\w.-].)[0-9]{{0,4}}(?: {_CAPITAL}{_SMALL}{{1,20}}\b){{2,4}}",

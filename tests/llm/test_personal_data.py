@@ -17,6 +17,7 @@ REDACTIONS = {
     "from 192.0.2.1, paid by 4111 1111 1111 1111": "from <IP>, paid by <CARD>",
     "ring +1 (202) 555-0143 or root@192.0.2.7": "ring <PHONE> or <EMAIL>",
     "please call (202) 555-0188 soon": "please call <PHONE> soon",
+    "at (202) 555-0199 4111111111111111 too": "at <PHONE> <CARD> too",
     "email jo [at] example [dot] org now": "email <EMAIL> now",
     "with the ssn 123-45-6789 on file": "with the ssn <NATIONAL_ID> on file",
     "she lives at 12 Imaginary Oak Street now": "she lives at <ADDRESS> now",
