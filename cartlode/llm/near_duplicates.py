@@ -124,7 +124,8 @@ def _groups(documents: DataFrame, sketches: DataFrame, rule: Resemblance) -> Dat
 
     bands = sketches.where(~is_copy).select(*_MEMBER, F.explode("bands").alias("bucket"))
     members = _neighbourhoods(bands)
-    crowded = members.groupBy("pivot").agg(_n_parts(rule).alias("n_parts"))
+    pivot_text = F.min(F.when(F.col("doc") == F.col("pivot"), F.col("variant"))).alias("pivot_text")
+    crowded = members.groupBy("pivot").agg(_n_parts(rule).alias("n_parts"), pivot_text)
     crowded = stage_and_release(crowded.where(F.col("n_parts") > 1))
     members = join_lookup(members, crowded, ["pivot"], "left")
     links = _links_within(_filled(_pivot_tiles(members), texts), rule)
@@ -164,7 +165,8 @@ def _pivot_tiles(members: DataFrame) -> DataFrame:
     """Each member in one `tile` of its neighbourhood, and the pivot in all of them."""
     n_parts = F.coalesce("n_parts", F.lit(1))
     all_parts, own_part = F.sequence(F.lit(0), n_parts - 1), F.pmod(F.xxhash64(*KEY), n_parts)
-    parts = F.when(F.col("doc") == F.col("pivot"), all_parts).otherwise(F.array(own_part))
+    is_pivot = (F.col("doc") == F.col("pivot")) & (F.col("variant") == F.col("pivot_text"))
+    parts = F.when(is_pivot, all_parts).otherwise(F.array(own_part))
     return members.select(*KEY, "pivot", F.explode(parts).alias("tile"))
 
 

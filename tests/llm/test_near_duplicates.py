@@ -62,6 +62,7 @@ def test_no_link_is_lost_between_the_tiles_of_a_crowded_neighbourhood(spark, eit
     texts = [edited(base, n, 1 + n % 4) for n in range(60)] + [base] * 40
     texts += [f"{template} {prose(n // 2, 16)} {n}" for n in range(10, 70)]
     rows = [(n * 53 % 163, text) for n, text in enumerate(texts)]
+    rows += [(0, edited(base, n, 3)) for n in range(100, 104)]
     groups = assert_like_brute_force(spark, rows, Resemblance(3, 0.85, tile_shingles=600))
     assert 40 < len(set(groups.values())) < 80
 
