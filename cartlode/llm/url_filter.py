@@ -82,7 +82,7 @@ def filter_urls(
         edges = edges.union(_subdomain_links(seeds))
     scores = host_reputation(edges, seeds, propagation)
 
-    judged = join_lookup(ruled, scores, ["host"], "left", key_counts=seeds)
+    judged = join_lookup(ruled, scores, ["host"], "left", key_counts=seeds, salt_by=["path"])
     trust, distrust = F.zeroifnull("trust"), F.zeroifnull("distrust")
     outweighs = F.round(distrust - propagation.max_distrust_share * (trust + distrust), 9) > 0
     learned = F.when(outweighs & (distrust >= propagation.min_distrust), BLOCK).otherwise(ALLOW)

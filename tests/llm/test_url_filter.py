@@ -49,7 +49,8 @@ def test_linking_to_blocked_hosts_blocks_and_being_linked_from_them_does_not(spa
     assert {row.host for row in found if row.verdict == BLOCK} == {"spam", "feeder", "far"}
 
 
-def test_a_blocked_subdomain_taints_its_siblings(spark):
+def test_a_blocked_subdomain_taints_its_siblings(spark, set_limits):
+    set_limits(broadcast_bytes=100)
     rows = [(f"http://{host}/", "") for host in ("a.site.net", "x.b.site.net", "a.other.net")]
     found = judged(spark, rows, [Rule(BLOCK, "a.site.net")], Propagation(hops=3))
     assert [found[url].verdict for url, _ in rows] == [BLOCK, BLOCK, ALLOW]
