@@ -81,21 +81,34 @@ def free_itemsets(baskets: DataFrame, min_support: Support) -> DataFrame:
     extended, and a bundle of n items that always go together costs its pairs, not its 2^n subsets.
     """
     support, limits = MinSupport.of(min_support), Limits.of(baskets.sparkSession)
+    compared, is_rarer = None, ~F.col("freq").eqNullSafe(F.col("least"))
 
     def accept(counted: DataFrame) -> DataFrame:
-        frequent = reaching(support, counted)
-        subsets = frequent.select(F.col("items").alias("subset"), F.col("freq").alias("bound"))
-        shortened = frequent.withColumn("left_out", F.explode_outer("items"))
-        shortened = shortened.withColumn("subset", F.array_remove("items", F.col("left_out")))
-        compared = shortened.join(subsets, "subset", "left").groupBy(frequent.columns)
-        bounded = compared.agg(F.min("bound").alias("bound"), F.count("bound").alias("n_subsets"))
-        return stage(bounded.where(~F.col("freq").eqNullSafe(F.col("bound"))).drop("bound"))
+        nonlocal compared
+        compared = stage(_with_subset_counts(reaching(support, counted)))
+        return compared.where(is_rarer)
 
     source = Collection(require_baskets(baskets), baskets.count())
     search = partial(_search(support, None, limits), free_only=True)
-    found = accept(settle(source, _guess_and_count(source, support, search), accept))
-    is_proven = (F.size("items") == 1) | (F.size("items") == F.col("n_subsets"))
-    return found.where(is_proven).select("items", "freq", "n_baskets")
+    settle(source, _guess_and_count(source, support, search), accept)
+    is_proven = is_rarer & (F.size("items") == F.col("n_subsets"))
+    return compared.where(is_proven | (F.size("items") == 1)).select("items", "freq", "n_baskets")
+
+
+def _with_subset_counts(itemsets: DataFrame) -> DataFrame:
+    """Add how many subsets with one item less are listed, and the `least` count among them."""
+    subsets = itemsets.select(F.col("items").alias("subset"), F.col("freq").alias("subset_freq"))
+    shortened = itemsets.withColumn("left_out", F.explode_outer("items"))
+    shortened = shortened.withColumn("subset", F.array_remove("items", F.col("left_out")))
+    of_empty_set = F.when(F.size("subset") == 0, F.col("n_baskets"))
+    return (
+        shortened.join(subsets, "subset", "left")
+        .groupBy(itemsets.columns)
+        .agg(
+            F.min(F.coalesce("subset_freq", of_empty_set)).alias("least"),
+            F.count("subset_freq").alias("n_subsets"),
+        )
+    )
 
 
 def frequent_itemsets_by(
