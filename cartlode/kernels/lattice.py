@@ -17,8 +17,8 @@ from cartlode.kernels.blocks import encode, nest, occurrences, positions_within,
 _MARGIN_SIGMAS = 4
 # Below this count a sample says too little for guessing to be worth the work.
 _LEAST_SAMPLE_COUNT = 16
-# Counts that are equal in a sample often differ in the whole, so a sample takes them for equal only
-# where doubting them would cost more candidates of one size than this.
+# A sample may misjudge whether a set is frequent, or equals a subset in count. To be safe from that,
+# it spends about this many candidates of one size.
 _SPARE_CANDIDATES = 50_000
 
 
@@ -62,13 +62,15 @@ class _Block:
         max_candidates: int,
         max_found: float = np.inf,
         free_only: bool = False,
+        margins: np.ndarray | float = 0,
     ) -> Iterator[_Level]:
         """Count size by size, joining frequent sets that differ only in their last item.
 
         The search is cut off before a size with over `max_candidates`, or past `max_found` sets.
-        With `free_only`, a set that equals one of the two in count is treated as too rare.
+        With `free_only`, a set that equals one of the two in count is treated as too rare. So are
+        the sets within `margins` of their threshold, once they would cause nearly all the work.
         """
-        needed = thresholds[self.group]
+        needed, ample = thresholds[self.group], (thresholds + margins)[self.group]
         # Near misses are listed too, so that the items left unlisted are far from frequent.
         listed = np.flatnonzero(self.freq >= needed / np.where(self.is_pilot[self.group], 4, 1))
         listed = listed[np.lexsort((self.freq[listed], self.group[listed]))]
@@ -82,8 +84,11 @@ class _Block:
         doubt = _SPARE_CANDIDATES * (self.sizes < self.n_baskets).any()
         while len(members):
             is_frequent = freq >= needed[members[:, 0]]
-            if free_only and (np.bincount(family[is_frequent]) ** 2).sum() // 2 > doubt:
+            if free_only and _n_joins(family[is_frequent]) > doubt:
                 is_frequent &= freq < ceiling
+            is_sure = is_frequent & (freq >= ample[members[:, 0]])
+            if _n_joins(family[is_frequent]) > _SPARE_CANDIDATES + 10 * _n_joins(family[is_sure]):
+                is_frequent = is_sure
             parents, family = members[is_frequent], family[is_frequent]
             following = np.arange(1, len(parents) + 1)
             n_siblings = np.searchsorted(family, family, side="right") - following
@@ -124,6 +129,12 @@ class _Block:
         )
 
 
+def _n_joins(families: np.ndarray) -> int:
+    """How many candidates the sets of these families give."""
+    sizes = np.bincount(families)
+    return (sizes * (sizes - 1)).sum() // 2
+
+
 def explore(
     table: pa.Table,
     min_count: Callable[[int], int],
@@ -139,9 +150,10 @@ def explore(
         block = _Block(table.filter(size_class == value))
         sizes, size_of = np.unique(block.n_baskets, return_inverse=True)
         needed = np.array([min_count(int(size)) for size in sizes])[size_of]
-        thresholds = block.with_margin(needed * (block.sizes / block.n_baskets))
-        levels = block.levels(thresholds, max_size, max_candidates, free_only=free_only)
-        yield from map(block.table, levels)
+        expected = needed * (block.sizes / block.n_baskets)
+        thresholds = block.with_margin(expected)
+        options = {"free_only": free_only, "margins": 2 * (expected - thresholds)}
+        yield from map(block.table, block.levels(thresholds, max_size, max_candidates, **options))
 
 
 def explore_top(table: pa.Table, k: int, min_size: int, max_candidates: int) -> Iterator[pa.Table]:

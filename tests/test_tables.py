@@ -131,6 +131,14 @@ def test_a_bundle_just_below_the_support_costs_no_subsets_and_no_look_back(spark
         ItemsetTable(spark, output, 0.04)
 
 
+def test_such_a_bundle_is_not_searched_through_by_a_pilot_sample_either(spark, output):
+    baskets = [["bag", *(f"part{n}" for n in range(30))]] * 48 + [["bag"]] * 952
+    stored = ItemsetTable(spark, output, 0.05)
+    stored.deliver(baskets_from_lists(spark, baskets * 40))
+    assert mapping(stored.itemsets(), "items", "freq") == {("bag",): 40_000}
+    assert spark.read.parquet(f"{output}/watched/v0").count() < 50_000
+
+
 @pytest.mark.parametrize(
     "name",
     ["incremental_itemset_refresh", "cart_table_upsert", "rule_table_merge", "levelwise_itemsets"],
