@@ -5,6 +5,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cartlode.llm.frames import use_small_batches
 from cartlode.llm.pieces import token_pieces
 from cartlode.llm.toxicity import ClassifierChain
 
@@ -14,7 +15,11 @@ TOXIC_FROM = 0.5
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One of `documents`, `labels`, `benchmark`, `embeddings` and `pages`."""
+    """One of `documents`, `labels`, `benchmark`, `embeddings` and `pages`.
+
+    This also readies the session for the table's wide rows (see `use_small_batches`).
+    """
+    use_small_batches(spark)
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 

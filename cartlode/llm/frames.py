@@ -21,6 +21,17 @@ KEY_COLUMNS = "doc long, variant long"
 _BLOCK_BYTES = 1 << 20
 _LAST_ID = (1 << 63) - 1
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Have Spark hand rows to Python 4 MB at a time, unless the session has chosen a size.
+
+    Batches of documents reach Spark's default of 64 MB. Each is copied several times outside the
+    heap, and an executor does not give that memory back.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, 4 << 20)
 
 
 def whole_text(column: Column | str = "text") -> Column:

@@ -8,7 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from cartlode.llm import word_memo
-from cartlode.llm.frames import slices_of
+from cartlode.llm.frames import slices_of, use_small_batches
 from cartlode.llm.linear import Sparse, fit_logistic, sigmoid
 from cartlode.llm.words import shingle_sets
 from tests.llm import brute_force
@@ -52,3 +52,13 @@ def test_logistic_regression_recovers_the_weights_behind_probabilities():
     for features in (dense, Sparse(rows, columns, dense.ravel(), dense.shape)):
         model = fit_logistic(features, targets, penalty=1e-6)
         assert np.allclose([*model.weights, model.bias], [2, -1, 0, 0.5], atol=0.01)
+
+
+def test_small_batches_are_a_default_that_yields_to_the_sessions_own_choice(spark):
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    plain, decided = spark.newSession(), spark.newSession()
+    plain.conf.unset(setting)
+    decided.conf.set(setting, 1000)
+    for session in (plain, decided):
+        use_small_batches(session)
+    assert [one.conf.get(setting).rstrip("b") for one in (plain, decided)] == ["4194304", "1000"]
