@@ -17,8 +17,8 @@ from cartlode.kernels.blocks import encode, nest, occurrences, positions_within,
 _MARGIN_SIGMAS = 4
 # Below this count a sample says too little for guessing to be worth the work.
 _LEAST_SAMPLE_COUNT = 16
-# A sample may misjudge whether a set is frequent, or equals a subset in count. To be safe from that,
-# it spends about this many candidates of one size.
+# A sample may misjudge whether a set is frequent, or equals a subset in count. To be safe from
+# that, it spends about this many candidates of one size.
 _SPARE_CANDIDATES = 50_000
 
 
