@@ -57,14 +57,22 @@ def test_neighbours_reach_a_recall_of_nine_tenths(spark, data_root):
     assert len(truth & {(row.query_id, row.vec_id) for row in found}) >= 0.9 * len(truth)
 
 
-def test_personal_data_is_just_what_the_patterns_find(spark, folder, texts):
+def test_personal_data_is_what_the_patterns_find_and_what_they_lose_by_running_on(
+    spark, folder, texts
+):
     found = queries.personal_data_spans(spark, folder).collect()
     assert len(found) == len(texts)
     for row in found:
         spans = brute_force.certain_spans(texts[row.doc_id])
         kinds, listed = [span[0] for span in spans], ",".join("%s:%d:%d" % one for one in spans)
         counts = map(kinds.count, ("email", "ip", "card", "phone"))
-        assert tuple(row) == (row.doc_id, *counts, sha256(listed.encode()).hexdigest(), listed)
+        assert row[:-1] == (row.doc_id, *counts, sha256(listed.encode()).hexdigest())
+
+        parts = (span.split(":") for span in row.spans.split(",") if span)
+        reported = [(kind, int(start), int(end)) for kind, start, end in parts]
+        assert [span for span in reported if span in spans] == spans
+        for kind, start, end in reported:
+            assert (kind, 0, end - start) in brute_force.certain_spans(texts[row.doc_id][start:end])
 
 
 def test_every_page_has_its_longest_rule_and_a_verdict(spark, folder):
