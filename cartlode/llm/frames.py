@@ -34,9 +34,9 @@ def use_small_batches(spark: SparkSession) -> None:
         spark.conf.set(_BATCH_BYTES, 4 << 20)
 
 
-def whole_text(column: Column | str = "text") -> Column:
+def whole_text() -> Column:
     """The text, with null as empty and with malformed bytes replaced."""
-    return F.make_valid_utf8(F.coalesce(column, F.lit("")))
+    return F.make_valid_utf8(F.coalesce("text", F.lit("")))
 
 
 def keyed(documents: DataFrame) -> DataFrame:
@@ -65,20 +65,15 @@ def unpacked(rows: DataFrame, added: dict[str, Column]) -> DataFrame:
     return rows.select(*(column.alias(name) for name, column in columns.items()))
 
 
-def map_texts(
-    function: Callable[[pa.Array], pa.Array],
-    returns: str,
-    column: Column | str = "text",
-    block_bytes: int = _BLOCK_BYTES,
-) -> Column:
+def map_texts(function: Callable[[pa.Array], pa.Array], returns: str) -> Column:
     """One value for each text, which `function` computes for a bounded block at a time."""
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            yield from (function(texts[rows]) for rows in slices_of(texts, block_bytes))
+            yield from (function(texts[rows]) for rows in slices_of(texts))
 
     # The mark stops Spark from computing the column twice when a filter uses it too.
-    return F.arrow_udf(apply, returns).asNondeterministic()(whole_text(column))
+    return F.arrow_udf(apply, returns).asNondeterministic()(whole_text())
 
 
 def text_blocks(batches: Batches, block_bytes: int = _BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
@@ -87,7 +82,7 @@ def text_blocks(batches: Batches, block_bytes: int = _BLOCK_BYTES) -> Iterator[p
         yield from (batch[rows] for rows in slices_of(batch["text"], block_bytes))
 
 
-def slices_of(texts: pa.Array, block_bytes: int) -> list[slice]:
+def slices_of(texts: pa.Array, block_bytes: int = _BLOCK_BYTES) -> list[slice]:
     """Runs of texts that exceed `block_bytes` by at most their last one."""
     starts = run_starts(offsets_of(pc.binary_length(texts).to_numpy())[:-1] // block_bytes).tolist()
     return [slice(start, stop) for start, stop in zip(starts, [*starts[1:], len(texts)])]

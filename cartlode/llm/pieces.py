@@ -15,7 +15,7 @@ from tokenizers.pre_tokenizers import ByteLevel
 
 from cartlode.kernels.blocks import Batches, offsets_of, ranges
 from cartlode.llm.frames import per_worker, text_blocks, whole_text
-from cartlode.llm.word_memo import MEMO_BLOCK_BYTES, WordMemo
+from cartlode.llm.word_memo import WordMemo
 from cartlode.llm.words import bytes_of, cut_bytes
 
 TOKEN_ID = np.dtype("<u4")
@@ -43,7 +43,7 @@ def token_pieces(
     encoder = per_worker(documents.sparkSession, _Encoder, definition)
 
     def cut(batches: Batches) -> Iterator[pa.RecordBatch]:
-        for block in text_blocks(batches, MEMO_BLOCK_BYTES):
+        for block in text_blocks(batches):
             ids, offsets = encoder()(block["text"])
             closed = np.insert(ids, offsets[1:], end_token)
             yield _pieces(block["doc_id"], closed, np.diff(offsets) + 1, capacity)

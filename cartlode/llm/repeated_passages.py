@@ -93,7 +93,7 @@ def _repeated_spans(texts: DataFrame, windows: Windows) -> DataFrame:
 
 def _cut_out(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
     for texts, spans in batches:
-        yield from (_cut_block(texts[rows], spans[rows]) for rows in slices_of(texts, 4 << 20))
+        yield from (_cut_block(texts[rows], spans[rows]) for rows in slices_of(texts))
 
 
 def _cut_block(texts: pa.Array, spans: pa.Array) -> pa.StructArray:

@@ -17,7 +17,7 @@ from sentencepiece import SentencePieceProcessor
 
 from cartlode.kernels.blocks import offsets_of
 from cartlode.llm.frames import map_texts, per_worker
-from cartlode.llm.word_memo import MEMO_BLOCK_BYTES, WordMemo
+from cartlode.llm.word_memo import WordMemo
 
 # SentencePiece's sign for a space, and how far below its worst piece an unknown character scores.
 _SPACE = "▁"
@@ -35,8 +35,7 @@ def with_token_counts(documents: DataFrame, model_file: str) -> DataFrame:
     on its own, without a shuffle.
     """
     counter = per_worker(documents.sparkSession, _TextCounter, Path(model_file).read_bytes())
-    counts = map_texts(lambda texts: counter()(texts), "long", block_bytes=MEMO_BLOCK_BYTES)
-    return documents.withColumn("n_tokens", counts)
+    return documents.withColumn("n_tokens", map_texts(lambda texts: counter()(texts), "long"))
 
 
 class PieceCounter:

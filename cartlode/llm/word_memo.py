@@ -7,9 +7,6 @@ import pyarrow as pa
 
 from cartlode.llm.words import bytes_of, cut_bytes
 
-# Only a block's distinct words reach Python, so larger blocks than usual pay.
-MEMO_BLOCK_BYTES = 4 << 20
-
 # Together these keep a memo below about 100 MB. Common words are met first, so they are in it.
 _MAX_WORDS = 600_000
 _MAX_WORD_BYTES = 24
