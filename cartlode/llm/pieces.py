@@ -1,5 +1,6 @@
 """Tokenizing documents, and cutting them into pieces that fit into a training sequence."""
 
+import codecs
 import re
 import string
 import struct
@@ -23,7 +24,8 @@ TOKEN_ID = np.dtype("<u4")
 _PIECE_COLUMNS = "doc_id long, piece int, start long, length long, token_ids binary"
 _LATIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ɏ]*")
 # A byte-level vocabulary writes the bytes that are invisible in Latin-1 as U+0100 and onwards.
-_BYTE_SIGNS = {byte: 0x100 + n for n, byte in enumerate([*range(0x21), *range(0x7F, 0xA1), 0xAD])}
+_INVISIBLE = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
+_SIGNS = "".join(chr(0x100 + _INVISIBLE.index(n) if n in _INVISIBLE else n) for n in range(256))
 
 
 def token_pieces(
@@ -77,7 +79,7 @@ class _Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._is_byte_level = _is_plain_byte_level(self._tokenizer)
-        self._is_boundary = _boundaries(self._tokenizer) & self._is_byte_level
+        self._is_boundary = _boundaries(self._tokenizer)
         self._memo = WordMemo(self._word_starts, self._encode_words, pa.binary())
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -91,7 +93,7 @@ class _Encoder:
         for word in words:
             if self._is_byte_level and _LATIN_WORD.fullmatch(word):
                 # There is nothing to split, and skipping that step is three times as fast.
-                spelled = word.encode().decode("latin-1").translate(_BYTE_SIGNS)
+                spelled, _ = codecs.charmap_decode(word.encode(), "strict", _SIGNS)
                 ids = [token.id for token in merge(spelled)]
             else:
                 ids = self._tokenizer.encode(word, add_special_tokens=False).ids
@@ -99,7 +101,10 @@ class _Encoder:
 
     def _word_starts(self, data: np.ndarray) -> np.ndarray:
         is_start = np.zeros(len(data), bool)
-        is_start[1:] = self._is_boundary[data[:-1].astype(np.uint16) << 8 | data[1:]]
+        if self._is_byte_level:
+            is_start[1:] = self._is_boundary[data[:-1].astype(np.uint16) << 8 | data[1:]]
+            # No character from U+00C0 to U+07FF is a blank either.
+            is_start[2:] |= (data[:-2] >= 0xC3) & (data[2:] == ord(" "))
         return is_start
 
 
@@ -110,7 +115,7 @@ def _is_plain_byte_level(tokenizer: Tokenizer) -> bool:
         and isinstance(splitter, ByteLevel)
         and splitter.use_regex
         and not splitter.add_prefix_space
-        and not any(one.rstrip or one.single_word for one in added)
+        and not any(one.rstrip or one.single_word or not one.content.isascii() for one in added)
         and not any(_LATIN_WORD.fullmatch(one.content) for one in added)
     )
 
@@ -122,8 +127,7 @@ def _boundaries(tokenizer: Tokenizer) -> np.ndarray:
     or a digit to punctuation after it.
     """
     table = np.zeros((256, 256), bool)
-    blank_ends = {chr(code).encode()[-1] for code in range(0x3001) if chr(code).isspace()}
-    table[np.ix_(sorted(set(range(ord("!"), 0xC0)) - blank_ends), list(b" \n"))] = True
+    table[np.ix_(range(ord("!"), ord("~") + 1), list(b" \n"))] = True
     alphanumeric = (string.ascii_letters + string.digits).encode()
     table[np.ix_(list(alphanumeric), list(string.punctuation.encode()))] = True
     for token in tokenizer.get_added_tokens_decoder().values():
