@@ -30,9 +30,10 @@ def with_token_counts(documents: DataFrame, model_file: str) -> DataFrame:
     `model_file` is a SentencePiece model, which supplies the normalizer, the pieces and their
     scores. It is read as a unigram model whatever it was trained as; a BPE model's own merging
     would give other counts. Of equal scores the segmentation with the longer last piece wins, as
-    in SentencePiece and in `tokenizers.models.Unigram`; sums are in double precision, as in the
-    latter. No start or end token is counted, so null and empty texts have 0. Each row is counted
-    on its own, without a shuffle.
+    in SentencePiece and in `tokenizers.models.Unigram`. Sums are in double precision, as in the
+    latter, so SentencePiece differs where its single precision cannot tell two of them apart. No
+    start or end token is counted, so null and empty texts have 0. Each row is counted on its own,
+    without a shuffle.
     """
     counter = per_worker(documents.sparkSession, _TextCounter, Path(model_file).read_bytes())
     return documents.withColumn("n_tokens", map_texts(lambda texts: counter()(texts), "long"))

@@ -1,5 +1,8 @@
 """Count-only Viterbi against the unigram tokenizers of two libraries."""
 
+import struct
+from pathlib import Path
+
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -61,5 +64,18 @@ def test_sentences_count_as_in_sentencepiece(spark, model_file):
         assert row.n_tokens == len(unigram.encode(row.text))
 
 
+def test_whole_texts_count_as_in_sentencepiece_where_its_sums_are_exact(
+    spark, model_file, data_root, tmp_path
+):
+    # Runs of spaces score -1e9 in this model, beside which single precision loses all other scores.
+    huge, moderate = (b"\x15" + struct.pack("<f", score) for score in (-1e9, -40_000))
+    model = Path(model_file).read_bytes().replace(huge, moderate) + AS_UNIGRAM
+    (tmp_path / "unigram.model").write_bytes(model)
+    unigram = SentencePieceProcessor(model_proto=model)
+    table = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet")
+    for row in with_token_counts(table, str(tmp_path / "unigram.model")).collect():
+        assert row.n_tokens == len(unigram.encode(row.text))
+
+
 def test_no_documents(spark, model_file):
     assert with_token_counts(documents(spark, []), model_file).collect() == []
