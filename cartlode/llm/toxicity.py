@@ -5,7 +5,10 @@ logistic model over the terms of a text and the probabilities of all earlier cat
 out-of-fold predictions in training, so a later model learns how far to trust an earlier one on
 texts that it has not seen.
 
-A term counts by its presence, so a toxic passage weighs the same in a text of any length.
+A term is a word, a run of punctuation, a stem (the beginning of a longer word), or the fact that a
+stem recurs within a passage. Stems carry what was learned over to unseen forms of a word, and
+recurrence tells a tirade from a passing mention. A term counts by its presence, so a toxic passage
+weighs the same in a text of any length.
 """
 
 from collections.abc import Sequence
@@ -17,12 +20,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartlode.kernels.blocks import nest, offsets_of
+from cartlode.kernels.blocks import nest, offsets_of, run_starts
 from cartlode.llm.frames import map_texts
 from cartlode.llm.linear import Linear, Sparse, fit_logistic, labelled_sample
-from cartlode.llm.words import LETTERS_AND_DIGITS, Lists, Words, alphabet, shingle_sets
+from cartlode.llm.words import LETTERS_AND_DIGITS, Lists, Words, alphabet, mix, shingle_sets
 
 _PUNCTUATION = alphabet(rb"[\x00-\x200-9a-z\x7F-\xFF]")
+_STEM_CHARACTERS = (3, 5, 7)
+_PASSAGE_WORDS = 200
 _TERM_BITS = 22
 _MAX_TERMS = 4096
 _PENALTY = 1.0
@@ -101,11 +106,28 @@ class ClassifierChain:
 
 
 def _terms(block: pa.Array) -> Lists:
-    """Each text's distinct words and runs of punctuation, hashed to `_TERM_BITS`."""
-    words = Words.split(block, LETTERS_AND_DIGITS).hashed()
-    marks = Words.split(block, _PUNCTUATION).hashed()
-    both = np.insert(words.values, offsets_of(words.counts)[marks.owners()], marks.values)
-    return Lists((both >> 64 - _TERM_BITS).astype(np.int32), words.counts + marks.counts).distinct()
+    """Each text's distinct terms in order, hashed to `_TERM_BITS`."""
+    words = Words.split(block, LETTERS_AND_DIGITS)
+    whole, marks = words.hashed(), Words.split(block, _PUNCTUATION).hashed()
+    owners = whole.owners()
+    found = [(owners, whole.values), (marks.owners(), marks.values)]
+    for places, stems in words.stems(_STEM_CHARACTERS):
+        again = _recurring(_term_of(stems), places, owners[places])
+        found += [(owners[places], stems), (owners[places[again]], mix(stems[again]))]
+    cells = np.sort(np.concatenate([texts << 32 | _term_of(hashes) for texts, hashes in found]))
+    cells = cells[run_starts(cells)]
+    return Lists(cells.astype(np.int32), np.bincount(cells >> 32, minlength=len(block)))
+
+
+def _term_of(hashes: np.ndarray) -> np.ndarray:
+    return (hashes >> 64 - _TERM_BITS).view(np.int64)
+
+
+def _recurring(terms: np.ndarray, places: np.ndarray, owners: np.ndarray) -> np.ndarray:
+    """Which of the terms at these rising word places their text has again within a passage."""
+    order = np.sort(terms << 32 | np.arange(len(terms))) & 0xFFFFFFFF
+    is_same = (np.diff(terms[order]) == 0) & (np.diff(owners[order]) == 0)
+    return order[:-1][is_same & (np.diff(places[order]) < _PASSAGE_WORDS)]
 
 
 def _describe(block: pa.Array) -> pa.Array:

@@ -1,6 +1,7 @@
 """Splitting a block of texts into words, and hashing words and runs of words to 64 bits."""
 
 import re
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -67,6 +68,15 @@ class Words(NamedTuple):
     def hashed(self) -> Lists:
         return Lists(hash_spans(self.data, self.starts, self.ends - self.starts), self.counts)
 
+    def stems(self, sizes: Sequence[int]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each size, the words with more characters, and a hash of so many of their first."""
+        characters = np.flatnonzero(self.data & 0xC0 != 0x80)
+        firsts = np.searchsorted(characters, self.starts)
+        for size in sizes:
+            stops = characters.take(firsts + size, mode="clip")
+            longer = np.flatnonzero(stops < self.ends)
+            yield longer, hash_spans(self.data, self.starts[longer], (stops - self.starts)[longer])
+
 
 def bytes_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all texts in a row, uncopied, and where each starts and the last one ends."""

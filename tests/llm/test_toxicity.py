@@ -43,6 +43,30 @@ def test_odd_texts_are_clean_and_a_long_text_does_not_hide_an_insult(spark, chai
     assert [score > 0.5 for score in scores] == [False, False, False, False, True]
 
 
+def rejections(spark, examples, texts):
+    """Which texts a chain of one category rejects after learning from `(text, label)` pairs."""
+    rows = [(n, *example) for n, example in enumerate(examples)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    scored = ClassifierChain.fit(table, table, ["toxic"]).score(documents(spark, enumerate(texts)))
+    return [row.toxicity.toxic > 0.5 for row in scored.collect()]
+
+
+@pytest.mark.parametrize("stem", ["grumblot", "грумблот"])
+def test_an_insult_is_known_in_a_form_that_no_example_has(spark, stem):
+    examples = [(prose(n, 40) + f" {stem}{n}" * (n < 50), int(n < 50)) for n in range(300)]
+    texts = [f"{prose(1000, 40)} {stem}ish", prose(1000, 40)]
+    assert rejections(spark, examples, texts) == [True, False]
+
+
+def test_a_tirade_differs_from_mentions_that_lie_far_apart_or_in_other_texts(spark):
+    def mentions(seed, gap):
+        return f"snarfing {prose(seed, gap)} snarfed"
+
+    examples = [(mentions(n, 20 if n < 50 else 300), int(n < 50)) for n in range(200)]
+    texts = [f"{prose(1, 20_000)} {mentions(1000, 50)}", mentions(1001, 250), "snarfed", "snarfed"]
+    assert rejections(spark, examples, texts) == [True, False, False, False]
+
+
 def test_a_scarcely_labelled_category_learns_from_the_earlier_ones(spark):
     labels = [(n, *example(n)[1][:2], example(n)[1][2] if n < 16 else None) for n in range(600)]
     last = fitted(spark, labels).links[-1]
