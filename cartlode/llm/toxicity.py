@@ -140,7 +140,9 @@ def _describe(block: pa.Array) -> pa.Array:
 
 def _features(texts: Lists, terms: np.ndarray, earlier: np.ndarray) -> Sparse:
     """A 1 for each of `terms` that a text has, followed by the earlier probabilities."""
-    found = np.flatnonzero(np.isin(texts.values, terms, kind="table"))
+    is_wanted = np.zeros(1 << _TERM_BITS, bool)
+    is_wanted[terms] = True
+    found = np.flatnonzero(is_wanted[texts.values])
     owners = np.searchsorted(offsets_of(texts.counts), found, "right") - 1
     rows, columns = np.indices(earlier.shape).reshape(2, earlier.size)
     return Sparse(
@@ -172,9 +174,9 @@ def _telling_terms(texts: Lists, is_positive: np.ndarray) -> tuple[np.ndarray, n
     In a G-test, the k-th best of n unrelated terms hardly ever scores above 2 ln (n / k). Leaving
     those out keeps thousands of small chance weights from adding up in long texts.
     """
-    n_with = np.bincount(texts.values)
+    n_with = _tally(texts.values)
     terms = np.flatnonzero(n_with > 1)
-    hits = np.bincount(texts.values[np.repeat(is_positive, texts.counts)], minlength=len(n_with))
+    hits = _tally(texts.values[np.repeat(is_positive, texts.counts)])
     n_with, hits = n_with[terms], hits[terms]
     n_texts, n_positive = len(is_positive), is_positive.sum()
 
@@ -190,3 +192,10 @@ def _telling_terms(texts: Lists, is_positive: np.ndarray) -> tuple[np.ndarray, n
     chosen = np.sort(best[np.logical_and.accumulate(evidence[best] > by_chance)])
     odds = (hits + 0.5) / (n_with - hits + 0.5) * (n_texts - n_positive + 0.5) / (n_positive + 0.5)
     return terms[chosen].astype(np.int32), np.log(odds[chosen])
+
+
+def _tally(terms: np.ndarray) -> np.ndarray:
+    """How often each possible term occurs. Unlike `np.bincount`, this makes no wider copy."""
+    counts = np.zeros(1 << _TERM_BITS, np.int64)
+    np.add.at(counts, terms, 1)
+    return counts
