@@ -1,19 +1,30 @@
 """Vector arithmetic on the baskets or items that one task holds."""
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from cartlode.kernels.blocks import Batches, blocks, encode, flatten, members_by, nest, offsets_of
+from cartlode.kernels.blocks import (
+    Batches,
+    blocks,
+    encode,
+    flatten,
+    members_by,
+    nest,
+    offsets_of,
+    positions_within,
+)
 
 DIMENSIONS = 128
 # An item's code is its number, followed by this many bits for its weight.
 WEIGHT_BITS = 16
 
 _CHUNK_VECTORS = 1024
+_CHUNK_VISITORS = 256
 # More than single precision can misplace a cosine by.
 _ROUNDING = 1e-5
 
@@ -62,48 +73,119 @@ def nearest_centres(batches: Batches, centres: np.ndarray) -> Iterator[pa.Record
         yield from pa.table(columns).to_batches()
 
 
-def reachable_cells(
-    batches: Batches, centres: np.ndarray, least_cosines: np.ndarray
-) -> Iterator[pa.RecordBatch]:
-    """Add the `cells` that by the triangle inequality may hold a vector as close as `floor`."""
-
-    def angles(cosines: np.ndarray) -> np.ndarray:
-        return np.arccos(np.clip(cosines, -1, 1), dtype=np.float64)
-
-    for block in blocks(batches, _CHUNK_VECTORS):
-        to_centres = angles(_unpacked(block) @ centres.T + _ROUNDING)
-        wanted = angles(block["floor"].to_numpy() - _ROUNDING)
-        is_near = to_centres - angles(least_cosines - _ROUNDING) <= wanted[:, None]
-        cells = nest(pa.array(np.nonzero(is_near)[1]), is_near.sum(axis=1))
-        yield from block.append_column("cells", cells).to_batches()
-
-
-def nearest(visitors: pa.Table, members: pa.Table, k: int) -> pa.Table:
-    """Each visiting `item` with its `k` most similar other members, if they reach its `floor`."""
-    members, found = members.sort_by("item"), [np.empty((2, 0), np.int64)]
-    guests, hosts, floors = _unpacked(visitors), _unpacked(members), visitors["floor"].to_numpy()
-    itself = pc.index_in(visitors["item"], members["item"]).fill_null(-1).to_numpy()
-    for start in range(0, len(guests) if len(hosts) else 0, _CHUNK_VECTORS):
-        rows = np.arange(start, min(start + _CHUNK_VECTORS, len(guests)))
-        cosines = guests[rows] @ hosts.T
-        at_home = np.flatnonzero(itself[rows] >= 0)
-        cosines[at_home, itself[rows[at_home]]] = -np.inf
-        for _ in range(k):
-            best = np.arange(len(rows)), cosines.argmax(axis=1)
-            is_found = cosines[best] >= floors[rows] - _ROUNDING
-            cosines[best] = -np.inf
-            found.append(np.stack([rows, best[1]])[:, is_found])
-            if not is_found.all():
-                rows, cosines = rows[is_found], cosines[is_found]
-    own, other = np.concatenate(found, axis=1)
-    similarity = np.einsum("nd,nd->n", guests[own], hosts[other], dtype=np.float64).round(6)
-    names = {"item": visitors["item"].take(own), "neighbour": members["item"].take(other)}
-    return pa.table(names | {"similarity": similarity})
+class Cells(NamedTuple):
+    """Each cell's centre, and the least cosine between it and a vector of the cell."""
+
+    centres: np.ndarray
+    least_cosines: np.ndarray
+
+    def in_reach(self, vectors: np.ndarray, floors: np.ndarray, among: slice) -> np.ndarray:
+        """Whether by the triangle inequality a cell may hold a vector as close as each floor."""
+
+        def angles(cosines: np.ndarray) -> np.ndarray:
+            return np.arccos(np.clip(cosines, -1, 1), dtype=np.float64)
+
+        to_centres = angles(vectors @ self.centres[among].T + _ROUNDING)
+        radii = angles(self.least_cosines[among] - _ROUNDING)
+        return to_centres - radii <= angles(floors - _ROUNDING)[:, None]
+
+
+class _Block(NamedTuple):
+    """Some items of one cell, in code-point order, with their vectors."""
+
+    number: int
+    cell: int
+    items: pa.Array
+    vectors: np.ndarray
+
+    @classmethod
+    def of(cls, row: pa.StructScalar) -> "_Block":
+        # Both are copied, since a view would keep the row's whole batch in memory.
+        items, packed = pa.concat_arrays([row["items"].values]), row["packed"].as_py()
+        return cls(row["block"].as_py(), row["cell"].as_py(), items, _unpacked(packed))
+
+
+class _Search:
+    """The `k` nearest items that the items of one block have met so far."""
+
+    def __init__(self, block: _Block, floors: np.ndarray, k: int) -> None:
+        self.block, self.floors, self._k = block, np.array(floors), k
+        self._found: list[pa.Table] = []
+
+    def meet(self, hosts: _Block, visitors: np.ndarray) -> None:
+        """Compare the items at the positions `visitors` with all of `hosts`."""
+        guests, found = self.block.vectors, [np.empty((2, 0), np.int64)]
+        for start in range(0, len(visitors), _CHUNK_VISITORS):
+            rows = visitors[start : start + _CHUNK_VISITORS]
+            cosines = guests[rows] @ hosts.vectors.T
+            if hosts.number == self.block.number:
+                cosines[np.arange(len(rows)), rows] = -np.inf
+            for _ in range(self._k):
+                best = np.arange(len(rows)), cosines.argmax(axis=1)
+                is_found = cosines[best] >= self.floors[rows] - _ROUNDING
+                if not is_found.any():
+                    break
+                cosines[best] = -np.inf
+                found.append(np.stack([rows, best[1]])[:, is_found])
+                if not is_found.all():
+                    rows, cosines = rows[is_found], cosines[is_found]
+        own, other = np.concatenate(found, axis=1)
+        similarity = np.einsum("nd,nd->n", guests[own], hosts.vectors[other], dtype=np.float64)
+        matches = {"own": own, "neighbour": hosts.items.take(other)}
+        self._found.append(pa.table(matches | {"similarity": similarity.round(6)}))
+        if sum(map(len, self._found)) > (self._k + 1) * len(guests):
+            self.settle()
+
+    def settle(self) -> pa.Table:
+        """Keep and return each `item`'s `k` best matches. The last of them is its new floor."""
+        order = [("own", "ascending"), ("similarity", "descending"), ("neighbour", "ascending")]
+        found = pa.concat_tables(self._found).combine_chunks().sort_by(order)
+        own = found["own"].to_numpy()
+        ranks = positions_within(own) + 1
+        self.floors[own[ranks == self._k]] = found["similarity"].to_numpy()[ranks == self._k]
+        best = found.filter(ranks <= self._k)
+        self._found = [best]
+        return best.set_column(0, "item", self.block.items.take(best["own"]))
+
+
+def pack_block(members: pa.Table, cells: Cells, k: int) -> pa.Table:
+    """A `block` as one row, with the `floors` it sets for its `items` and the `cells` in reach."""
+    members = members.sort_by("item")
+    items, packed = members["item"].combine_chunks(), b"".join(members["packed"].to_pylist())
+    number, cell = members["block"][0].as_py(), members["cell"][0].as_py()
+    block = _Block(number, cell, items, _unpacked(packed))
+    search = _Search(block, np.full(len(items), -1.0), k)
+    search.meet(block, np.arange(len(items)))
+    search.settle()
+
+    is_near = np.zeros(len(cells.centres), bool)
+    for start in range(0, len(items), _CHUNK_VISITORS):
+        rows = slice(start, start + _CHUNK_VISITORS)
+        is_near |= cells.in_reach(block.vectors[rows], search.floors[rows], np.s_[:]).any(axis=0)
+    row = {"block": members["block"][:1], "cell": members["cell"][:1]}
+    row |= {"items": nest(items, [len(items)]), "packed": [packed], "floors": [search.floors]}
+    return pa.table(row | {"cells": [np.flatnonzero(is_near)]})
+
+
+def nearest(batches: Batches, cells: Cells, k: int) -> Iterator[pa.RecordBatch]:
+    """From pairs of blocks, each `item` of the `visitors` with its `k` nearest of all `hosts`."""
+    searches: dict[int, _Search] = {}
+    for batch in batches:
+        for visitors, hosts in zip(batch["visitors"], map(_Block.of, batch["hosts"])):
+            number = visitors["block"].as_py()
+            if number not in searches:
+                floors = visitors["floors"].values.to_numpy()
+                searches[number] = _Search(_Block.of(visitors), floors, k)
+            search, cell = searches[number], slice(hosts.cell, hosts.cell + 1)
+            is_near = cells.in_reach(search.block.vectors, search.floors, cell)
+            search.meet(hosts, np.flatnonzero(is_near))
+    for search in searches.values():
+        yield from search.settle().to_batches()
 
 
 def matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return np.asarray(pc.list_flatten(vectors)).reshape(-1, DIMENSIONS)
 
 
-def _unpacked(rows: pa.Table) -> np.ndarray:
-    return np.frombuffer(b"".join(rows["packed"].to_pylist()), np.float32).reshape(-1, DIMENSIONS)
+def _unpacked(packed: bytes) -> np.ndarray:
+    return np.frombuffer(packed, np.float32).reshape(-1, DIMENSIONS)

@@ -6,6 +6,7 @@ close. This takes one pass and never forms pairs of items.
 """
 
 from functools import partial
+from itertools import accumulate
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Window
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 from cartlode.kernels import vectors as kernels
 from cartlode.operators.items import number_items, take_census
 from cartlode.operators.pruning import encode_baskets
+from cartlode.plans.limits import Limits, small_batches
 from cartlode.plans.lookup import join_lookup
 from cartlode.plans.sampling import draw
 from cartlode.plans.staging import stage
@@ -21,6 +23,11 @@ from cartlode.plans.staging import stage
 # An item that lies in this share of the baskets weighs 1/sqrt(2) as a companion.
 _COMMON_SHARE = 1 / 2000
 _MAX_CENTRES = 4096
+_PARTY_BLOCKS = 4
+_BLOCK_COLUMNS = (
+    "block int, cell long, items array<string>, packed binary, floors array<double>,"
+    " cells array<long>"
+)
 _MATCH_COLUMNS = "item string, neighbour string, similarity double"
 
 
@@ -49,8 +56,13 @@ def nearest_items(vectors: DataFrame, k: int, block_size: int = 4096) -> DataFra
     The search is exact at every size. Items gather in cells around centres drawn from them, and a
     crowded cell is dealt into blocks of about `block_size`. An item's own block sets a floor under
     its k-th best similarity. It then meets every block of every cell that could beat that floor.
+
+    A vector is shuffled once, into its block. Blocks are joined where they are stored, and only
+    each item's `k` best matches leave a task. Where vectors do not cluster, the arithmetic and the
+    reading of blocks grow with the square of the items.
     """
-    n_centres = min(vectors.count() // block_size + 1, _MAX_CENTRES)
+    spark, n_items = vectors.sparkSession, vectors.count()
+    n_centres = min(n_items // block_size + 1, _MAX_CENTRES)
     centres = kernels.matrix(draw(vectors, n_centres, "item").toArrow()["vector"])
     columns = "item string, packed binary, cell long, cosine float"
     placed = stage(vectors.mapInArrow(partial(kernels.nearest_centres, centres=centres), columns))
@@ -58,28 +70,24 @@ def nearest_items(vectors: DataFrame, k: int, block_size: int = 4096) -> DataFra
     n_blocks, least_cosines = [1] * len(centres), np.ones(len(centres))
     for cell, size, least in placed.groupBy("cell").agg(F.count("*"), F.min("cosine")).collect():
         n_blocks[cell], least_cosines[cell] = -(-size // block_size), least
-    blocks_in_cell = _by_cell(n_blocks)
-    members = placed.withColumn("block", F.pmod(F.xxhash64("item", "cell"), blocks_in_cell))
-
-    at_home = members.withColumn("floor", F.lit(-1.0)).groupBy("cell", "block")
-    near = at_home.applyInArrow(lambda block: kernels.nearest(block, block, k), _MATCH_COLUMNS)
-    floor = F.when(F.count("*") == k, F.min("similarity")).alias("floor")
-    floored = placed.select("item", "packed").join(near.groupBy("item").agg(floor), "item", "left")
-    routed = floored.fillna(-1.0).mapInArrow(
-        partial(kernels.reachable_cells, centres=centres, least_cosines=least_cosines),
-        "item string, packed binary, floor double, cells array<long>",
-    )
-
-    # Visitors come in parties of bounded size, and each party gets its own copy of a block.
-    visits = stage(routed).select("item", "packed", "floor", F.explode("cells").alias("cell"))
-    demand = dict(visits.groupBy("cell").count().collect())
-    n_parties = _by_cell([demand.get(n, 0) // (4 * block_size) + 1 for n in range(len(centres))])
-    visits = visits.withColumns(
-        {"block": _each_below(blocks_in_cell), "party": F.pmod(F.xxhash64("item"), n_parties)}
+    cells = kernels.Cells(centres, least_cosines)
+    *first_blocks, all_blocks = accumulate(n_blocks, initial=0)
+    block = _by_cell(first_blocks) + F.pmod(F.xxhash64("item", "cell"), _by_cell(n_blocks))
+
+    # Each partition is a party of visitors. A task streams one shard of the hosts past one party.
+    n_parties = max(4 * spark.sparkContext.defaultParallelism, -(-all_blocks // _PARTY_BLOCKS))
+    blocks = stage(
+        placed.select("item", "packed", "cell", block.cast("int").alias("block"))
+        .repartitionById(min(n_parties, all_blocks) or 1, "block")
+        .groupBy("block")
+        .applyInArrow(lambda members: kernels.pack_block(members, cells, k), _BLOCK_COLUMNS)
     )
-    hosts, tile = members.withColumn("party", _each_below(n_parties)), ["cell", "block", "party"]
-    tiles = visits.groupBy(tile).cogroup(hosts.groupBy(tile))
-    found = tiles.applyInArrow(lambda party, own: kernels.nearest(party, own, k), _MATCH_COLUMNS)
+    shards = blocks.coalesce(n_items // Limits.of(spark).task_candidates + 1)
+    hosts = shards.select(F.struct("block", "cell", "items", "packed").alias("hosts"))
+    visitors = blocks.select(F.struct("*").alias("visitors")).hint("shuffle_replicate_nl")
+    visits = hosts.join(visitors, F.array_contains("visitors.cells", F.col("hosts.cell")))
+    with small_batches(spark):
+        found = stage(visits.mapInArrow(partial(kernels.nearest, cells=cells, k=k), _MATCH_COLUMNS))
     nearest_first = Window.partitionBy("item").orderBy(F.desc("similarity"), "neighbour")
     return (
         found.withColumn("neighbour_rank", F.row_number().over(nearest_first))
@@ -90,7 +98,3 @@ def nearest_items(vectors: DataFrame, k: int, block_size: int = 4096) -> DataFra
 
 def _by_cell(numbers: list[int]) -> Column:
     return F.get(F.lit(numbers).cast("array<long>"), F.col("cell").cast("int"))
-
-
-def _each_below(count: Column) -> Column:
-    return F.explode(F.sequence(F.lit(0), count - 1))

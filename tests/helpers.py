@@ -1,5 +1,6 @@
 """Building small tables, and turning results into plain Python values."""
 
+import uuid
 from pathlib import Path
 
 import duckdb
@@ -65,6 +66,22 @@ def physical_plan(result):
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffled_bytes(spark, action):
+    """How much the jobs of `action()` write to shuffles."""
+    context, tag = spark.sparkContext, uuid.uuid4().hex
+    context.addJobTag(tag)
+    try:
+        action()
+    finally:
+        context.removeJobTag(tag)
+    scala = context._jsc.sc()
+    scala.listenerBus().waitUntilEmpty()
+    jobs = map(context.statusTracker().getJobInfo, scala.statusTracker().getJobIdsForTag(tag))
+    stages = {number for job in jobs for number in job.stageIds}
+    kept = filter(context.statusTracker().getStageInfo, stages)
+    return sum(scala.statusStore().lastStageAttempt(number).shuffleWriteBytes() for number in kept)
+
+
 def run_sql(data_dir, sql):
     with duckdb.connect() as database:
         for name in TABLE_COLUMNS:

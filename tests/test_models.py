@@ -11,7 +11,7 @@ from cartlode import baskets_from_lists
 from cartlode.models import tastes
 from cartlode.models.item_vectors import learn_item_vectors, nearest_items
 from cartlode.queries import learning, preparation_sql
-from tests.helpers import mapping, rows, run_sql, table
+from tests.helpers import mapping, rows, run_sql, shuffled_bytes, table
 
 CUTOFF = datetime(2025, 3, 10)
 PURCHASES = """SELECT shopper_id, item, scanned_at FROM basket_scans
@@ -126,6 +126,30 @@ def test_many_items_with_a_crowded_cell_are_searched_exactly(spark):
     assert np.allclose(found["similarity"], cosines, atol=1e-5)
 
 
+def test_vectors_that_do_not_cluster_are_shuffled_only_once(spark):
+    points = np.random.default_rng(1).normal(size=(2000, 128))
+    points = (points / np.linalg.norm(points, axis=1, keepdims=True)).astype(np.float32)
+    vectors = table(spark, "item string, vector array<float>", zip(map(str, range(2000)), points))
+    n_bytes = shuffled_bytes(spark, lambda: nearest_items(vectors, 5, block_size=100).collect())
+    assert 0.5 < n_bytes / (2000 * 128 * 4) < 2
+
+
+@pytest.mark.parametrize("task_candidates", [50, 2_000_000])
+def test_equal_vectors_rank_by_name_across_blocks_and_shards(spark, set_limits, task_candidates):
+    set_limits(task_candidates=task_candidates)
+    # Every cosine of these vectors is exact in single precision.
+    points = np.eye(128, dtype=np.float32)[:3].repeat(60, axis=0)
+    names = [f"{number:03}" for number in range(180)]
+    vectors = table(spark, "item string, vector array<float>", zip(names, points))
+    found = mapping(nearest_items(vectors, 3, block_size=8), "item neighbour_rank", "neighbour")
+    assert found == {
+        (item, rank): neighbour
+        for equals in (names[:60], names[60:120], names[120:])
+        for item in equals
+        for rank, neighbour in enumerate([other for other in equals if other != item][:3], 1)
+    }
+
+
 def test_a_long_history_is_learned_from_as_a_whole(spark):
     purchases = [(shopper, f"i{number:03}") for shopper in (1, 2) for number in range(300)]
     tail = tastes.long_tail(table(spark, "shopper_id bigint, item string", purchases), 0)
