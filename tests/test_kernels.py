@@ -1,5 +1,6 @@
 """The task-side loops against the brute-force definitions, on generated blocks."""
 
+import tracemalloc
 from collections import Counter, defaultdict
 from itertools import combinations
 from unittest.mock import patch
@@ -10,7 +11,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from cartlode.kernels import bitmaps, counting, graphs, lattice, matching, pairs, patterns
-from cartlode.kernels.blocks import flatten
+from cartlode.kernels.blocks import flatten, nest, slices
+from cartlode.kernels.items import look_up_codes
 from tests import brute_force
 
 examples = settings(deadline=None, derandomize=True, database=None)
@@ -145,6 +147,57 @@ def test_each_pair_within_reach_is_counted_in_exactly_one_tile(baskets, tiling):
     )
 
 
+def total_and_peak(numbers):
+    """The sum of lazily computed numbers, and the most bytes that numpy and Python held for it."""
+    tracemalloc.start()
+    try:
+        return sum(numbers), tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
+def equal_baskets(n_baskets, n_codes):
+    codes = nest(pa.array(np.tile(np.arange(n_codes), n_baskets)), np.full(n_baskets, n_codes))
+    columns = {"basket_hash": np.arange(n_baskets), "is_long": np.zeros(n_baskets, bool)}
+    return pa.table({"codes": codes, **columns})
+
+
+@examples
+@given(st.lists(st.none() | ITEM_LISTS), st.integers(1, 9), st.integers(1, 200), st.booleans())
+def test_slices_keep_every_row_and_end_once_they_are_full(baskets, batch_rows, max_bytes, as_text):
+    block, width = block_of(baskets), 8
+    if as_text:
+        texts = [None if items is None else " ".join(items) for items in baskets]
+        block, width = pa.table({"items": pa.array(texts, pa.string())}), 1
+    found = slices(block.to_batches(batch_rows), "items", max_bytes)
+    parts = [part["items"].to_pylist() for part in found]
+    assert sum(parts, []) == block["items"].to_pylist() and all(parts)
+    assert all(width * sum(len(row or "") for row in part[:-1]) < max_bytes for part in parts)
+
+
+def test_items_are_encoded_by_their_exact_bytes():
+    # Corrupted names, made up for the test.
+    names = pa.array([b"\xff", b"\xfe", b"a\0b", b"a\0c"]).view(pa.string())
+    baskets = pa.table({"items": nest(names, np.array([2, 2])), "basket_id": [1, 2]})
+    coded = look_up_codes(pa.table({"item": names[1:3], "code": [7, 8]}), baskets.to_batches())
+    assert records(coded, "basket_id", "codes") == [(1, [7]), (2, [8])]
+
+
+def test_encoding_a_large_batch_takes_little_memory():
+    names = [f"i{number}" for number in range(100)]
+    dictionary = pa.table({"item": names, "code": np.arange(100)})
+    baskets = block_of([names] * 10_000, basket_id=np.arange(10_000))
+    coded = look_up_codes(dictionary, baskets.to_batches())
+    n_codes, peak = total_and_peak(len(flatten(part["codes"])[0]) for part in coded)
+    assert n_codes == 1_000_000 and peak < 16 << 20
+
+
+def test_dealing_a_large_batch_takes_little_memory():
+    dealt = pairs.deal(equal_baskets(10_000, 100).to_batches(), pairs.Tiling(1, 1, 0))
+    n_codes, peak = total_and_peak(len(batch["codes"].flatten()) for batch in dealt)
+    assert n_codes == 1_000_000 and peak < 16 << 20
+
+
 @examples
 @given(st.lists(st.tuples(*[st.sampled_from("abcdefghij")] * 2), min_size=1))
 def test_links_contract_to_the_least_item_within_reach(links):
