@@ -13,7 +13,7 @@ from cartlode.operators.affinity import linked_groups
 from cartlode.operators.pairs import PairSearch, frequent_pairs, overlapping_pairs
 from cartlode.operators.pruning import conditional_patterns, prune_baskets
 from tests import brute_force
-from tests.helpers import mapping, table
+from tests.helpers import mapping, physical_plan, table
 
 
 @pytest.mark.parametrize("min_share", [0, 0.1])
@@ -56,6 +56,20 @@ def test_very_long_baskets_count_in_full_but_send_few_codes(spark, monkeypatch):
     assert sum(codes_by_tile(baskets, 2)) < 200_000
 
 
+def test_pairs_are_counted_in_long_baskets_without_being_held_in_python(
+    spark, either_plan, set_limits
+):
+    set_limits(few_items=3)
+    chance, names = random.Random(1), "abcdefgh"
+    # Every item is in fewer long baskets than a pair needs, and those fill several words.
+    baskets = [sorted(chance.sample(names, size)) for size in [3] * 900 + [5] * 140]
+    counts = Counter(pair for basket in baskets for pair in combinations(basket, 2))
+    expected = {pair: freq for pair, freq in counts.items() if freq >= 141}
+    found = frequent_pairs(baskets_from_lists(spark, baskets).coalesce(1), 141)
+    assert "InArrow" not in physical_plan(found)
+    assert mapping(found, "item_a item_b", "freq") == expected and 0 < len(expected) < len(counts)
+
+
 def test_tiles_are_bounded_by_the_codes_they_get_not_by_their_items(spark, set_limits):
     set_limits(task_baskets=500)
     chance, names = random.Random(1), [f"i{number}" for number in range(3000)]
