@@ -198,6 +198,16 @@ def test_dealing_a_large_batch_takes_little_memory():
     assert n_codes == 1_000_000 and peak < 16 << 20
 
 
+def test_counting_a_tile_takes_under_twice_the_room_of_its_codes():
+    tiling, tile = pairs.Tiling(50, 1, 0), equal_baskets(2000, 1000)
+    tile = tile.append_column("tile", pa.repeat(0, 2000))
+    tile = pa.Table.from_batches(tile.to_batches(300))
+    n_pairs, peak = total_and_peak(map(len, pairs.count_partners(tile, tiling, 1)))
+    expected = {(a, b): 2000 for a in range(0, 1000, 50) for b in range(a + 1, 1000)}
+    assert summed(pairs.count_partners(tile, tiling, 1), "code_a", "code_b") == expected
+    assert n_pairs == len(expected) and peak < 2 * tile["codes"].nbytes
+
+
 @examples
 @given(st.lists(st.tuples(*[st.sampled_from("abcdefghij")] * 2), min_size=1))
 def test_links_contract_to_the_least_item_within_reach(links):
